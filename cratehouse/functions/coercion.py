@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 # Spark's own casts also take "NaN", "1d", hexadecimal and non-ASCII digits, so text is screened.
 NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
-# ISO 8601; the groups are the date, hours and minutes, seconds, and the zone.
+# ISO 8601. The groups are the local time without its fraction, and the offset from UTC.
 ISO_TIME = (
-    r"\A(\d{4}-\d\d-\d\d)"
-    r"(?:(T\d\d:\d\d)(?:(:\d\d)(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+    r"\A(\d{4}-\d\d-\d\d(?:\z|T\d\d:\d\d(?::\d\d|(?![.,]))))(?:[.,]\d+)?"
+    r"(?:Z|([+-](?:0\d|1[0-7])(?::?[0-5]\d)?))?\z"
 )
 
 
@@ -29,14 +29,9 @@ def as_number(text: Column, sql_type: str) -> Column:
 
 def as_utc_time(text: Column) -> Column:
     """An ISO 8601 date, or date and time, in UTC and whole seconds. No zone means UTC."""
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, ISO_TIME, group)
-        return F.when(found != "", found).otherwise(default)
-
-    spelled_out = F.concat(F.left(text, F.lit(10)), part(2, "T00:00"), part(3, ":00"), part(4, "Z"))
-    seconds = F.unix_seconds(F.when(text.rlike(ISO_TIME), spelled_out).try_cast("timestamp_ltz"))
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+    local_time = F.regexp_extract(text, ISO_TIME, 1).try_cast("timestamp_ntz")
+    zone = F.concat(F.lit("UTC"), F.regexp_extract(text, ISO_TIME, 2))
+    return F.convert_timezone(zone, F.lit("UTC"), local_time)
 
 
 def cents_of(amount: Column, sql_type: str) -> Column:

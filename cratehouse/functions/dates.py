@@ -37,28 +37,28 @@ def order_month_start() -> Column:
     return F.trunc(F.col("order_date").cast("date"), "month").alias("month_start")
 
 
+def midnight(time: str) -> Column:
+    """The start of the time's day."""
+    return F.col(time).cast("date").cast("timestamp_ntz")
+
+
 def hour_start(time: str) -> Column:
     """The start of the time's clock hour."""
-    midnight = F.col(time).cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(time))
+    return F.timestamp_add("HOUR", F.hour(time), midnight(time))
 
 
 def whole_seconds(time: str) -> Column:
     """The time without its fraction of a second."""
-    return F.col(time) - F.make_dt_interval(secs=_fraction_of_second(time))
+    second_of_day = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    return F.timestamp_add("SECOND", second_of_day, midnight(time))
 
 
 def iso_instant(time: str) -> Column:
     """The time as text like ``2026-04-01T08:05:09.000Z``."""
-    text = F.format_string(
-        "%sT%02d:%02d:%02d.%03dZ",
-        F.col(time).cast("date").cast("string"),
-        F.hour(time),
-        F.minute(time),
-        F.second(time),
-        (_fraction_of_second(time) * 1000).cast("int"),
-    )
-    return F.when(F.isnotnull(time), text)
+    # date_format would take the time through the session's zone, and move one that it skips.
+    text = F.overlay(F.col(time).cast("string"), F.lit("T"), 11)
+    with_point = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".")))
+    return F.concat(F.rpad(with_point, len("2026-04-01T08:05:09.000"), "0"), F.lit("Z"))
 
 
 def calendar_attributes(day: Column) -> dict[str, Column]:
@@ -69,15 +69,11 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
         "date_value": day,
         "day_of_month": F.dayofmonth(day),
         "day_of_week_num": weekday,
-        "day_name": F.element_at(F.lit(DAY_NAMES), weekday),
+        "day_name": F.get(F.lit(DAY_NAMES), weekday - 1),
         "week_of_year": F.weekofyear(day),
         "month_num": F.month(day),
-        "month_name": F.element_at(F.lit(MONTH_NAMES), F.month(day)),
+        "month_name": F.get(F.lit(MONTH_NAMES), F.month(day) - 1),
         "quarter_num": F.quarter(day),
         "year_num": F.year(day),
         "is_weekend": F.when(weekday.isin(1, 7), "Y").when(day.isNotNull(), "N"),
     }
-
-
-def _fraction_of_second(time: str) -> Column:
-    return F.date_part(F.lit("SECOND"), time) % 1

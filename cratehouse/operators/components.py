@@ -2,7 +2,7 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), which need a number of passes that is polylogarithmic in the size
-of a component. Two things shorten the work: each task first contracts the edges it happens to
+of a component. Two things shorten the work: each task first collapses the edges it happens to
 hold, and finished components leave the computation after every pass.
 
 Throughout, an edge points from ``node`` to a lower-numbered ``parent``.
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """One edge from every node to the lowest node of its component, which itself has none."""
     finished = []
     while True:
-        edges = materialize(_contract_within_tasks(edges.distinct()))
+        edges = materialize(_collapse_within_tasks(edges.distinct()))
         unsettled = materialize(_unsettled_nodes(edges))
         if unsettled.isEmpty():
             return stack([*finished, edges])
@@ -88,11 +88,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.select(child.alias("node"), F.col("lowest").alias("parent"))
 
 
-def _contract_within_tasks(edges: DataFrame) -> DataFrame:
+def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace the edges of each partition by stars that connect the same nodes."""
 
     # Nested, so that it is sent by value and executors need not have the library installed.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.column_stack(batch.columns) for batch in batches]
         if not pairs:
             return
@@ -109,4 +109,4 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
         is_child = nodes != parents
         yield pa.record_batch({"node": nodes[is_child], "parent": parents[is_child]})
 
-    return edges.select("node", "parent").mapInArrow(contract, "node bigint, parent bigint")
+    return edges.select("node", "parent").mapInArrow(to_stars, "node bigint, parent bigint")

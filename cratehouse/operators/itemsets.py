@@ -7,8 +7,8 @@ no task:
 * A set in ``min_baskets`` baskets is in at least one besides the ``min_baskets - 1`` widest. So
   those giants are never combined. Each item carries one bit per giant that holds it, and a set's
   giants are counted from the bits that all its items have.
-* Any other basket is cut into blocks of about ``BLOCK_SIZE`` items, which are combined two at a
-  time in separate groups.
+* Any other basket is cut into blocks of about ``BLOCK_SIZE`` items, and every two blocks meet under
+  a join key of their own.
 """
 
 from dataclasses import dataclass
@@ -25,12 +25,8 @@ _BITS_PER_MASK = 63
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets made ready for counting.
+    """Baskets made ready for counting. ``items`` has each frequent ``item`` and its ``support``."""
 
-    ``total`` is their number. ``items`` has each frequent ``item`` with its number of ``baskets``.
-    """
-
-    total: int
     items: DataFrame
     _occurrences: DataFrame
     _min_baskets: int
@@ -40,64 +36,59 @@ class Baskets:
         cls, rows: DataFrame, basket: str, item: str, min_baskets: int, block_size: int = BLOCK_SIZE
     ) -> "Baskets":
         """Read baskets from rows of two bigint columns. An item counts once in a basket."""
-        contents = materialize(rows.select(basket, item).distinct().toDF("basket", "item"))
-        widths = materialize(contents.groupBy("basket").agg(F.count("*").alias("width")))
-        wide = widths.where(F.col("width") > block_size)
-        widest = wide.orderBy(F.desc("width"), "basket").take(min(min_baskets - 1, _BITS_PER_MASK))
+        rows = rows.select(basket, item).toDF("basket", "item")
+        blocks = F.ceil(F.count("*") / block_size).alias("blocks")
+        wide = materialize(rows.groupBy("basket").agg(blocks).where("blocks > 1"))
+        giants = wide.orderBy(F.desc("blocks"), "basket").take(min(min_baskets - 1, _BITS_PER_MASK))
 
         giant_bit = F.lit(0).cast("bigint")
-        for position, giant in enumerate(widest):
+        for position, giant in enumerate(giants):
             giant_bit = F.when(F.col("basket") == giant.basket, 1 << position).otherwise(giant_bit)
+        contents = rows.distinct()
         items = contents.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.bit_or(giant_bit).alias("giants")
-        )
-        items = materialize(items.where(F.col("baskets") >= min_baskets))
-
-        regular = contents.where(giant_bit == 0).join(items, "item").join(wide, "basket", "left")
-        occurrences = regular.select(
-            "basket",
-            F.coalesce(F.ceil(F.col("width") / block_size), F.lit(1)).alias("blocks"),
-            F.array().cast("array<bigint>").alias("stem"),
-            F.struct("baskets", "item", "giants").alias("tip"),
+            F.count("*").alias("support"), F.bit_or(giant_bit).alias("giants")
         )
-        return cls(widths.count(), items.drop("giants"), occurrences, min_baskets)
+        items = materialize(items.where(F.col("support") >= min_baskets))
+        regular = contents.where(giant_bit == 0).join(items, "item")
+        occurrences = regular.join(wide, "basket", "left").fillna(1, "blocks")
+        return cls(items.drop("giants"), occurrences, min_baskets)
 
     def frequent_sets(self, max_size: int) -> DataFrame:
         """Every frequent set of 2 to ``max_size`` items: sorted ``items`` and their ``baskets``."""
-        occurrences, found = self._occurrences, []
+        occurrences, stem, found = self._occurrences, [], []
         for size in range(2, max_size + 1):
-            grown = _grow(occurrences).withColumn("items", F.expr("array_append(stem, tip.item)"))
-            support = F.count("*") + F.bit_count(F.max("tip.giants"))
-            counted = grown.groupBy("items").agg(support.alias("baskets"))
+            grown, stem = _grow(occurrences, stem)
+            members = [*stem, "item"]
+            baskets = F.count("*") + F.bit_count(F.max("giants"))
+            counted = grown.groupBy(members).agg(baskets.alias("baskets"))
             frequent = materialize(counted.where(F.col("baskets") >= self._min_baskets))
-            found.append(frequent)
+            found.append(frequent.select(F.sort_array(F.array(members)).alias("items"), "baskets"))
             if size < max_size:
-                occurrences = materialize(grown.join(frequent, "items", "left_semi").drop("items"))
-        return stack(found).withColumn("items", F.sort_array("items"))
+                occurrences = materialize(grown.join(frequent, members, "left_semi"))
+        return stack(found)
 
 
-def _grow(occurrences: DataFrame) -> DataFrame:
-    """Make longer sets from those in a basket that differ only in their last item, the tip."""
-    own_block = F.pmod(F.xxhash64("tip.item"), "blocks")
-    spread = occurrences.withColumn("block", own_block).withColumn(
-        "partner_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    meetings = spread.groupBy(
-        "basket",
-        "blocks",
-        "stem",
-        F.least("block", "partner_block").alias("low"),
-        F.greatest("block", "partner_block").alias("high"),
-    ).agg(F.collect_list(F.struct("block", "tip")).alias("tips"))
-    combined = (
-        meetings.withColumn("rarer", F.explode("tips"))
-        .withColumn("commoner", F.explode("tips"))
-        .where("rarer.tip < commoner.tip AND (low = high OR rarer.block != commoner.block)")
+def _grow(occurrences: DataFrame, stem: list[str]) -> tuple[DataFrame, list[str]]:
+    """Make longer sets from those in a basket that differ only in their last ``item``.
+
+    ``stem`` names the columns of the items before the last. Returns the longer sets and their stem.
+    """
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    own_block = F.pmod(F.xxhash64("item"), "blocks")
+    rarer = occurrences.withColumn("rarer_block", own_block).withColumn("other_block", every_block)
+    other = occurrences.withColumn("other_block", own_block).withColumn("rarer_block", every_block)
+    meeting = ["basket", *stem, "rarer_block", "other_block"]
+    combined = rarer.alias("rarer").join(other.alias("other").hint("merge"), meeting).where(
+        "rarer.support < other.support OR rarer.support = other.support AND rarer.item < other.item"
     )
-    shared_giants = F.col("rarer.tip.giants").bitwiseAND(F.col("commoner.tip.giants"))
-    return combined.select(
+    added = f"item_{len(stem) + 1}"
+    grown = combined.selectExpr(
         "basket",
-        "blocks",
-        F.array_append("stem", F.col("rarer.tip.item")).alias("stem"),
-        F.col("commoner.tip").withField("giants", shared_giants).alias("tip"),
+        "rarer.blocks",
+        *stem,
+        f"rarer.item AS {added}",
+        "other.item",
+        "other.support",
+        "rarer.giants & other.giants AS giants",
     )
+    return grown, [*stem, added]

@@ -1,13 +1,20 @@
 """Join shapes that hold up when one key is hot or one side is far larger than the other.
 
-The library leaves the choice between broadcast and shuffle to Spark, which checks sizes, and
-leaves hot keys to adaptive execution, which cuts their partitions into pieces.
+The library leaves the choice between broadcast and shuffle to Spark's size check, and hot keys to
+adaptive execution, which cuts their partitions into pieces. The helpers here cover the cases that
+those two miss.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare a table that was just grouped or joined by a key for a skewed join on that key.
 
@@ -18,14 +25,25 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored table whose ``key`` occurs in a batch.
+def sized_like(joined: DataFrame, origin: DataFrame) -> DataFrame:
+    """Prepare the result of joins, known to be about as large as ``origin``, for a further join.
+
+    Spark takes a join to be as large as the product of its sides, and would never broadcast it.
+    """
+    return F.broadcast(joined) if fits_broadcast(origin) else splittable(joined)
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The ``key`` and ``columns`` of a stored table, at least for the keys that occur in a batch.
 
-    An outer or anti join from the batch would shuffle the whole stored table, as Spark cannot
-    broadcast the side that such a join preserves. A semi join the other way around lets it
-    broadcast a small batch's keys and merely scan the table.
+    An outer or anti join from a small batch would shuffle all of a large table, as Spark cannot
+    broadcast the side that such a join preserves. So the table is first filtered by the batch's
+    broadcast keys. Nothing would be gained by that if the table is small or the batch is large.
     """
-    return splittable(stored.join(batch.select(key).distinct(), key, "left_semi"))
+    stored, wanted = stored.select(key, *columns), batch.select(key)
+    if fits_broadcast(stored) or not fits_broadcast(wanted):
+        return stored
+    return stored.join(F.broadcast(wanted.distinct()), key, "left_semi")
 
 
 def flag_known(rows: DataFrame, parents: DataFrame, key: str | list[str], flag: str) -> DataFrame:

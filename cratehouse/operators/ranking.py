@@ -52,9 +52,9 @@ def top_per_group(
     return ranked.where(F.col(name) <= count)
 
 
-def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
-    """For each key, one row with its highest ``version``."""
-    return top_per_group(rows, "_rank", [key], [F.desc(version)], 1).drop("_rank")
+def first_per_group(rows: DataFrame, by: Sequence[str], order: Ordering) -> DataFrame:
+    """The one row of each group that comes first in the given order."""
+    return top_per_group(rows, "_rank", by, order, 1).drop("_rank")
 
 
 @dataclass(frozen=True)

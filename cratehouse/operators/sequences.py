@@ -27,8 +27,12 @@ def fill_sequence(scan: Scan) -> DataFrame:
 
 
 def continue_sequence(new: DataFrame, stored: DataFrame, parent: str, arrival: str) -> DataFrame:
-    """Fill ``seq`` in ``new``, in order of the unique ``arrival``, after the ``stored`` rows."""
+    """Number ``new`` in the order of its unique ``arrival`` column, after the ``stored`` rows."""
     # Each parent's stored maximum enters the scan as a row that arrived before all others.
     highest = stored.groupBy(parent).agg(F.max("seq").alias("seq"))
     scan = Scan.over(stack([new, highest]), [F.asc_nulls_first(arrival)], by=[parent])
-    return fill_sequence(scan).where(F.isnotnull(arrival))
+    if "seq" in new.columns:
+        numbered = fill_sequence(scan)
+    else:
+        numbered = scan.sums(seq=F.coalesce("seq", F.lit(1))).result()
+    return numbered.where(F.isnotnull(arrival))

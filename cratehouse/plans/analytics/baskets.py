@@ -17,7 +17,8 @@ def bought_together(
     of the product's baskets that hold the other, and ``lift`` is how many times more that is than
     among all baskets.
     """
-    baskets = Baskets.of(open_tables(spark, source)["ord_dtl"], "ord_id", "prd_id", min_baskets)
+    lines = open_tables(spark, source)["ord_dtl"]
+    baskets = Baskets.of(lines, "ord_id", "prd_id", min_baskets)
     both_ways = baskets.frequent_sets(max_size=2).selectExpr(
         "stack(2, items[0], items[1], items[1], items[0]) AS (prd_id, other_prd_id)", "baskets"
     )
@@ -26,6 +27,7 @@ def bought_together(
 
     own = baskets.items.toDF("prd_id", "own_baskets")
     other = baskets.items.toDF("other_prd_id", "other_baskets")
+    all_baskets = lines.agg(F.count_distinct("ord_id")).scalar()
     confidence = F.col("baskets") / F.col("own_baskets")
     return best.join(own, "prd_id").join(other, "other_prd_id").select(
         "prd_id",
@@ -33,7 +35,7 @@ def bought_together(
         "other_prd_id",
         "baskets",
         confidence.alias("confidence"),
-        (confidence / (F.col("other_baskets") / baskets.total)).alias("lift"),
+        (confidence / (F.col("other_baskets") / all_baskets)).alias("lift"),
     )
 
 

@@ -1,12 +1,13 @@
 """Figures from mergeable sketches, whose size does not grow with the rows they summarize."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratehouse.functions.cleaning import or_zero
 from cratehouse.functions.dates import order_day, order_month_start
 from cratehouse.functions.money import MONEY, order_net
-from cratehouse.operators.spans import days_spanned, every_day
+from cratehouse.operators.sets import stack
+from cratehouse.operators.spans import days_spanned
 from cratehouse.plans.sales import sale_lines
 from cratehouse.session import materialize
 from cratehouse.sources.store import open_tables
@@ -37,23 +38,37 @@ def approx_buyers_per_shop(spark: SparkSession, source: str) -> DataFrame:
 def approx_active_buyers(spark: SparkSession, source: str, days: int = 90) -> DataFrame:
     """Estimate, for every day, the distinct buyers of that day and the ``days`` before it.
 
-    Orders are read once into a sketch per day, and only the sketches are merged along the window.
+    Orders are read once, into a sketch per day. The calendar is cut into blocks as long as the
+    window, so that every window is the end of one block plus the start of the next. Two running
+    merges per block then serve all days.
     """
     orders = open_tables(spark, source)["ord_hdr"].where(F.isnotnull("order_date"))
     sketch = F.hll_sketch_agg("usr_id", SKETCH_BITS).alias("sketch")
     daily = materialize(orders.groupBy(order_day()).agg(F.count("*").alias("orders"), sketch))
 
     day = F.col("order_day")
-    trailing = (
-        daily.withColumn("order_day", every_day(day, F.date_add(day, days)))
-        .groupBy(day)
-        .agg(
-            F.sum("orders").alias("order_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_buyers"),
-        )
+    block_start = F.date_sub(day, F.pmod(F.unix_date(day), days + 1))
+    with_block_starts = daily.select(F.explode(F.array(block_start, day)).alias("order_day"))
+    calendar = days_spanned(with_block_starts, "order_day").join(daily, "order_day", "left")
+
+    def merged(direction: Column) -> Column:
+        so_far = Window.partitionBy("block_start").orderBy(direction)
+        count = F.sum("orders").over(so_far)
+        union = F.when(count > 0, F.hll_union_agg("sketch").over(so_far))
+        return F.struct(count.alias("orders"), union.alias("sketch"))
+
+    parts = calendar.withColumn("block_start", block_start).withColumns(
+        {"block_so_far": merged(day.asc()), "rest_of_block": merged(day.desc())}
     )
-    figures = (or_zero(name).alias(name) for name in ("order_count", "active_buyers"))
-    return days_spanned(daily, "order_day").join(trailing, "order_day", "left").select(day, *figures)
+    own = parts.select(day, "block_so_far.*")
+    sent_ahead = parts.where(day > F.col("block_start")).select(
+        F.date_add(day, days).alias("order_day"), "rest_of_block.*"
+    )
+    windows = stack([own, sent_ahead]).groupBy(day).agg(
+        or_zero(F.sum("orders")).alias("order_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_buyers"),
+    )
+    return windows.join(days_spanned(daily, "order_day"), "order_day", "left_semi")
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cratehouse.functions.cleaning import or_zero, review_rating
 from cratehouse.functions.dates import order_month_start
 from cratehouse.functions.money import money_sum, ratio
-from cratehouse.operators.joins import splittable
 from cratehouse.plans.sales import sale_lines
 from cratehouse.session import materialize
 from cratehouse.sources.store import open_tables
@@ -50,14 +49,15 @@ def shop_monthly_growth(spark: SparkSession, source: str) -> DataFrame:
     dated = sale_lines(open_tables(spark, source)).where(F.isnotnull("order_date"))
     monthly = dated.groupBy("shop_id", order_month_start()).agg(money_sum("amount").alias("amount"))
     monthly = materialize(monthly)
-    market = monthly.groupBy("month_start").agg(F.sum("amount").alias("market"))
+    # One row per calendar month, however many shops there are.
+    market = F.broadcast(monthly.groupBy("month_start").agg(F.sum("amount").alias("market")))
 
     by_month = Window.partitionBy("shop_id").orderBy("month_start")
     follows_on = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     month_before = or_zero(F.when(follows_on, F.lag("amount").over(by_month)))
     compared = monthly.withColumn("previous_amount", month_before)
     amount, previous = F.col("amount"), F.col("previous_amount")
-    return compared.join(splittable(market), "month_start").select(
+    return compared.join(market, "month_start").select(
         "shop_id",
         "month_start",
         amount,

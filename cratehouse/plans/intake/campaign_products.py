@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.operators.joins import flag_known, splittable, touched_by
+from cratehouse.operators.joins import touched_by
+from cratehouse.operators.ranking import first_per_group
 from cratehouse.operators.sequences import continue_sequence
-from cratehouse.operators.sets import stack
-from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered
+from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered, with_unknown_id
 from cratehouse.session import materialize
 from cratehouse.sources.store import Draft, open_tables, working_copy
 
@@ -17,27 +17,23 @@ PAIR = ["cmp_id", "prd_id"]
 def add_campaign_products(draft: Draft, feed: DataFrame) -> None:
     """Answer the new entries of ``feed`` and add their new pairs to a draft's ``cmp_prd``."""
     entries = unanswered(feed, draft[OUTCOMES], "entry_id")
-    stored = touched_by(draft["cmp_prd"].select(*PAIR, "seq"), feed, "cmp_id")
+    entries = materialize(with_unknown_id(entries, "cmp_prd", draft))
+    stored = touched_by(draft["cmp_prd"], feed, *PAIR, "seq")
+
+    first_offers = first_per_group(entries.where(F.isnull("unknown_id")), PAIR, ["entry_id"])
+    new_pairs = first_offers.join(stored, PAIR, "left_anti")
+    added = materialize(continue_sequence(new_pairs, stored, "cmp_id", "entry_id"))
 
-    # Each pair is looked up once, however often it was offered.
-    pairs = entries.groupBy(PAIR).agg(F.min("entry_id").alias("first_entry"))
-    pairs = flag_known(pairs, stored, PAIR, "is_stored")
-    for parent, key in {"campaign": "cmp_id", "product": "prd_id"}.items():
-        pairs = flag_known(pairs, touched_by(draft[parent], feed, key), key, f"has_{parent}")
     status = (
         F.when(F.isnull("cmp_id") | F.isnull("prd_id"), "missing_value")
-        .when(~F.col("has_campaign") | ~F.col("has_product"), "unknown_parent")
-        .when(F.col("is_stored") | (F.col("entry_id") > F.col("first_entry")), "exists")
+        .when(F.isnotnull("unknown_id"), "unknown_parent")
+        .when(F.isnull("seq"), "exists")
         .otherwise("added")
     )
-    judged = entries.join(splittable(pairs), PAIR, "left")
-    answers = materialize(judged.select(*entries.columns, status.alias("status")))
-
-    is_added = F.col("status") == "added"
-    added = materialize(continue_sequence(answers.where(is_added), stored, "cmp_id", "entry_id"))
+    answers = entries.join(added.select("entry_id", "seq"), "entry_id", "left")
     draft.append_all(
         cmp_prd=stamped_on_receipt(added),
-        cmp_prd_entry_outcome=stack([added, answers.where(~is_added)]),
+        cmp_prd_entry_outcome=answers.withColumn("status", status),
     )
 
 

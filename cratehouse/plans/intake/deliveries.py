@@ -1,10 +1,12 @@
-"""Handling each receipt of a feed exactly once, although it may be delivered many times."""
+"""Steps that all feeds share. A receipt is handled once, however often it is delivered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.operators.joins import touched_by
+from cratehouse.operators.joins import flag_known, touched_by
+from cratehouse.sources.rules import FOREIGN_KEYS, Parent
 from cratehouse.sources.schemas import with_audit_times
+from cratehouse.sources.store import Tables
 
 
 def unanswered(feed: DataFrame, answers: DataFrame, receipt: str) -> DataFrame:
@@ -14,7 +16,18 @@ def unanswered(feed: DataFrame, answers: DataFrame, receipt: str) -> DataFrame:
     redelivery all come down to this filter.
     """
     once = feed.dropDuplicates([receipt])
-    return once.join(touched_by(answers.select(receipt), feed, receipt), receipt, "left_anti")
+    return once.join(touched_by(answers, feed, receipt), receipt, "left_anti")
+
+
+def with_unknown_id(rows: DataFrame, table: str, tables: Tables, skip: str = "") -> DataFrame:
+    """Add ``unknown_id``: the first foreign key of ``table``, but ``skip``, that finds no row."""
+    checked, misses = rows, []
+    for column, parent in FOREIGN_KEYS[table].items():
+        if column != skip:
+            ids = touched_by(Parent.named(parent).ids(tables, column), rows, column)
+            checked = flag_known(checked, ids, column, f"has_{column}")
+            misses.append(F.when(~F.col(f"has_{column}"), column))
+    return checked.select(*rows.columns, F.coalesce(*misses).alias("unknown_id"))
 
 
 def stamped_on_receipt(rows: DataFrame) -> DataFrame:

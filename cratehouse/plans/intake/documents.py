@@ -30,6 +30,7 @@ LINE_FIELDS = (
 _HEADER_TYPES = SOURCE_TABLES["ord_hdr"].columns
 _LINE_TYPES = SOURCE_TABLES["ord_dtl"].columns
 _ZERO = r"\A[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?\z"
+_LONG_NUMBER = r"[\d.]{17}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -56,16 +57,19 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     # array ahead of a seal, which is only found in second place if the body was one whole value.
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    # The variant parser keeps numbers exact and copes with a field of the wrong shape, but it
-    # refuses a repeated name, which JSON allows. Such a body gets a second reading.
-    envelope = F.coalesce(
-        F.try_parse_json(sealed).try_cast(_ENVELOPE), F.from_json(sealed, _ENVELOPE, _STRICT_JSON)
-    )
+    # The slower variant parser takes over where from_json stumbles on a field of the wrong shape,
+    # or would round a long number to a double.
+    quick = F.col("envelope")
+    is_reliable = quick.corrupt.isNull() & ~F.col("body").rlike(_LONG_NUMBER)
+    exact = F.coalesce(F.try_parse_json(sealed).try_cast(_ENVELOPE), quick)
+    opened = requests.withColumn("envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
+    opened = opened.withColumn("envelope", F.when(is_reliable, quick).otherwise(exact))
+
     parts = F.col("envelope.parts")
     intact = F.isnull("envelope.corrupt") & (F.size(parts) == 2) & (F.get(parts, 1).seal == seal)
     # A generator stops the optimizer from copying the parse into every later filter.
     doc = F.explode(F.array(F.when(intact, F.get(parts, 0))))
-    return requests.withColumn("envelope", envelope).withColumn("doc", doc).drop("envelope")
+    return opened.withColumn("doc", doc).drop("envelope")
 
 
 def with_verdict(parsed: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """Lines offered for orders that are stored already."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.functions.logic import any_of
-from cratehouse.operators.joins import flag_known, splittable, touched_by
+from cratehouse.operators.joins import touched_by
+from cratehouse.operators.ranking import first_per_group
 from cratehouse.operators.sequences import continue_sequence
-from cratehouse.operators.sets import stack, stack_labelled
-from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered
+from cratehouse.operators.sets import stack_labelled
+from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered, with_unknown_id
 from cratehouse.plans.intake.documents import LINE_FIELDS
 from cratehouse.session import materialize
-from cratehouse.sources.codes import codes
 from cratehouse.sources.rules import is_out_of_range, is_too_long
 from cratehouse.sources.store import Draft, Tables, open_tables, working_copy
 
@@ -22,60 +22,43 @@ NARROWED = ("unit_price", "discount", "rating")
 
 def append_lines(draft: Draft, feed: DataFrame) -> None:
     """Answer the new entries of ``feed`` and add the acceptable ones to a draft's ``ord_dtl``."""
-    entries = materialize(_screened(unanswered(feed, draft[OUTCOMES], "entry_id"), feed, draft))
-    passed = entries.where(F.isnull("status"))
-    taken = touched_by(draft["ord_dtl"].select("ord_id", "seq"), passed, "ord_id")
-    answers = materialize(stack([entries.where(F.isnotnull("status")), _numbered(passed, taken)]))
+    entries = materialize(_screened(unanswered(feed, draft[OUTCOMES], "entry_id"), draft))
+    taken = touched_by(draft["ord_dtl"], feed, "ord_id", "seq")
+    granted = _grant_numbers(entries.where(F.isnull("refusal")), taken)
+    is_appended = F.isnotnull("granted_seq")
+    status = F.coalesce("refusal", F.when(is_appended, "appended").otherwise("duplicate_seq"))
+    answers = materialize(entries.join(granted, "entry_id", "left").withColumn("status", status))
 
-    is_appended = F.col("status") == "appended"
     comment = F.when(F.col("comment_text") != "", F.col("comment_text"))
+    as_stored = answers.withColumns({"seq": F.col("granted_seq"), "comment_text": comment})
     draft.append_all(
-        ord_dtl=stamped_on_receipt(answers.where(is_appended).withColumn("comment_text", comment)),
-        ord_dtl_entry_outcome=answers.withColumn("seq", F.when(is_appended, F.col("seq"))),
+        ord_dtl=stamped_on_receipt(as_stored.where(is_appended)),
+        ord_dtl_entry_outcome=as_stored,
         ord_dtl_entry_quarantine=answers.where(~is_appended),
     )
 
 
-def _is_too_large() -> Column:
+def _screened(entries: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``refusal``: the status of an entry that fails on its own, and null for the others."""
     out_of_range = any_of(is_out_of_range("ord_dtl", name) for name in NARROWED)
-    return out_of_range | is_too_long("ord_dtl", "comment_text")
-
-
-def _screened(entries: DataFrame, feed: DataFrame, tables: Tables) -> DataFrame:
-    """Add a ``status`` to the entries that fail on their own; the others get null."""
-    parents = {
-        "ord_id": touched_by(tables["ord_hdr"], feed, "ord_id"),
-        "prd_id": touched_by(tables["product"], feed, "prd_id"),
-        "shp_stat_id": codes(tables["lookup_code"], "shp_stat"),
-    }
-    checked = entries
-    for key, parent in parents.items():
-        checked = flag_known(checked, parent, key, f"has_{key}")
-    status = (
+    refusal = (
         F.when(any_of(F.isnull(name) for name in REQUIRED), "missing_value")
-        .when(_is_too_large(), "too_large")
-        .when(any_of(~F.col(f"has_{key}") for key in parents), "unknown_parent")
+        .when(out_of_range | is_too_long("ord_dtl", "comment_text"), "too_large")
+        .when(F.isnotnull("unknown_id"), "unknown_parent")
     )
-    return checked.select(*entries.columns, status.alias("status"))
+    return with_unknown_id(entries, "ord_dtl", tables).withColumn("refusal", refusal)
 
 
-def _numbered(entries: DataFrame, taken: DataFrame) -> DataFrame:
-    """Number the entries and refuse those whose own number is taken.
+def _grant_numbers(entries: DataFrame, taken: DataFrame) -> DataFrame:
+    """The ``granted_seq`` of each entry for which a free line number is left.
 
-    A taken number is never above the order's highest, so refusing it afterwards changes no other
-    entry's number.
+    All entries are numbered first. A number that turns out to be taken is never above the order's
+    highest, so refusing its entry afterwards changes no other entry's number.
     """
     key = ["ord_id", "seq"]
-    numbered = materialize(continue_sequence(entries, taken, "ord_id", "entry_id"))
-    first_claims = numbered.groupBy(key).agg(F.min("entry_id").alias("first_claim"))
-    claimed = flag_known(numbered, taken, key, "is_stored")
-    claimed = claimed.join(splittable(first_claims), key, "left")
-    status = (
-        F.when(F.isnull("seq"), "too_large")
-        .when(F.col("is_stored") | (F.col("entry_id") > F.col("first_claim")), "duplicate_seq")
-        .otherwise("appended")
-    )
-    return claimed.withColumn("status", status).drop("is_stored", "first_claim")
+    numbered = continue_sequence(entries.select("entry_id", *key), taken, "ord_id", "entry_id")
+    first_claims = first_per_group(numbered.where(F.isnotnull("seq")), key, ["entry_id"])
+    return first_claims.join(taken, key, "left_anti").selectExpr("entry_id", "seq AS granted_seq")
 
 
 def order_line_append(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 
 from cratehouse.operators.joins import flag_known, splittable, touched_by
 from cratehouse.plans.intake import documents
-from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered
+from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered, with_unknown_id
 from cratehouse.plans.intake.documents import HEADER_FIELDS
 from cratehouse.session import materialize
-from cratehouse.sources.codes import codes
 from cratehouse.sources.store import Draft, Tables, open_tables, working_copy
 
 OUTCOMES = "order_inbox_outcome"
-QUARANTINE = "order_inbox_quarantine"
 
 
 def ingest_orders(draft: Draft, inbox: DataFrame, set_aside_orphans: bool = False) -> None:
@@ -38,9 +36,9 @@ def ingest_orders(draft: Draft, inbox: DataFrame, set_aside_orphans: bool = Fals
     """
     parsed = documents.parse_requests(unanswered(inbox, draft[OUTCOMES], "doc_id"))
     requests = materialize(documents.with_verdict(parsed).withColumns(documents.header_values()))
-    complete = requests.where("verdict = 'ok'")
-    lines = materialize(documents.line_rows(complete, "ord_id", "received_at"))
-    answers = materialize(_answer(_with_faults(requests, lines, draft), draft))
+    lines = materialize(_numbered_lines(requests.where("verdict = 'ok'")))
+    checked = materialize(_with_faults(requests, lines, draft))
+    answers = materialize(_with_status(checked, draft))
 
     is_accepted = F.col("status") == "accepted"
     accepted = answers.where(is_accepted)
@@ -63,19 +61,19 @@ def _first_fault(*checks: tuple[Column, Column | str]) -> Column:
     return F.coalesce(*(F.when(failed, reason) for failed, reason in checks))
 
 
+def _numbered_lines(requests: DataFrame) -> DataFrame:
+    lines = documents.line_rows(requests, "ord_id", "received_at")
+    in_number_order = Window.partitionBy("doc_id").orderBy("seq", "line_index")
+    return lines.withColumn("repeats_seq", F.col("seq") == F.lag("seq").over(in_number_order))
+
+
 def _line_faults(lines: DataFrame, tables: Tables) -> DataFrame:
     """Per request with a line that cannot be stored, the first such line and what is wrong."""
-    products = touched_by(tables["product"], lines, "prd_id")
-    statuses = codes(tables["lookup_code"], "shp_stat")
-    in_number_order = Window.partitionBy("doc_id").orderBy("seq", "line_index")
-    checked = lines.withColumn("repeats_seq", F.col("seq") == F.lag("seq").over(in_number_order))
-    checked = flag_known(checked, products, "prd_id", "has_product")
-    checked = flag_known(checked, statuses, "shp_stat_id", "has_status")
+    checked = with_unknown_id(lines, "ord_dtl", tables, skip="ord_id")
     fault = _first_fault(
         (F.isnotnull("misfit"), F.concat("misfit", F.lit(" does not fit"))),
         (F.isnull("seq"), "seq does not fit"),
-        (~F.col("has_product"), "unknown prd_id"),
-        (~F.col("has_status"), "unknown shp_stat_id"),
+        (F.isnotnull("unknown_id"), F.concat(F.lit("unknown "), "unknown_id")),
         (F.col("repeats_seq"), "repeated seq"),
     )
     faulty = checked.withColumn("reason", fault).where(F.isnotnull("reason"))
@@ -84,11 +82,8 @@ def _line_faults(lines: DataFrame, tables: Tables) -> DataFrame:
 
 def _with_faults(requests: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
     """Each request's header, with the ``reason`` why it cannot be stored, if there is one."""
-    buyers = touched_by(tables["app_user"], requests, "usr_id")
-    statuses = codes(tables["lookup_code"], "pay_stat")
-    checked = requests.join(_line_faults(lines, tables), "doc_id", "left")
-    checked = flag_known(checked, buyers, "usr_id", "has_buyer")
-    checked = flag_known(checked, statuses, "pay_stat_id", "has_status")
+    checked = with_unknown_id(requests, "ord_hdr", tables)
+    checked = checked.join(_line_faults(lines, tables), "doc_id", "left")
     verdict = F.col("verdict")
     fault = _first_fault(
         (verdict == "malformed", "body is not one JSON object"),
@@ -96,8 +91,7 @@ def _with_faults(requests: DataFrame, lines: DataFrame, tables: Tables) -> DataF
         (verdict == "bad_line", "line lacks prd_id, qty, unit_price or shp_stat_id"),
         (F.isnotnull("line_fault"), F.col("line_fault.reason")),
         *((F.isnull(name), f"{name} does not fit") for name in HEADER_FIELDS),
-        (~F.col("has_buyer"), "unknown usr_id"),
-        (~F.col("has_status"), "unknown pay_stat_id"),
+        (F.isnotnull("unknown_id"), F.concat(F.lit("unknown "), "unknown_id")),
     )
     return checked.select(
         "doc_id",
@@ -109,9 +103,8 @@ def _with_faults(requests: DataFrame, lines: DataFrame, tables: Tables) -> DataF
     )
 
 
-def _answer(checked: DataFrame, tables: Tables) -> DataFrame:
+def _with_status(checked: DataFrame, tables: Tables) -> DataFrame:
     """Add each request's ``status``, by settling who gets each order id."""
-    checked = materialize(checked)
     storable = checked.where(F.isnull("reason"))
     winners = storable.groupBy("ord_id").agg(F.min("doc_id").alias("winner"))
     stored = touched_by(tables["ord_hdr"], checked, "ord_id")

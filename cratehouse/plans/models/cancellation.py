@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cratehouse import periods
 from cratehouse.functions.cleaning import non_negative, or_zero
-from cratehouse.functions.dates import moment, month_key
+from cratehouse.functions.dates import midnight, moment, month_key
 from cratehouse.functions.money import ratio
 from cratehouse.operators.joins import splittable
 from cratehouse.session import materialize
@@ -48,7 +48,7 @@ def _cell() -> dict[str, Column]:
     total = F.col("total_amount")
     discount_share = F.least(or_zero(ratio(non_negative("total_discount"), total)), F.lit(1.0))
     # Exactly midnight means that only the date was given; that is an hour of its own.
-    has_no_time = F.col("order_date") == F.col("order_date").cast("date").cast("timestamp_ntz")
+    has_no_time = F.col("order_date") == midnight("order_date")
     return {
         "size": F.round(F.log1p(non_negative(total)), 1),
         "has_total": F.coalesce(total >= 0, F.lit(False)),

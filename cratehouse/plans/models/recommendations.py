@@ -71,5 +71,5 @@ def product_recommendations(
     candidates = stack([history.join(splittable(products), "prd_id"), untried])
     weighted = candidates.withColumn("weight", F.col("bought") + F.col("sold") * (prior / all_sold))
     best = top_per_group(weighted, "offer_rank", ["usr_id"], [F.desc("weight"), "prd_id"], count)
-    score = F.col("weight") / (F.col("made") + prior)
-    return best.join(buyers, "usr_id").select("usr_id", "offer_rank", "prd_id", score.alias("score"))
+    score = (F.col("weight") / (F.col("made") + prior)).alias("score")
+    return best.join(buyers, "usr_id").select("usr_id", "offer_rank", "prd_id", score)

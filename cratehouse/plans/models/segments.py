@@ -20,7 +20,8 @@ def _standardized(buyers: DataFrame) -> list[Column]:
     logs = [F.log1p(name) for name in MEASURES]
     moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     return [
-        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
     ]
 
 
@@ -39,11 +40,12 @@ def buyer_segments(
     """
     activity = buyer_activity(open_tables(spark, source)["ord_hdr"], as_of)
     buyers = materialize(activity.select("usr_id", *MEASURES))
-    if buyers.isEmpty():
+    position = _standardized(buyers)
+    cell = F.array(*(F.round(axis, 1) for axis in position)).alias("cell")
+    cells = materialize(buyers.groupBy(cell).count())
+    if len(cells.take(2)) < 2:
         return buyers.withColumn("segment", F.lit(1))
 
-    position = _standardized(buyers)
-    cells = buyers.groupBy(F.array(*(F.round(axis, 1) for axis in position)).alias("cell")).count()
     learner = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01)
     model = learner.fit(cells.withColumn("features", array_to_vector("cell")))
 

@@ -33,7 +33,9 @@ def classify(examples: DataFrame, unlabelled: DataFrame, classes: list[int]) ->
 
     ``classes`` lists the classes of the examples, and gives the order of ``chances``.
     """
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
+    hasher = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True
+    )
     label = F.array_position(F.lit(classes).cast("array<bigint>"), F.col("class")) - 1
     labelled = hasher.transform(examples).withColumn("label", label.cast("double"))
     model = NaiveBayes(smoothing=SMOOTHING).fit(labelled)

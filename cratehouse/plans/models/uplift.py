@@ -61,7 +61,8 @@ def _usual_sales(running: DataFrame, daily: DataFrame, clock: DataFrame, whole:
     ever = daily.groupBy("prd_id").agg(
         F.sum("lines").alias("all_lines"), F.sum("amount").alias("all_amount")
     )
-    return _totals_during(promoted_days, daily, clock, "prd_id").join(ever, "prd_id", "left").select(
+    promoted = _totals_during(promoted_days, daily, clock, "prd_id")
+    return promoted.join(ever, "prd_id", "left").select(
         "prd_id",
         (or_zero("all_lines") - F.col("lines")).alias("usual_lines"),
         (or_zero("all_amount") - F.col("amount")).alias("usual_amount"),
@@ -87,7 +88,8 @@ def campaign_uplift(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), money_sum("amount").alias("amount"))
         .join(sellable, "prd_id", "left_semi")
     )
-    daily = materialize(flag_known(daily, running.select("prd_id").distinct(), "prd_id", "is_promoted"))
+    promoted = running.select("prd_id").distinct()
+    daily = materialize(flag_known(daily, promoted, "prd_id", "is_promoted"))
     clock = _market_clock(daily)
     opening, closing, whole = clock.selectExpr(
         "min(order_day)", "max(order_day)", "coalesce(max(through), 0)"

@@ -133,29 +133,20 @@ def check_unique_values(spark: SparkSession, source: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Report ids that point at no row, on all fourteen foreign keys, with how many rows hold each.
 
-    Each table is scanned once for all its keys and reduced to its distinct ids before the lookup.
+    Each column is reduced to its distinct ids before they are looked up.
     """
     tables = open_tables(spark, source)
 
-    def pointers(child: str) -> DataFrame:
-        per_key = ", ".join(
-            f"'{column}', '{parent}', {column}"
-            for column, parent in rules.FOREIGN_KEYS[child].items()
+    def missing(child: str, column: str, parent: str) -> DataFrame:
+        rows = rules.pointing_rows(tables[child], child).where(F.isnotnull(column))
+        used = rows.groupBy(F.col(column).alias("missing_id")).agg(F.count("*").alias("row_count"))
+        known = rules.Parent.named(parent).ids(tables, "missing_id")
+        return used.join(known, "missing_id", "left_anti").select(
+            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "*"
         )
-        return rules.pointing_rows(tables[child], child).selectExpr(
-            f"stack({len(rules.FOREIGN_KEYS[child])}, {per_key}) AS (column_name, parent, id)"
-        )
-
-    def ids(parent: rules.Parent) -> DataFrame:
-        return tables[parent.table].where(parent.is_member()).selectExpr(f"{parent.key} AS id")
 
-    used = (
-        stack_labelled("table_name", {child: pointers(child) for child in rules.FOREIGN_KEYS})
-        .where(F.isnotnull("id"))
-        .groupBy("table_name", "column_name", "parent", "id")
-        .agg(F.count("*").alias("row_count"))
+    return stack(
+        missing(child, column, parent)
+        for child, columns in rules.FOREIGN_KEYS.items()
+        for column, parent in columns.items()
     )
-    parents = sorted({name for keys in rules.FOREIGN_KEYS.values() for name in keys.values()})
-    known = stack_labelled("parent", {name: ids(rules.Parent.named(name)) for name in parents})
-    missing = used.join(known, ["parent", "id"], "left_anti")
-    return missing.selectExpr("table_name", "column_name", "id AS missing_id", "row_count")

@@ -83,7 +83,7 @@ def sales_daily(
     """
     orders = open_star(spark, source, [ORDER_FACT])[ORDER_FACT]
     recent = dated_from(orders, period_start(as_of, number_or(days, SALES_DAYS)))
-    return export_json(daily_sales(recent).orderBy("order_day"), output).orderBy("order_day")
+    return export_json(daily_sales(recent).orderBy("order_day"), output)
 
 
 def _newest_first() -> list[Column]:
@@ -134,4 +134,4 @@ def order_line_extract(
         "list_price": F.col("catalog_price"),
     }
     extract = describe_lines(lines, orders, star).withColumns(derived).select(*EXTRACT_COLUMNS)
-    return export_json(extract.orderBy(*_newest_first()), output).orderBy(*_newest_first())
+    return export_json(extract.orderBy(*_newest_first()), output)

@@ -1,16 +1,18 @@
 """Deleting source rows without leaving children behind."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse import periods
+from cratehouse.functions.cleaning import or_zero
 from cratehouse.functions.dates import moment
-from cratehouse.operators.sets import stack, stack_labelled
+from cratehouse.operators.sets import stack
 from cratehouse.plans.upkeep.ids import IdRange
-from cratehouse.session import materialize
 from cratehouse.sources.rules import FOREIGN_KEYS, Parent, pointing_rows
 from cratehouse.sources.schemas import SOURCE_TABLES
 from cratehouse.sources.store import TableStore, working_copy
@@ -25,6 +27,15 @@ TRIAL_RESET = {
 }
 
 
+@dataclass(frozen=True)
+class DeleteOutcome:
+    target: str
+    matched_rows: int
+    blocked_rows: int
+    status: str
+    rows_left: int
+
+
 def _own_copy(
     spark: SparkSession, source: str, output: str | None, names: Collection[str]
 ) -> TableStore:
@@ -40,40 +51,37 @@ def _without(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~condition.eqNullSafe(True))
 
 
-def delete_where(store: TableStore, target: str, condition: Column) -> DataFrame:
-    """Delete the matching rows of a table or code list, unless a child points at any of them.
-
-    Returns one row that accounts for the delete.
-    """
+def delete_where(store: TableStore, target: str, condition: Column) -> DeleteOutcome:
+    """Delete the matching rows of a table or code list, unless a child points at any of them."""
     parent = Parent.named(target)
     is_match = parent.is_member() & condition
     rows = store[parent.table].where(parent.is_member())
-    mentions = [rows.select(F.col(parent.key).alias("id"), is_match.eqNullSafe(True).alias("hit"))]
+    mentions = [
+        rows.select(
+            F.col(parent.key).alias("id"),
+            is_match.eqNullSafe(True).alias("hit"),
+            F.lit(False).alias("in_use"),
+        )
+    ]
     mentions += [
         pointing_rows(store[child], child).selectExpr(f"{column} AS id", "true AS in_use")
         for child, columns in FOREIGN_KEYS.items()
         for column, pointed_at in columns.items()
         if pointed_at == target
     ]
-    per_id = stack(mentions).groupBy("id").agg(*(F.max(c).alias(c) for c in ("hit", "in_use")))
-    counted = per_id.agg(
+    per_id = stack(mentions).groupBy("id").agg(
         F.count("hit").alias("rows"),
-        F.count_if("hit").alias("matched_rows"),
-        F.count_if(F.col("hit") & F.col("in_use")).alias("blocked_rows"),
-    )
-    report = materialize(
-        counted.selectExpr(
-            "matched_rows",
-            "blocked_rows",
-            "IF(blocked_rows > 0, 'refused', 'done') AS status",
-            "IF(blocked_rows > 0, rows, rows - matched_rows) AS rows_left",
-        )
+        F.count_if("hit").alias("hits"),
+        F.max("in_use").alias("in_use"),
     )
-    outcome = report.first()
-    if outcome.matched_rows and not outcome.blocked_rows:
+    counts = F.sum("rows"), F.sum("hits"), F.sum(F.when(F.col("in_use"), F.col("hits")))
+    total, matched, blocked = per_id.agg(*map(or_zero, counts)).first()
+    if blocked:
+        return DeleteOutcome(target, matched, blocked, "refused", total)
+    if matched:
         with store.update() as draft:
             draft.replace(parent.table, _without(draft[parent.table], is_match))
-    return report
+    return DeleteOutcome(target, matched, blocked, "done", total - matched)
 
 
 def guarded_deletes(
@@ -88,11 +96,11 @@ def guarded_deletes(
     whole. Returns, per delete, how many rows matched, were in use and are left.
     """
     store = _own_copy(spark, source, output, SOURCE_TABLES)
-    reports = {
-        target: delete_where(store, target, ids.holds(Parent.named(target).key))
+    outcomes = [
+        delete_where(store, target, ids.holds(Parent.named(target).key))
         for target, ids in deletes.items()
-    }
-    return stack_labelled("target", reports)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist([asdict(each) for each in outcomes]))
 
 
 def purge(store: TableStore, cutoff: date | None) -> None:

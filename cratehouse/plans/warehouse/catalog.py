@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.operators.ranking import latest_per_key
+from cratehouse.operators.ranking import first_per_group
 from cratehouse.plans.warehouse.model import CAMPAIGN, PRODUCT, SHOP, Dimension, clean_product
 from cratehouse.sources.schemas import SOURCE_TABLES
 from cratehouse.sources.store import Tables, open_store, open_tables
@@ -16,7 +16,7 @@ PRODUCT_ATTRIBUTES = (
 def latest_edits(catalog_edit: DataFrame, dimension: Dimension) -> DataFrame:
     """The edit that counts for each shop, product or campaign: the one with the highest number."""
     is_own = (F.col("entity") == dimension.entity) & F.isnotnull(dimension.natural_key)
-    return latest_per_key(catalog_edit.where(is_own), dimension.natural_key, "edit_id")
+    return first_per_group(catalog_edit.where(is_own), [dimension.natural_key], [F.desc("edit_id")])
 
 
 def edited_table(tables: Tables, dimension: Dimension) -> DataFrame:

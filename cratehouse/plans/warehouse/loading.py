@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratehouse.operators.sets import repeated_keys, stack_labelled
+from cratehouse.operators.sets import repeated_keys
 from cratehouse.plans.warehouse import model
 from cratehouse.session import in_parallel
 from cratehouse.sources.codes import codes
@@ -68,11 +68,21 @@ def current_keys(source: Tables, star: Tables) -> DataFrame:
     return model.product_keys(source["product"], star[model.PRODUCT.table], star[model.SHOP.table])
 
 
-def load_tables(star: Draft | UnstoredStar, source: Tables, names: Collection[str]) -> None:
+def require_unique_key(rows: DataFrame, name: str) -> None:
+    """Raise ``RepeatedKeyError`` if the rows of a star table hold its key twice."""
+    if repeat := repeated_keys(rows, STAR_TABLES[name].key).orderBy("key_text").first():
+        raise RepeatedKeyError(f"{name} would hold the key {repeat.key_text} {repeat.copies} times")
+
+
+def load_tables(
+    star: Draft | UnstoredStar, source: Tables, names: Collection[str], check_keys: bool = False
+) -> None:
     """Load star tables side by side. Only the line fact has to wait, for its dimensions' keys."""
 
     def load(name: str) -> None:
         star.replace(name, build_table(name, source, star))
+        if check_keys:
+            require_unique_key(star[name], name)
 
     def load_line_fact() -> None:
         dimensions = (name for name in (model.SHOP.table, model.PRODUCT.table) if name in names)
@@ -84,15 +94,6 @@ def load_tables(star: Draft | UnstoredStar, source: Tables, names: Collection[st
     in_parallel(star.spark, (load_line_fact, *independent))
 
 
-def require_unique_keys(star: Tables, names: Collection[str]) -> None:
-    """Raise ``RepeatedKeyError`` if any of the tables holds a key twice."""
-    repeats = {name: repeated_keys(star[name], STAR_TABLES[name].key) for name in names}
-    if repeat := stack_labelled("table_name", repeats).orderBy("table_name", "key_text").first():
-        raise RepeatedKeyError(
-            f"{repeat.table_name} would hold the key {repeat.key_text} {repeat.copies} times"
-        )
-
-
 def open_star(spark: SparkSession, location: str, names: Collection[str]) -> Tables:
     """The named star tables: a warehouse's stored ones, or else derived from source tables."""
     tables = open_tables(spark, location)

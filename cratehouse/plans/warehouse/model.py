@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cratehouse.functions.cleaning import display_name, non_negative, or_zero, tidy
 from cratehouse.functions.dates import calendar_attributes, date_key, month_key, whole_seconds
 from cratehouse.functions.money import line_amount, money_or_fail
-from cratehouse.operators.joins import splittable
+from cratehouse.operators.joins import sized_like
 from cratehouse.operators.merge import merge_dimension
 from cratehouse.operators.sets import stack
 from cratehouse.operators.spans import every_day
@@ -135,11 +135,10 @@ def clean_order_lines(lines: DataFrame) -> DataFrame:
 
 def product_keys(product: DataFrame, dim_product: DataFrame, dim_shop: DataFrame) -> DataFrame:
     """The surrogate keys of every product still in the source, and of its current shop."""
-    in_shop = product.select("prd_id", "shop_id").join(
-        dim_shop.select("shop_id", "shop_key"), "shop_id"
-    )
-    keyed = in_shop.join(dim_product.select("prd_id", "prd_key"), "prd_id")
-    return keyed.select("prd_id", "prd_key", "shop_key")
+    listed = product.select("prd_id", "shop_id")
+    keyed = listed.join(dim_shop.select("shop_id", "shop_key"), "shop_id")
+    keyed = keyed.join(dim_product.select("prd_id", "prd_key"), "prd_id")
+    return sized_like(keyed.select("prd_id", "prd_key", "shop_key"), listed)
 
 
 def line_facts(lines: DataFrame, orders: DataFrame, keys: DataFrame) -> DataFrame:
@@ -148,7 +147,7 @@ def line_facts(lines: DataFrame, orders: DataFrame, keys: DataFrame) -> DataFram
     Shop and product keys come as one table, so the lines are shuffled once for both.
     """
     headers = orders.select("ord_id", "order_date", "usr_id")
-    sold = lines.join(splittable(keys), "prd_id").join(headers, "ord_id")
+    sold = lines.join(keys, "prd_id").join(headers, "ord_id")
     return clean_order_lines(sold).select(
         "ord_id",
         "seq",

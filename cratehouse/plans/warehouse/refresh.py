@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.cleaning import or_zero
 from cratehouse.functions.money import MONEY_TOTAL, money_sum
+from cratehouse.operators.joins import sized_like
 from cratehouse.operators.sets import stack_labelled
 from cratehouse.plans.intake.orders import OUTCOMES, ingest_orders
 from cratehouse.plans.warehouse import loading
@@ -28,8 +29,7 @@ def refresh(warehouse: TableStore, source: Snapshot) -> None:
     source.verify_schemas(["lookup_code"])
     with warehouse.update() as draft:
         staged = {**stage(draft, source), "lookup_code": source["lookup_code"]}
-        loading.load_tables(draft, staged, STAR_TABLES)
-        loading.require_unique_keys(draft, STAR_TABLES)
+        loading.load_tables(draft, staged, STAR_TABLES, check_keys=True)
 
 
 def warehouse_full_refresh(
@@ -103,7 +103,8 @@ def append_orders_and_refresh(
 
     accepted = extended[OUTCOMES].where("status = 'accepted'")
     totals = store[ORDER_FACT].select("ord_id", "total_amount", "total_discount")
-    new_lines = store[LINE_FACT].join(totals.join(accepted, "ord_id", "left_semi"), "ord_id")
+    new_orders = sized_like(totals.join(accepted, "ord_id", "left_semi"), accepted)
+    new_lines = store[LINE_FACT].join(new_orders, "ord_id")
     return loading.with_natural_keys(new_lines, store).select(
         "ord_id", "seq", "order_date", "order_date_key", "usr_id", "shop_id", "prd_id",
         "qty", "unit_price", "discount", "line_amount", "total_amount", "total_discount",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cratehouse.session import scratch_location
+from cratehouse.session import materialize, scratch_location
 
 
 def export_json(rows: DataFrame, output: str | None) -> DataFrame:
@@ -11,9 +11,11 @@ def export_json(rows: DataFrame, output: str | None) -> DataFrame:
     Keys are upper case, nulls are kept and days are ``yyyy-MM-dd``. Sorted rows stay sorted when
     the files are read in the order of their names.
     """
-    spark = rows.sparkSession
-    output = output or scratch_location(spark, "export")
-    keyed = rows.toDF(*(name.upper() for name in rows.columns))
-    keyed.write.json(output, mode="errorifexists", ignoreNullFields=False, dateFormat="yyyy-MM-dd")
-    written = spark.read.schema(keyed.schema).json(output, mode="FAILFAST")
-    return written.toDF(*rows.columns)
+    written = materialize(rows)
+    written.toDF(*(name.upper() for name in rows.columns)).write.json(
+        output or scratch_location(rows.sparkSession, "export"),
+        mode="errorifexists",
+        ignoreNullFields=False,
+        dateFormat="yyyy-MM-dd",
+    )
+    return written

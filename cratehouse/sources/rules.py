@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.sources.codes import CODE_COLUMNS
 from cratehouse.sources.schemas import SOURCE_TABLES
+from cratehouse.sources.store import Tables
 
 # Child table -> column -> the table or kind of code that must hold the value.
 FOREIGN_KEYS = {
@@ -59,6 +60,10 @@ class Parent:
         """Whether a row of ``table`` belongs to this parent."""
         return F.col("kind") == self.kind if self.kind else F.lit(True)
 
+    def ids(self, tables: Tables, name: str) -> DataFrame:
+        """The parent's ids, in a column called ``name``."""
+        return tables[self.table].where(self.is_member()).select(F.col(self.key).alias(name))
+
 
 def pointing_rows(rows: DataFrame, table: str) -> DataFrame:
     """The rows of a table that its foreign keys apply to: among the codes, only product types."""

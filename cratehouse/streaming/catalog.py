@@ -73,7 +73,7 @@ def campaign_bridge_stream(
             .join(tables["campaign"].select("cmp_id"), "cmp_id")
             .join(tables["product"].select("prd_id"), "prd_id")
         )
-        listed = touched_by(draft[BRIDGE], batch, "prd_id")
+        listed = touched_by(draft[BRIDGE], batch, "prd_id", "cmp_id")
         draft.append(BRIDGE, known.join(listed, PAIR, "left_anti"))
 
     offered = arrivals(spark, inbox or source, "cmp_prd_entry", pacing).select(PAIR)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cratehouse.sources.schemas import TABLES
 from cratehouse.sources.store import Draft, TableStore
 
+# By default Spark ignores a file that is a week older than the newest, as a restored one may be.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -26,7 +29,7 @@ UNTIL_CAUGHT_UP = Pacing()
 
 def arrivals(spark: SparkSession, inbox: str, name: str, pacing: Pacing) -> DataFrame:
     """The stream of a table's Parquet files in ``inbox``, under the table's fixed schema."""
-    reader = spark.readStream.schema(TABLES[name].ddl)
+    reader = spark.readStream.schema(TABLES[name].ddl).option("maxFileAge", ANY_FILE_AGE)
     if pacing.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pacing.files_per_batch)
     # As a pattern, the path may be a folder, a single file or not there yet.

@@ -49,7 +49,7 @@ def _match_lines(draft: Draft, batch: DataFrame, products: DataFrame) -> None:
     new_lines = TABLES[WAITING].conform(batch.where("feed = 'ord_dtl'").join(products, "prd_id"))
     lines = stack([new_lines, draft[WAITING]])
     wanted = stack([batch.where("feed = 'ord_dtl'").select("ord_id"), draft[WAITING]])
-    headers = stack([new_headers, touched_by(draft[SEEN], wanted, "ord_id")])
+    headers = stack([new_headers, touched_by(draft[SEEN], wanted, *new_headers.columns)])
 
     facts = lines.join(headers, "ord_id").withColumns(
         {
