@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from cratehouse.session import build_session
+from tests.markets import messy_market
+from tests.support import SCATTERED, changed_settings, write_export
 
 
 @pytest.fixture(scope="session")
@@ -26,30 +28,19 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def configure(spark):
-    """Change SQL settings for one test."""
-    previous = {}
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    """An export of the messy market."""
+    return write_export(tmp_path_factory.mktemp("messy"), **messy_market())
 
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture
+def export(tmp_path_factory):
+    """Write the given tables to a new export, and return its location."""
+    return lambda **tables: write_export(tmp_path_factory.mktemp("export"), **tables)
 
 
 @pytest.fixture
-def scattered(configure):
-    """Keep even tiny tables in many partitions and unbroadcast, as large ones would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def scattered(spark):
+    with changed_settings(spark, SCATTERED):
+        yield

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import cratehouse
 from cratehouse.sources.schemas import FEEDS, SOURCE_TABLES, TABLES
@@ -16,6 +18,13 @@ from cratehouse.sources.schemas import FEEDS, SOURCE_TABLES, TABLES
 INPUT_TABLES = (*SOURCE_TABLES, *FEEDS)
 SQL_FILES = {path.stem: path for path in sorted(Path(cratehouse.__file__).parent.rglob("*.sql"))}
 
+# Keeps even tiny tables in many partitions and unbroadcast, as large ones would be.
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
@@ -29,6 +38,18 @@ _DEFAULT_TIMES = {
 }
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows in a table's schema. Times and decimals may be text; columns left out are null."""
     columns = {}
@@ -47,7 +68,6 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 def write_export(folder: Path, **tables: list[dict]) -> str:
     """Write an export of all input tables; those not given are empty."""
-    folder.mkdir(parents=True)
     for name in INPUT_TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
@@ -58,6 +78,11 @@ def records(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def as_tuples(name: str, rows: list[dict]) -> list[tuple]:
+    """Rows given as dicts, in the form that ``tuples`` gives for the stored table."""
+    return in_order(tuple(row.values()) for row in arrow_table(name, rows).to_pylist())
+
+
 def read_rows(export: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{export}/{name}.parquet").to_pylist()
 
