@@ -43,7 +43,9 @@ def touched_by(stored: DataFrame, batch: DataFrame, key: str, *columns: str) ->
     stored, wanted = stored.select(key, *columns), batch.select(key)
     if fits_broadcast(stored) or not fits_broadcast(wanted):
         return stored
-    return stored.join(F.broadcast(wanted.distinct()), key, "left_semi")
+    # Ids grow over time, so their range alone lets the scan skip most files.
+    in_range = stored.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+    return in_range.join(F.broadcast(wanted.distinct()), key, "left_semi")
 
 
 def flag_known(rows: DataFrame, parents: DataFrame, key: str | list[str], flag: str) -> DataFrame:

@@ -23,7 +23,7 @@ def merge_dimension(
     """
     attributes = [name for name in dimension.columns if name not in (natural_key, surrogate_key)]
     highest_key = dimension.agg(F.max(surrogate_key)).first()[0] or 0
-    unseen = incoming.join(dimension, natural_key, "left_anti")
+    unseen = incoming.select(natural_key, *attributes).join(dimension, natural_key, "left_anti")
     added = number_rows(unseen, surrogate_key, [natural_key], after=highest_key)
 
     offered = incoming.select(natural_key, F.struct(*attributes).alias("_offered"))
@@ -33,4 +33,4 @@ def merge_dimension(
     values = F.when(applies, F.col("_offered")).otherwise(F.struct(*attributes))
     kept = dimension.join(offered, natural_key, "left").withColumn("_values", values)
     kept = kept.select(surrogate_key, natural_key, "_values.*")
-    return kept.unionByName(added.select(kept.columns))
+    return kept.unionByName(added)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,11 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled("table_name", counted)
 
 
+def aggregate_into_rows(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
+    """One result row for each struct of aggregates, all from a single scan."""
+    return rows.agg(F.array(*structs).alias("results")).select(F.inline("results"))
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that several rows share, as ``key_text`` (parts joined by ``|``) and ``copies``."""
     counted = rows.groupBy(*key).agg(F.count("*").alias("copies"))

@@ -8,7 +8,7 @@ from cratehouse.plans.intake.documents import (
     order_id_conflicts,
 )
 from cratehouse.plans.intake.order_lines import order_line_append, price_lines, union_line_batches
-from cratehouse.plans.intake.orders import order_ingest
+from cratehouse.plans.intake.orders import order_ingest, order_refusal_reasons
 
 __all__ = [
     "campaign_product_load",
@@ -18,6 +18,7 @@ __all__ = [
     "order_id_conflicts",
     "order_ingest",
     "order_line_append",
+    "order_refusal_reasons",
     "price_lines",
     "union_line_batches",
 ]

@@ -22,7 +22,7 @@ from cratehouse.operators.joins import flag_known, splittable, touched_by
 from cratehouse.plans.intake import documents
 from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered, with_unknown_id
 from cratehouse.plans.intake.documents import HEADER_FIELDS
-from cratehouse.session import materialize
+from cratehouse.session import materialize, scratch_location
 from cratehouse.sources.store import Draft, Tables, open_tables, working_copy
 
 OUTCOMES = "order_inbox_outcome"
@@ -145,3 +145,27 @@ def order_ingest(spark: SparkSession, source: str, output: str | None = None) ->
     with store.update() as draft:
         ingest_orders(draft, open_tables(spark, source)["order_inbox"])
     return store[OUTCOMES]
+
+
+def order_refusal_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """Count the refused requests by status and reason, and how many of them were put right.
+
+    ``later_accepted`` counts those whose order id a later request got; the rest may be lost sales.
+    ``source`` is the output of an ingest, or an export, whose inbox is then ingested on trial.
+    """
+    tables = open_tables(spark, source)
+    if OUTCOMES not in tables:
+        trial = scratch_location(spark, "trial")
+        order_ingest(spark, source, trial)
+        tables = open_tables(spark, trial)
+    accepted = tables[OUTCOMES].selectExpr("ord_id", "doc_id AS accepted_doc_id")
+    return (
+        tables["order_inbox_quarantine"]
+        .join(accepted, "ord_id", "left")
+        .groupBy("status", "reason")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("accepted_doc_id") > F.col("doc_id")).alias("later_accepted"),
+            F.min("doc_id").alias("first_doc_id"),
+        )
+    )

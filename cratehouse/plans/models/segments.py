@@ -1,6 +1,7 @@
 """Segments of buyers who behave alike."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from cratehouse import periods
 from cratehouse.plans.analytics.buyers import buyer_activity
-from cratehouse.session import materialize
+from cratehouse.session import in_parallel, materialize
 from cratehouse.sources.store import open_tables
 
 MEASURES = ("recency_days", "order_count", "gross_amount")
+# A single start of k-means can waste a segment on a few extreme buyers; the best of these counts.
+STARTS = 3
 
 
 def _standardized(buyers: DataFrame) -> list[Column]:
@@ -46,8 +49,13 @@ def buyer_segments(
     if len(cells.take(2)) < 2:
         return buyers.withColumn("segment", F.lit(1))
 
-    learner = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01)
-    model = learner.fit(cells.withColumn("features", array_to_vector("cell")))
+    points = cells.withColumn("features", array_to_vector("cell"))
+    learners = (
+        KMeans(k=segments, seed=seed + start, weightCol="count", tol=0.02)
+        for start in range(STARTS)
+    )
+    fits = in_parallel(spark, (partial(learner.fit, points) for learner in learners))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     spending = [centre[MEASURES.index("gross_amount")] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)

@@ -1,6 +1,9 @@
 """Audits that explain why reported figures are lower than, or differ from, what was ordered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.functions.cleaning import non_negative, or_zero
@@ -14,11 +17,38 @@ from cratehouse.functions.money import (
     order_net,
 )
 from cratehouse.operators.joins import flag_known
+from cratehouse.operators.sets import aggregate_into_rows, stack_labelled
 from cratehouse.plans.sales import sale_lines
+from cratehouse.plans.warehouse.model import CLEANING_RULES
 from cratehouse.sources.codes import codes
 from cratehouse.sources.store import open_tables
 
 
+def cleaning_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Count, for every column that the refresh cleans, the values that it silently changes.
+
+    ``filled`` nulls become 0, ``emptied`` texts become null, and ``altered`` values are trimmed,
+    upper-cased or raised to 0. A jump from one export to the next points at a fault upstream.
+    """
+    tables = open_tables(spark, source)
+
+    def changes(column: str, rule: Callable[[str], Column]) -> Column:
+        raw, cleaned = F.col(column), rule(column)
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(raw.isNull() & cleaned.isNotNull()).alias("filled"),
+            F.count_if(raw.isNotNull() & cleaned.isNull()).alias("emptied"),
+            F.count_if(raw != cleaned).alias("altered"),
+        )
+
+    counted = {
+        name: aggregate_into_rows(tables[name], starmap(changes, rules.items()))
+        for name, rules in CLEANING_RULES.items()
+    }
+    return stack_labelled("table_name", counted)
+
+
 def dropped_lines_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the lines that never reach the line fact, with the amount lost and the reason.
 

@@ -1,12 +1,13 @@
 """The order database's constraints, checked on its exported tables and on the pending feeds."""
 
 from collections.abc import Iterable, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.functions.logic import any_of
-from cratehouse.operators.sets import repeated_keys, stack, stack_labelled
+from cratehouse.operators.sets import aggregate_into_rows, repeated_keys, stack, stack_labelled
 from cratehouse.plans.intake import campaign_products, order_lines
 from cratehouse.sources import rules
 from cratehouse.sources.codes import codes
@@ -94,6 +95,31 @@ def check_value_limits(spark: SparkSession, source: str) -> DataFrame:
     return _breaches(open_tables(spark, source), row_rules)
 
 
+def check_stored_text_lengths(spark: SparkSession, source: str) -> DataFrame:
+    """Measure every text column of the source tables against its limit in UTF-8 bytes.
+
+    A value over the limit cannot go back into the order database. Many values right at the limit
+    suggest that a client cuts its text off.
+    """
+    tables = open_tables(spark, source)
+
+    def measures(column: str, limit: int) -> Column:
+        size = F.octet_length(column)
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(limit).alias("byte_limit"),
+            F.max(size).alias("longest"),
+            F.count_if(size == limit).alias("rows_at_limit"),
+            F.count_if(size > limit).alias("rows_over_limit"),
+        )
+
+    measured = {
+        name: aggregate_into_rows(tables[name], starmap(measures, limits.items()))
+        for name, limits in rules.TEXT_LIMITS.items()
+    }
+    return stack_labelled("table_name", measured)
+
+
 def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     """Report keys that come more than once in a source table or feed.
 

@@ -1,0 +1,21 @@
+-- Rows that the catalogue edits add, replace and remove.
+WITH edit AS (
+    SELECT entity, is_deleted,
+           CASE entity WHEN 'shop' THEN shop_id WHEN 'product' THEN prd_id ELSE cmp_id END AS id
+    FROM catalog_edit
+    WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY entity, id ORDER BY edit_id DESC) = 1
+),
+stored(entity, id, was_stored) AS (
+    SELECT 'shop', shop_id, true FROM shop
+    UNION ALL SELECT 'product', prd_id, true FROM product
+    UNION ALL SELECT 'campaign', cmp_id, true FROM campaign
+)
+SELECT entity AS table_name,
+       count(*) FILTER (NOT is_deleted AND was_stored IS NULL) AS added_rows,
+       count(*) FILTER (NOT is_deleted AND was_stored) AS replaced_rows,
+       count(*) FILTER (is_deleted AND was_stored) AS removed_rows
+FROM (VALUES ('shop'), ('product'), ('campaign')) t(entity)
+LEFT JOIN edit USING (entity)
+LEFT JOIN stored USING (entity, id)
+GROUP BY entity

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratehouse.operators.joins import flag_known
 from cratehouse.operators.ranking import first_per_group
-from cratehouse.plans.warehouse.model import CAMPAIGN, PRODUCT, SHOP, Dimension, clean_product
+from cratehouse.operators.sets import stack_labelled
+from cratehouse.plans.warehouse.model import CAMPAIGN, DIMENSIONS, PRODUCT, SHOP, Dimension
 from cratehouse.sources.schemas import SOURCE_TABLES
-from cratehouse.sources.store import Tables, open_store, open_tables
+from cratehouse.sources.store import Tables, TableStore, open_store, open_tables, working_copy
 
 PRODUCT_ATTRIBUTES = (
     "name", "description", "price", "stock", "discount", "cat_id", "prd_type_id", "shop_id",
@@ -28,6 +30,35 @@ def edited_table(tables: Tables, dimension: Dimension) -> DataFrame:
     return untouched.unionByName(SOURCE_TABLES[dimension.entity].conform(written))
 
 
+def store_edits(store: TableStore) -> None:
+    """Apply the pending edits to a store's shops, products and campaigns, all in one version."""
+    with store.update() as draft:
+        draft.replace_all(**{each.entity: edited_table(draft, each) for each in DIMENSIONS})
+
+
+def apply_catalog_edits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Apply the catalogue edits of ``source`` to the shops, products and campaigns at ``output``.
+
+    Only the latest edit of each id counts, and it is not checked; ``check_required_values`` and
+    ``check_value_limits`` do that beforehand. Returns, per table, how many rows were added,
+    replaced and removed.
+    """
+    store = working_copy(spark, source, output)
+
+    def effect(dimension: Dimension) -> DataFrame:
+        edits = latest_edits(store["catalog_edit"], dimension)
+        flagged = flag_known(edits, store[dimension.entity], dimension.natural_key, "was_stored")
+        return flagged.selectExpr(
+            "count_if(NOT is_deleted AND NOT was_stored) AS added_rows",
+            "count_if(NOT is_deleted AND was_stored) AS replaced_rows",
+            "count_if(is_deleted AND was_stored) AS removed_rows",
+        )
+
+    effects = stack_labelled("table_name", {each.entity: effect(each) for each in DIMENSIONS})
+    store_edits(store)
+    return effects
+
+
 def _merge_before_and_after_edits(
     spark: SparkSession, source: str, warehouse: str | None, dimension: Dimension
 ) -> DataFrame:
@@ -80,7 +111,7 @@ def product_dimension_changes(spark: SparkSession, source: str) -> DataFrame:
     """
 
     def attributes(rows: DataFrame, label: str, *carried: str) -> DataFrame:
-        cleaned = clean_product(rows, *carried).withColumnRenamed("prd_name", "name")
+        cleaned = PRODUCT.clean(rows).withColumnRenamed("prd_name", "name")
         return cleaned.select("prd_id", F.struct(*PRODUCT_ATTRIBUTES).alias(label), *carried)
 
     tables = open_tables(spark, source)

@@ -15,13 +15,33 @@ from cratehouse.operators.sets import stack
 from cratehouse.operators.spans import every_day
 from cratehouse.sources.schemas import AUDIT_TIMES, MONTH_PARTITION
 
-
-def _non_negative(*names: str) -> list[Column]:
-    return [non_negative(name).alias(name) for name in names]
-
-
-def _audit_times() -> list[Column]:
-    return [whole_seconds(name).alias(name) for name in AUDIT_TIMES]
+# Source table -> column -> the rule that cleans it on its way into the star.
+CLEANING_RULES = {
+    "shop": {"shop_name": display_name, "rating_avg": or_zero},
+    "product": {
+        "name": display_name,
+        "description": tidy,
+        "price": non_negative,
+        "stock": non_negative,
+        "discount": non_negative,
+    },
+    "campaign": {"name": display_name, "discount": non_negative},
+    "ord_hdr": {"total_amount": non_negative, "total_discount": non_negative},
+    "ord_dtl": {
+        "qty": non_negative,
+        "unit_price": non_negative,
+        "discount": non_negative,
+        "comment_text": tidy,
+    },
+}
+
+
+def _cleaned(rows: DataFrame, table: str) -> DataFrame:
+    return rows.withColumns({name: rule(name) for name, rule in CLEANING_RULES[table].items()})
+
+
+def _as_dimension_rows(rows: DataFrame, table: str) -> DataFrame:
+    return _cleaned(rows, table).withColumns({name: whole_seconds(name) for name in AUDIT_TIMES})
 
 
 def _order_dating() -> list[Column]:
@@ -34,41 +54,17 @@ def _order_dating() -> list[Column]:
 
 def clean_shop(shop: DataFrame) -> DataFrame:
     """Shops as their dimension shows them. A missing rating is 0; a negative one stays."""
-    return shop.select(
-        "shop_id",
-        display_name("shop_name").alias("shop_name"),
-        or_zero("rating_avg").alias("rating_avg"),
-        "usr_id",
-        *_audit_times(),
-    )
+    return _as_dimension_rows(shop, "shop")
 
 
-def clean_product(product: DataFrame, *carried: Column | str) -> DataFrame:
-    """Products as their dimension shows them, followed by any ``carried`` columns."""
-    return product.select(
-        "prd_id",
-        display_name("name").alias("prd_name"),
-        tidy("description").alias("description"),
-        *_non_negative("price", "stock", "discount"),
-        "cat_id",
-        "prd_type_id",
-        "shop_id",
-        *_audit_times(),
-        *carried,
-    )
+def clean_product(product: DataFrame) -> DataFrame:
+    """Products as their dimension shows them."""
+    return _as_dimension_rows(product, "product").withColumnRenamed("name", "prd_name")
 
 
 def clean_campaign(campaign: DataFrame) -> DataFrame:
     """Campaigns as their dimension shows them. Their dates pass unchecked."""
-    return campaign.select(
-        "cmp_id",
-        display_name("name").alias("cmp_name"),
-        *_non_negative("discount"),
-        "start_date",
-        "end_date",
-        "period_id",
-        *_audit_times(),
-    )
+    return _as_dimension_rows(campaign, "campaign").withColumnRenamed("name", "cmp_name")
 
 
 @dataclass(frozen=True)
@@ -118,19 +114,15 @@ def calendar(orders: DataFrame, campaign: DataFrame) -> DataFrame:
 
 def order_facts(orders: DataFrame) -> DataFrame:
     """A fact for every order. Its totals are the header's, never recomputed from lines."""
-    totals = _non_negative("total_amount", "total_discount")
-    return orders.select("ord_id", *_order_dating(), "usr_id", "pay_stat_id", *totals)
+    return _cleaned(orders, "ord_hdr").select(
+        "ord_id", *_order_dating(), "usr_id", "pay_stat_id", "total_amount", "total_discount"
+    )
 
 
 def clean_order_lines(lines: DataFrame) -> DataFrame:
     """Lines with cleaned measures and comment, and their ``line_amount``."""
-    return lines.withColumns(
-        {
-            **{name: non_negative(name) for name in ("qty", "unit_price", "discount")},
-            "line_amount": money_or_fail(line_amount(), "line_amount"),
-            "comment_text": tidy("comment_text"),
-        }
-    )
+    priced = lines.withColumn("line_amount", money_or_fail(line_amount(), "line_amount"))
+    return _cleaned(priced, "ord_dtl")
 
 
 def product_keys(product: DataFrame, dim_product: DataFrame, dim_shop: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from cratehouse.operators.joins import sized_like
 from cratehouse.operators.sets import stack_labelled
 from cratehouse.plans.intake.orders import OUTCOMES, ingest_orders
 from cratehouse.plans.warehouse import loading
-from cratehouse.plans.warehouse.catalog import edited_table
+from cratehouse.plans.warehouse.catalog import store_edits
 from cratehouse.plans.warehouse.loading import LINE_FACT, ORDER_FACT
-from cratehouse.plans.warehouse.model import DIMENSIONS, SHOP
+from cratehouse.plans.warehouse.model import SHOP
 from cratehouse.plans.warehouse.staging import stage
 from cratehouse.session import in_parallel
 from cratehouse.sources.schemas import STAGED_AS, STAR_TABLES
@@ -63,16 +63,13 @@ def warehouse_refresh_after_edits(
     """
     store, edited = open_store(spark, warehouse), working_copy(spark, source, output)
 
-    def apply_edits() -> None:
-        with edited.update() as draft:
-            draft.replace_all(**{each.entity: edited_table(draft, each) for each in DIMENSIONS})
-
     def sales_by_shop(when: str) -> DataFrame:
         lines, amount = F.count("*"), money_sum("line_amount")
         by_shop = store[LINE_FACT].groupBy("shop_key")
         return by_shop.agg(lines.alias(f"lines_{when}"), amount.alias(f"amount_{when}"))
 
-    in_parallel(spark, [lambda: refresh(store, open_tables(spark, source)), apply_edits])
+    unedited = open_tables(spark, source)
+    in_parallel(spark, [lambda: refresh(store, unedited), lambda: store_edits(edited)])
     before = sales_by_shop("before")
     refresh(store, edited)
     after = sales_by_shop("after")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.operators.sets import stack_labelled
+from cratehouse.operators.sets import aggregate_into_rows, stack_labelled
 from cratehouse.sources.schemas import STAGED_AS
 from cratehouse.sources.store import Draft, Snapshot, open_store, open_tables
 
@@ -17,10 +17,12 @@ def stage(draft: Draft, source: Snapshot) -> dict[str, DataFrame]:
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """Per column, the table's ``row_count`` and the column's ``null_count``, in one scan."""
-    filled = [F.count(name).alias(name) for name in rows.columns]
-    counted = rows.agg(F.count("*").alias("row_count"), *filled)
-    per_column = counted.unpivot("row_count", rows.columns, "column_name", "filled")
-    return per_column.selectExpr("column_name", "row_count", "row_count - filled AS null_count")
+    profiles = (
+        f"struct('{name}' AS column_name, count(*) AS row_count,"
+        f" count_if({name} IS NULL) AS null_count)"
+        for name in rows.columns
+    )
+    return aggregate_into_rows(rows, map(F.expr, profiles))
 
 
 def stage_snapshot(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -136,7 +136,7 @@ INTAKE_LOGS = {
     ),
     "order_inbox_quarantine": _table(
         "doc_id",
-        **FEEDS["order_inbox"].columns, status=TEXT, reason=TEXT, line_index=INT,
+        **FEEDS["order_inbox"].columns, status=TEXT, reason=TEXT, ord_id=ID, line_index=INT,
     ),
     "ord_dtl_entry_outcome": _table(
         "entry_id",

@@ -95,6 +95,12 @@ class Draft(Snapshot):
         self.folders[name] = [*self.folders.get(name, []), folder]
         return self._scan(name, [folder])
 
+    def compact(self, name: str, newest: int | None = None) -> None:
+        """Rewrite a table's ``newest`` appends, or all of it, as one folder of larger files."""
+        cut = -newest if newest else 0
+        kept, scattered = self.folders[name][:cut], self.folders[name][cut:]
+        self.folders[name] = [*kept, self._write(name, self._scan(name, scattered))]
+
     def replace_all(self, **tables: DataFrame) -> None:
         in_parallel(self.spark, (partial(self.replace, *table) for table in tables.items()))
 
@@ -148,11 +154,6 @@ class TableStore(Snapshot):
         self._files.create_text(f"_versions/{draft.version:010d}.json", json.dumps(state, indent=1))
         self.version, self.folders, self.progress = draft.version, draft.folders, draft.progress
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered."""
-        with self.update() as draft:
-            draft.replace(name, draft[name])
-
     def unused_folders(self) -> list[str]:
         """Folders here that the latest version does not need, for a retention policy to act on."""
         in_use = {folder for folders in self.folders.values() for folder in folders}

@@ -18,7 +18,7 @@ DIMENSION = "live_dim_product"
 
 def _upsert_products(draft: Draft, products: DataFrame) -> None:
     """Merge product rows, each with the ``edit_id`` that it comes from, into the dimension."""
-    cleaned = clean_product(products, F.col("edit_id").alias("last_edit_id"))
+    cleaned = clean_product(products).withColumnRenamed("edit_id", "last_edit_id")
     keys = PRODUCT.natural_key, PRODUCT.surrogate_key
     draft.replace(DIMENSION, merge_dimension(draft[DIMENSION], cleaned, *keys, "last_edit_id"))
 

@@ -6,21 +6,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse.sources.schemas import TABLES
-from cratehouse.sources.store import Draft, TableStore
+from cratehouse.sources.store import Draft, Snapshot, TableStore
 
 # By default Spark ignores a file that is a week older than the newest, as a restored one may be.
 ANY_FILE_AGE = "36500d"
+APPENDS_PER_COMPACTION = 16
 
 
 @dataclass(frozen=True)
 class Pacing:
     """How a stream takes in files.
 
-    ``files_per_batch`` bounds a batch; by default it holds all files that have arrived. With
-    ``poll_seconds`` the job runs until it is stopped; by default it ends once it has caught up.
+    ``files_per_batch`` bounds a batch, so that a failure does not undo the work on a whole backlog.
+    With ``poll_seconds`` the job runs until it is stopped; without, it ends once it has caught up.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     poll_seconds: float | None = None
 
 
@@ -29,13 +30,25 @@ UNTIL_CAUGHT_UP = Pacing()
 
 def arrivals(spark: SparkSession, inbox: str, name: str, pacing: Pacing) -> DataFrame:
     """The stream of a table's Parquet files in ``inbox``, under the table's fixed schema."""
-    reader = spark.readStream.schema(TABLES[name].ddl).option("maxFileAge", ANY_FILE_AGE)
-    if pacing.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pacing.files_per_batch)
+    reader = spark.readStream.schema(TABLES[name].ddl)
+    reader = reader.options(maxFilesPerTrigger=pacing.files_per_batch, maxFileAge=ANY_FILE_AGE)
     # As a pattern, the path may be a folder, a single file or not there yet.
     return reader.parquet(f"{inbox}/{{{name}.parquet}}")
 
 
+def _compact_appends(before: Snapshot, draft: Draft, batches: int) -> None:
+    """Keep the tables that grow by a folder per batch from scattering without end.
+
+    Every 16 appends become one folder, every 16 of those become one again, and so on. A table then
+    has a logarithmic number of folders, and each row is rewritten a logarithmic number of times.
+    """
+    grown = [name for name, old in before.folders.items() if len(draft.folders[name]) > len(old)]
+    while batches % APPENDS_PER_COMPACTION == 0:
+        for name in grown:
+            draft.compact(name, newest=APPENDS_PER_COMPACTION)
+        batches //= APPENDS_PER_COMPACTION
+
+
 def run_stream(
     stream: DataFrame,
     store: TableStore,
@@ -57,6 +70,7 @@ def run_stream(
             return
         with store.update() as draft:
             apply_batch(draft, batch)
+            _compact_appends(store, draft, batches=batch_id + 1)
             draft.progress[job] = batch_id
 
     writer = (

@@ -5,7 +5,9 @@ import pytest
 from cratehouse.cli import JOBS
 from tests.support import SQL_FILES
 
+ROW_PER_TABLE = {"extract_tables", "check_star_integrity"}
 
-@pytest.mark.parametrize("job", sorted(JOBS.keys() - SQL_FILES.keys() - {"extract_tables"}))
+
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - SQL_FILES.keys() - ROW_PER_TABLE))
 def test_no_rows_in_no_rows_out(spark, export, job):
     assert JOBS[job](spark, export()).collect() == []

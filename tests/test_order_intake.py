@@ -140,6 +140,11 @@ def test_each_kind_of_request_gets_its_answer(spark, export, tmp_path):
         for doc_id, status, total in tuples(answers, "doc_id status total_amount")
     ]
     assert explained == [case[1:] for case in CASES]
+    refusals = intake.order_refusal_reasons(spark, str(tmp_path))
+    counted = Counter(case[1:] for case in CASES if case[1] != "accepted")
+    assert {row[:2]: row.requests for row in refusals.collect()} == counted
+    put_right = refusals.where("later_accepted > 0")
+    assert tuples(put_right, "reason later_accepted first_doc_id") == [("unknown prd_id", 1, 5)]
     numbered = tuples(stored["ord_dtl"].where("ord_id = 15"), "seq discount")
     assert numbered == [(seq, Decimal(0)) for seq in (1, 2, 5, 6, 7)]
     undated = stored["ord_hdr"].where("ord_id = 10").first()

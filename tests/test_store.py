@@ -40,7 +40,8 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, tmp_path):
             draft.append(BRIDGE, pairs(spark, each))
     appended = store.folders[BRIDGE]
     assert store.unused_folders() == []
-    store.compact(BRIDGE)
+    with store.update() as draft:
+        draft.compact(BRIDGE)
     assert tuples(store[BRIDGE]) == [(1, 1), (2, 2)]
     assert store.unused_folders() == appended
 

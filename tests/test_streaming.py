@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from cratehouse import streaming
 from cratehouse.sources.store import TableStore, open_store, open_tables
+from cratehouse.streaming import runner
 from cratehouse.streaming.runner import Pacing
 from tests import one_at_a_time
 from tests.one_at_a_time import numerals_by_value
@@ -34,10 +35,10 @@ def shuffled(export: str, name: str) -> list[dict]:
     return random.Random(name).sample(rows, len(rows))
 
 
-def deliver(inbox: Path, name: str, rows: list[dict], batch: int) -> None:
+def deliver(inbox: Path, name: str, rows: list[dict], batch: int, batches: int = BATCHES) -> None:
     folder = inbox / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    part = rows[len(rows) * batch // BATCHES : len(rows) * (batch + 1) // BATCHES]
+    part = rows[len(rows) * batch // batches : len(rows) * (batch + 1) // batches]
     path = folder / f"{batch}.parquet"
     pq.write_table(arrow_table(name, part), path)
     arrived = path.stat().st_mtime + batch
@@ -151,6 +152,17 @@ def test_campaign_bridge(messy, run_interrupted):
     assert_matches_sql(result, "campaign_bridge_stream", messy)
 
 
+def test_a_long_stream_compacts_its_appends(spark, messy, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(runner, "APPENDS_PER_COMPACTION", 2)
+    rows = shuffled(messy, "cmp_prd_entry")
+    for batch in range(5):
+        deliver(tmp_path, "cmp_prd_entry", rows, batch, batches=5)
+    result = streaming.campaign_bridge_stream(spark, messy, output, str(tmp_path), Pacing(1))
+    assert_matches_sql(result, "campaign_bridge_stream", messy)
+    # The starting rows, the first four batches together, and the fifth.
+    assert len(open_store(spark, output).folders["dw_bridge_campaign_product"]) == 3
+
+
 def test_a_file_with_an_old_modification_time_is_still_read(spark, messy, tmp_path, output):
     rows = shuffled(messy, "ord_hdr")
     for batch in range(BATCHES):

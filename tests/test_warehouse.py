@@ -4,8 +4,9 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from cratehouse.plans import reports, warehouse
+from cratehouse.plans import quality, reports, warehouse
 from cratehouse.plans.warehouse.loading import RepeatedKeyError
 from cratehouse.sources.schemas import STAGED_AS, STAR_TABLES
 from cratehouse.sources.store import SchemaMismatchError, open_store, open_tables
@@ -77,6 +78,20 @@ def test_a_failed_refresh_leaves_the_warehouse_alone(spark, loaded, export, dama
     assert after["dw_fact_order_line"].count() == 4
 
 
+def test_the_integrity_check_finds_planted_damage(spark, loaded, tmp_path):
+    assert quality.check_star_integrity(spark, loaded).where("failed_rows > 0").isEmpty()
+    star = open_tables(spark, loaded)
+    with open_store(spark, str(tmp_path)).update() as draft:
+        draft.replace_all(**{name: star[name] for name in STAR_TABLES})
+        draft.append("dw_dim_shop", star["dw_dim_shop"].withColumn("shop_id", F.lit(9)))
+        draft.replace("dw_dim_product", star["dw_dim_product"].where("prd_id = 2"))
+    assert tuples(quality.check_star_integrity(spark, str(tmp_path)).where("failed_rows > 0")) == [
+        ("dw_bridge_campaign_product", "resolves", "prd_id", 3, 1),
+        ("dw_dim_shop", "unique", "shop_key", 2, 2),
+        ("dw_fact_order_line", "resolves", "prd_key", 4, 2),
+    ]
+
+
 def test_staging_refuses_a_missing_or_mistyped_column(spark, export):
     source = export(**tidy_market())
     path = f"{source}/shop.parquet"
