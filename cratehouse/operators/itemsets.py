@@ -1,34 +1,38 @@
 """Exact counts of the item sets that many baskets share.
 
-Sets grow one item at a time, and only from sets that are frequent themselves, rarest item first
-(Zaki, "Scalable Algorithms for Association Mining", 2000). Wide baskets lose no items and hold up
-no task:
+Sets grow one item at a time, and only from sets that are frequent themselves (Agrawal and Srikant,
+"Fast Algorithms for Mining Association Rules", 1994). Wide baskets lose no items and hold up no
+task:
 
 * A set in ``min_baskets`` baskets is in at least one besides the ``min_baskets - 1`` widest. So
-  those giants are never combined. Each item carries one bit per giant that holds it, and a set's
-  giants are counted from the bits that all its items have.
-* Any other basket is cut into blocks of about ``BLOCK_SIZE`` items, and every two blocks meet under
-  a join key of their own.
+  such giants are never combined. Each item has one bit per giant that holds it, and a set's giants
+  are counted from the bits that all its items have.
+* Any other basket is cut into blocks of about ``BLOCK_SIZE`` items, and every two blocks meet in a
+  group of their own.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratehouse.operators.joins import splittable
 from cratehouse.operators.sets import stack
-from cratehouse.session import materialize
+from cratehouse.session import materialize, materialize_all
 
 BLOCK_SIZE = 128
+# A basket of fewer blocks is cheaper to combine than to treat as a giant.
+GIANT_BLOCKS = 5
 _BITS_PER_MASK = 63
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets made ready for counting. ``items`` has each frequent ``item`` and its ``support``."""
+    """Baskets made ready for counting."""
 
-    items: DataFrame
-    _occurrences: DataFrame
+    _meetings: DataFrame
+    _giants: int
+    _masks: DataFrame
     _min_baskets: int
 
     @classmethod
@@ -37,58 +41,72 @@ class Baskets:
     ) -> "Baskets":
         """Read baskets from rows of two bigint columns. An item counts once in a basket."""
         rows = rows.select(basket, item).toDF("basket", "item")
-        blocks = F.ceil(F.count("*") / block_size).alias("blocks")
-        wide = materialize(rows.groupBy("basket").agg(blocks).where("blocks > 1"))
-        giants = wide.orderBy(F.desc("blocks"), "basket").take(min(min_baskets - 1, _BITS_PER_MASK))
-
-        giant_bit = F.lit(0).cast("bigint")
-        for position, giant in enumerate(giants):
-            giant_bit = F.when(F.col("basket") == giant.basket, 1 << position).otherwise(giant_bit)
-        contents = rows.distinct()
-        items = contents.groupBy("item").agg(
-            F.count("*").alias("support"), F.bit_or(giant_bit).alias("giants")
+        sizes = rows.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        common = rows.groupBy("item").count().where(F.col("count") >= min_baskets)
+        wide, common = materialize_all(sizes.where("blocks > 1"), common.select("item"))
+        widest = wide.where(F.col("blocks") >= GIANT_BLOCKS).orderBy(F.desc("blocks"), "basket")
+        giants = [row.basket for row in widest.take(min(min_baskets - 1, _BITS_PER_MASK))]
+
+        is_giant = F.col("basket").isin(giants)
+        position = F.array_position(F.lit(giants).cast("array<bigint>"), F.col("basket"))
+        masks = (
+            rows.where(is_giant)
+            .withColumn("position", position)
+            .groupBy("item")
+            .agg(F.expr("bit_or(shiftleft(1L, int(position) - 1)) AS mask"))
         )
-        items = materialize(items.where(F.col("support") >= min_baskets))
-        regular = contents.where(giant_bit == 0).join(items, "item")
+        regular = rows.where(~is_giant).join(common, "item", "left_semi")
         occurrences = regular.join(wide, "basket", "left").fillna(1, "blocks")
-        return cls(items.drop("giants"), occurrences, min_baskets)
+        return cls(materialize(_meet(occurrences, [])), len(giants), masks, min_baskets)
+
+    def frequent_items(self) -> DataFrame:
+        """Every frequent ``item`` and its number of ``baskets``."""
+        own_blocks = self._meetings.where("low = high")
+        return self._frequent(own_blocks.select(F.explode("items").alias("item")), ["item"])
 
     def frequent_sets(self, max_size: int) -> DataFrame:
         """Every frequent set of 2 to ``max_size`` items: sorted ``items`` and their ``baskets``."""
-        occurrences, stem, found = self._occurrences, [], []
+        meetings, stem, found = self._meetings, [], []
         for size in range(2, max_size + 1):
-            grown, stem = _grow(occurrences, stem)
-            members = [*stem, "item"]
-            baskets = F.count("*") + F.bit_count(F.max("giants"))
-            counted = grown.groupBy(members).agg(baskets.alias("baskets"))
-            frequent = materialize(counted.where(F.col("baskets") >= self._min_baskets))
-            found.append(frequent.select(F.sort_array(F.array(members)).alias("items"), "baskets"))
+            stem = [*stem, f"item_{size - 1}"]
+            grown, members = _combine(meetings, lower=stem[-1]), [*stem, "item"]
+            frequent = self._frequent(grown, members)
+            found.append(frequent.select(F.array(members).alias("items"), "baskets"))
             if size < max_size:
-                occurrences = materialize(grown.join(frequent, members, "left_semi"))
+                meetings = materialize(_meet(grown.join(frequent, members, "left_semi"), stem))
         return stack(found)
 
+    def _frequent(self, occurrences: DataFrame, members: list[str]) -> DataFrame:
+        """Count the sets in the ``members`` columns, giants included, and keep the frequent."""
+        counted = occurrences.groupBy(members).agg(F.count("*").alias("baskets"))
+        if self._giants:
+            counted = counted.where(F.col("baskets") >= self._min_baskets - self._giants)
+            for member in members:
+                masks = splittable(self._masks.toDF(member, f"{member}_mask"))
+                counted = counted.join(masks, member, "left")
+            shared = " & ".join(f"coalesce({member}_mask, 0)" for member in members)
+            counted = counted.selectExpr(*members, f"baskets + bit_count({shared}) AS baskets")
+        return materialize(counted.where(F.col("baskets") >= self._min_baskets))
+
+
+def _block(item: str) -> Column:
+    return F.pmod(F.xxhash64(item), "blocks")
 
-def _grow(occurrences: DataFrame, stem: list[str]) -> tuple[DataFrame, list[str]]:
-    """Make longer sets from those in a basket that differ only in their last ``item``.
-
-    ``stem`` names the columns of the items before the last. Returns the longer sets and their stem.
-    """
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own_block = F.pmod(F.xxhash64("item"), "blocks")
-    rarer = occurrences.withColumn("rarer_block", own_block).withColumn("other_block", every_block)
-    other = occurrences.withColumn("other_block", own_block).withColumn("rarer_block", every_block)
-    meeting = ["basket", *stem, "rarer_block", "other_block"]
-    combined = rarer.alias("rarer").join(other.alias("other").hint("merge"), meeting).where(
-        "rarer.support < other.support OR rarer.support = other.support AND rarer.item < other.item"
-    )
-    added = f"item_{len(stem) + 1}"
-    grown = combined.selectExpr(
+
+def _meet(occurrences: DataFrame, stem: list[str]) -> DataFrame:
+    """Gather the ``items`` that follow the same ``stem`` in a basket, two blocks at a time."""
+    sent = occurrences.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return sent.groupBy(
         "basket",
-        "rarer.blocks",
+        "blocks",
         *stem,
-        f"rarer.item AS {added}",
-        "other.item",
-        "other.support",
-        "rarer.giants & other.giants AS giants",
-    )
-    return grown, [*stem, added]
+        F.least(_block("item"), "partner").alias("low"),
+        F.greatest(_block("item"), "partner").alias("high"),
+    ).agg(F.collect_set("item").alias("items"))
+
+
+def _combine(meetings: DataFrame, lower: str) -> DataFrame:
+    """Put every item, as ``lower``, with each higher ``item`` that it meets, once per basket."""
+    is_their_meeting = (F.col("low") == F.col("high")) | (_block(lower) != _block("item"))
+    both = meetings.withColumn(lower, F.explode("items")).withColumn("item", F.explode("items"))
+    return both.where((F.col(lower) < F.col("item")) & is_their_meeting)

@@ -64,7 +64,8 @@ class Scan:
     _rows: DataFrame
     _by: Sequence[str]
     _order: Ordering
-    _sliced: bool
+    # The last group of each slice: the only ones that can run over a cut. None if not sliced.
+    _cut_groups: DataFrame | None = None
 
     @classmethod
     def over(cls, rows: DataFrame, order: Ordering, by: Sequence[str] = ()) -> "Scan":
@@ -76,12 +77,14 @@ class Scan:
         sliced = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
         if not by:
             sliced, by = sliced.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
-        return cls(materialize(sliced), by, order, True)
+        sliced = materialize(sliced)
+        last_groups = sliced.groupBy(_SLICE).agg(F.max(F.struct(*by)).alias("last"))
+        return cls(sliced, by, order, F.broadcast(last_groups.select("last.*")))
 
     @classmethod
     def over_small_groups(cls, rows: DataFrame, order: Ordering, by: Sequence[str]) -> "Scan":
         """Scan groups that are known to fit one task, such as the elements of one array."""
-        return cls(rows, by, order, False)
+        return cls(rows, by, order)
 
     def sums(self, **values: Column) -> "Scan":
         """Add a column per keyword: the sum of a non-null value up to and including the row."""
@@ -100,16 +103,17 @@ class Scan:
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> "Scan":
-        piece = [*self._by, _SLICE] if self._sliced else list(self._by)
+        piece = list(self._by) if self._cut_groups is None else [*self._by, _SLICE]
         in_order = Window.partitionBy(*piece).orderBy(*self._order)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         scanned = self._rows.withColumns(
             {name: aggregate(value).over(so_far) for name, value in values.items()}
         )
-        if not self._sliced:
+        if self._cut_groups is None:
             return replace(self, _rows=scanned)
 
-        totals = self._rows.groupBy(*piece).agg(
+        at_cuts = self._rows.join(self._cut_groups, list(self._by), "left_semi")
+        totals = at_cuts.groupBy(*piece).agg(
             *(aggregate(value).alias(name) for name, value in values.items())
         )
         by_slice = Window.partitionBy(*self._by).orderBy(_SLICE)

@@ -30,6 +30,7 @@ def continue_sequence(new: DataFrame, stored: DataFrame, parent: str, arrival: s
     """Number ``new`` in the order of its unique ``arrival`` column, after the ``stored`` rows."""
     # Each parent's stored maximum enters the scan as a row that arrived before all others.
     highest = stored.groupBy(parent).agg(F.max("seq").alias("seq"))
+    highest = highest.join(new.select(parent).distinct(), parent, "left_semi")
     scan = Scan.over(stack([new, highest]), [F.asc_nulls_first(arrival)], by=[parent])
     if "seq" in new.columns:
         numbered = fill_sequence(scan)

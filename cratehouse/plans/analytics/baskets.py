@@ -25,8 +25,8 @@ def bought_together(
     most_shared = [F.desc("baskets"), "other_prd_id"]
     best = top_per_group(both_ways, "pair_rank", ["prd_id"], most_shared, count)
 
-    own = baskets.items.toDF("prd_id", "own_baskets")
-    other = baskets.items.toDF("other_prd_id", "other_baskets")
+    own = baskets.frequent_items().toDF("prd_id", "own_baskets")
+    other = own.toDF("other_prd_id", "other_baskets")
     all_baskets = lines.agg(F.count_distinct("ord_id")).scalar()
     confidence = F.col("baskets") / F.col("own_baskets")
     return best.join(own, "prd_id").join(other, "other_prd_id").select(

@@ -19,6 +19,7 @@ from cratehouse.session import materialize
 from cratehouse.sources.store import Tables, open_tables
 
 PRODUCT_DAY = ["prd_id", "order_day"]
+OFFERS_PER_SALT = 256
 
 
 def offers(tables: Tables) -> DataFrame:
@@ -125,15 +126,20 @@ def campaign_overlaps(spark: SparkSession, source: str) -> DataFrame:
 
     Two campaigns overlap exactly when one starts while the other runs. Each offer is therefore
     matched with the start days that it covers, and only then with the offers that start on them,
-    so no pair is formed that is not reported.
+    so no pair is formed that is not reported. A day on which many offers start is salted.
     """
     running = offers(open_tables(spark, source))
     starting = running.selectExpr(
         "prd_id", "first_day AS start_day", "cmp_id AS later_id", "last_day AS later_last_day"
     )
     start = ["prd_id", "start_day"]
-    covered = join_days(running, starting.select(start).distinct(), *start)
-    clashes = covered.join(starting, start).where("first_day < start_day OR cmp_id < later_id")
+    starts = starting.groupBy(start).agg(F.ceil(F.count("*") / OFFERS_PER_SALT).alias("salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    covering = join_days(running, starts, *start).withColumn("salt", every_salt)
+    own_salt = F.pmod(F.xxhash64("later_id"), "salts")
+    salted = starting.join(splittable(starts), start).withColumn("salt", own_salt)
+    is_counted_once = "first_day < start_day OR cmp_id < later_id"
+    clashes = covering.join(salted, [*start, "salt"]).where(is_counted_once)
     per_pair = clashes.groupBy(
         F.least("cmp_id", "later_id").alias("cmp_id_a"),
         F.greatest("cmp_id", "later_id").alias("cmp_id_b"),

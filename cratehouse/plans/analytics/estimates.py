@@ -96,7 +96,9 @@ def approx_heavy_products(spark: SparkSession, source: str, share: float = 0.001
     second scan counts only those, so the catalogue's long tail is never shuffled.
     """
     lines = open_tables(spark, source)["ord_dtl"].select("prd_id")
-    sketched = lines.freqItems(["prd_id"], support=share / 2)
+    # One sketch per core rather than per file keeps their final merge small.
+    per_core = lines.coalesce(spark.sparkContext.defaultParallelism)
+    sketched = per_core.freqItems(["prd_id"], support=share / 2)
     candidates = F.broadcast(sketched.select(F.explode("prd_id_freqItems").alias("prd_id")))
     counted = (
         lines.join(candidates, "prd_id", "left_semi")

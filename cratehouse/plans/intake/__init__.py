@@ -1,4 +1,9 @@
-"""Taking the unchecked feeds into the source tables."""
+"""Taking the unchecked feeds into the source tables.
+
+A job that stores rows starts from the tables of ``source`` and keeps its changes at ``output``; run
+again with the same ``output``, it continues from there. It reads its feed from the folder
+``inbox``, which defaults to ``source``.
+"""
 
 from cratehouse.plans.intake.campaign_products import campaign_product_load
 from cratehouse.plans.intake.documents import (

@@ -37,8 +37,10 @@ def add_campaign_products(draft: Draft, feed: DataFrame) -> None:
     )
 
 
-def campaign_product_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Add the offered products of ``source`` to their campaigns in the tables at ``output``.
+def campaign_product_load(
+    spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Add the offered products to their campaigns, each pair once.
 
     An entry is ``added`` unless it has a ``missing_value`` or an ``unknown_parent``, or its pair
     ``exists``. Added pairs continue their campaign's numbering in the order they were offered. A
@@ -46,5 +48,5 @@ def campaign_product_load(spark: SparkSession, source: str, output: str | None =
     """
     store = working_copy(spark, source, output)
     with store.update() as draft:
-        add_campaign_products(draft, open_tables(spark, source)["cmp_prd_entry"])
+        add_campaign_products(draft, open_tables(spark, inbox or source)["cmp_prd_entry"])
     return store[OUTCOMES]

@@ -61,8 +61,10 @@ def _grant_numbers(entries: DataFrame, taken: DataFrame) -> DataFrame:
     return first_claims.join(taken, key, "left_anti").selectExpr("entry_id", "seq AS granted_seq")
 
 
-def order_line_append(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Append the offered lines of ``source`` to their orders in the tables at ``output``.
+def order_line_append(
+    spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Append the offered lines to their orders, numbering those that bring no number.
 
     Entries take effect in the order of their numbers. One is refused as ``missing_value``,
     ``too_large``, ``unknown_parent`` or ``duplicate_seq``, and is then quarantined and takes no
@@ -70,7 +72,7 @@ def order_line_append(spark: SparkSession, source: str, output: str | None = Non
     """
     store = working_copy(spark, source, output)
     with store.update() as draft:
-        append_lines(draft, open_tables(spark, source)["ord_dtl_entry"])
+        append_lines(draft, open_tables(spark, inbox or source)["ord_dtl_entry"])
     return store[OUTCOMES]
 
 

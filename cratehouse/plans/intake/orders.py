@@ -18,7 +18,7 @@ over the requests unnecessary: of those that could be stored, the first per id w
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratehouse.operators.joins import flag_known, splittable, touched_by
+from cratehouse.operators.joins import flag_known, sized_like, splittable, touched_by
 from cratehouse.plans.intake import documents
 from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered, with_unknown_id
 from cratehouse.plans.intake.documents import HEADER_FIELDS
@@ -42,12 +42,13 @@ def ingest_orders(draft: Draft, inbox: DataFrame, set_aside_orphans: bool = Fals
 
     is_accepted = F.col("status") == "accepted"
     accepted = answers.where(is_accepted)
+    new_ids = sized_like(accepted.select("doc_id", "ord_id"), inbox.select("doc_id"))
     if set_aside_orphans:
-        _set_aside_orphans(draft, accepted)
+        _set_aside_orphans(draft, new_ids)
     confirmed = ("ord_id", "total_amount", "total_discount")
     draft.append_all(
         ord_hdr=stamped_on_receipt(accepted),
-        ord_dtl=stamped_on_receipt(lines.join(accepted, "doc_id", "left_semi")),
+        ord_dtl=stamped_on_receipt(lines.join(new_ids, "doc_id", "left_semi")),
         order_inbox_outcome=answers.withColumns(
             {name: F.when(is_accepted, F.col(name)) for name in confirmed}
         ),
@@ -134,8 +135,10 @@ def _set_aside_orphans(draft: Draft, new_orders: DataFrame) -> None:
         draft.replace("ord_dtl", stored.join(new_orders, "ord_id", "left_anti"))
 
 
-def order_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Take the posted orders of ``source`` into the order tables at ``output``.
+def order_ingest(
+    spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Take the posted orders into the order tables, and answer every request.
 
     Headers, lines, answers and the quarantine of refused requests are published together. Stored
     orders never change, and a rerun stores nothing twice. Returns the answer to every request; an
@@ -143,7 +146,7 @@ def order_ingest(spark: SparkSession, source: str, output: str | None = None) ->
     """
     store = working_copy(spark, source, output)
     with store.update() as draft:
-        ingest_orders(draft, open_tables(spark, source)["order_inbox"])
+        ingest_orders(draft, open_tables(spark, inbox or source)["order_inbox"])
     return store[OUTCOMES]
 
 

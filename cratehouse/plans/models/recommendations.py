@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from cratehouse import periods
 from cratehouse.functions.dates import moment
-from cratehouse.operators.joins import splittable
 from cratehouse.operators.ranking import top_per_group
-from cratehouse.operators.sets import stack
 from cratehouse.plans.sales import ordered_lines
-from cratehouse.session import in_parallel, materialize
+from cratehouse.session import in_parallel, materialize, materialize_all
 from cratehouse.sources.store import open_tables
 
 # Limits on the learned prior: from "history is all" to "popularity is all".
@@ -51,25 +49,34 @@ def product_recommendations(
     purchases = lines.select("ord_id", "usr_id", "prd_id").distinct()
     bought = F.count("*").cast("double").alias("bought")
     history = materialize(purchases.groupBy("usr_id", "prd_id").agg(bought))
-    buyers = history.groupBy("usr_id").agg(
+    per_buyer = history.groupBy("usr_id").agg(
         F.sum("bought").alias("made"), F.expr("sum(bought * (bought - 1)) AS repeats")
     )
-    products = history.groupBy("prd_id").agg(F.sum("bought").alias("sold"))
+    per_product = history.groupBy("prd_id").agg(F.sum("bought").alias("sold"))
+    buyers, products = materialize_all(per_buyer, per_product)
 
     repeating = buyers.where("made > 1").selectExpr("avg(repeats / (made * (made - 1)))")
     market = products.selectExpr("coalesce(sum(sold), 1)", "coalesce(sum(sold * sold), 0)")
     (repeat_rate,), (all_sold, squares) = in_parallel(spark, [repeating.first, market.first])
     prior = fit_prior(repeat_rate, squares / all_sold**2)
 
-    popular = products.orderBy(F.desc("sold"), "prd_id").limit(count)
-    shortlist = popular.agg(F.collect_list(F.struct("prd_id", "sold"))).scalar()
-    untried = (
-        buyers.select("usr_id", shortlist.alias("shortlist"))
-        .select("usr_id", F.inline("shortlist"), F.lit(0.0).alias("bought"))
-        .join(history, ["usr_id", "prd_id"], "left_anti")
+    # Offers sort by a negated weight, which puts the best first and the lower id first on ties.
+    untried = products.select((-F.col("sold") * (prior / all_sold)).alias("cost"), "prd_id")
+    tried = history.join(untried, "prd_id", "left").withColumn("cost", F.expr("cost - bought"))
+    as_list = F.collect_list(F.struct("cost", "prd_id"))
+    popular = untried.orderBy("cost", "prd_id").limit(count).agg(as_list).scalar()
+    shortlists = (
+        top_per_group(tried, "own_rank", ["usr_id"], ["cost", "prd_id"], count)
+        .groupBy("usr_id")
+        .agg(as_list.alias("own"))
+        .join(buyers, "usr_id")
+        .withColumn("popular", popular)
+    )
+    new = F.filter("popular", lambda offer: ~F.array_contains("own.prd_id", offer.prd_id))
+    best = F.posexplode(F.slice(F.sort_array(F.concat("own", new)), 1, count))
+    return shortlists.select("usr_id", "made", best.alias("place", "offer")).select(
+        "usr_id",
+        (F.col("place") + 1).alias("offer_rank"),
+        "offer.prd_id",
+        (-F.col("offer.cost") / (F.col("made") + prior)).alias("score"),
     )
-    candidates = stack([history.join(splittable(products), "prd_id"), untried])
-    weighted = candidates.withColumn("weight", F.col("bought") + F.col("sold") * (prior / all_sold))
-    best = top_per_group(weighted, "offer_rank", ["usr_id"], [F.desc("weight"), "prd_id"], count)
-    score = (F.col("weight") / (F.col("made") + prior)).alias("score")
-    return best.join(buyers, "usr_id").select("usr_id", "offer_rank", "prd_id", score)

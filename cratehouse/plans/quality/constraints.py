@@ -11,7 +11,7 @@ from cratehouse.operators.sets import aggregate_into_rows, repeated_keys, stack,
 from cratehouse.plans.intake import campaign_products, order_lines
 from cratehouse.sources import rules
 from cratehouse.sources.codes import codes
-from cratehouse.sources.schemas import FEEDS, SOURCE_TABLES, TABLES, TEXT
+from cratehouse.sources.schemas import INPUT_TABLES, SOURCE_TABLES, TABLES, TEXT
 from cratehouse.sources.store import Tables, open_tables
 
 # Required columns that can arrive without a value; the database treats empty text as none.
@@ -127,7 +127,7 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     count as if they were stored, which shows the clashes ahead.
     """
     tables = open_tables(spark, source)
-    keys = {name: tables[name].select(TABLES[name].key) for name in (*SOURCE_TABLES, *FEEDS)}
+    keys = {name: tables[name].select(TABLES[name].key) for name in INPUT_TABLES}
     offered = tables["ord_dtl_entry"].select("entry_id", "ord_id", "seq").dropna().distinct()
     keys["ord_dtl"] = stack([keys["ord_dtl"], offered.drop("entry_id")])
     repeats = {name: repeated_keys(rows, TABLES[name].key) for name, rows in keys.items()}

@@ -14,6 +14,7 @@ from cratehouse import periods
 from cratehouse.functions.cleaning import non_negative
 from cratehouse.functions.dates import iso_instant, moment, month_key, order_day
 from cratehouse.functions.money import money_sum, order_net
+from cratehouse.operators.ranking import number_rows
 from cratehouse.plans.reports.views import LINE_STAR, describe_lines
 from cratehouse.plans.warehouse.loading import LINE_FACT, ORDER_FACT, open_star
 from cratehouse.sources.json_export import export_json
@@ -113,8 +114,9 @@ def order_line_extract(
     Here ``list_price`` is the product's catalogue price. Writes JSON Lines to the new folder
     ``output``, newest order first, and returns what was written.
 
-    A count per day first finds how few days are enough to fill the limit. Only those are sorted,
-    and only the lines that make the cut are joined to the dimensions.
+    A count per day first finds how few days are enough to fill the limit. Only those are ranked,
+    by a distributed sort because even one day can be huge, and only the lines that make the cut are
+    joined to the dimensions.
     """
     star = open_star(spark, source, LINE_STAR)
     start = period_start(as_of, number_or(days, EXTRACT_DAYS))
@@ -123,7 +125,8 @@ def order_line_extract(
     lines, orders = dated_from(star[LINE_FACT], start), dated_from(star[ORDER_FACT], start)
     if first_day := _day_that_fills(lines, row_limit):
         orders = dated_from(orders, first_day)
-        lines = dated_from(lines, first_day).orderBy(*_newest_first()).limit(row_limit)
+        ranked = number_rows(dated_from(lines, first_day), "place", _newest_first())
+        lines = ranked.where(F.col("place") <= row_limit)
 
     gross = F.col("qty") * F.col("unit_price")
     derived = {
@@ -133,5 +136,5 @@ def order_line_extract(
         "net_line_amount": gross - F.col("line_discount"),
         "list_price": F.col("catalog_price"),
     }
-    extract = describe_lines(lines, orders, star).withColumns(derived).select(*EXTRACT_COLUMNS)
-    return export_json(extract.orderBy(*_newest_first()), output)
+    extract = describe_lines(lines, orders, star).orderBy(*_newest_first())
+    return export_json(extract.withColumns(derived).select(*EXTRACT_COLUMNS), output)

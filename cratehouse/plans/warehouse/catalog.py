@@ -21,32 +21,36 @@ def latest_edits(catalog_edit: DataFrame, dimension: Dimension) -> DataFrame:
     return first_per_group(catalog_edit.where(is_own), [dimension.natural_key], [F.desc("edit_id")])
 
 
-def edited_table(tables: Tables, dimension: Dimension) -> DataFrame:
+def edited_table(tables: Tables, catalog_edit: DataFrame, dimension: Dimension) -> DataFrame:
     """A catalogue table after its edits, each of which removes, replaces or adds a whole row."""
-    edits = latest_edits(tables["catalog_edit"], dimension)
+    edits = latest_edits(catalog_edit, dimension)
     # The feed calls a shop's name just "name".
     written = edits.where(~F.col("is_deleted")).withColumn("shop_name", F.col("name"))
     untouched = tables[dimension.entity].join(edits, dimension.natural_key, "left_anti")
     return untouched.unionByName(SOURCE_TABLES[dimension.entity].conform(written))
 
 
-def store_edits(store: TableStore) -> None:
-    """Apply the pending edits to a store's shops, products and campaigns, all in one version."""
+def store_edits(store: TableStore, catalog_edit: DataFrame) -> None:
+    """Apply edits to a store's shops, products and campaigns, all in one version."""
     with store.update() as draft:
-        draft.replace_all(**{each.entity: edited_table(draft, each) for each in DIMENSIONS})
+        edited = {each.entity: edited_table(draft, catalog_edit, each) for each in DIMENSIONS}
+        draft.replace_all(**edited)
 
 
-def apply_catalog_edits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Apply the catalogue edits of ``source`` to the shops, products and campaigns at ``output``.
+def apply_catalog_edits(
+    spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Apply the catalogue edits in ``inbox``, or else ``source``, to the tables at ``output``.
 
     Only the latest edit of each id counts, and it is not checked; ``check_required_values`` and
     ``check_value_limits`` do that beforehand. Returns, per table, how many rows were added,
     replaced and removed.
     """
     store = working_copy(spark, source, output)
+    catalog_edit = open_tables(spark, inbox or source)["catalog_edit"]
 
     def effect(dimension: Dimension) -> DataFrame:
-        edits = latest_edits(store["catalog_edit"], dimension)
+        edits = latest_edits(catalog_edit, dimension)
         flagged = flag_known(edits, store[dimension.entity], dimension.natural_key, "was_stored")
         return flagged.selectExpr(
             "count_if(NOT is_deleted AND NOT was_stored) AS added_rows",
@@ -55,7 +59,7 @@ def apply_catalog_edits(spark: SparkSession, source: str, output: str | None = N
         )
 
     effects = stack_labelled("table_name", {each.entity: effect(each) for each in DIMENSIONS})
-    store_edits(store)
+    store_edits(store, catalog_edit)
     return effects
 
 
@@ -70,7 +74,7 @@ def _merge_before_and_after_edits(
         return store[dimension.table]
 
     first = merge(tables[dimension.entity])
-    final = merge(edited_table(tables, dimension))
+    final = merge(edited_table(tables, tables["catalog_edit"], dimension))
     key, *others = final.columns
     first_keys = first.select(dimension.natural_key, F.col(key).alias("first_key"))
     return final.join(first_keys, dimension.natural_key, "left").select(key, "first_key", *others)

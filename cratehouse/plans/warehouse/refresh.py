@@ -69,7 +69,8 @@ def warehouse_refresh_after_edits(
         return by_shop.agg(lines.alias(f"lines_{when}"), amount.alias(f"amount_{when}"))
 
     unedited = open_tables(spark, source)
-    in_parallel(spark, [lambda: refresh(store, unedited), lambda: store_edits(edited)])
+    edits = unedited["catalog_edit"]
+    in_parallel(spark, [lambda: refresh(store, unedited), lambda: store_edits(edited, edits)])
     before = sales_by_shop("before")
     refresh(store, edited)
     after = sales_by_shop("after")

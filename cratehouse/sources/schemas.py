@@ -128,6 +128,8 @@ FEEDS = {
     ),
 }
 
+INPUT_TABLES = {**SOURCE_TABLES, **FEEDS}
+
 # What intake keeps beside the source tables: an answer per receipt, and the refused rows.
 INTAKE_LOGS = {
     "order_inbox_outcome": _table(
@@ -233,8 +235,7 @@ LIVE_TABLES = {
 }
 
 TABLES = {
-    **SOURCE_TABLES,
-    **FEEDS,
+    **INPUT_TABLES,
     **INTAKE_LOGS,
     **{staged: SOURCE_TABLES[name] for name, staged in STAGED_AS.items()},
     **STAR_TABLES,

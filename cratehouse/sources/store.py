@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse.session import in_parallel, prefer_skew_splitting, scratch_location
 from cratehouse.sources.filesystem import FileSystem
-from cratehouse.sources.schemas import FEEDS, MONTH_PARTITION, SOURCE_TABLES, TABLES, TIME
+from cratehouse.sources.schemas import INPUT_TABLES, MONTH_PARTITION, TABLES, TIME
 
 
 class Tables(Protocol):
@@ -33,11 +33,14 @@ class Tables(Protocol):
 
 
 class SchemaMismatchError(ValueError):
-    """A table's files lack a column or hold it in another type."""
+    """An input table is missing, lacks a column or holds one in another type."""
 
 
 class Snapshot:
-    """Read access to tables, each under its fixed schema. A table never written is empty."""
+    """Read access to tables, each under its fixed schema.
+
+    A table that the library makes is empty until it is first written; a missing input is an error.
+    """
 
     def __init__(self, spark: SparkSession, folders: dict[str, list[str]]):
         self.spark = spark
@@ -47,9 +50,11 @@ class Snapshot:
         return name in self.folders
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            return TABLES[name].empty(self.spark)
-        return self._scan(name, self.folders[name])
+        if name in self:
+            return self._scan(name, self.folders[name])
+        if name in INPUT_TABLES:
+            raise SchemaMismatchError(f"table {name} is missing")
+        return TABLES[name].empty(self.spark)
 
     def verify_schemas(self, names: Iterable[str]) -> None:
         """Fail on a missing or mistyped column. A plain read would give nulls for a missing one."""
@@ -163,7 +168,7 @@ class TableStore(Snapshot):
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The tables of a plain export or of a store, for reading."""
     root = FileSystem(spark, location).root
-    export = {name: [f"{root}/{name}.parquet"] for name in (*SOURCE_TABLES, *FEEDS)}
+    export = {name: [f"{root}/{name}.parquet"] for name in INPUT_TABLES}
     return TableStore(spark, location, initial=export)
 
 

@@ -13,9 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 import cratehouse
-from cratehouse.sources.schemas import FEEDS, SOURCE_TABLES, TABLES
+from cratehouse.sources.schemas import INPUT_TABLES, TABLES
 
-INPUT_TABLES = (*SOURCE_TABLES, *FEEDS)
 SQL_FILES = {path.stem: path for path in sorted(Path(cratehouse.__file__).parent.rglob("*.sql"))}
 
 # Keeps even tiny tables in many partitions and unbroadcast, as large ones would be.
