@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from cratehouse.operators.ranking import number_rows
 
 
+def highest_key(dimension: DataFrame, surrogate_key: str) -> int:
+    return dimension.agg(F.max(surrogate_key)).first()[0] or 0
+
+
 def merge_dimension(
     dimension: DataFrame,
     incoming: DataFrame,
     natural_key: str,
     surrogate_key: str,
     version: str | None = None,
+    last_key: int | None = None,
 ) -> DataFrame:
     """The dimension after an upsert of ``incoming``, which has one row per natural key.
 
@@ -20,11 +25,13 @@ def merge_dimension(
     merge hands out the same keys. No row is ever removed.
 
     With ``version``, a column that grows with every change, older values never replace newer ones.
+    If ``dimension`` is only a part of the whole, ``last_key`` gives the whole's highest key.
     """
+    if last_key is None:
+        last_key = highest_key(dimension, surrogate_key)
     attributes = [name for name in dimension.columns if name not in (natural_key, surrogate_key)]
-    highest_key = dimension.agg(F.max(surrogate_key)).first()[0] or 0
     unseen = incoming.select(natural_key, *attributes).join(dimension, natural_key, "left_anti")
-    added = number_rows(unseen, surrogate_key, [natural_key], after=highest_key)
+    added = number_rows(unseen, surrogate_key, [natural_key], after=last_key)
 
     offered = incoming.select(natural_key, F.struct(*attributes).alias("_offered"))
     applies = F.isnotnull("_offered")

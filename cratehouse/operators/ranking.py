@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.session import materialize
 
-type Ordering = Sequence[Column | str]
+Ordering = Sequence[Column | str]
 
 _SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"

@@ -30,7 +30,7 @@ REQUIRED_IN_EDITS = {
 }
 
 # A column's name, a rule's name, and the condition under which a row breaks that rule.
-type RowRule = tuple[str, str, Column]
+RowRule = tuple[str, str, Column]
 
 
 def _breaches(tables: Tables, row_rules: Mapping[str, Iterable[RowRule]]) -> DataFrame:

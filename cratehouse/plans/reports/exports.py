@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from cratehouse import periods
 from cratehouse.functions.cleaning import non_negative
-from cratehouse.functions.dates import iso_instant, moment, month_key, order_day
+from cratehouse.functions.dates import iso_instant, order_day
 from cratehouse.functions.money import money_sum, order_net
 from cratehouse.operators.ranking import number_rows
 from cratehouse.plans.reports.views import LINE_STAR, describe_lines
 from cratehouse.plans.warehouse.loading import LINE_FACT, ORDER_FACT, open_star
+from cratehouse.plans.warehouse.model import facts_dated
 from cratehouse.sources.json_export import export_json
-from cratehouse.sources.schemas import MONTH_PARTITION
 
 SALES_DAYS = 180
 EXTRACT_DAYS = 90
@@ -50,12 +50,6 @@ def period_start(as_of: date, days: float) -> datetime:
         return datetime.min if days > 0 else datetime.max
 
 
-def dated_from(fact: DataFrame, start: date) -> DataFrame:
-    """The facts dated at or after ``start``, future ones too. Earlier months are not read."""
-    in_month_or_later = F.col(MONTH_PARTITION) >= month_key(moment(start))
-    return fact.where(in_month_or_later & (F.col("order_date") >= moment(start)))
-
-
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Header totals per order day, from a table or a stream of orders."""
     return (
@@ -83,7 +77,7 @@ def sales_daily(
     to the new folder ``output``, oldest day first, and returns what was written.
     """
     orders = open_star(spark, source, [ORDER_FACT])[ORDER_FACT]
-    recent = dated_from(orders, period_start(as_of, number_or(days, SALES_DAYS)))
+    recent = facts_dated(orders, period_start(as_of, number_or(days, SALES_DAYS)))
     return export_json(daily_sales(recent).orderBy("order_day"), output)
 
 
@@ -122,10 +116,10 @@ def order_line_extract(
     start = period_start(as_of, number_or(days, EXTRACT_DAYS))
     row_limit = max(math.floor(number_or(limit, EXTRACT_LIMIT)), 0)
 
-    lines, orders = dated_from(star[LINE_FACT], start), dated_from(star[ORDER_FACT], start)
+    lines, orders = facts_dated(star[LINE_FACT], start), facts_dated(star[ORDER_FACT], start)
     if first_day := _day_that_fills(lines, row_limit):
-        orders = dated_from(orders, first_day)
-        ranked = number_rows(dated_from(lines, first_day), "place", _newest_first())
+        orders = facts_dated(orders, first_day)
+        ranked = number_rows(facts_dated(lines, first_day), "place", _newest_first())
         lines = ranked.where(F.col("place") <= row_limit)
 
     gross = F.col("qty") * F.col("unit_price")

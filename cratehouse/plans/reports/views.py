@@ -11,6 +11,7 @@ from cratehouse.plans.warehouse import loading
 from cratehouse.plans.warehouse.loading import BRIDGE, LINE_FACT, LOOKUP_KINDS, ORDER_FACT
 from cratehouse.plans.warehouse.model import CAMPAIGN, PRODUCT, SHOP
 from cratehouse.sources.codes import CODE_COLUMNS
+from cratehouse.sources.schemas import MONTH_PARTITION
 from cratehouse.sources.store import Tables
 
 LINE_STAR = (*loading.LINE_FACT_WITH_KEYS, ORDER_FACT, *LOOKUP_KINDS)
@@ -56,11 +57,13 @@ def order_line_flat(spark: SparkSession, source: str) -> DataFrame:
 
     Here ``list_price`` is the line's value before its discount. The header's totals repeat on each
     line of an order and must not be summed. The calendar columns follow from the order date by the
-    calendar's own rules, which saves a join.
+    calendar's own rules, which saves a join. A filter on year or month reads only those lines.
     """
     star = loading.open_star(spark, source, LINE_STAR)
     derived = {
         **calendar_attributes(F.col("order_date").cast("date")),
+        "year_num": (F.col(MONTH_PARTITION) / 100).cast("int"),
+        "month_num": F.col(MONTH_PARTITION) % 100,
         "cat_id": F.when(F.col("cat_is_known"), F.col("cat_id")),
         "list_price": F.col("qty") * F.col("unit_price"),
     }

@@ -73,7 +73,7 @@ def _merge_before_and_after_edits(
             draft.replace(dimension.table, dimension.merged(draft[dimension.table], source_rows))
         return store[dimension.table]
 
-    first = merge(tables[dimension.entity])
+    first = store[dimension.table] if dimension.table in store else merge(tables[dimension.entity])
     final = merge(edited_table(tables, tables["catalog_edit"], dimension))
     key, *others = final.columns
     first_keys = first.select(dimension.natural_key, F.col(key).alias("first_key"))
@@ -81,7 +81,7 @@ def _merge_before_and_after_edits(
 
 
 def merge_dim_shop(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Upsert the shop dimension from the stored shops, then from the shops as edited.
+    """Upsert the edited shops into their dimension, which starts from the stored shops if new.
 
     Shops keep their keys, and deleted shops stay so that old facts still find them. Returns the
     dimension with ``first_key``, each shop's key before the edits.
@@ -90,7 +90,7 @@ def merge_dim_shop(spark: SparkSession, source: str, warehouse: str | None = Non
 
 
 def merge_dim_product(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Upsert the product dimension from the stored products, then from the products as edited.
+    """Upsert the edited products into their dimension, which starts from the stored ones if new.
 
     Products keep their keys, a null overwrites a value, and deleted products stay. Returns the
     dimension with ``first_key``, each product's key before the edits.
@@ -99,7 +99,7 @@ def merge_dim_product(spark: SparkSession, source: str, warehouse: str | None =
 
 
 def merge_dim_campaign(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Upsert the campaign dimension from the stored campaigns, then from the campaigns as edited.
+    """Upsert the edited campaigns into their dimension, which starts from the stored ones if new.
 
     Campaigns keep their keys, and deleted campaigns stay. Returns the dimension with
     ``first_key``, each campaign's key before the edits.

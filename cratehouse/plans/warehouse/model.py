@@ -2,12 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.functions.cleaning import display_name, non_negative, or_zero, tidy
-from cratehouse.functions.dates import calendar_attributes, date_key, month_key, whole_seconds
+from cratehouse.functions.dates import (
+    calendar_attributes,
+    date_key,
+    moment,
+    month_key,
+    whole_seconds,
+)
 from cratehouse.functions.money import line_amount, money_or_fail
 from cratehouse.operators.joins import sized_like
 from cratehouse.operators.merge import merge_dimension
@@ -155,3 +162,12 @@ def line_facts(lines: DataFrame, orders: DataFrame, keys: DataFrame) -> DataFram
         "rating",
         "comment_text",
     )
+
+
+def facts_dated(fact: DataFrame, start: date, before: date | None = None) -> DataFrame:
+    """The rows of either fact dated from ``start`` on, up to ``before``. Other months go unread."""
+    month, time = F.col(MONTH_PARTITION), F.col("order_date")
+    fact = fact.where((month >= month_key(moment(start))) & (time >= moment(start)))
+    if before:
+        fact = fact.where((month <= month_key(moment(before))) & (time < moment(before)))
+    return fact

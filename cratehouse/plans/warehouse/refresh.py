@@ -32,6 +32,12 @@ def refresh(warehouse: TableStore, source: Snapshot) -> None:
         loading.load_tables(draft, staged, STAR_TABLES, check_keys=True)
 
 
+def _first_load(warehouse: TableStore, source: Snapshot) -> None:
+    """Refresh a warehouse that has no facts yet. A loaded one is not set back to ``source``."""
+    if LINE_FACT not in warehouse:
+        refresh(warehouse, source)
+
+
 def warehouse_full_refresh(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -55,11 +61,12 @@ def warehouse_full_refresh(
 def warehouse_refresh_after_edits(
     spark: SparkSession, source: str, warehouse: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Refresh before and after the catalogue edits, and show how each shop's sales are restated.
+    """Refresh the warehouse after the catalogue edits, and show how shops' sales are restated.
 
     The dimensions keep no history: a product that moves takes its past sales to the new shop, and
-    a deleted product takes them out of the fact. Returns every shop's lines and amount under both
-    refreshes. The edited source tables are stored at ``output``.
+    a deleted product takes them out of the fact. A new warehouse is first loaded without the edits.
+    The edited source tables are stored at ``output``. Returns every shop's lines and amount before
+    and after.
     """
     store, edited = open_store(spark, warehouse), working_copy(spark, source, output)
 
@@ -70,7 +77,7 @@ def warehouse_refresh_after_edits(
 
     unedited = open_tables(spark, source)
     edits = unedited["catalog_edit"]
-    in_parallel(spark, [lambda: refresh(store, unedited), lambda: store_edits(edited, edits)])
+    in_parallel(spark, [lambda: _first_load(store, unedited), lambda: store_edits(edited, edits)])
     before = sales_by_shop("before")
     refresh(store, edited)
     after = sales_by_shop("after")
@@ -85,9 +92,9 @@ def append_orders_and_refresh(
 ) -> DataFrame:
     """Carry posted orders all the way into the facts.
 
-    The warehouse is refreshed from the stored orders while the inbox is taken into the source
-    tables at ``output``, and once more afterwards; no surrogate key changes. Returns the fact
-    lines of the accepted orders, with their headers' totals.
+    The inbox is taken into the source tables at ``output``, while a new warehouse gets its first
+    load from the stored orders. The refresh that follows changes no surrogate key, and a rerun adds
+    no order twice. Returns the fact lines of the accepted orders, with their headers' totals.
     """
     store, extended = open_store(spark, warehouse), working_copy(spark, source, output)
 
@@ -96,7 +103,7 @@ def append_orders_and_refresh(
             inbox = open_tables(spark, source)["order_inbox"]
             ingest_orders(draft, inbox, set_aside_orphans=True)
 
-    in_parallel(spark, [lambda: refresh(store, open_tables(spark, source)), take_orders])
+    in_parallel(spark, [lambda: _first_load(store, open_tables(spark, source)), take_orders])
     refresh(store, extended)
 
     accepted = extended[OUTCOMES].where("status = 'accepted'")

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 # By default adaptive execution leaves a skewed join alone when splitting it would cost a further
 # shuffle. With a best seller on a third of all lines, that shuffle is the smaller price.
 SPLIT_EVERY_SKEWED_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -41,6 +45,19 @@ def prefer_skew_splitting(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_EVERY_SKEWED_JOIN, "true")
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the duration of a block."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -73,7 +90,7 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return in_parallel(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
 
 
-def in_parallel[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that short Spark jobs fill the gaps of long ones.
 
     Every step has ended by the time the first failure is raised.

@@ -205,12 +205,12 @@ STAR_TABLES = {
     ),
 }
 
+_EDITED_PRODUCT = _table("prd_id", **STAR_TABLES["dw_dim_product"].columns, last_edit_id=ID)
+
 # Tables that the streaming jobs keep current, and what they remember between batches.
 LIVE_TABLES = {
-    "live_dim_product": _table(
-        "prd_id",
-        **STAR_TABLES["dw_dim_product"].columns, last_edit_id=ID,
-    ),
+    "live_dim_product": _EDITED_PRODUCT,
+    "live_dim_product_recent": _EDITED_PRODUCT,
     "live_fact_order_line": _table(
         "ord_id", "seq",
         ord_id=ID, seq=ID, order_date_key=INT, usr_id=ID, shop_id=ID, prd_id=ID,

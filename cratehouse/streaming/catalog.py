@@ -4,23 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.operators.joins import flag_known, touched_by
-from cratehouse.operators.merge import merge_dimension
+from cratehouse.operators.merge import highest_key, merge_dimension
+from cratehouse.operators.sets import stack
 from cratehouse.plans.intake.campaign_products import PAIR
 from cratehouse.plans.warehouse.catalog import latest_edits
 from cratehouse.plans.warehouse.loading import BRIDGE
 from cratehouse.plans.warehouse.model import PRODUCT, clean_product
+from cratehouse.session import materialize
 from cratehouse.sources.schemas import AUDIT_TIMES
-from cratehouse.sources.store import Draft, open_store, open_tables
+from cratehouse.sources.store import Draft, Tables, open_store, open_tables
 from cratehouse.streaming.runner import UNTIL_CAUGHT_UP, Pacing, arrivals, run_stream
 
 DIMENSION = "live_dim_product"
+RECENT = "live_dim_product_recent"
+# Recent rows are folded into the dimension once they amount to this share of it.
+FOLD_SHARE = 0.05
 
 
-def _upsert_products(draft: Draft, products: DataFrame) -> None:
-    """Merge product rows, each with the ``edit_id`` that it comes from, into the dimension."""
+def current_products(tables: Tables) -> DataFrame:
+    """The streamed product dimension: its recently edited rows, and the settled rest."""
+    return stack([tables[RECENT], tables[DIMENSION].join(tables[RECENT], "prd_id", "left_anti")])
+
+
+def _upserted(rows: DataFrame, products: DataFrame, last_key: int) -> DataFrame:
+    """Dimension rows after a merge of products, each with the ``edit_id`` that it comes from."""
     cleaned = clean_product(products).withColumnRenamed("edit_id", "last_edit_id")
-    keys = PRODUCT.natural_key, PRODUCT.surrogate_key
-    draft.replace(DIMENSION, merge_dimension(draft[DIMENSION], cleaned, *keys, "last_edit_id"))
+    return merge_dimension(rows, cleaned, "prd_id", "prd_key", "last_edit_id", last_key)
+
+
+def _apply_edits(draft: Draft, batch: DataFrame) -> None:
+    edits = materialize(latest_edits(batch, PRODUCT))
+    settled, recent = draft[DIMENSION], draft[RECENT]
+    size = highest_key(stack([settled, recent]), "prd_key")
+    woken = settled.join(edits, "prd_id", "left_semi").join(recent, "prd_id", "left_anti")
+    draft.replace(RECENT, _upserted(stack([recent, woken]), edits, last_key=size))
+    if draft[RECENT].count() > FOLD_SHARE * size:
+        draft.replace_all(**{DIMENSION: current_products(draft), RECENT: recent.limit(0)})
 
 
 def dim_product_stream(
@@ -33,21 +52,20 @@ def dim_product_stream(
     """Keep a product dimension current from catalogue edits, starting from the stored products.
 
     Each row remembers the edit it shows, so an older edit that comes late changes nothing. Keys
-    never change, and deletions are ignored because old facts still need the row. Returns the
-    dimension as it stands.
+    never change, and deletions are ignored because old facts still need the row. So that a small
+    batch need not rewrite the whole catalogue, edited rows gather in a table of their own until
+    there are enough of them. Returns the dimension as it stands, as ``current_products`` does.
     """
     store = open_store(spark, output)
     if DIMENSION not in store:
         stored = open_tables(spark, source)["product"]
+        unedited = stored.withColumn("edit_id", F.lit(None).cast("bigint"))
         with store.update() as draft:
-            _upsert_products(draft, stored.withColumn("edit_id", F.lit(None).cast("bigint")))
-
-    def apply_edits(draft: Draft, batch: DataFrame) -> None:
-        _upsert_products(draft, latest_edits(batch, PRODUCT))
+            draft.replace(DIMENSION, _upserted(draft[DIMENSION], unedited, last_key=0))
 
     edits = arrivals(spark, inbox or source, "catalog_edit", pacing).where(~F.col("is_deleted"))
-    run_stream(edits, store, "dim_product", apply_edits, pacing)
-    return store[DIMENSION].drop(*AUDIT_TIMES)
+    run_stream(edits, store, "dim_product", _apply_edits, pacing)
+    return current_products(store).drop(*AUDIT_TIMES)
 
 
 def campaign_bridge_stream(

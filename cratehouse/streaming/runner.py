@@ -1,10 +1,11 @@
 """Reading arriving files, and writing each batch of them exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratehouse.session import changed_settings
 from cratehouse.sources.schemas import TABLES
 from cratehouse.sources.store import Draft, Snapshot, TableStore
 
@@ -56,6 +57,7 @@ def run_stream(
     apply_batch: Callable[[Draft, DataFrame], None],
     pacing: Pacing,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Apply each batch of a stream to a draft of ``store``, and publish it.
 
@@ -82,7 +84,9 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pacing.poll_seconds} seconds")
-    query = writer.start()
+    # A stream keeps the settings that the session had when it started.
+    with changed_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

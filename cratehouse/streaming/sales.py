@@ -19,6 +19,9 @@ FACT = "live_fact_order_line"
 SEEN = "live_seen_order"
 WAITING = "live_waiting_line"
 
+# Every partition of a stream's state costs a file per batch, and a row per day needs few.
+FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
+
 
 def sales_daily_stream(
     spark: SparkSession,
@@ -37,7 +40,7 @@ def sales_daily_stream(
 
     store = open_store(spark, output)
     totals = daily_sales(arrivals(spark, inbox or source, "ord_hdr", pacing))
-    run_stream(totals, store, "sales_daily", publish, pacing, output_mode="complete")
+    run_stream(totals, store, "sales_daily", publish, pacing, "complete", FEW_STATE_PARTITIONS)
     return store[DAILY]
 
 

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from cratehouse.session import build_session
+from cratehouse.session import build_session, changed_settings
 from tests.markets import messy_market
-from tests.support import SCATTERED, changed_settings, write_export
+from tests.support import SCATTERED, write_export
 
 
 @pytest.fixture(scope="session")

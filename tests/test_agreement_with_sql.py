@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cratehouse.cli import JOBS
-from tests.support import SCATTERED, SQL_FILES, assert_matches_sql, changed_settings, write_export
+from cratehouse.session import changed_settings
+from tests.support import SCATTERED, SQL_FILES, assert_matches_sql, write_export
 
 # Results must not depend on the session: this zone skips an hour in spring.
 UNUSUAL_SESSION = {

@@ -1,7 +1,6 @@
 """The models on data that they have not seen, and on data that they must not see."""
 
 import math
-import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -162,7 +161,7 @@ def test_uplift_finds_a_planted_effect_and_none_in_a_busy_season(spark, export):
     def on_day(number: int) -> date:
         return date(2026, 1, 1) + timedelta(number)
 
-    dice = random.Random(5)
+    dice = np.random.default_rng(5)
     effective, idle = range(1, 21), range(21, 41)
     orders, lines = [], []
     for day in range(120):
@@ -170,7 +169,7 @@ def test_uplift_finds_a_planted_effect_and_none_in_a_busy_season(spark, export):
         season = 2 if day >= 90 else 1
         for prd_id in range(1, 101):
             boost = 1.5 if prd_id in effective and 30 <= day < 60 else 1
-            for _ in range(dice.binomialvariate(100, 0.02 * season * boost)):
+            for _ in range(dice.poisson(2 * season * boost)):
                 lines.append(line(day, len(lines), prd_id))
     campaigns = {1: (30, 59, effective), 2: (90, 400, idle), 3: (-9, 400, [41]), 4: (200, 300, [1])}
     market = tidy_market(

@@ -13,7 +13,8 @@ from cratehouse.operators.merge import merge_dimension
 from cratehouse.operators.ranking import Scan, number_rows
 from cratehouse.operators.sequences import continue_sequence
 from cratehouse.operators.spans import stretches
-from tests.support import changed_settings, tuples
+from cratehouse.session import changed_settings
+from tests.support import tuples
 
 pytestmark = pytest.mark.usefixtures("scattered")
 

@@ -5,11 +5,12 @@ from decimal import Decimal
 import pytest
 
 from cratehouse.plans import intake
+from cratehouse.session import changed_settings
 from cratehouse.sources.store import Draft, open_store, open_tables
 from tests import one_at_a_time as expected
 from tests.markets import inbox, posted_line, posted_order, tidy_market
 from tests.one_at_a_time import numerals_by_value
-from tests.support import as_tuples, assert_same_rows, changed_settings, read_rows, tuples
+from tests.support import as_tuples, assert_same_rows, read_rows, tuples
 
 
 @pytest.fixture(params=["sample", "messy"])

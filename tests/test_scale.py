@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cratehouse.operators.joins import sized_like, splittable
 from cratehouse.plans import analytics, reports, upkeep
 from cratehouse.plans.analytics import campaigns
-from cratehouse.session import shared_folder
-from tests.support import assert_matches_sql, changed_settings
+from cratehouse.session import changed_settings, shared_folder
+from tests.support import assert_matches_sql
 
 # Adaptive execution's limits for a skewed partition, scaled down to a test's data.
 TINY_SKEW_LIMITS = {

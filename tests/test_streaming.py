@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from cratehouse import streaming
 from cratehouse.sources.store import TableStore, open_store, open_tables
-from cratehouse.streaming import runner
+from cratehouse.streaming import catalog, runner
 from cratehouse.streaming.runner import Pacing
 from tests import one_at_a_time
 from tests.one_at_a_time import numerals_by_value
@@ -131,7 +131,9 @@ def test_line_fact(spark, messy, output, run_interrupted):
     assert still_waiting.isdisjoint((row["ord_id"],) for row in feeds["ord_hdr"])
 
 
-def test_product_dimension(messy, run_interrupted):
+@pytest.mark.parametrize(("fold_share", "rewrites"), [(0, 3), (10, 0)])
+def test_product_dimension(messy, output, run_interrupted, monkeypatch, fold_share, rewrites):
+    monkeypatch.setattr(catalog, "FOLD_SHARE", fold_share)
     at_stop, result = run_interrupted(
         streaming.dim_product_stream, catalog_edit=shuffled(messy, "catalog_edit")
     )
@@ -140,9 +142,10 @@ def test_product_dimension(messy, run_interrupted):
 
     keys = tuples(result, "prd_key prd_id")
     assert [key for key, _ in keys] == list(range(1, len(wanted) + 1))
-    assert set(tuples(at_stop["live_dim_product"], "prd_key prd_id")) <= set(keys)
+    assert set(tuples(catalog.current_products(at_stop), "prd_key prd_id")) <= set(keys)
     starting = [row["prd_id"] for row in read_rows(messy, "product")]
     assert [prd_id for _, prd_id in keys[: len(starting)]] == starting
+    assert len(list(Path(output).glob("live_dim_product/*"))) == 1 + rewrites
 
 
 def test_campaign_bridge(messy, run_interrupted):

@@ -6,9 +6,10 @@ import pytest
 
 from cratehouse.plans import upkeep
 from cratehouse.plans.upkeep.ids import IdRange
+from cratehouse.session import changed_settings
 from cratehouse.sources.store import Draft, open_tables
 from tests.markets import CODES, header, line, product, tidy_market, user
-from tests.support import SCATTERED, changed_settings, tuples
+from tests.support import SCATTERED, tuples
 
 
 def test_each_run_opens_shops_for_the_next_sellers(spark, export, tmp_path):

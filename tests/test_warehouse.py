@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cratehouse.plans import quality, reports, warehouse
 from cratehouse.plans.warehouse.loading import RepeatedKeyError
+from cratehouse.plans.warehouse.model import facts_dated
 from cratehouse.sources.schemas import STAGED_AS, STAR_TABLES
-from cratehouse.sources.store import SchemaMismatchError, open_store, open_tables
+from cratehouse.sources.store import Draft, SchemaMismatchError, open_store, open_tables
 from tests import one_at_a_time
 from tests.markets import header, inbox, line, messy_market, posted_order, product, tidy_market
 from tests.support import SQL_FILES, as_tuples, assert_same_rows, duck, tuples, write_export
@@ -120,6 +122,44 @@ def test_campaigns_shape_the_calendar_only_if_there_are_orders(spark, export, or
     assert warehouse.dim_date(spark, export(**tidy_market(ord_hdr=orders))).count() == days
 
 
+def test_a_date_range_reads_only_its_months(spark, loaded, capsys):
+    fact = open_tables(spark, loaded)["dw_fact_order_line"]
+    assert facts_dated(fact, date(2026, 1, 15), before=date(2026, 1, 16)).count() == 4
+    facts_dated(fact, date(2025, 11, 3), before=date(2026, 1, 15)).explain("formatted")
+    reports.order_line_flat(spark, loaded).where("year_num = 2025").explain("formatted")
+    pruning = re.findall("PartitionFilters: .*", capsys.readouterr().out)
+    assert ">= 202511" in pruning[0] and "<= 202601" in pruning[0] and "= 2025" in pruning[1]
+
+
+def test_a_repeated_merge_changes_no_row_and_no_key(spark, messy, tmp_path):
+    first, second = (warehouse.merge_dim_product(spark, messy, str(tmp_path)) for _ in range(2))
+    assert tuples(second.drop("first_key")) == tuples(first.drop("first_key"))
+
+
+def test_a_stopped_second_refresh_leaves_the_first(spark, export, tmp_path, monkeypatch):
+    edits = [
+        {"edit_id": 1, "entity": "shop", "is_deleted": False, "shop_id": 0, "name": "new"},
+        {"edit_id": 2, "entity": "product", "is_deleted": False, **product(2, shop_id=0)},
+    ]
+    source, location = export(**tidy_market(catalog_edit=edits)), str(tmp_path)
+    replace = Draft.replace
+
+    def lose_second_fact(draft, name, rows):
+        if name == "dw_fact_order_line" and draft.version == 2:
+            raise OSError("storage is gone")
+        replace(draft, name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Draft, "replace", lose_second_fact)
+        warehouse.warehouse_refresh_after_edits(spark, source, location)
+    assert tuples(reports.order_line_flat(spark, location), "shop_id") == [(1,)] * 4
+
+    restated = warehouse.warehouse_refresh_after_edits(spark, source, location)
+    assert tuples(restated) == [(0, 0, 0, 2, 170), (1, 4, 287, 2, 117)]
+    shops = open_tables(spark, location)["dw_dim_shop"]
+    assert tuples(shops, "shop_key shop_id") == [(1, 1), (2, 0)]
+
+
 def test_posted_orders_reach_the_facts(spark, messy, export, tmp_path):
     _, headers, lines = one_at_a_time.ingest(messy)
     only_new = duck(export(**{**messy_market(), "ord_hdr": headers, "ord_dtl": lines}))
