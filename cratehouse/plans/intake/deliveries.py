@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.operators.joins import flag_known, touched_by
+from cratehouse.operators.joins import fits_broadcast, flag_known, touched_by
 from cratehouse.sources.rules import FOREIGN_KEYS, Parent
 from cratehouse.sources.schemas import with_audit_times
 from cratehouse.sources.store import Tables
 
 
+def once_each(feed: DataFrame, receipt: str) -> DataFrame:
+    """One copy of each feed row."""
+    if fits_broadcast(feed):
+        # Left alone, a small batch would be merged into one task, and be parsed on one core.
+        feed = feed.repartition(feed.sparkSession.sparkContext.defaultParallelism, receipt)
+    return feed.dropDuplicates([receipt])
+
+
 def unanswered(feed: DataFrame, answers: DataFrame, receipt: str) -> DataFrame:
     """One copy of each feed row whose ``receipt`` number is not among the stored answers.
 
     Answers are published together with the rows they admit, so a rerun, a replayed batch and a
     redelivery all come down to this filter.
     """
-    once = feed.dropDuplicates([receipt])
+    once = once_each(feed, receipt)
     return once.join(touched_by(answers, feed, receipt), receipt, "left_anti")
 
 

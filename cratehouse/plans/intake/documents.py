@@ -17,6 +17,7 @@ from cratehouse.functions.dates import whole_seconds
 from cratehouse.operators.joins import flag_known
 from cratehouse.operators.ranking import Scan
 from cratehouse.operators.sequences import fill_sequence
+from cratehouse.plans.intake.deliveries import once_each
 from cratehouse.sources.rules import TEXT_LIMITS
 from cratehouse.sources.schemas import PRICE, SOURCE_TABLES
 from cratehouse.sources.store import open_tables
@@ -164,7 +165,7 @@ def line_rows(parsed: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def _parsed_inbox(spark: SparkSession, source: str) -> DataFrame:
-    return parse_requests(open_tables(spark, source)["order_inbox"].dropDuplicates(["doc_id"]))
+    return parse_requests(once_each(open_tables(spark, source)["order_inbox"], "doc_id"))
 
 
 def _posted_order_id() -> Column:

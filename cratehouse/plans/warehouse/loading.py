@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse.operators.sets import repeated_keys
 from cratehouse.plans.warehouse import model
-from cratehouse.session import in_parallel
+from cratehouse.session import Background, in_parallel
 from cratehouse.sources.codes import codes
 from cratehouse.sources.schemas import STAR_TABLES
 from cratehouse.sources.store import Draft, Tables, open_tables
@@ -77,21 +77,20 @@ def require_unique_key(rows: DataFrame, name: str) -> None:
 def load_tables(
     star: Draft | UnstoredStar, source: Tables, names: Collection[str], check_keys: bool = False
 ) -> None:
-    """Load star tables side by side. Only the line fact has to wait, for its dimensions' keys."""
+    """Load star tables side by side. The line fact must come with the dimensions it waits for."""
 
-    def load(name: str) -> None:
-        star.replace(name, build_table(name, source, star))
-        if check_keys:
-            require_unique_key(star[name], name)
+    def load(name: str) -> DataFrame:
+        star.replace(name, build_table(name, source, loaded if name == LINE_FACT else star))
+        return star[name]
 
-    def load_line_fact() -> None:
-        dimensions = (name for name in (model.SHOP.table, model.PRODUCT.table) if name in names)
-        in_parallel(star.spark, (partial(load, name) for name in dimensions))
-        if LINE_FACT in names:
-            load(LINE_FACT)
+    def check(name: str) -> None:
+        require_unique_key(loaded[name], name)
 
-    independent = (partial(load, name) for name in names if name not in LINE_FACT_WITH_KEYS)
-    in_parallel(star.spark, (load_line_fact, *independent))
+    line_fact_last = sorted(names, key=lambda name: name == LINE_FACT)
+    loaded = Background(star.spark, {name: partial(load, name) for name in line_fact_last})
+    with loaded:
+        if check_keys:
+            in_parallel(star.spark, (partial(check, name) for name in names))
 
 
 def open_star(spark: SparkSession, location: str, names: Collection[str]) -> Tables:

@@ -1,5 +1,7 @@
 """The full refresh, alone and after changes to the source tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from cratehouse.plans.warehouse import loading
 from cratehouse.plans.warehouse.catalog import store_edits
 from cratehouse.plans.warehouse.loading import LINE_FACT, ORDER_FACT
 from cratehouse.plans.warehouse.model import SHOP
-from cratehouse.plans.warehouse.staging import stage
-from cratehouse.session import in_parallel
+from cratehouse.plans.warehouse.staging import staging_steps
+from cratehouse.session import Background, in_parallel
 from cratehouse.sources.schemas import STAGED_AS, STAR_TABLES
 from cratehouse.sources.store import Snapshot, TableStore, open_store, open_tables, working_copy
 
@@ -26,10 +28,12 @@ def refresh(warehouse: TableStore, source: Snapshot) -> None:
     The three keyed dimensions are the only state carried over. A wrong source schema, a repeated
     key or an overflowing amount raises an error and leaves the warehouse as it was.
     """
-    source.verify_schemas(["lookup_code"])
     with warehouse.update() as draft:
-        staged = {**stage(draft, source), "lookup_code": source["lookup_code"]}
-        loading.load_tables(draft, staged, STAR_TABLES, check_keys=True)
+        inputs = staging_steps(draft, source)
+        inputs["lookup_code"] = partial(source.verified, "lookup_code")
+        # Each star table starts as soon as the tables that it reads are staged.
+        with Background(draft.spark, inputs) as staged:
+            loading.load_tables(draft, staged, STAR_TABLES, check_keys=True)
 
 
 def _first_load(warehouse: TableStore, source: Snapshot) -> None:

@@ -1,18 +1,25 @@
 """Staging: an unchanged copy of the source tables that a refresh can rely on."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.operators.sets import aggregate_into_rows, stack_labelled
+from cratehouse.session import in_parallel
 from cratehouse.sources.schemas import STAGED_AS
 from cratehouse.sources.store import Draft, Snapshot, open_store, open_tables
 
 
-def stage(draft: Draft, source: Snapshot) -> dict[str, DataFrame]:
-    """Copy the six changing source tables into a draft; return the copies by their source names."""
-    source.verify_schemas(STAGED_AS)
-    draft.replace_all(**{staged: source[name] for name, staged in STAGED_AS.items()})
-    return {name: draft[staged] for name, staged in STAGED_AS.items()}
+def staging_steps(draft: Draft, source: Snapshot) -> dict[str, Callable[[], DataFrame]]:
+    """Per changing source table, a step that copies it into the draft and returns the copy."""
+
+    def stage(name: str) -> DataFrame:
+        draft.replace(STAGED_AS[name], source.verified(name))
+        return draft[STAGED_AS[name]]
+
+    return {name: partial(stage, name) for name in STAGED_AS}
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
@@ -28,12 +35,12 @@ def null_profile(rows: DataFrame) -> DataFrame:
 def stage_snapshot(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Replace the six staging tables and account for what they now hold.
 
-    Fails before writing if a source column is missing or mistyped. Returns the number of rows and
+    Replaces nothing if a source column is missing or mistyped. Returns the number of rows and
     of nulls for every staged column, counted on the stored copy, so that a column that arrived
     empty is noticed before it reaches a report.
     """
     store = open_store(spark, warehouse)
     with store.update() as draft:
-        stage(draft, open_tables(spark, source))
+        in_parallel(spark, staging_steps(draft, open_tables(spark, source)).values())
     profiles = {name: null_profile(store[name]) for name in STAGED_AS.values()}
     return stack_labelled("table_name", profiles)

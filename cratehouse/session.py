@@ -3,14 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 # By default adaptive execution leaves a skewed join alone when splitting it would cost a further
@@ -90,12 +91,35 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return in_parallel(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
 
 
-def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent steps side by side, so that short Spark jobs fill the gaps of long ones.
+class Background(Generic[K, T]):
+    """Named steps that run side by side for the duration of a ``with`` block.
 
-    Every step has ended by the time the first failure is raised.
+    Indexing by name waits for that step's result. A step may wait for those listed before it. Every
+    step has ended when the block is left, and the first failure is raised then.
     """
-    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(max_workers=len(inheriting) or 1) as pool:
-        futures = [pool.submit(step) for step in inheriting]
-    return [future.result() for future in futures]
+
+    def __init__(self, spark: SparkSession, steps: Mapping[K, Callable[[], T]]):
+        self._steps = {name: inheritable_thread_target(spark)(step) for name, step in steps.items()}
+        self._pool = ThreadPoolExecutor(max_workers=len(steps) or 1)
+        self._futures: dict[K, Future[T]] = {}
+
+    def __enter__(self) -> "Background[K, T]":
+        for name, step in self._steps.items():
+            self._futures[name] = self._pool.submit(step)
+        return self
+
+    def __getitem__(self, name: K) -> T:
+        return self._futures[name].result()
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self._pool.shutdown()
+        if error is None:
+            for future in self._futures.values():
+                future.result()
+
+
+def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps side by side, so that short Spark jobs fill the gaps of long ones."""
+    numbered = dict(enumerate(steps))
+    with Background(spark, numbered) as results:
+        return [results[number] for number in numbered]

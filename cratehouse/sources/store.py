@@ -14,7 +14,7 @@ leaves the previous version as it was. No file is ever overwritten or removed.
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Protocol
@@ -56,18 +56,15 @@ class Snapshot:
             raise SchemaMismatchError(f"table {name} is missing")
         return TABLES[name].empty(self.spark)
 
-    def verify_schemas(self, names: Iterable[str]) -> None:
-        """Fail on a missing or mistyped column. A plain read would give nulls for a missing one."""
-        in_parallel(self.spark, (partial(self._verify_schema, name) for name in names))
-
-    def _verify_schema(self, name: str) -> None:
-        if name not in self:
-            raise SchemaMismatchError(f"table {name} is missing")
+    def verified(self, name: str) -> DataFrame:
+        """An input table whose columns were checked. A plain read takes a missing one as null."""
+        rows = self[name]
         found = dict(self.spark.read.parquet(*self.folders[name]).dtypes)
         for column, expected in TABLES[name].columns.items():
             actual = found.get(column, "missing")
             if actual != expected and (actual, expected) != ("timestamp", TIME):
                 raise SchemaMismatchError(f"{name}.{column} should be {expected} but is {actual}")
+        return rows
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         table = TABLES[name]
@@ -117,8 +114,8 @@ class Draft(Snapshot):
         folder = f"{self.root}/{name}/load={self.version:010d}-{uuid.uuid4().hex[:8]}"
         rows = table.conform(rows)
         if table.is_monthly:
-            # Rebalancing gives each month files of an even size, however busy it was; the sort
-            # lets a reader skip row groups by day.
+            # Unlike a repartition, rebalancing splits a large month over as many tasks as it needs
+            # for evenly sized files. The sort lets a reader skip pages by day.
             balanced = rows.hint("rebalance", MONTH_PARTITION)
             by_day = balanced.sortWithinPartitions(MONTH_PARTITION, "order_date_key")
             by_day.write.partitionBy(MONTH_PARTITION).parquet(folder)

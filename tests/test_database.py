@@ -25,10 +25,9 @@ def test_every_value_survives_the_trip_through_the_database(spark, originals, tm
     database = OrderDatabase(URL, relations=RELATIONS, rows_per_task=100)
     counts = dict(tuples(extract_tables(spark, database, str(tmp_path))))
     extracted = open_tables(spark, str(tmp_path))
-    extracted.verify_schemas(SOURCE_TABLES)
     for name in SOURCE_TABLES:
         rows = tuples(originals[name])
-        assert (tuples(extracted[name]), counts[name]) == (rows, len(rows))
+        assert (tuples(extracted.verified(name)), counts[name]) == (rows, len(rows))
 
 
 def test_tasks_get_equal_shares_despite_a_hot_order_and_a_distant_id(spark, originals):
