@@ -9,6 +9,7 @@ task:
   are counted from the bits that all its items have.
 * Any other basket is cut into blocks of about ``BLOCK_SIZE`` items, and every two blocks meet in a
   group of their own.
+* Equal baskets of one block, such as standing orders, are combined once and counted many times.
 """
 
 from dataclasses import dataclass
@@ -57,12 +58,13 @@ class Baskets:
         )
         regular = rows.where(~is_giant).join(common, "item", "left_semi")
         occurrences = regular.join(wide, "basket", "left").fillna(1, "blocks")
-        return cls(materialize(_meet(occurrences, [])), len(giants), masks, min_baskets)
+        meetings = materialize(_merge_copies(_meet(occurrences, [])))
+        return cls(meetings, len(giants), masks, min_baskets)
 
     def frequent_items(self) -> DataFrame:
         """Every frequent ``item`` and its number of ``baskets``."""
         own_blocks = self._meetings.where("low = high")
-        return self._frequent(own_blocks.select(F.explode("items").alias("item")), ["item"])
+        return self._frequent(own_blocks.withColumn("item", F.explode("items")), ["item"])
 
     def frequent_sets(self, max_size: int) -> DataFrame:
         """Every frequent set of 2 to ``max_size`` items: sorted ``items`` and their ``baskets``."""
@@ -73,12 +75,13 @@ class Baskets:
             frequent = self._frequent(grown, members)
             found.append(frequent.select(F.array(members).alias("items"), "baskets"))
             if size < max_size:
-                meetings = materialize(_meet(grown.join(frequent, members, "left_semi"), stem))
+                survivors = grown.join(frequent, members, "left_semi")
+                meetings = materialize(_meet(survivors, ["copies", *stem]))
         return stack(found)
 
     def _frequent(self, occurrences: DataFrame, members: list[str]) -> DataFrame:
         """Count the sets in the ``members`` columns, giants included, and keep the frequent."""
-        counted = occurrences.groupBy(members).agg(F.count("*").alias("baskets"))
+        counted = occurrences.groupBy(members).agg(F.sum("copies").alias("baskets"))
         if self._giants:
             counted = counted.where(F.col("baskets") >= self._min_baskets - self._giants)
             for member in members:
@@ -93,18 +96,26 @@ def _block(item: str) -> Column:
     return F.pmod(F.xxhash64(item), "blocks")
 
 
-def _meet(occurrences: DataFrame, stem: list[str]) -> DataFrame:
-    """Gather the ``items`` that follow the same ``stem`` in a basket, two blocks at a time."""
+def _meet(occurrences: DataFrame, shared: list[str]) -> DataFrame:
+    """Gather a basket's ``items`` that agree in the ``shared`` columns, two blocks at a time."""
     sent = occurrences.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return sent.groupBy(
         "basket",
         "blocks",
-        *stem,
+        *shared,
         F.least(_block("item"), "partner").alias("low"),
         F.greatest(_block("item"), "partner").alias("high"),
     ).agg(F.collect_set("item").alias("items"))
 
 
+def _merge_copies(meetings: DataFrame) -> DataFrame:
+    """Let one of several equal baskets stand for all, with their number as ``copies``."""
+    kept_apart = F.when(F.col("blocks") > 1, F.col("basket")).alias("wide_basket")
+    items = F.sort_array("items").alias("items")
+    alike = meetings.groupBy(kept_apart, "blocks", "low", "high", items)
+    return alike.agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+
+
 def _combine(meetings: DataFrame, lower: str) -> DataFrame:
     """Put every item, as ``lower``, with each higher ``item`` that it meets, once per basket."""
     is_their_meeting = (F.col("low") == F.col("high")) | (_block(lower) != _block("item"))

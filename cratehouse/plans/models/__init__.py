@@ -1,5 +1,4 @@
-"""Models that learn from past orders and listings. Each reads its training data a few times at
-most, and none lets the rows it predicts inform the fit."""
+"""Models that learn from past orders and listings. None learns from the rows that it predicts."""
 
 from cratehouse.plans.models.cancellation import order_cancellation_risk
 from cratehouse.plans.models.demand import category_demand_forecast

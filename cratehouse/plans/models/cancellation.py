@@ -24,6 +24,7 @@ from cratehouse.sources.store import open_tables
 # A buyer's record starts from this many orders that are cancelled at the overall rate.
 PRIOR_ORDERS = 15
 REGULARIZATION = 1e-4
+RISK_DIGITS = 6
 # The period of the orders to be scored; it sorts after every month of training.
 SCORING_PERIOD = 999_999
 
@@ -92,4 +93,5 @@ def order_cancellation_risk(
     model = learner.fit(examples)
 
     scored = model.transform(described.where(is_scored).withColumn("features", _features()))
-    return scored.select("ord_id", "cancelled", vector_to_array("probability")[1].alias("risk"))
+    risk = F.round(vector_to_array("probability")[1], RISK_DIGITS)
+    return scored.select("ord_id", "cancelled", risk.alias("risk"))

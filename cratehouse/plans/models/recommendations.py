@@ -33,7 +33,8 @@ def fit_prior(repeat_rate: float | None, chance_rate: float) -> float:
     """
     if repeat_rate is None or repeat_rate <= chance_rate:
         return STRONGEST_PRIOR
-    weight = (1 - repeat_rate) / (repeat_rate - chance_rate)
+    # Rounded, so that the order in which tasks added up the rates cannot show in the scores.
+    weight = round((1 - repeat_rate) / (repeat_rate - chance_rate), 2)
     return min(max(weight, WEAKEST_PRIOR), STRONGEST_PRIOR)
 
 

@@ -127,7 +127,8 @@ def order_line_extract(
         "order_date": iso_instant("order_date"),
         "order_day": order_day(),
         "gross_line_amount": gross,
-        "net_line_amount": gross - F.col("line_discount"),
+        "line_discount": F.col("discount"),
+        "net_line_amount": gross - F.col("discount"),
         "list_price": F.col("catalog_price"),
     }
     extract = describe_lines(lines, orders, star).orderBy(*_newest_first())

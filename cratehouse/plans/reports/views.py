@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.functions.dates import calendar_attributes
+from cratehouse.operators.joins import sized_like
 from cratehouse.plans.warehouse import loading
 from cratehouse.plans.warehouse.loading import BRIDGE, LINE_FACT, LOOKUP_KINDS, ORDER_FACT
-from cratehouse.plans.warehouse.model import CAMPAIGN, PRODUCT, SHOP
+from cratehouse.plans.warehouse.model import CAMPAIGN, PRODUCT, SHOP, clean_order_lines
 from cratehouse.sources.codes import CODE_COLUMNS
 from cratehouse.sources.schemas import MONTH_PARTITION
-from cratehouse.sources.store import Tables
+from cratehouse.sources.store import Tables, open_tables
 
 LINE_STAR = (*loading.LINE_FACT_WITH_KEYS, ORDER_FACT, *LOOKUP_KINDS)
 
@@ -26,6 +27,26 @@ FLAT_COLUMNS = (
 )
 
 
+def _shops(star: Tables) -> DataFrame:
+    return star[SHOP.table].select("shop_key", "shop_id", "shop_name", "rating_avg")
+
+
+def _products(star: Tables) -> DataFrame:
+    return star[PRODUCT.table].selectExpr(
+        "prd_key", "prd_id", "shop_id", "prd_name", "description", "cat_id", "prd_type_id",
+        "price AS catalog_price", "discount AS prd_discount",
+    )
+
+
+def _with_code_names(lines: DataFrame, star: Tables) -> DataFrame:
+    for table, kind in LOOKUP_KINDS.items():
+        key = CODE_COLUMNS[kind]
+        code = key.removesuffix("_id")
+        names = star[table].selectExpr(key, f"name AS {code}_name", f"true AS {code}_is_known")
+        lines = lines.join(names, key, "left")
+    return lines
+
+
 def describe_lines(lines: DataFrame, orders: DataFrame, star: Tables) -> DataFrame:
     """Fact lines with the attributes of their order, shop, product and codes.
 
@@ -33,23 +54,25 @@ def describe_lines(lines: DataFrame, orders: DataFrame, star: Tables) -> DataFra
     description is the widest column, which then crosses no further shuffle.
     """
     headers = orders.select("ord_id", "pay_stat_id", "total_amount", "total_discount")
-    shops = star[SHOP.table].select("shop_key", "shop_id", "shop_name", "rating_avg")
-    products = star[PRODUCT.table].selectExpr(
-        "prd_key", "prd_id", "prd_name", "description", "cat_id", "prd_type_id",
-        "price AS catalog_price", "discount AS prd_discount",
-    )
     described = (
-        lines.withColumnRenamed("discount", "line_discount")
-        .join(headers, "ord_id")
-        .join(shops, "shop_key")
-        .join(products, "prd_key")
+        lines.join(headers, "ord_id")
+        .join(_shops(star), "shop_key")
+        .join(_products(star).drop("shop_id"), "prd_key")
     )
-    for table, kind in LOOKUP_KINDS.items():
-        key = CODE_COLUMNS[kind]
-        code = key.removesuffix("_id")
-        names = star[table].selectExpr(key, f"name AS {code}_name", f"true AS {code}_is_known")
-        described = described.join(names, key, "left")
-    return described
+    return _with_code_names(described, star)
+
+
+def _all_described_lines(spark: SparkSession, source: str) -> DataFrame:
+    tables = open_tables(spark, source)
+    if LINE_FACT in tables:
+        star = loading.open_star(spark, source, LINE_STAR)
+        return describe_lines(star[LINE_FACT], star[ORDER_FACT], star)
+
+    # Swapping ids for keys only to join the keys back would shuffle the lines five times, not two.
+    star = loading.open_star(spark, source, [name for name in LINE_STAR if name != LINE_FACT])
+    catalogue = sized_like(_products(star).join(_shops(star), "shop_id"), tables["product"])
+    sold = tables["ord_dtl"].join(star[ORDER_FACT], "ord_id").join(catalogue, "prd_id")
+    return _with_code_names(clean_order_lines(sold), star)
 
 
 def order_line_flat(spark: SparkSession, source: str) -> DataFrame:
@@ -59,15 +82,15 @@ def order_line_flat(spark: SparkSession, source: str) -> DataFrame:
     line of an order and must not be summed. The calendar columns follow from the order date by the
     calendar's own rules, which saves a join. A filter on year or month reads only those lines.
     """
-    star = loading.open_star(spark, source, LINE_STAR)
     derived = {
         **calendar_attributes(F.col("order_date").cast("date")),
         "year_num": (F.col(MONTH_PARTITION) / 100).cast("int"),
         "month_num": F.col(MONTH_PARTITION) % 100,
         "cat_id": F.when(F.col("cat_is_known"), F.col("cat_id")),
+        "line_discount": F.col("discount"),
         "list_price": F.col("qty") * F.col("unit_price"),
     }
-    described = describe_lines(star[LINE_FACT], star[ORDER_FACT], star)
+    described = _all_described_lines(spark, source)
     described.withColumns(derived).select(*FLAT_COLUMNS).createOrReplaceTempView("order_line_flat")
     return spark.table("order_line_flat")
 

@@ -157,7 +157,10 @@ class TableStore(Snapshot):
         self.version, self.folders, self.progress = draft.version, draft.folders, draft.progress
 
     def unused_folders(self) -> list[str]:
-        """Folders here that the latest version does not need, for a retention policy to act on."""
+        """Folders here that the latest version does not need, for a retention policy to act on.
+
+        Ask while no job is writing, as the folders of an unpublished draft are among them.
+        """
         in_use = {folder for folders in self.folders.values() for folder in folders}
         return [folder for folder in self._files.matches("*/load=*") if folder not in in_use]
 

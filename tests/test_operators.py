@@ -111,6 +111,7 @@ def test_item_sets_are_exact_with_giant_and_blocked_baskets(spark):
     dice = random.Random(4)
     widths = [24, 22, 20, 13, 11, 9, *(dice.randint(1, 6) for _ in range(60))]
     baskets = [sorted(dice.sample(range(-3, 27), width)) for width in widths]
+    baskets += [baskets[5]] * 2 + [baskets[-1][:2]] * 30 + [[1, 2, 3]] * 4
     rows = [(number, item) for number, items in enumerate(baskets) for item in items + items[:1]]
     table = spark.createDataFrame(rows, "basket bigint, item bigint")
 

@@ -2,7 +2,9 @@
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -166,6 +168,27 @@ def test_a_long_stream_compacts_its_appends(spark, messy, tmp_path, output, monk
     assert len(open_store(spark, output).folders["dw_bridge_campaign_product"]) == 3
 
 
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, messy, tmp_path, output):
+    def wait_for(condition) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    arguments = (spark, str(tmp_path), output, None, Pacing(poll_seconds=0.2))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(streaming.sales_daily_stream, *arguments)
+        try:
+            wait_for(lambda: spark.streams.active)
+            deliver(tmp_path / "upload", "ord_hdr", read_rows(messy, "ord_hdr"), 0, batches=1)
+            (tmp_path / "upload" / "ord_hdr.parquet").rename(tmp_path / "ord_hdr.parquet")
+            wait_for(lambda: open_store(spark, output).version)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), "sales_daily_stream", messy)
+
+
 def test_a_file_with_an_old_modification_time_is_still_read(spark, messy, tmp_path, output):
     rows = shuffled(messy, "ord_hdr")
     for batch in range(BATCHES):

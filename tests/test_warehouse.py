@@ -14,7 +14,15 @@ from cratehouse.sources.schemas import STAGED_AS, STAR_TABLES
 from cratehouse.sources.store import Draft, SchemaMismatchError, open_store, open_tables
 from tests import one_at_a_time
 from tests.markets import header, inbox, line, messy_market, posted_order, product, tidy_market
-from tests.support import SQL_FILES, as_tuples, assert_same_rows, duck, tuples, write_export
+from tests.support import (
+    SQL_FILES,
+    as_tuples,
+    assert_matches_sql,
+    assert_same_rows,
+    duck,
+    tuples,
+    write_export,
+)
 
 
 def contents(spark, location, names=STAR_TABLES) -> dict[str, list[tuple]]:
@@ -56,6 +64,12 @@ def test_reports_read_a_stored_warehouse(spark, loaded):
     assert spark.table("campaign_product").count() == 3
 
 
+def test_reports_on_a_stored_warehouse_match_their_sql(spark, messy, tmp_path):
+    warehouse.warehouse_full_refresh(spark, messy, str(tmp_path))
+    for job in ("order_line_flat", "order_line_extract", "campaign_product", "sales_daily"):
+        assert_matches_sql(getattr(reports, job)(spark, str(tmp_path)), job, messy)
+
+
 def test_refreshing_again_changes_no_row_and_no_key(spark, loaded, export):
     before = contents(spark, loaded)
     reordered = export(**{name: rows[::-1] for name, rows in tidy_market().items()})
