@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cratehouse.functions.cleaning import or_zero
 from cratehouse.operators.joins import flag_known
 from cratehouse.operators.sets import stack
-from cratehouse.plans.warehouse.loading import open_star
+from cratehouse.plans.warehouse.loading import LINE_FACT, UnstoredStar, open_star
 from cratehouse.plans.warehouse.model import DIMENSIONS
+from cratehouse.session import materialize
 from cratehouse.sources.schemas import STAR_TABLES
 
 # Star table -> column -> the table and column that reports join it to.
@@ -56,6 +57,9 @@ def check_star_integrity(spark: SparkSession, source: str) -> DataFrame:
     not checked. ``source`` is a warehouse, or source tables from which the star is derived.
     """
     star = open_star(spark, source, STAR_TABLES)
+    if isinstance(star, UnstoredStar):
+        # Six rules read the line fact; its joins should run once.
+        star.replace(LINE_FACT, materialize(star[LINE_FACT].select("seq", *STAR_JOINS[LINE_FACT])))
     keys = [(name, table.key) for name, table in STAR_TABLES.items()]
     keys += [(dimension.table, [dimension.surrogate_key]) for dimension in DIMENSIONS]
     verdicts = [

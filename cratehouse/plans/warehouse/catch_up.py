@@ -1,6 +1,7 @@
 """Adding newly stored orders and lines to the facts without rebuilding them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from cratehouse.functions.money import money_sum
 from cratehouse.operators.sets import stack
 from cratehouse.plans.warehouse import loading, model
 from cratehouse.plans.warehouse.loading import CALENDAR, LINE_FACT, ORDER_FACT
-from cratehouse.session import materialize
+from cratehouse.session import in_parallel, materialize
 from cratehouse.sources.schemas import MONTH_PARTITION, STAR_TABLES
 from cratehouse.sources.store import Draft, Tables, TableStore, open_store, open_tables
 
@@ -21,13 +22,15 @@ def catch_up(warehouse: TableStore, source: Tables, since: date) -> None:
     """Add the facts of all headers and lines stored at or after ``since``.
 
     That covers back-dated orders, lines added to old orders and headers of old lines. Any
-    ``since`` at or before the previous load is safe. Keys come from the dimensions as they stand,
-    so changes to the catalogue need a full refresh. The order fact and the calendar are kept in
-    step if the warehouse has them.
+    ``since`` at or before the previous load is safe. New shops and products get their keys first;
+    changes to known ones would restate old facts, and wait for the next full refresh. The order
+    fact and the calendar are kept in step if the warehouse has them.
     """
     is_new = F.col("created_at") >= moment(since)
     lines, orders = source["ord_dtl"], source["ord_hdr"]
     with warehouse.update() as draft:
+        keyed = (model.SHOP, model.PRODUCT)
+        in_parallel(draft.spark, (partial(_add_new_members, draft, source, each) for each in keyed))
         keys = loading.current_keys(source, draft)
         new_lines = model.line_facts(lines.where(is_new), orders, keys)
         adopted = lines.where(~is_new).join(orders.where(is_new), "ord_id", "left_semi")
@@ -39,6 +42,13 @@ def catch_up(warehouse: TableStore, source: Tables, since: date) -> None:
             loading.load_tables(draft, source, [CALENDAR])
 
 
+def _add_new_members(draft: Draft, source: Tables, dimension: model.Dimension) -> None:
+    current = draft[dimension.table]
+    new = source[dimension.entity].join(current, dimension.natural_key, "left_anti")
+    if not new.isEmpty():
+        draft.replace(dimension.table, dimension.merged(current, new))
+
+
 def _append_missing(draft: Draft, fact: str, candidates: DataFrame) -> None:
     """Append the candidates that the fact lacks, reading only the months they fall in."""
     candidates = materialize(candidates)

@@ -10,10 +10,12 @@ from tests.support import SCATTERED, write_export
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    home = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.warehouse.dir": str(home / "catalog"),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

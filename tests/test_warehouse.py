@@ -207,7 +207,8 @@ def test_catching_up_twice_equals_a_full_load_and_rewrites_nothing(spark, export
     old_files = set(open_tables(spark, caught_up)["dw_fact_order_line"].inputFiles())
 
     market["ord_hdr"] += [header(3, "2025-11-02", **late), header(4, None, **late)]
-    market["ord_dtl"] += [line(1, 3, **late), line(4, 1, **late), line(404, 1, **late)]
+    market["ord_dtl"] += [line(1, 3, **late), line(4, 1, 3, **late), line(404, 1, **late)]
+    market["product"].append(product(3, **late))
     source = export(**market)
     first = warehouse.fact_order_line_catch_up(spark, source, caught_up)
     counts = "order_date_key lines_before line_count"
