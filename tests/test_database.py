@@ -1,8 +1,11 @@
 """The JDBC extract, against the embedded database that ships with Spark. It opens no port."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from cratehouse.cli import main
 from cratehouse.sources.database import OrderDatabase, extract_tables
 from cratehouse.sources.schemas import SOURCE_TABLES
 from cratehouse.sources.store import SchemaMismatchError, open_store, open_tables
@@ -36,6 +39,13 @@ def test_tasks_get_equal_shares_despite_a_hot_order_and_a_distant_id(spark, orig
     assert sizes == [200, 200, 200, 200, 105]
 
 
+def test_the_command_line_reads_the_connection_from_a_file(spark, originals, tmp_path):
+    connection, output = tmp_path / "database.json", str(tmp_path / "tables")
+    connection.write_text(json.dumps({"url": URL, "relations": RELATIONS}))
+    main(["extract_tables", str(connection), "--output", output])
+    assert tuples(open_tables(spark, output)["ord_hdr"]) == tuples(originals["ord_hdr"])
+
+
 def test_a_missing_column_publishes_nothing(spark, originals, tmp_path):
     relations = {**RELATIONS, "shop": "(SELECT shop_id, usr_id FROM shop) narrow"}
     with pytest.raises(SchemaMismatchError, match="lacks shop_name"):

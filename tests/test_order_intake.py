@@ -152,6 +152,16 @@ def test_each_kind_of_request_gets_its_answer(spark, export, tmp_path):
     assert undated.order_date == datetime(2026, 7, 1, 9) < undated.created_at
 
 
+def test_the_next_days_inbox_continues_from_the_stored_orders(spark, export, tmp_path):
+    source, output = export(**tidy_market()), str(tmp_path)
+    first, repeat, fresh = inbox(posted_order(10), posted_order(10), posted_order(11))
+    intake.order_ingest(spark, source, output, inbox=export(order_inbox=[first]))
+    next_day = export(order_inbox=[fresh, first, repeat])
+    answers = intake.order_ingest(spark, source, output, inbox=next_day)
+    assert tuples(answers, "doc_id status") == [(1, "accepted"), (2, "conflict"), (3, "accepted")]
+    assert tuples(open_tables(spark, output)["ord_hdr"], "ord_id") == [(1,), (2,), (10,), (11,)]
+
+
 def test_a_stop_while_writing_lines_stores_no_header(spark, export, tmp_path, monkeypatch):
     source = export(**tidy_market(order_inbox=inbox(posted_order())))
     append = Draft.append
