@@ -9,6 +9,11 @@ def draw_below(bound: Column, seed: int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *key), bound)
 
 
+def draw_fraction(seed: int, *key: Column | str) -> Column:
+    """A number from 0 up to but excluding 1, evenly spread."""
+    return draw_below(F.lit(1 << 53), seed, *key) / float(1 << 53)
+
+
 def draw_distinct_below(bound: Column, count: Column, seed: int, *key: Column | str) -> Column:
     """An array of ``count`` different numbers below ``bound``; ``count`` is from 1 to ``bound``.
 

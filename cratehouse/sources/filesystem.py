@@ -1,4 +1,4 @@
-"""Small text files on any file system that Spark can read."""
+"""Small files on any file system that Spark can read."""
 
 import uuid
 
@@ -29,13 +29,13 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file under the root so that it appears whole or not at all."""
         target = self._path(f"{self.root}/{name}")
         unfinished = target.suffix(f".{uuid.uuid4().hex}.unfinished")
         stream = self._hadoop.create(unfinished, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._hadoop.exists(target) or not self._hadoop.rename(unfinished, target):

@@ -153,7 +153,8 @@ class TableStore(Snapshot):
         draft = Draft(self)
         yield draft
         state = {"version": draft.version, "tables": draft.folders, "progress": draft.progress}
-        self._files.create_text(f"_versions/{draft.version:010d}.json", json.dumps(state, indent=1))
+        content = json.dumps(state, indent=1).encode()
+        self._files.create(f"_versions/{draft.version:010d}.json", content)
         self.version, self.folders, self.progress = draft.version, draft.folders, draft.progress
 
     def unused_folders(self) -> list[str]:
