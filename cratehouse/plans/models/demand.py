@@ -1,12 +1,13 @@
 """A daily forecast of each category's order lines.
 
-Demand is a straight trend through the category's recent weekly totals, spread over the week by the
-category's weekday pattern. Both fits need only sums, so they are ordinary aggregations.
+Demand is a straight trend through all of the category's weekly totals, spread over the week by the
+category's weekday pattern. Recent weeks count more. Both fits need only sums, so they are ordinary
+aggregations.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse import periods
@@ -18,37 +19,48 @@ from cratehouse.session import materialize
 from cratehouse.sources.store import open_tables
 
 WEEKDAYS = range(7)
-HISTORY_WEEKS = 52
-# With fewer weeks than this a trend is mostly noise, and the level is held flat.
-TREND_MIN_WEEKS = 8
+HALF_LIFE_WEEKS = 26
+# A trend through few weeks is mostly noise: one through this many counts about half.
+TREND_DOUBT_WEEKS = 10
 # A category's weekday pattern starts from this many lines spread as in the whole market.
 MARKET_PATTERN_LINES = 2000
 
 
-def fit_demand(history: DataFrame, start: date) -> DataFrame:
+def fit_demand(history: DataFrame, start: date, half_life_weeks: float) -> DataFrame:
     """Per category, the weekly trend and weekday pattern of its daily ``lines`` before ``start``.
 
     Weeks are counted from ``start``, so the last one seen is -1. Week ``w`` is expected to bring
     ``level + slope * (w - centre)`` lines, and ``pattern`` holds each weekday's share of them.
     """
+
+    def weight(week: Column) -> Column:
+        return F.pow(2.0, (week + 1) / half_life_weeks)
+
+    def weight_moment(power: int) -> Column:
+        # Weeks without sales have no rows, but count as zeros.
+        every_week = F.sequence("first_week", F.lit(-1))
+        return F.aggregate(every_week, F.lit(0.0), lambda total, w: total + weight(w) * w**power)
+
     week = F.floor(F.datediff("order_day", F.lit(start)) / 7)
-    recent = F.when(week >= -HISTORY_WEEKS, F.col("lines")).otherwise(0)
+    weighted = F.col("lines") * weight(week)
     by_weekday = F.array(
-        *(or_zero(F.sum(F.when(F.weekday("order_day") == day, recent))) for day in WEEKDAYS)
+        *(or_zero(F.sum(F.when(F.weekday("order_day") == day, weighted))) for day in WEEKDAYS)
     )
     (market,) = history.agg(by_weekday).first()
     market_shares = [(lines + 1) / (sum(market) + len(market)) for lines in market]
 
     sums = history.groupBy("cat_id").agg(
-        F.least(-F.min(week), F.lit(HISTORY_WEEKS)).alias("weeks"),
-        F.sum(recent).alias("total"),
-        F.sum(recent * week).alias("moment"),
+        F.min(week).alias("first_week"),
+        F.sum(weighted).alias("total"),
+        F.sum(weighted * week).alias("moment"),
         by_weekday.alias("by_weekday"),
     )
-    # Least squares over the weeks -n to -1; a week without sales adds nothing to the sums.
-    weeks, total = F.col("weeks"), F.col("total")
-    centre = -(weeks + 1) / 2
-    slope = (F.col("moment") - centre * total) / (weeks * (weeks * weeks - 1) / 12)
+    sums = sums.withColumns({f"weights_{power}": weight_moment(power) for power in range(3)})
+    # Weighted least squares, with a ridge term that pulls the slope towards zero.
+    weeks, total = F.col("weights_0"), F.col("total")
+    centre = F.col("weights_1") / weeks
+    spread = F.col("weights_2") - weeks * centre**2
+    slope = (F.col("moment") - centre * total) / (spread + TREND_DOUBT_WEEKS**3 / 12)
     shares = (
         (F.col("by_weekday")[day] + MARKET_PATTERN_LINES * share) / (total + MARKET_PATTERN_LINES)
         for day, share in zip(WEEKDAYS, market_shares)
@@ -56,22 +68,27 @@ def fit_demand(history: DataFrame, start: date) -> DataFrame:
     return sums.select(
         "cat_id",
         (total / weeks).alias("level"),
-        F.when(weeks >= TREND_MIN_WEEKS, slope).otherwise(0.0).alias("slope"),
+        slope.alias("slope"),
         centre.alias("centre"),
         F.array(*shares).alias("pattern"),
     )
 
 
 def category_demand_forecast(
-    spark: SparkSession, source: str, start: date = periods.LAST_FOUR_WEEKS_START, days: int = 28
+    spark: SparkSession,
+    source: str,
+    start: date = periods.LAST_FOUR_WEEKS_START,
+    days: int = 28,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """Forecast each category's sale lines for ``days`` days from ``start``, beside what happened.
 
-    Only lines dated before ``start`` inform the forecast.
+    All lines dated before ``start`` inform the forecast, and no others. A line's weight halves with
+    every ``half_life_weeks`` of its age.
     """
     sales = sale_lines(open_tables(spark, source))
     daily = materialize(sales.groupBy("cat_id", order_day()).agg(F.count("*").alias("lines")))
-    fitted = fit_demand(daily.where(F.col("order_day") < start), start)
+    fitted = fit_demand(daily.where(F.col("order_day") < start), start, half_life_weeks)
 
     horizon = every_day(F.lit(start), F.lit(start + timedelta(days - 1)))
     week = F.floor(F.datediff("order_day", F.lit(start)) / 7)

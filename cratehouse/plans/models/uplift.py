@@ -1,73 +1,117 @@
 """What campaigns added to the sales of their products.
 
-A difference-in-differences estimate. Products that no campaign ever offered show how busy the
-market was each day. A promoted product's own sales outside all its campaigns, per unit of that
-market activity, give its usual rate. Its usual rate times the market activity during a campaign is
-what it would have sold anyway, which allows for growth, seasons and weekdays alike.
+A difference-in-differences estimate. While it is not on offer, a product is taken to sell at its own
+usual rate times the market's level that day. Each day's level comes from the products that were not
+on offer then, relative to their usual rates, and the two are fitted in turns. A product's usual rate
+times the levels during a campaign is what it would have sold anyway, which allows for growth,
+seasons and weekdays alike.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratehouse.functions.cleaning import or_zero
 from cratehouse.functions.dates import order_day
 from cratehouse.functions.money import MONEY_TOTAL, money_sum, ratio
-from cratehouse.operators.joins import flag_known, splittable
-from cratehouse.operators.ranking import Scan
+from cratehouse.operators.joins import splittable
 from cratehouse.operators.sets import stack
-from cratehouse.operators.spans import days_spanned, join_days, stretches
+from cratehouse.operators.spans import join_days, stretches
 from cratehouse.plans.analytics.campaigns import PRODUCT_DAY, offers
 from cratehouse.plans.sales import ordered_lines, sellable_products
 from cratehouse.session import materialize
 from cratehouse.sources.store import open_tables
 
-
-def _market_clock(daily: DataFrame) -> DataFrame:
-    """For every day with or between sales, the market's activity ``before`` and ``through`` it.
-
-    Activity is the lines of products never promoted, or all lines if there is no such product.
-    """
-    control = daily.where(~F.col("is_promoted"))
-    yardstick = daily if control.isEmpty() else control
-    per_day = yardstick.groupBy("order_day").agg(F.sum("lines").alias("activity"))
-    days = days_spanned(daily, "order_day").join(per_day, "order_day", "left").fillna(0)
-    clock = Scan.over(days, ["order_day"]).sums(through=F.col("activity")).result()
-    return materialize(clock.selectExpr("order_day", "through - activity AS before", "through"))
-
-
-def _with_exposure(spans: DataFrame, clock: DataFrame) -> DataFrame:
-    """Add ``exposure``, the market's activity during each span of days."""
-    starts = clock.selectExpr("order_day AS first_day", "before")
-    ends = clock.selectExpr("order_day AS last_day", "through")
-    timed = spans.join(starts, "first_day").join(ends, "last_day")
-    return timed.withColumn("exposure", F.col("through") - F.col("before"))
-
-
-def _totals_during(spans: DataFrame, daily: DataFrame, clock: DataFrame, *by: str) -> DataFrame:
-    """The ``lines``, ``amount`` and ``exposure`` of products' spans of days, summed by ``by``."""
-    sold = join_days(spans, daily, *PRODUCT_DAY).select(*by, "lines", "amount")
-    exposed = _with_exposure(spans, clock).select(*by, "exposure")
-    sums = (or_zero(F.sum(name)).alias(name) for name in ("lines", "amount", "exposure"))
-    return stack([sold, exposed]).groupBy(*by).agg(*sums)
-
-
-def _usual_sales(running: DataFrame, daily: DataFrame, clock: DataFrame, whole: int) -> DataFrame:
-    """Per promoted product, its lines, amount and exposure on the days without any campaign."""
-    promoted_days = (
+# A day's level starts from this many lines at the typical level, so that a few stray sales cannot
+# swing it. A campaign beside which fewer lines than this are to be expected has no yardstick.
+PRIOR_LINES = 1.0
+LEVEL_TOLERANCE = 1e-3
+MOST_TURNS = 50
+
+
+class _Market:
+    """The market's ``level`` on every day from the first sale to the last; 0 if nothing sold."""
+
+    def __init__(self, daily: DataFrame):
+        self._spark = daily.sparkSession
+        per_day = daily.groupBy(F.unix_date("order_day")).agg(F.sum("lines")).collect()
+        sale_days = [day for day, _ in per_day]
+        self.days = range(min(sale_days, default=0), max(sale_days, default=-1) + 1)
+        self._lines = self._by_day(per_day)
+        self.level = (self._lines > 0).astype(float)
+        self._evidence = np.zeros(len(self.days))
+
+    def fit(self, promoted_sales: DataFrame, promoted_days: DataFrame) -> None:
+        """Fit the levels, given the sales on offer and the products' spans of days on offer."""
+        on_offer = promoted_sales.groupBy(F.unix_date("order_day")).agg(F.sum("lines"))
+        lines, is_open = self._lines - self._by_day(on_offer.collect()), self._lines > 0
+        for _ in range(MOST_TURNS if lines.any() else 0):
+            self._evidence = self._rates_off_offer(promoted_days, lines.sum()) * is_open
+            level = (lines + PRIOR_LINES) / (self._evidence + PRIOR_LINES) * is_open
+            level /= np.average(level, weights=lines)
+            change, self.level = np.abs(level - self.level).max(), level
+            if change < LEVEL_TOLERANCE:
+                break
+
+    def with_exposure(self, spans: DataFrame) -> DataFrame:
+        """Add each span's summed level as ``exposure``, and the lines behind it as ``evidence``."""
+        figures = {"exposure": self.level, "evidence": self._evidence}
+        edges = np.arange(self.days.start, self.days.stop + 1, dtype=np.int32)
+        so_far = {name: np.append(0.0, np.cumsum(values)) for name, values in figures.items()}
+        clock = F.broadcast(self._spark.createDataFrame(pa.table({"day": edges, **so_far})))
+        for side, day in (("before", F.col("first_day")), ("through", F.col("last_day") + 1)):
+            reading = clock.select(F.struct("*").alias(side))
+            spans = spans.join(reading, F.unix_date(day) == F.col(f"{side}.day"))
+        sums = {name: F.col(f"through.{name}") - F.col(f"before.{name}") for name in figures}
+        return spans.withColumns(sums).drop("before", "through")
+
+    def with_usual_exposure(self, promoted_days: DataFrame) -> DataFrame:
+        """Add each product's summed level on its other days; null if it has none."""
+        promoted = F.sum("exposure").over(Window.partitionBy("prd_id"))
+        rest = F.nullif(F.round(float(self.level.sum()) - promoted, 9), F.lit(0.0))
+        return self.with_exposure(promoted_days).withColumn("usual_exposure", rest)
+
+    def _rates_off_offer(self, promoted_days: DataFrame, all_usual_lines: float) -> np.ndarray:
+        """Per day, the sum of the usual rates of the products that were not on offer."""
+        rate = or_zero(F.col("usual_lines") / F.col("usual_exposure"))
+        spans = F.count("*").over(Window.partitionBy("prd_id"))
+        # A promoted product made its usual lines in fewer days than one that never was.
+        correction = (rate - F.col("usual_lines") / float(self.level.sum())) / spans
+        rated = self.with_usual_exposure(promoted_days).withColumns(
+            {"rate": rate, "correction": correction}
+        )
+        steps = rated.selectExpr(
+            f"stack(3, {self.days.start}, correction, unix_date(first_day), -rate,"
+            " unix_date(last_day) + 1, rate) AS (day, step)"
+        )
+        changes = self._by_day(steps.groupBy("day").agg(F.sum("step")).collect())
+        return np.maximum(all_usual_lines / self.level.sum() + np.cumsum(changes), 0)
+
+    def _by_day(self, figures: list[tuple[int, float]]) -> np.ndarray:
+        known = dict(figures)
+        return np.array([known.get(day, 0) for day in self.days], float)
+
+
+def _sums(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by).agg(*(or_zero(F.sum(c)).alias(c) for c in ("lines", "amount")))
+
+
+def _usual_sales(running: DataFrame, daily: DataFrame, market: _Market) -> DataFrame:
+    """Fit the market, and give each promoted product's lines, amount and exposure off offer."""
+    promoted_days = materialize(
         stretches(running, "prd_id")
         .groupBy("prd_id", F.col("stretch_start").alias("first_day"))
         .agg(F.max("last_day").alias("last_day"))
     )
-    ever = daily.groupBy("prd_id").agg(
-        F.sum("lines").alias("all_lines"), F.sum("amount").alias("all_amount")
-    )
-    promoted = _totals_during(promoted_days, daily, clock, "prd_id")
-    return promoted.join(ever, "prd_id", "left").select(
-        "prd_id",
-        (or_zero("all_lines") - F.col("lines")).alias("usual_lines"),
-        (or_zero("all_amount") - F.col("amount")).alias("usual_amount"),
-        (whole - F.col("exposure")).alias("usual_exposure"),
-    )
+    promoted_sales = materialize(join_days(promoted_days, daily, *PRODUCT_DAY))
+    taken_off = promoted_sales.selectExpr("prd_id", "-lines AS lines", "-amount AS amount")
+    usual = _sums(stack([daily, taken_off, promoted_days]), "prd_id")
+    promoted_days = promoted_days.join(usual.toDF("prd_id", "usual_lines", "usual_amount"), "prd_id")
+    promoted_days = materialize(promoted_days)
+    market.fit(promoted_sales, promoted_days)
+    per_product = market.with_usual_exposure(promoted_days).dropDuplicates(["prd_id"])
+    return per_product.select("prd_id", "usual_lines", "usual_amount", "usual_exposure")
 
 
 def campaign_uplift(spark: SparkSession, source: str) -> DataFrame:
@@ -75,35 +119,32 @@ def campaign_uplift(spark: SparkSession, source: str) -> DataFrame:
 
     One row per campaign that ran on a day within the span of sales; ``first_day`` and ``last_day``
     are cut to that span. A product that was always on offer has no usual level, and is left out of
-    ``measured_products`` and of every figure. ``z_score`` is the surplus of lines in standard
-    deviations: between -2 and 2, the campaign cannot be told from chance.
+    ``measured_products`` and of every figure. If next to nothing was off offer during a campaign,
+    none of its products is measured and its estimates are null. ``z_score`` is the surplus of lines
+    in standard deviations: between -2 and 2, the campaign cannot be told from chance.
     """
     tables = open_tables(spark, source)
     sellable = sellable_products(tables)
     running = offers(tables).join(sellable, "prd_id", "left_semi")
-    daily = (
+    daily = materialize(
         ordered_lines(tables)
         .where(F.isnotnull("order_date"))
         .groupBy("prd_id", order_day())
         .agg(F.count("*").alias("lines"), money_sum("amount").alias("amount"))
         .join(sellable, "prd_id", "left_semi")
     )
-    promoted = running.select("prd_id").distinct()
-    daily = materialize(flag_known(daily, promoted, "prd_id", "is_promoted"))
-    clock = _market_clock(daily)
-    opening, closing, whole = clock.selectExpr(
-        "min(order_day)", "max(order_day)", "coalesce(max(through), 0)"
-    ).first()
+    market = _Market(daily)
     observed = {
-        "first_day": F.greatest("first_day", F.lit(opening)),
-        "last_day": F.least("last_day", F.lit(closing)),
+        "first_day": F.greatest("first_day", F.date_from_unix_date(F.lit(market.days.start))),
+        "last_day": F.least("last_day", F.date_from_unix_date(F.lit(market.days.stop - 1))),
     }
     running = materialize(running.withColumns(observed).where("first_day <= last_day"))
 
     campaign = ("cmp_id", "first_day", "last_day")
-    during = _totals_during(running, daily, clock, *campaign, "prd_id")
-    compared = during.join(splittable(_usual_sales(running, daily, clock, whole)), "prd_id")
-    scale = ratio(F.col("exposure"), F.col("usual_exposure"))
+    during = _sums(stack([running, join_days(running, daily, *PRODUCT_DAY)]), *campaign, "prd_id")
+    usual = _usual_sales(running, daily, market)
+    compared = market.with_exposure(during).join(splittable(usual), "prd_id")
+    scale = F.when(F.col("evidence") >= PRIOR_LINES, F.col("exposure") / F.col("usual_exposure"))
     is_measured = scale.isNotNull()
     sums = compared.groupBy(*campaign).agg(
         F.count("*").alias("product_count"),

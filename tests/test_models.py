@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cratehouse.plans import models
+from cratehouse.plans.models.demand import fit_demand
 from tests.markets import header, line, messy_market, product, tidy_market
 from tests.support import assert_same_rows, duck, tuples
 
@@ -192,3 +193,50 @@ def test_uplift_finds_a_planted_effect_and_none_in_a_busy_season(spark, export):
     assert math.isclose(seasonal.uplift_share, 0, abs_tol=0.08) and abs(seasonal.z_score) < 3
     assert seasonal.last_day == on_day(119)
     assert (permanent.measured_products, permanent.uplift_amount) == (0, None)
+
+
+def steady_market(campaigns: dict[int, tuple[int, int, int]], *stray_lines: dict) -> dict:
+    """Two products that sell one line a day in January; the first sells two from the 6th to 15th."""
+    days = range(1, 31)
+    sales = [(day, prd_id) for day in days for prd_id in (1, 2, *[1] * (6 <= day <= 15))]
+    return tidy_market(
+        product=[product(prd_id) for prd_id in (1, 2, 3)],
+        ord_hdr=[header(day, date(2026, 1, day)) for day in days],
+        ord_dtl=[*(line(day, seq, prd_id) for seq, (day, prd_id) in enumerate(sales)), *stray_lines],
+        campaign=[
+            {"cmp_id": cmp_id, "start_date": date(2026, 1, first), "end_date": date(2026, 1, last)}
+            for cmp_id, (_, first, last) in campaigns.items()
+        ],
+        cmp_prd=[{"cmp_id": cmp_id, "seq": 1, "prd_id": own[0]} for cmp_id, own in campaigns.items()],
+    )
+
+
+def test_uplift_needs_no_unpromoted_product_and_one_line_barely_moves_it(spark, export):
+    def uplifts(*arguments) -> list:
+        result = models.campaign_uplift(spark, export(**steady_market(*arguments)))
+        return [amount and float(amount) for _, amount in tuples(result, "cmp_id uplift_amount")]
+
+    in_turn, together = {1: (1, 6, 15), 2: (2, 21, 30)}, {1: (1, 6, 15), 2: (2, 6, 15)}
+    assert uplifts(in_turn) == [100, 0]
+    assert uplifts(in_turn, line(2, 99, 3)) == pytest.approx([100, 0], abs=4)
+    assert uplifts(together) == uplifts(together, line(2, 99, 3)) == [None, None]
+
+
+def test_the_forecast_uses_all_history_and_has_no_step_as_history_grows(spark):
+    start = date(2026, 6, 3)
+
+    def fitted(*weekly_lines: list[int]) -> list[tuple]:
+        rows = [
+            (cat_id, start - timedelta(7 * age), lines)
+            for cat_id, own in enumerate(weekly_lines)
+            for age, lines in enumerate(own, 1)
+        ]
+        history = spark.createDataFrame(rows, "cat_id int, order_day date, lines bigint")
+        return tuples(fit_demand(history, start, half_life_weeks=26), "cat_id level slope")
+
+    flat, once_busier = fitted([100] * 80, [100] * 79 + [101])
+    assert flat[1:] == pytest.approx((100, 0)) and once_busier[1] > 100.001
+    falling = [1000 - 10 * age for age in range(60)]
+    slopes = [slope for *_, slope in fitted(*(falling[:weeks] for weeks in range(1, 60)))]
+    assert slopes[0] == 0 and 9.8 < slopes[-1] < 10 and 0 < min(np.diff(slopes))
+    assert max(np.diff(slopes)) < 1
