@@ -4,9 +4,9 @@ Sets grow one item at a time, and only from sets that are frequent themselves (A
 "Fast Algorithms for Mining Association Rules", 1994). Wide baskets lose no items and hold up no
 task:
 
-* A set in ``min_baskets`` baskets is in at least one besides the ``min_baskets - 1`` widest. So
-  such giants are never combined. Each item has one bit per giant that holds it, and a set's giants
-  are counted from the bits that all its items have.
+* The widest baskets, up to 63 giants, are not combined item by item. Each item has one bit per
+  giant that holds it, and a set's giants are counted from the bits that all its items have. Sets
+  that only giants share are found by matching the distinct bit masks, and then naming their items.
 * Any other basket is cut into blocks of about ``BLOCK_SIZE`` items, and every two blocks meet in a
   group of their own.
 * Equal baskets of one block, such as standing orders, are combined once and counted many times.
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.operators.joins import splittable
+from cratehouse.operators.ranking import top_per_group
 from cratehouse.operators.sets import stack
 from cratehouse.session import materialize, materialize_all
 
@@ -25,6 +26,7 @@ BLOCK_SIZE = 128
 # A basket of fewer blocks is cheaper to combine than to treat as a giant.
 GIANT_BLOCKS = 5
 _BITS_PER_MASK = 63
+_TASKS_PER_GIANT = 16
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Baskets:
         common = rows.groupBy("item").count().where(F.col("count") >= min_baskets)
         wide, common = materialize_all(sizes.where("blocks > 1"), common.select("item"))
         widest = wide.where(F.col("blocks") >= GIANT_BLOCKS).orderBy(F.desc("blocks"), "basket")
-        giants = [row.basket for row in widest.take(min(min_baskets - 1, _BITS_PER_MASK))]
+        giants = [row.basket for row in widest.take(_BITS_PER_MASK)]
 
         is_giant = F.col("basket").isin(giants)
         position = F.array_position(F.lit(giants).cast("array<bigint>"), F.col("basket"))
@@ -59,29 +61,77 @@ class Baskets:
         regular = rows.where(~is_giant).join(common, "item", "left_semi")
         occurrences = regular.join(wide, "basket", "left").fillna(1, "blocks")
         meetings = materialize(_merge_copies(_meet(occurrences, [])))
-        return cls(meetings, len(giants), masks, min_baskets)
+        return cls(meetings, len(giants), materialize(masks) if giants else masks, min_baskets)
 
     def frequent_items(self) -> DataFrame:
         """Every frequent ``item`` and its number of ``baskets``."""
         own_blocks = self._meetings.where("low = high")
-        return self._frequent(own_blocks.withColumn("item", F.explode("items")), ["item"])
+        occurrences = own_blocks.withColumn("item", F.explode("items"))
+        return self._frequent(occurrences, self._items_of_enough_giants(), ["item"])
 
     def frequent_sets(self, max_size: int) -> DataFrame:
         """Every frequent set of 2 to ``max_size`` items: sorted ``items`` and their ``baskets``."""
-        meetings, stem, found = self._meetings, [], []
+        meetings, in_giants, stem, found = self._meetings, self._items_of_enough_giants(), [], []
         for size in range(2, max_size + 1):
             stem = [*stem, f"item_{size - 1}"]
             grown, members = _combine(meetings, lower=stem[-1]), [*stem, "item"]
-            frequent = self._frequent(grown, members)
+            in_giants = self._grow_in_giants(in_giants, stem[-1], self._items_of_enough_giants())
+            in_giants = in_giants.where(F.col(stem[-1]) < F.col("item"))
+            frequent = self._frequent(grown, in_giants, members)
             found.append(frequent.select(F.array(members).alias("items"), "baskets"))
             if size < max_size:
                 survivors = grown.join(frequent, members, "left_semi")
                 meetings = materialize(_meet(survivors, ["copies", *stem]))
         return stack(found)
 
-    def _frequent(self, occurrences: DataFrame, members: list[str]) -> DataFrame:
+    def top_partners(self, count: int) -> DataFrame:
+        """Per ``item``, the ``count`` frequent ``partner``s with the most shared ``baskets``.
+
+        They have a ``rank`` from 1, and ties go to the lower id. So among items that the same
+        giants hold, only the lowest few can win without sharing a further basket.
+        """
+        held = self._items_of_enough_giants()
+        lowest = top_per_group(held, "rank", ["mask"], ["item"], count + 1).drop("rank")
+        in_giants = self._grow_in_giants(held, "other", lowest).select(
+            F.least("other", "item").alias("other"), F.greatest("other", "item").alias("item")
+        )
+        pairs = self._frequent(
+            _combine(self._meetings, "other"), in_giants.where("other < item"), ["other", "item"]
+        )
+        both = pairs.selectExpr("stack(2, other, item, item, other) AS (item, partner)", "baskets")
+        return top_per_group(both, "rank", ["item"], [F.desc("baskets"), "partner"], count)
+
+    def _items_of_enough_giants(self) -> DataFrame:
+        held = self._masks.where(F.bit_count("mask") >= self._min_baskets)
+        return held if self._giants >= self._min_baskets else held.limit(0)
+
+    def _grow_in_giants(self, sets: DataFrame, last: str, items: DataFrame) -> DataFrame:
+        """Call each set's ``item`` ``last``, and add each item that shares enough giants with it."""
+        if self._giants < self._min_baskets:
+            return sets.withColumn(last, F.col("item"))
+
+        def by_giant(rows: DataFrame, name: str) -> DataFrame:
+            bit = F.explode(F.lit([1 << giant for giant in range(self._giants)])).alias("bit")
+            masks = rows.select(F.col("mask").alias(name)).distinct()
+            return masks.select(name, bit).where(f"{name} & bit != 0")
+
+        own_share = F.pmod(F.hash("set_mask"), F.lit(_TASKS_PER_GIANT))
+        every_share = F.explode(F.lit(list(range(_TASKS_PER_GIANT))))
+        of_sets = by_giant(sets, "set_mask").withColumn("share", own_share)
+        of_items = by_giant(items, "item_mask").withColumn("share", every_share)
+        met = of_sets.repartition(self._giants * _TASKS_PER_GIANT, "bit", "share")
+        met = met.join(of_items, ["bit", "share"]).withColumn("mask", F.expr("set_mask & item_mask"))
+        # Two masks meet once per giant that they share, and count at the lowest.
+        fitting = met.where(f"bit = mask & -mask AND bit_count(mask) >= {self._min_baskets}")
+        fitting = materialize(fitting.select("set_mask", "item_mask", "mask"))
+        grown = sets.withColumnsRenamed({"item": last, "mask": "set_mask"}).join(fitting, "set_mask")
+        grown = grown.join(items.withColumnRenamed("mask", "item_mask"), "item_mask")
+        return grown.drop("set_mask", "item_mask")
+
+    def _frequent(self, occurrences: DataFrame, in_giants: DataFrame, members: list[str]) -> DataFrame:
         """Count the sets in the ``members`` columns, giants included, and keep the frequent."""
-        counted = occurrences.groupBy(members).agg(F.sum("copies").alias("baskets"))
+        candidates = stack([occurrences, in_giants.select(*members, F.lit(0).alias("copies"))])
+        counted = candidates.groupBy(members).agg(F.sum("copies").alias("baskets"))
         if self._giants:
             counted = counted.where(F.col("baskets") >= self._min_baskets - self._giants)
             for member in members:

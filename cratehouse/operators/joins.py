@@ -8,11 +8,18 @@ those two miss.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What Spark reckons for a row of one bigint.
+_KEY_ROW_BYTES = 16
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(rows)
 
 
 def splittable(per_key: DataFrame) -> DataFrame:
@@ -38,13 +45,17 @@ def touched_by(stored: DataFrame, batch: DataFrame, key: str, *columns: str) ->
 
     An outer or anti join from a small batch would shuffle all of a large table, as Spark cannot
     broadcast the side that such a join preserves. So the table is first filtered by the batch's
-    broadcast keys. Nothing would be gained by that if the table is small or the batch is large.
+    broadcast keys, or only by their range if they are too many. They are counted, because Spark's
+    estimate for a batch that has been through joins is far too high.
     """
     stored, wanted = stored.select(key, *columns), batch.select(key)
-    if fits_broadcast(stored) or not fits_broadcast(wanted):
+    if fits_broadcast(stored):
         return stored
+    count, low, high = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
     # Ids grow over time, so their range alone lets the scan skip most files.
-    in_range = stored.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+    in_range = stored.where(F.col(key).between(low, high))
+    if count * _KEY_ROW_BYTES > _broadcast_limit(batch):
+        return in_range
     return in_range.join(F.broadcast(wanted.distinct()), key, "left_semi")
 
 

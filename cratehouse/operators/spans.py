@@ -7,7 +7,7 @@ a key can hold on that side, however hot it is.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratehouse.operators.joins import splittable
+from cratehouse.session import materialize
 
 
 def every_day(first_day: Column, last_day: Column) -> Column:
@@ -21,10 +21,25 @@ def days_spanned(rows: DataFrame, day: str) -> DataFrame:
     return ends.select(every_day(F.col("first_day"), F.col("last_day")).alias(day))
 
 
+def _week(day: str) -> Column:
+    return F.floor(F.unix_date(day) / 7)
+
+
 def join_days(spans: DataFrame, daily: DataFrame, key: str, day: str) -> DataFrame:
-    """Match each span with the days inside it. ``daily`` has one row per ``key`` and ``day``."""
+    """Match each span with the days inside it. ``daily`` has one row per ``key`` and ``day``.
+
+    A span is sent to each week that it touches, so it meets at most seven rows at a time, and a key
+    with many spans is spread over its weeks. Weeks in which ``daily`` has no row are left out.
+    """
+    daily = materialize(daily.withColumn("_week", _week(day)))
+    (weeks,) = daily.agg(F.collect_set("_week")).first()
+    touched = F.filter(
+        F.expr(f"CAST(array({', '.join(map(str, weeks))}) AS array<bigint>)"),
+        lambda week: week.between(_week("first_day"), _week("last_day")),
+    )
+    weekly = spans.withColumn("_week", F.explode(touched))
     inside = F.col(day).between(F.col("first_day"), F.col("last_day"))
-    return spans.join(splittable(daily), key).where(inside)
+    return weekly.join(daily, [key, "_week"]).where(inside).drop("_week")
 
 
 def stretches(spans: DataFrame, key: str) -> DataFrame:

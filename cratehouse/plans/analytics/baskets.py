@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.operators.itemsets import Baskets
-from cratehouse.operators.ranking import top_per_group
 from cratehouse.sources.store import open_tables
 
 
@@ -19,11 +18,9 @@ def bought_together(
     """
     lines = open_tables(spark, source)["ord_dtl"]
     baskets = Baskets.of(lines, "ord_id", "prd_id", min_baskets)
-    both_ways = baskets.frequent_sets(max_size=2).selectExpr(
-        "stack(2, items[0], items[1], items[1], items[0]) AS (prd_id, other_prd_id)", "baskets"
+    best = baskets.top_partners(count).withColumnsRenamed(
+        {"item": "prd_id", "partner": "other_prd_id", "rank": "pair_rank"}
     )
-    most_shared = [F.desc("baskets"), "other_prd_id"]
-    best = top_per_group(both_ways, "pair_rank", ["prd_id"], most_shared, count)
 
     own = baskets.frequent_items().toDF("prd_id", "own_baskets")
     other = own.toDF("other_prd_id", "other_baskets")

@@ -49,28 +49,37 @@ def _orders_per_campaign(lines: DataFrame, offered: DataFrame, listings: DataFra
     """Partial counts that add up to each campaign's number of distinct orders.
 
     Matching every line with every campaign of its product would multiply a best seller's lines by
-    its many campaigns. So each order gets an anchor, its product with the most campaigns that day.
+    its many campaigns. So the orders of a day with the same promoted products are taken as one,
+    with their number. Each such basket gets an anchor, its product with the most campaigns.
     Campaigns that list the anchor take their orders from one count per product and day; only the
-    order's other products are matched, with the campaigns that lack the anchor.
+    basket's other products are matched, with the campaigns that lack the anchor.
     """
     reach = offered.groupBy(PRODUCT_DAY).agg(F.count("*").alias("campaigns"))
     promoted = lines.join(splittable(reach), PRODUCT_DAY)
     promoted = materialize(promoted.select("ord_id", *PRODUCT_DAY, "campaigns").distinct())
-    anchors = promoted.groupBy("ord_id", "order_day").agg(
-        F.max(F.struct("campaigns", "prd_id")).prd_id.alias("anchor")
+    # A 128-bit digest stands for the set of products, so that a huge order is never gathered.
+    digest = F.array(*(F.bit_xor(F.xxhash64("prd_id", F.lit(half))) for half in range(2)))
+    per_order = promoted.groupBy("ord_id", "order_day").agg(
+        F.max(F.struct("campaigns", "prd_id")).prd_id.alias("anchor"), digest.alias("products")
+    )
+    baskets = per_order.groupBy("order_day", "anchor", "products").agg(
+        F.min("ord_id").alias("ord_id"), F.count("*").alias("order_count")
+    )
+    baskets = materialize(baskets.drop("products"))
+    per_anchor = baskets.groupBy(F.col("anchor").alias("prd_id"), "order_day").agg(
+        F.sum("order_count").alias("order_count")
     )
-    per_anchor = anchors.groupBy(F.col("anchor").alias("prd_id"), "order_day").count()
     through_anchor = offered.join(splittable(per_anchor), PRODUCT_DAY)
 
-    others = promoted.join(splittable(anchors), ["ord_id", "order_day"]).where("prd_id != anchor")
+    others = promoted.join(baskets, ["ord_id", "order_day"]).where("prd_id != anchor")
     listed_anchors = listings.selectExpr("cmp_id", "prd_id AS anchor")
     through_others = (
         others.join(offered, PRODUCT_DAY)
         .join(listed_anchors, ["cmp_id", "anchor"], "left_anti")
-        .groupBy("cmp_id")
-        .agg(F.count_distinct("ord_id").alias("order_count"))
+        .select("cmp_id", "ord_id", "order_count")
+        .distinct()
     )
-    return stack([through_anchor.selectExpr("cmp_id", "count AS order_count"), through_others])
+    return stack(part.select("cmp_id", "order_count") for part in (through_anchor, through_others))
 
 
 def campaign_sales(spark: SparkSession, source: str) -> DataFrame:

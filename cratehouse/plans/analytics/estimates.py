@@ -90,20 +90,12 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_heavy_products(spark: SparkSession, source: str, share: float = 0.001) -> DataFrame:
-    """Find the products that are on at least ``share`` of all order lines, from 0.0002 up.
+    """Find the products that are on at least ``share`` of all order lines.
 
-    A frequent-items sketch names at most ``2 / share`` candidates and misses no heavy product. A
-    second scan counts only those, so the catalogue's long tail is never shuffled.
+    The counts are exact, as that costs no more than a sketch would: each task counts its own lines,
+    so a best seller reaches the shuffle as one row per task.
     """
-    lines = open_tables(spark, source)["ord_dtl"].select("prd_id")
-    # One sketch per core rather than per file keeps their final merge small.
-    per_core = lines.coalesce(spark.sparkContext.defaultParallelism)
-    sketched = per_core.freqItems(["prd_id"], support=share / 2)
-    candidates = F.broadcast(sketched.select(F.explode("prd_id_freqItems").alias("prd_id")))
-    counted = (
-        lines.join(candidates, "prd_id", "left_semi")
-        .groupBy("prd_id")
-        .agg(F.count("*").alias("line_count"))
-        .withColumn("total_lines", lines.agg(F.count("*")).scalar())
-    )
+    lines = open_tables(spark, source)["ord_dtl"]
+    counted = lines.groupBy("prd_id").agg(F.count("*").alias("line_count"))
+    counted = counted.withColumn("total_lines", lines.agg(F.count("*")).scalar())
     return counted.where(F.col("line_count") / F.col("total_lines") >= share)

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
-from datetime import date
-from itertools import accumulate, combinations, pairwise, product
+from datetime import date, timedelta
+from itertools import accumulate, combinations, pairwise, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,16 +12,17 @@ from cratehouse.operators.joins import touched_by
 from cratehouse.operators.merge import merge_dimension
 from cratehouse.operators.ranking import Scan, number_rows
 from cratehouse.operators.sequences import continue_sequence
-from cratehouse.operators.spans import stretches
+from cratehouse.operators.spans import join_days, stretches
 from cratehouse.session import changed_settings
 from tests.support import tuples
 
 pytestmark = pytest.mark.usefixtures("scattered")
 
 
-@pytest.mark.parametrize(("limit", "rows_kept"), [("-1", 10_000), ("1kb", 5), ("1mb", 10_000)])
-def test_only_a_large_table_is_narrowed_and_only_by_a_small_batch(spark, limit, rows_kept):
-    stored, batch = spark.range(10_000), spark.range(10).selectExpr("id % 5 AS id")
+@pytest.mark.parametrize(("limit", "rows_kept"), [("-1", 41), ("1kb", 5), ("1mb", 10_000)])
+def test_a_large_table_is_narrowed_to_a_batchs_keys_or_their_range(spark, limit, rows_kept):
+    stored, batch = spark.range(10_000), spark.range(10).selectExpr("id % 5 * 10 AS id")
+    batch = batch.join(stored, "id")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         assert touched_by(stored, batch, "id").count() == rows_kept
 
@@ -126,3 +127,42 @@ def test_a_basket_of_the_whole_catalogue_counts_without_being_paired_up(spark):
     rows = items.selectExpr("explode(array(-1, item div 2 * 2, item div 2 * 2 + 1)) AS b", "item")
     pairs = Baskets.of(rows, "b", "item", min_baskets=3).frequent_sets(2)
     assert tuples(pairs.groupBy("baskets").count()) == [(3, 30_000)]
+
+
+def test_top_partners_are_exact_when_many_giants_share_items(spark):
+    dice = random.Random(5)
+    baskets = [dice.sample(range(60), width) for width in [50] * 4 + [6] * 80]
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    shared = Counter(pair for items in baskets for pair in permutations(items, 2))
+    wanted = []
+    for item in range(60):
+        best = sorted((-n, other) for (own, other), n in shared.items() if own == item and n >= 3)
+        wanted += [(item, rank, other, -n) for rank, (n, other) in enumerate(best[:4], 1)]
+    table = spark.createDataFrame(rows, "basket bigint, item bigint")
+    counted = Baskets.of(table, "basket", "item", min_baskets=3, block_size=8)
+    assert tuples(counted.top_partners(4), "item rank partner baskets") == wanted
+    singles = Counter(item for _, item in rows)
+    assert tuples(counted.frequent_items()) == sorted(row for row in singles.items() if row[1] >= 3)
+
+
+def test_ten_wide_baskets_are_not_paired_up(spark):
+    # Pairing them would take 700 million steps. Only items 0 to 2 are in five of them or more.
+    rows = spark.range(30_000).selectExpr("id AS item", "explode(sequence(0L, 9L)) AS b")
+    rows = rows.where("item < 3 OR (item + b) % 10 < 4")
+    bundles = Baskets.of(rows, "b", "item", min_baskets=5).frequent_sets(4)
+    assert tuples(bundles) == [([0, 1], 10), ([0, 1, 2], 10), ([0, 2], 10), ([1, 2], 10)]
+    partners = Baskets.of(rows, "b", "item", min_baskets=3).top_partners(5).where("item = 29999")
+    assert tuples(partners, "partner baskets") == [(0, 4), (1, 4), (2, 4), (9, 4), (19, 4)]
+
+
+def test_a_span_meets_only_its_own_days_however_long_it_is(spark):
+    first, days = date(2026, 1, 1), [date(2026, 1, 1) + timedelta(n) for n in range(0, 90, 4)]
+    spans = [(first, first), (date(2026, 1, 6), date(2026, 2, 2)), (date(1, 1, 3), date.max)]
+    joined = join_days(
+        spark.createDataFrame([(1, *span) for span in spans], "k int, first_day date, last_day date"),
+        spark.createDataFrame([(key, day) for key in (1, 2) for day in days], "k int, day date"),
+        "k",
+        "day",
+    )
+    wanted = [(start, day) for start, end in spans for day in days if start <= day <= end]
+    assert tuples(joined, "first_day day") == sorted(wanted)
