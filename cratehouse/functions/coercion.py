@@ -13,6 +13,15 @@ ISO_TIME = (
 )
 
 
+def _is_whole(number: Column) -> Column:
+    """Whether only zeros follow the point once the exponent has moved it. A cast would round."""
+    digits = F.regexp_replace(number, r"[eE].*|\D", "")
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    before_point = F.length(F.regexp_extract(number, r"\A[+-]?(\d*)", 1))
+    exponent = F.regexp_extract(number, r"[eE](.*)", 1).try_cast("double")
+    return (significant == 0) | (significant <= before_point + F.coalesce(exponent, F.lit(0)))
+
+
 def as_number(text: Column, sql_type: str) -> Column:
     """The number in ``text`` as ``sql_type``.
 
@@ -20,9 +29,8 @@ def as_number(text: Column, sql_type: str) -> Column:
     is, ``7.5`` is not.
     """
     if sql_type == "bigint":
-        exact = text.try_cast("decimal(38,19)")
         return F.when(text.rlike(r"\A\d{1,18}\z"), text.cast("bigint")).when(
-            text.rlike(NUMBER) & (exact == F.floor(exact)), exact.try_cast("bigint")
+            text.rlike(NUMBER) & _is_whole(text), text.try_cast("decimal(38,0)").try_cast("bigint")
         )
     return F.when(text.rlike(NUMBER), text.try_cast(sql_type))
 

@@ -32,6 +32,7 @@ _HEADER_TYPES = SOURCE_TABLES["ord_hdr"].columns
 _LINE_TYPES = SOURCE_TABLES["ord_dtl"].columns
 _ZERO = r"\A[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?\z"
 _LONG_NUMBER = r"[\d.]{17}"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -43,26 +44,48 @@ def _text_fields(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name}: string" for name in names)
 
 
-_ENVELOPE = (
-    f"struct<corrupt: string, parts: array<struct<seal: string, {_text_fields(HEADER_FIELDS)}, "
-    f"lines: array<struct<{_text_fields(LINE_FIELDS)}>>>>>"
-)
+def _envelope(lines: str) -> str:
+    part = f"struct<seal: string, {_text_fields(HEADER_FIELDS)}, lines: {lines}>"
+    return f"struct<corrupt: string, parts: array<{part}>>"
+
+
+_LINE = f"struct<{_text_fields(LINE_FIELDS)}>"
+_ENVELOPE = _envelope(f"array<{_LINE}>")
+
+
+def _open_level_by_level(sealed: Column) -> Column:
+    """An envelope read as text at every level, which no shape of a field can make fail."""
+    # Read as text, a string that spells an object looks like one. In a copy of the body, all
+    # strings start with "_" instead.
+    marked = F.regexp_replace("body", _JSON_STRING, '"_$1"')
+    shapes = F.from_json(F.from_json(marked, "_lines string")["_lines"], "array<string>")
+
+    def as_line(shape: Column, text: Column) -> Column:
+        return F.when(shape.startswith("{"), F.from_json(text, _LINE))
+
+    def with_lines(part: Column) -> Column:
+        texts = F.from_json(part.lines, "array<string>")
+        return part.withField("lines", F.zip_with(shapes, texts, as_line))
+
+    loose = F.from_json(sealed, _envelope("string"), _STRICT_JSON)
+    return loose.withField("parts", F.transform(loose.parts, with_lines))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``doc``, the fields of ``body``; null unless the body is exactly one JSON object.
 
-    ``doc.lines`` is null unless it is an array, and so is each element that is not an object.
+    ``doc.lines`` is null unless it is an array, and so is each element that is not an object. Of a
+    repeated key, the last value counts.
     """
     # Spark's parsers stop after the first value and ignore the rest. So the body goes into an
     # array ahead of a seal, which is only found in second place if the body was one whole value.
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     # The slower variant parser takes over where from_json stumbles on a field of the wrong shape,
-    # or would round a long number to a double.
+    # or would round a long number to a double. It refuses repeated keys, which need a third way.
     quick = F.col("envelope")
     is_reliable = quick.corrupt.isNull() & ~F.col("body").rlike(_LONG_NUMBER)
-    exact = F.coalesce(F.try_parse_json(sealed).try_cast(_ENVELOPE), quick)
+    exact = F.coalesce(F.try_parse_json(sealed).try_cast(_ENVELOPE), _open_level_by_level(sealed))
     opened = requests.withColumn("envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
     opened = opened.withColumn("envelope", F.when(is_reliable, quick).otherwise(exact))
 

@@ -22,19 +22,19 @@ from cratehouse.operators.joins import flag_known, sized_like, splittable, touch
 from cratehouse.plans.intake import documents
 from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered, with_unknown_id
 from cratehouse.plans.intake.documents import HEADER_FIELDS
-from cratehouse.session import materialize, scratch_location
+from cratehouse.session import in_parallel, materialize, scratch_location
 from cratehouse.sources.store import Draft, Tables, open_tables, working_copy
 
 OUTCOMES = "order_inbox_outcome"
 
 
-def ingest_orders(draft: Draft, inbox: DataFrame, set_aside_orphans: bool = False) -> None:
+def ingest_orders(draft: Draft, inbox: DataFrame) -> None:
     """Answer the new requests of ``inbox`` and add the accepted orders to a draft.
 
-    ``set_aside_orphans`` is for tables that may hold lines without a header. Those that carry the
-    id of an accepted order are moved to ``ord_dtl_quarantine``, or they would pass as its lines.
+    Stored lines without a header may carry the id of an accepted order. They are moved to
+    ``ord_dtl_quarantine``, or they would pass as its lines and could repeat their keys.
     """
-    parsed = documents.parse_requests(unanswered(inbox, draft[OUTCOMES], "doc_id"))
+    parsed = documents.parse_requests(unanswered(inbox, draft[OUTCOMES], "doc_id")).drop("body")
     requests = materialize(documents.with_verdict(parsed).withColumns(documents.header_values()))
     lines = materialize(_numbered_lines(requests.where("verdict = 'ok'")))
     checked = materialize(_with_faults(requests, lines, draft))
@@ -43,19 +43,23 @@ def ingest_orders(draft: Draft, inbox: DataFrame, set_aside_orphans: bool = Fals
     is_accepted = F.col("status") == "accepted"
     accepted = answers.where(is_accepted)
     new_ids = sized_like(accepted.select("doc_id", "ord_id"), inbox.select("doc_id"))
-    if set_aside_orphans:
-        _set_aside_orphans(draft, new_ids)
     confirmed = ("ord_id", "total_amount", "total_discount")
-    draft.append_all(
-        ord_hdr=stamped_on_receipt(accepted),
-        ord_dtl=stamped_on_receipt(lines.join(new_ids, "doc_id", "left_semi")),
-        order_inbox_outcome=answers.withColumns(
-            {name: F.when(is_accepted, F.col(name)) for name in confirmed}
-        ),
-        order_inbox_quarantine=requests.select("doc_id", "body").join(
-            answers.where(~is_accepted), "doc_id"
-        ),
-    )
+    outcomes = answers.withColumns({name: F.when(is_accepted, F.col(name)) for name in confirmed})
+    refused = sized_like(answers.where(~is_accepted), inbox)
+    bodies = inbox.select("doc_id", "body").join(refused, "doc_id").dropDuplicates(["doc_id"])
+
+    def store_lines() -> None:
+        _set_aside_orphans(draft, new_ids)
+        draft.append("ord_dtl", stamped_on_receipt(lines.join(new_ids, "doc_id", "left_semi")))
+
+    def store_the_rest() -> None:
+        draft.append_all(
+            ord_hdr=stamped_on_receipt(accepted),
+            order_inbox_outcome=outcomes,
+            order_inbox_quarantine=bodies,
+        )
+
+    in_parallel(draft.spark, [store_lines, store_the_rest])
 
 
 def _first_fault(*checks: tuple[Column, Column | str]) -> Column:
@@ -129,9 +133,9 @@ def _with_status(checked: DataFrame, tables: Tables) -> DataFrame:
 
 def _set_aside_orphans(draft: Draft, new_orders: DataFrame) -> None:
     stored = draft["ord_dtl"]
-    orphans = stored.join(new_orders, "ord_id", "left_semi")
-    if not orphans.isEmpty():
-        draft.append("ord_dtl_quarantine", orphans)
+    nearby = touched_by(stored, new_orders, "ord_id")
+    if nearby.join(new_orders, "ord_id", "left_semi").count():
+        draft.append("ord_dtl_quarantine", stored.join(new_orders, "ord_id", "left_semi"))
         draft.replace("ord_dtl", stored.join(new_orders, "ord_id", "left_anti"))
 
 

@@ -32,6 +32,8 @@ def test_names_lose_only_plain_outer_spaces(check):
 def test_ids_are_whole_numbers_in_range(check):
     fitting = {"7": 7, "7.0": 7, "+7e2": 700, "-9223372036854775808": -(2**63)}
     misfits = ["7.5", "9223372036854775808", "1e19", "", " 7", "7\n", "0x7", "7d", "true", None]
+    fitting |= {"700e-2": 7, "0.07e2": 7, "-0.0": 0, "7." + "0" * 50: 7}
+    misfits += ["7.00000000000000000001", "6." + "9" * 50, "701e-2", "1e-30"]
     check(as_number(F.col("value"), "bigint"), fitting | dict.fromkeys(misfits))
 
 

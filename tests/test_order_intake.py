@@ -1,3 +1,4 @@
+import json
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
@@ -108,6 +109,8 @@ CASES = [
     (posted_order(2**63 - 1), "accepted", "199.80"),
     (posted_order(2**63), "error", "ord_id does not fit"),
     (posted_order(20.5), "error", "ord_id does not fit"),
+    (posted_order("20.00000000000000000001"), "error", "ord_id does not fit"),
+    ('{"lines": 7, ' + posted_order(19)[1:], "accepted", "199.80"),
     (posted_order(20, usr_id=404), "error", "unknown usr_id"),
     (posted_order(20, order_date="2026-02-30"), "error", "order_date does not fit"),
     (with_line(20, qty=1e7), "error", "total_amount does not fit"),
@@ -152,6 +155,22 @@ def test_each_kind_of_request_gets_its_answer(spark, export, tmp_path):
     assert undated.order_date == datetime(2026, 7, 1, 9) < undated.created_at
 
 
+def test_a_repeated_key_beside_a_misshapen_field_is_still_well_formed(spark, export):
+    as_text = json.dumps(posted_line())
+    shapes = [[7], [posted_line(), as_text], f"[{as_text}]", posted_line(), [[posted_line()], None]]
+    bodies = ['{"x":1,"x":"\\"[",' + posted_order(lines=lines)[1:] for lines in shapes]
+    source = export(order_inbox=inbox(*bodies, bodies[0][:-1], f"[{bodies[0]}]"))
+    assert tuples(intake.order_doc_validation(spark, source)) == [
+        (1, "bad_line", 0, 1),
+        (2, "bad_line", 1, 2),
+        (3, "bad_header", None, None),
+        (4, "bad_header", None, None),
+        (5, "bad_line", 0, 2),
+        (6, "malformed", None, None),
+        (7, "malformed", None, None),
+    ]
+
+
 def test_the_next_days_inbox_continues_from_the_stored_orders(spark, export, tmp_path):
     source, output = export(**tidy_market()), str(tmp_path)
     first, repeat, fresh = inbox(posted_order(10), posted_order(10), posted_order(11))
