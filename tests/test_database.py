@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratehouse.cli import main
+from cratehouse.sources.codes import CODE_COLUMNS, codes
 from cratehouse.sources.database import OrderDatabase, extract_tables
 from cratehouse.sources.schemas import SOURCE_TABLES
 from cratehouse.sources.store import SchemaMismatchError, open_store, open_tables
@@ -51,3 +52,23 @@ def test_a_missing_column_publishes_nothing(spark, originals, tmp_path):
     with pytest.raises(SchemaMismatchError, match="lacks shop_name"):
         extract_tables(spark, OrderDatabase(URL, relations=relations), str(tmp_path))
     assert open_store(spark, str(tmp_path)).version == 0
+
+
+def test_one_query_finds_all_cuts_and_few_connections_read_them(spark, originals, monkeypatch):
+    asked, query = [], OrderDatabase._query
+    monkeypatch.setattr(OrderDatabase, "_query", lambda *a: asked.append(a) or query(*a))
+    lines = OrderDatabase(URL, rows_per_task=50, max_connections=3).read(spark, "ord_dtl")
+    assert len(asked) == 2 and len(asked[1][-1]) == 19
+    assert lines.select(F.spark_partition_id()).distinct().count() == 3
+    assert tuples(lines) == tuples(originals["ord_dtl"])
+
+
+def test_six_code_tables_become_one(spark, originals):
+    for kind in CODE_COLUMNS:
+        rows = codes(originals["lookup_code"], kind).drop("kind", "code_id")
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(URL, kind)
+    relations = {"lookup_code": "no_such_table"}
+    merged = OrderDatabase(URL, relations=relations, separate_codes=True).read(spark, "lookup_code")
+    # Of the six tables, only that of the product types has a category.
+    category = F.when(F.col("kind") == "prd_type", F.col("cat_id"))
+    assert tuples(merged) == tuples(originals["lookup_code"].withColumn("cat_id", category))
