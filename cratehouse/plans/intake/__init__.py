@@ -6,6 +6,7 @@ again with the same ``output``, it continues from there. It reads its feed from
 """
 
 from cratehouse.plans.intake.campaign_products import campaign_product_load
+from cratehouse.plans.intake.catalog_edits import apply_catalog_edits
 from cratehouse.plans.intake.documents import (
     order_doc_headers,
     order_doc_lines,
@@ -16,6 +17,7 @@ from cratehouse.plans.intake.order_lines import order_line_append, price_lines,
 from cratehouse.plans.intake.orders import order_ingest, order_refusal_reasons
 
 __all__ = [
+    "apply_catalog_edits",
     "campaign_product_load",
     "order_doc_headers",
     "order_doc_lines",

@@ -11,7 +11,7 @@ from cratehouse.operators.sets import aggregate_into_rows, repeated_keys, stack,
 from cratehouse.plans.intake import campaign_products, order_lines
 from cratehouse.sources import rules
 from cratehouse.sources.codes import codes
-from cratehouse.sources.schemas import INPUT_TABLES, SOURCE_TABLES, TABLES, TEXT
+from cratehouse.sources.schemas import INPUT_TABLES, SOURCE_TABLES, TABLES
 from cratehouse.sources.store import Tables, open_tables
 
 # Required columns that can arrive without a value; the database treats empty text as none.
@@ -22,12 +22,6 @@ REQUIRED = {
     "ord_dtl_entry": order_lines.REQUIRED,
     "cmp_prd_entry": campaign_products.PAIR,
 }
-# What a catalogue edit needs besides its own id, unless it is a deletion.
-REQUIRED_IN_EDITS = {
-    "shop": ("name", "usr_id"),
-    "product": ("name", "cat_id", "prd_type_id", "shop_id"),
-    "campaign": ("period_id",),
-}
 
 # A column's name, a rule's name, and the condition under which a row breaks that rule.
 RowRule = tuple[str, str, Column]
@@ -49,26 +43,20 @@ def _breaches(tables: Tables, row_rules: Mapping[str, Iterable[RowRule]]) -> Dat
     return stack_labelled("table_name", found).distinct()
 
 
-def _lacks(table: str, column: str) -> Column:
-    if TABLES[table].columns[column] == TEXT:
-        return F.isnull(column) | (F.col(column) == "")
-    return F.isnull(column)
-
-
 def _edit_requirements() -> Iterable[RowRule]:
-    for entity, columns in REQUIRED_IN_EDITS.items():
+    for entity, columns in rules.REQUIRED_IN_EDITS.items():
         is_entity = F.col("entity") == entity
         (own_id,) = SOURCE_TABLES[entity].key
-        yield own_id, "required", is_entity & _lacks("catalog_edit", own_id)
+        yield own_id, "required", is_entity & rules.lacks("catalog_edit", own_id)
         is_write = is_entity & ~F.col("is_deleted")
         for column in columns:
-            yield column, "required", is_write & _lacks("catalog_edit", column)
+            yield column, "required", is_write & rules.lacks("catalog_edit", column)
 
 
 def check_required_values(spark: SparkSession, source: str) -> DataFrame:
     """Report each required value that is null or empty. Text of only spaces is a value."""
     row_rules = {
-        table: [(column, "required", _lacks(table, column)) for column in columns]
+        table: [(column, "required", rules.lacks(table, column)) for column in columns]
         for table, columns in REQUIRED.items()
     }
     row_rules["catalog_edit"] = list(_edit_requirements())

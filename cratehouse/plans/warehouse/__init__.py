@@ -1,7 +1,6 @@
 """Building and refreshing the star schema."""
 
 from cratehouse.plans.warehouse.catalog import (
-    apply_catalog_edits,
     merge_dim_campaign,
     merge_dim_product,
     merge_dim_shop,
@@ -24,7 +23,6 @@ from cratehouse.plans.warehouse.staging import stage_snapshot
 
 __all__ = [
     "append_orders_and_refresh",
-    "apply_catalog_edits",
     "bridge_campaign_product",
     "dim_date",
     "fact_order",

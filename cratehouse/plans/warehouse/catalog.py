@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.operators.joins import flag_known
 from cratehouse.operators.ranking import first_per_group
-from cratehouse.operators.sets import stack_labelled
 from cratehouse.plans.warehouse.model import CAMPAIGN, DIMENSIONS, PRODUCT, SHOP, Dimension
 from cratehouse.sources.schemas import SOURCE_TABLES
-from cratehouse.sources.store import Tables, TableStore, open_store, open_tables, working_copy
+from cratehouse.sources.store import Tables, TableStore, open_store, open_tables
 
 PRODUCT_ATTRIBUTES = (
     "name", "description", "price", "stock", "discount", "cat_id", "prd_type_id", "shop_id",
@@ -31,38 +29,12 @@ def edited_table(tables: Tables, catalog_edit: DataFrame, dimension: Dimension)
 
 
 def store_edits(store: TableStore, catalog_edit: DataFrame) -> None:
-    """Apply edits to a store's shops, products and campaigns, all in one version."""
+    """Apply edits, unchecked, to a store's shops, products and campaigns, all in one version."""
     with store.update() as draft:
         edited = {each.entity: edited_table(draft, catalog_edit, each) for each in DIMENSIONS}
         draft.replace_all(**edited)
 
 
-def apply_catalog_edits(
-    spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
-) -> DataFrame:
-    """Apply the catalogue edits in ``inbox``, or else ``source``, to the tables at ``output``.
-
-    Only the latest edit of each id counts, and it is not checked; ``check_required_values`` and
-    ``check_value_limits`` do that beforehand. Returns, per table, how many rows were added,
-    replaced and removed.
-    """
-    store = working_copy(spark, source, output)
-    catalog_edit = open_tables(spark, inbox or source)["catalog_edit"]
-
-    def effect(dimension: Dimension) -> DataFrame:
-        edits = latest_edits(catalog_edit, dimension)
-        flagged = flag_known(edits, store[dimension.entity], dimension.natural_key, "was_stored")
-        return flagged.selectExpr(
-            "count_if(NOT is_deleted AND NOT was_stored) AS added_rows",
-            "count_if(NOT is_deleted AND was_stored) AS replaced_rows",
-            "count_if(is_deleted AND was_stored) AS removed_rows",
-        )
-
-    effects = stack_labelled("table_name", {each.entity: effect(each) for each in DIMENSIONS})
-    store_edits(store, catalog_edit)
-    return effects
-
-
 def _merge_before_and_after_edits(
     spark: SparkSession, source: str, warehouse: str | None, dimension: Dimension
 ) -> DataFrame:
@@ -73,10 +45,16 @@ def _merge_before_and_after_edits(
             draft.replace(dimension.table, dimension.merged(draft[dimension.table], source_rows))
         return store[dimension.table]
 
-    first = store[dimension.table] if dimension.table in store else merge(tables[dimension.entity])
-    final = merge(edited_table(tables, tables["catalog_edit"], dimension))
+    was_loaded = dimension.table in store
+    first = store[dimension.table] if was_loaded else merge(tables[dimension.entity])
+    edited = edited_table(tables, tables["catalog_edit"], dimension)
+    final = merge(edited)
     key, *others = final.columns
     first_keys = first.select(dimension.natural_key, F.col(key).alias("first_key"))
+    if was_loaded:
+        # On a rerun, the rows that only the edits bring are in the dimension already.
+        brought = edited.join(tables[dimension.entity], dimension.natural_key, "left_anti")
+        first_keys = first_keys.join(brought, dimension.natural_key, "left_anti")
     return final.join(first_keys, dimension.natural_key, "left").select(key, "first_key", *others)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.sources.codes import CODE_COLUMNS
-from cratehouse.sources.schemas import SOURCE_TABLES
+from cratehouse.sources.schemas import SOURCE_TABLES, TABLES, TEXT
 from cratehouse.sources.store import Tables
 
 # Child table -> column -> the table or kind of code that must hold the value.
@@ -40,6 +40,13 @@ TEXT_LIMITS = {
     "campaign": {"name": 100},
 }
 
+# What a catalogue edit needs besides its own id, unless it is a deletion.
+REQUIRED_IN_EDITS = {
+    "shop": ("name", "usr_id"),
+    "product": ("name", "cat_id", "prd_type_id", "shop_id"),
+    "campaign": ("period_id",),
+}
+
 
 @dataclass(frozen=True)
 class Parent:
@@ -70,6 +77,13 @@ def pointing_rows(rows: DataFrame, table: str) -> DataFrame:
     return rows.where("kind = 'prd_type'") if table == "lookup_code" else rows
 
 
+def lacks(table: str, column: str) -> Column:
+    """Whether a column of ``table`` has no value. The database treats empty text as none."""
+    if TABLES[table].columns[column] == TEXT:
+        return F.isnull(column) | (F.col(column) == "")
+    return F.isnull(column)
+
+
 def is_too_long(table: str, column: str) -> Column:
     """Whether the text in ``column`` has more bytes than that column of ``table`` allows."""
     return F.octet_length(column) > TEXT_LIMITS[table][column]

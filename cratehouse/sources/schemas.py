@@ -1,5 +1,6 @@
 """The fixed schema of every table that the library reads or writes."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,15 +39,16 @@ class Table:
         """Whether the table is stored in one folder per order month."""
         return MONTH_PARTITION in self.columns
 
+    def casts(self, present: Collection[str]) -> list[str]:
+        """SQL for each column in its type, which is null unless it is ``present``."""
+        return [
+            f"CAST({name if name in present else 'NULL'} AS {sql_type}) AS {name}"
+            for name, sql_type in self.columns.items()
+        ]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Arrange ``rows`` as this table, matching by name. Columns they lack are null."""
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({name if name in present else 'NULL'} AS {sql_type}) AS {name}"
-                for name, sql_type in self.columns.items()
-            )
-        )
+        return rows.selectExpr(*self.casts(rows.columns))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(0)).limit(0)
@@ -152,6 +154,14 @@ INTAKE_LOGS = {
         "entry_id",
         entry_id=ID, status=TEXT, cmp_id=ID, prd_id=ID, seq=ID,
     ),
+    "catalog_edit_outcome": _table(
+        "edit_id",
+        edit_id=ID, entity=TEXT, own_id=ID, status=TEXT,
+    ),
+    "catalog_edit_quarantine": _table(
+        "edit_id",
+        **FEEDS["catalog_edit"].columns, reason=TEXT,
+    ),
     "ord_dtl_quarantine": SOURCE_TABLES["ord_dtl"],
 }
 
@@ -222,6 +232,7 @@ LIVE_TABLES = {
         ord_id=ID, seq=ID, shop_id=ID, prd_id=ID, qty=QUANTITY, unit_price=PRICE,
         discount=DISCOUNT,
     ),
+    "live_released_line": _table("ord_id", "seq", ord_id=ID, seq=ID),
     "live_sales_daily": _table(
         "order_day",
         order_day="date", gross_amount=MONEY_TOTAL, total_discount=MONEY_TOTAL,
