@@ -3,13 +3,14 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse import periods
 from cratehouse.functions.cleaning import or_zero
 from cratehouse.functions.dates import moment
 from cratehouse.functions.money import money_sum
+from cratehouse.operators.joins import touched_by
 from cratehouse.operators.sets import stack
 from cratehouse.plans.warehouse import loading, model
 from cratehouse.plans.warehouse.loading import CALENDAR, LINE_FACT, ORDER_FACT
@@ -21,32 +22,51 @@ from cratehouse.sources.store import Draft, Tables, TableStore, open_store, open
 def catch_up(warehouse: TableStore, source: Tables, since: date) -> None:
     """Add the facts of all headers and lines stored at or after ``since``.
 
-    That covers back-dated orders, lines added to old orders and headers of old lines. Any
-    ``since`` at or before the previous load is safe. New shops and products get their keys first;
-    changes to known ones would restate old facts, and wait for the next full refresh. The order
-    fact and the calendar are kept in step if the warehouse has them.
+    That covers back-dated orders, lines added to old orders, and old lines whose header, product or
+    shop has only now come. Any ``since`` at or before the previous load is safe. New shops and
+    products get their keys first; changes to known ones would restate old facts, and wait for the
+    next full refresh. The order fact and the calendar are kept in step if the warehouse has them.
     """
     is_new = F.col("created_at") >= moment(since)
-    lines, orders = source["ord_dtl"], source["ord_hdr"]
+    orders = source["ord_hdr"]
     with warehouse.update() as draft:
         keyed = (model.SHOP, model.PRODUCT)
-        in_parallel(draft.spark, (partial(_add_new_members, draft, source, each) for each in keyed))
-        keys = loading.current_keys(source, draft)
-        new_lines = model.line_facts(lines.where(is_new), orders, keys)
-        adopted = lines.where(~is_new).join(orders.where(is_new), "ord_id", "left_semi")
-        adopted_lines = model.line_facts(adopted, orders.where(is_new), keys)
-        _append_missing(draft, LINE_FACT, stack([new_lines, adopted_lines]))
+        shops, products = in_parallel(
+            draft.spark, (partial(_add_new_members, draft, source, each, is_new) for each in keyed)
+        )
+        in_new_shops = source["product"].join(shops, "shop_id", "left_semi").select("prd_id")
+        lines = materialize(_lines_to_load(source, is_new, stack([products, in_new_shops])))
+        headers = touched_by(orders, lines, "ord_id", "order_date", "usr_id")
+        facts = model.line_facts(lines, headers, loading.current_keys(source, draft))
+        _append_missing(draft, LINE_FACT, facts)
         if ORDER_FACT in draft:
             _append_missing(draft, ORDER_FACT, model.order_facts(orders.where(is_new)))
         if CALENDAR in draft:
             loading.load_tables(draft, source, [CALENDAR])
 
 
-def _add_new_members(draft: Draft, source: Tables, dimension: model.Dimension) -> None:
-    current = draft[dimension.table]
-    new = source[dimension.entity].join(current, dimension.natural_key, "left_anti")
-    if not new.isEmpty():
-        draft.replace(dimension.table, dimension.merged(current, new))
+def _add_new_members(
+    draft: Draft, source: Tables, dimension: model.Dimension, is_new: Column
+) -> DataFrame:
+    """Give keys to the rows that lack one. Returns their ids, and those of all other new rows."""
+    current, rows = draft[dimension.table], source[dimension.entity]
+    unkeyed = rows.join(current, dimension.natural_key, "left_anti")
+    if not unkeyed.isEmpty():
+        draft.replace(dimension.table, dimension.merged(current, unkeyed))
+    return stack([unkeyed, rows.where(is_new)]).select(dimension.natural_key)
+
+
+def _lines_to_load(source: Tables, is_new: Column, new_products: DataFrame) -> DataFrame:
+    """The new lines, and the old ones of new orders and of new products."""
+    old, new_orders = source["ord_dtl"].where(~is_new), source["ord_hdr"].where(is_new)
+    nearby = touched_by(old, new_orders, *old.columns)
+    parts = [source["ord_dtl"].where(is_new), nearby.join(new_orders, "ord_id", "left_semi")]
+    new_products = materialize(new_products)
+    if not new_products.isEmpty():
+        others = old.drop("prd_id").columns
+        sold = touched_by(old, new_products, "prd_id", *others)
+        parts.append(sold.join(new_products, "prd_id", "left_semi"))
+    return stack(parts).distinct()
 
 
 def _append_missing(draft: Draft, fact: str, candidates: DataFrame) -> None:
@@ -54,8 +74,9 @@ def _append_missing(draft: Draft, fact: str, candidates: DataFrame) -> None:
     candidates = materialize(candidates)
     months = [month for (month,) in candidates.select(MONTH_PARTITION).distinct().collect()]
     is_touched = F.coalesce(F.col(MONTH_PARTITION).isin(months), F.isnull(MONTH_PARTITION))
-    loaded = draft[fact].where(is_touched)
-    draft.append(fact, candidates.join(loaded, STAR_TABLES[fact].key, "left_anti"))
+    key = STAR_TABLES[fact].key
+    loaded = touched_by(draft[fact].where(is_touched), candidates, *key)
+    draft.append(fact, candidates.join(loaded, key, "left_anti"))
 
 
 def fact_order_line_catch_up(

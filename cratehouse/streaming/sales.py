@@ -9,15 +9,16 @@ from cratehouse.operators.joins import touched_by
 from cratehouse.operators.sets import stack, stack_labelled
 from cratehouse.plans.reports.exports import daily_sales
 from cratehouse.plans.sales import sellable_products
-from cratehouse.session import in_parallel
+from cratehouse.session import materialize
 from cratehouse.sources.schemas import MONTH_PARTITION, TABLES
-from cratehouse.sources.store import Draft, open_store, open_tables
+from cratehouse.sources.store import Draft, Tables, open_store, open_tables
 from cratehouse.streaming.runner import UNTIL_CAUGHT_UP, Pacing, arrivals, run_stream
 
 DAILY = "live_sales_daily"
 FACT = "live_fact_order_line"
 SEEN = "live_seen_order"
 WAITING = "live_waiting_line"
+RELEASED = "live_released_line"
 
 # Every partition of a stream's state costs a file per batch, and a row per day needs few.
 FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
@@ -45,27 +46,35 @@ def sales_daily_stream(
 
 
 def _match_lines(draft: Draft, batch: DataFrame, products: DataFrame) -> None:
-    """Move every new or waiting line whose header is known into the fact; the others wait."""
+    """Add the new lines whose header is known, and the waiting lines whose header has just come."""
+    batch = materialize(batch)
     new_headers = batch.where("feed = 'ord_hdr'").select(
         "ord_id", date_key("order_date").alias("order_date_key"), "usr_id"
     )
-    new_lines = TABLES[WAITING].conform(batch.where("feed = 'ord_dtl'").join(products, "prd_id"))
-    lines = stack([new_lines, draft[WAITING]])
-    wanted = stack([batch.where("feed = 'ord_dtl'").select("ord_id"), draft[WAITING]])
-    headers = stack([new_headers, touched_by(draft[SEEN], wanted, *new_headers.columns)])
-
-    facts = lines.join(headers, "ord_id").withColumns(
+    arrived, waiting = batch.where("feed = 'ord_dtl'"), draft[WAITING]
+    headers = stack([new_headers, touched_by(draft[SEEN], arrived, *new_headers.columns)])
+    new_lines = TABLES[WAITING].conform(arrived.join(products, "prd_id"))
+    paired = new_lines.join(headers.withColumn("match", F.lit("new")), "ord_id", "left")
+    released = touched_by(waiting, new_headers, *waiting.columns).join(new_headers, "ord_id")
+    lines = materialize(stack([paired, released.withColumn("match", F.lit("released"))]))
+
+    facts = lines.where(F.isnotnull("match")).withColumns(
         {
             "line_amount": money_or_fail(line_amount(), "line_amount"),
             MONTH_PARTITION: F.expr("order_date_key div 100"),
         }
     )
-    writes = [
-        lambda: draft.append(FACT, facts),
-        lambda: draft.append(SEEN, new_headers),
-        lambda: draft.replace(WAITING, lines.join(headers, "ord_id", "left_anti")),
-    ]
-    in_parallel(draft.spark, writes)
+    unmatched, released = lines.where(F.isnull("match")), lines.where("match = 'released'")
+    draft.append_all(**{FACT: facts, SEEN: new_headers, WAITING: unmatched, RELEASED: released})
+    # A header comes only once, so released lines can stay until they are half of the table. Lines
+    # whose header never comes are then not rewritten with every batch.
+    if 2 * draft[RELEASED].count() > draft[WAITING].count():
+        draft.replace_all(**{WAITING: waiting_lines(draft), RELEASED: released.limit(0)})
+
+
+def waiting_lines(tables: Tables) -> DataFrame:
+    """The lines in a stream's output whose header has not come yet."""
+    return tables[WAITING].join(tables[RELEASED], ["ord_id", "seq"], "left_anti")
 
 
 def fact_order_line_stream(
@@ -78,7 +87,7 @@ def fact_order_line_stream(
     """Feed a line fact from arriving headers and lines, whichever comes first.
 
     A line waits for its header for as long as it takes. A join of two streams would keep every
-    line in its state for ever; here a line leaves the waiting table once it is matched. Products
+    line in its state for ever; here only lines that came before their header are kept. Products
     and shops are those of ``source``. Returns the fact as it stands.
     """
     products = sellable_products(open_tables(spark, source)).select("prd_id", "shop_id")

@@ -16,6 +16,7 @@ from cratehouse import streaming
 from cratehouse.sources.store import TableStore, open_store, open_tables
 from cratehouse.streaming import catalog, runner
 from cratehouse.streaming.runner import Pacing
+from cratehouse.streaming.sales import waiting_lines
 from tests import one_at_a_time
 from tests.one_at_a_time import numerals_by_value
 from tests.support import (
@@ -128,8 +129,8 @@ def test_line_fact(spark, messy, output, run_interrupted):
     at_stop, result = run_interrupted(streaming.fact_order_line_stream, **feeds)
     assert_matches_sql(result, "fact_order_line_stream", messy)
 
-    still_waiting = set(tuples(open_tables(spark, output)["live_waiting_line"], "ord_id"))
-    assert still_waiting < set(tuples(at_stop["live_waiting_line"], "ord_id"))
+    still_waiting = set(tuples(waiting_lines(open_tables(spark, output)), "ord_id"))
+    assert still_waiting < set(tuples(waiting_lines(at_stop), "ord_id"))
     assert still_waiting.isdisjoint((row["ord_id"],) for row in feeds["ord_hdr"])
 
 
