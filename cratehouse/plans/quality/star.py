@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cratehouse.functions.cleaning import or_zero
 from cratehouse.operators.joins import flag_known
 from cratehouse.operators.sets import stack
-from cratehouse.plans.warehouse.loading import LINE_FACT, UnstoredStar, open_star
+from cratehouse.plans.warehouse.loading import CALENDAR, LINE_FACT, UnstoredStar, open_star
 from cratehouse.plans.warehouse.model import DIMENSIONS
 from cratehouse.session import materialize
 from cratehouse.sources.schemas import STAR_TABLES
@@ -53,8 +53,9 @@ def check_star_integrity(spark: SparkSession, source: str) -> DataFrame:
     """Check that every key of the star is ``unique`` and that every join of a report ``resolves``.
 
     A repeated key would count sales twice, and a value that does not resolve shows as a blank label
-    or a missing row. Returns a row per rule with the numbers of rows checked and failed; nulls are
-    not checked. ``source`` is a warehouse, or source tables from which the star is derived.
+    or a missing row; nulls break neither rule. The calendar's weekend flag must be ``yes_or_no``.
+    Returns a row per rule with the numbers of rows checked and failed. ``source`` is a warehouse,
+    or source tables from which the star is derived.
     """
     star = open_star(spark, source, STAR_TABLES)
     if isinstance(star, UnstoredStar):
@@ -71,4 +72,6 @@ def check_star_integrity(spark: SparkSession, source: str) -> DataFrame:
             known = star[parent].select(F.col(parent_key).alias(column)).distinct()
             looked_up = flag_known(_rows_per_key(star[name], [column]), known, column, "is_known")
             verdicts.append(_verdict(name, "resolves", [column], looked_up, "NOT is_known"))
-    return stack(verdicts)
+    flags = star[CALENDAR].groupBy("is_weekend").count()
+    is_no_flag = "is_weekend IS NULL OR is_weekend NOT IN ('Y', 'N')"
+    return stack([*verdicts, _verdict(CALENDAR, "yes_or_no", ["is_weekend"], flags, is_no_flag)])

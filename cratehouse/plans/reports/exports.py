@@ -15,10 +15,13 @@ from cratehouse.functions.cleaning import non_negative
 from cratehouse.functions.dates import iso_instant, order_day
 from cratehouse.functions.money import money_sum, order_net
 from cratehouse.operators.ranking import number_rows
-from cratehouse.plans.reports.views import LINE_STAR, describe_lines
-from cratehouse.plans.warehouse.loading import LINE_FACT, ORDER_FACT, open_star
-from cratehouse.plans.warehouse.model import facts_dated
+from cratehouse.plans.warehouse import loading
+from cratehouse.plans.warehouse.loading import LINE_FACT, LOOKUP_KINDS, ORDER_FACT, open_star
+from cratehouse.plans.warehouse.model import PRODUCT, SHOP, facts_dated
+from cratehouse.session import materialize
+from cratehouse.sources.codes import CODE_COLUMNS
 from cratehouse.sources.json_export import export_json
+from cratehouse.sources.store import Tables
 
 SALES_DAYS = 180
 EXTRACT_DAYS = 90
@@ -81,6 +84,22 @@ def sales_daily(
     return export_json(daily_sales(recent).orderBy("order_day"), output)
 
 
+def _describe_lines(lines: DataFrame, orders: DataFrame, star: Tables) -> DataFrame:
+    """Fact lines with the attributes of their order, shop, product and codes."""
+    headers = orders.select("ord_id", "pay_stat_id", "total_amount", "total_discount")
+    shops = star[SHOP.table].select("shop_key", "shop_id", "shop_name", "rating_avg")
+    products = star[PRODUCT.table].selectExpr(
+        "prd_key", "prd_id", "prd_name", "description", "cat_id", "prd_type_id",
+        "price AS list_price", "discount AS prd_discount",
+    )
+    described = lines.join(headers, "ord_id").join(shops, "shop_key").join(products, "prd_key")
+    for table, kind in LOOKUP_KINDS.items():
+        key = CODE_COLUMNS[kind]
+        names = star[table].selectExpr(key, f"name AS {key.removesuffix('_id')}_name")
+        described = described.join(names, key, "left")
+    return described
+
+
 def _newest_first() -> list[Column]:
     return [F.desc("order_date"), F.desc("ord_id"), F.asc("seq")]
 
@@ -112,11 +131,14 @@ def order_line_extract(
     by a distributed sort because even one day can be huge, and only the lines that make the cut are
     joined to the dimensions.
     """
-    star = open_star(spark, source, LINE_STAR)
+    star = open_star(spark, source, (*loading.LINE_FACT_WITH_KEYS, ORDER_FACT, *LOOKUP_KINDS))
     start = period_start(as_of, number_or(days, EXTRACT_DAYS))
     row_limit = max(math.floor(number_or(limit, EXTRACT_LIMIT)), 0)
 
     lines, orders = facts_dated(star[LINE_FACT], start), facts_dated(star[ORDER_FACT], start)
+    if isinstance(star, loading.UnstoredStar):
+        # The lines are read twice, but their joins should run once.
+        lines = materialize(lines)
     if first_day := _day_that_fills(lines, row_limit):
         orders = facts_dated(orders, first_day)
         ranked = number_rows(facts_dated(lines, first_day), "place", _newest_first())
@@ -129,7 +151,6 @@ def order_line_extract(
         "gross_line_amount": gross,
         "line_discount": F.col("discount"),
         "net_line_amount": gross - F.col("discount"),
-        "list_price": F.col("catalog_price"),
     }
-    extract = describe_lines(lines, orders, star).orderBy(*_newest_first())
+    extract = _describe_lines(lines, orders, star).orderBy(*_newest_first())
     return export_json(extract.withColumns(derived).select(*EXTRACT_COLUMNS), output)

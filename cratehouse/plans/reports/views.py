@@ -1,98 +1,23 @@
-"""Named views over the star schema.
+"""The reporting views, for the length of a session.
 
-``source`` is a refreshed warehouse, or source tables from which the star is derived on the fly.
+``source`` is a refreshed warehouse, or source tables, from which the star tables that the view
+reads are first loaded into a scratch warehouse. For views that outlive the session, give
+``warehouse_full_refresh`` a ``database``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cratehouse.functions.dates import calendar_attributes
-from cratehouse.operators.joins import sized_like
-from cratehouse.plans.warehouse import loading
-from cratehouse.plans.warehouse.loading import BRIDGE, LINE_FACT, LOOKUP_KINDS, ORDER_FACT
-from cratehouse.plans.warehouse.model import CAMPAIGN, PRODUCT, SHOP, clean_order_lines
-from cratehouse.sources.codes import CODE_COLUMNS
-from cratehouse.sources.schemas import MONTH_PARTITION
-from cratehouse.sources.store import Tables, open_tables
-
-LINE_STAR = (*loading.LINE_FACT_WITH_KEYS, ORDER_FACT, *LOOKUP_KINDS)
-
-FLAT_COLUMNS = (
-    "order_date_key", "date_value", "month_num", "month_name", "quarter_num", "year_num",
-    "is_weekend", "cat_id", "cat_name", "comment_text", "description", "line_amount",
-    "line_discount", "list_price", "ord_id", "order_date", "pay_stat_id", "pay_stat_name",
-    "prd_discount", "prd_id", "prd_key", "prd_name", "prd_type_id", "prd_type_name", "qty",
-    "rating", "rating_avg", "seq", "shop_id", "shop_key", "shop_name", "shp_stat_id",
-    "shp_stat_name", "total_amount", "total_discount", "unit_price", "usr_id",
-)
-
-
-def _shops(star: Tables) -> DataFrame:
-    return star[SHOP.table].select("shop_key", "shop_id", "shop_name", "rating_avg")
-
-
-def _products(star: Tables) -> DataFrame:
-    return star[PRODUCT.table].selectExpr(
-        "prd_key", "prd_id", "shop_id", "prd_name", "description", "cat_id", "prd_type_id",
-        "price AS catalog_price", "discount AS prd_discount",
-    )
-
-
-def _with_code_names(lines: DataFrame, star: Tables) -> DataFrame:
-    for table, kind in LOOKUP_KINDS.items():
-        key = CODE_COLUMNS[kind]
-        code = key.removesuffix("_id")
-        names = star[table].selectExpr(key, f"name AS {code}_name", f"true AS {code}_is_known")
-        lines = lines.join(names, key, "left")
-    return lines
-
-
-def describe_lines(lines: DataFrame, orders: DataFrame, star: Tables) -> DataFrame:
-    """Fact lines with the attributes of their order, shop, product and codes.
-
-    Dimensions never lose a row, so a fact's keys always match. The product comes last because its
-    description is the widest column, which then crosses no further shuffle.
-    """
-    headers = orders.select("ord_id", "pay_stat_id", "total_amount", "total_discount")
-    described = (
-        lines.join(headers, "ord_id")
-        .join(_shops(star), "shop_key")
-        .join(_products(star).drop("shop_id"), "prd_key")
-    )
-    return _with_code_names(described, star)
-
-
-def _all_described_lines(spark: SparkSession, source: str) -> DataFrame:
-    tables = open_tables(spark, source)
-    if LINE_FACT in tables:
-        star = loading.open_star(spark, source, LINE_STAR)
-        return describe_lines(star[LINE_FACT], star[ORDER_FACT], star)
-
-    # Swapping ids for keys only to join the keys back would shuffle the lines five times, not two.
-    star = loading.open_star(spark, source, [name for name in LINE_STAR if name != LINE_FACT])
-    catalogue = sized_like(_products(star).join(_shops(star), "shop_id"), tables["product"])
-    sold = tables["ord_dtl"].join(star[ORDER_FACT], "ord_id").join(catalogue, "prd_id")
-    return _with_code_names(clean_order_lines(sold), star)
+from cratehouse.plans.warehouse.loading import stored_star
+from cratehouse.plans.warehouse.views import CAMPAIGN_PRODUCT, ORDER_LINE_FLAT
 
 
 def order_line_flat(spark: SparkSession, source: str) -> DataFrame:
     """Offer every order line with all its attributes as the view ``order_line_flat``.
 
     Here ``list_price`` is the line's value before its discount. The header's totals repeat on each
-    line of an order and must not be summed. The calendar columns follow from the order date by the
-    calendar's own rules, which saves a join. A filter on year or month reads only those lines.
+    line of an order and must not be summed. A filter on year or month reads only those lines.
     """
-    derived = {
-        **calendar_attributes(F.col("order_date").cast("date")),
-        "year_num": (F.col(MONTH_PARTITION) / 100).cast("int"),
-        "month_num": F.col(MONTH_PARTITION) % 100,
-        "cat_id": F.when(F.col("cat_is_known"), F.col("cat_id")),
-        "line_discount": F.col("discount"),
-        "list_price": F.col("qty") * F.col("unit_price"),
-    }
-    described = _all_described_lines(spark, source)
-    described.withColumns(derived).select(*FLAT_COLUMNS).createOrReplaceTempView("order_line_flat")
-    return spark.table("order_line_flat")
+    return ORDER_LINE_FLAT.offer(stored_star(spark, source, ORDER_LINE_FLAT.tables))
 
 
 def campaign_product(spark: SparkSession, source: str) -> DataFrame:
@@ -100,11 +25,4 @@ def campaign_product(spark: SparkSession, source: str) -> DataFrame:
 
     Past and future campaigns are included.
     """
-    star = loading.open_star(spark, source, (BRIDGE, CAMPAIGN.table, PRODUCT.table))
-    campaigns = star[CAMPAIGN.table].selectExpr(
-        "cmp_id", "cmp_name", "discount AS cmp_discount", "start_date", "end_date", "period_id"
-    )
-    products = star[PRODUCT.table].select("prd_key", "prd_id", "prd_name", "cat_id", "prd_type_id")
-    pairs = star[BRIDGE].join(campaigns, "cmp_id").join(products, "prd_id")
-    pairs.select(*campaigns.columns, *products.columns).createOrReplaceTempView("campaign_product")
-    return spark.table("campaign_product")
+    return CAMPAIGN_PRODUCT.offer(stored_star(spark, source, CAMPAIGN_PRODUCT.tables))

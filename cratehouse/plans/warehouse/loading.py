@@ -10,7 +10,7 @@ from cratehouse.plans.warehouse import model
 from cratehouse.session import Background, in_parallel
 from cratehouse.sources.codes import codes
 from cratehouse.sources.schemas import STAR_TABLES
-from cratehouse.sources.store import Draft, Tables, open_tables
+from cratehouse.sources.store import Draft, Snapshot, Tables, open_store, open_tables
 
 ORDER_FACT = "dw_fact_order"
 LINE_FACT = "dw_fact_order_line"
@@ -93,23 +93,36 @@ def load_tables(
             in_parallel(star.spark, (partial(check, name) for name in names))
 
 
+def _holds_star(tables: Snapshot, location: str, names: Collection[str]) -> bool:
+    """Whether the named star tables are there. If not, the source tables must be."""
+    missing = ", ".join(name for name in names if name not in tables)
+    if missing and "ord_hdr" not in tables:
+        raise LookupError(f"the warehouse at {location} lacks {missing}; refresh it first")
+    return not missing
+
+
 def open_star(spark: SparkSession, location: str, names: Collection[str]) -> Tables:
     """The named star tables: a warehouse's stored ones, or else derived from source tables."""
     tables = open_tables(spark, location)
-    if all(name in tables for name in names):
+    if _holds_star(tables, location, names):
         return tables
-    if "ord_hdr" not in tables:
-        missing = ", ".join(name for name in names if name not in tables)
-        raise LookupError(f"the warehouse at {location} lacks {missing}; refresh it first")
     star = UnstoredStar(spark)
     load_tables(star, tables, names)
     return star
 
 
+def stored_star(spark: SparkSession, location: str, names: Collection[str]) -> Snapshot:
+    """A warehouse with the named tables: the given one, or a scratch one loaded from its source."""
+    tables = open_tables(spark, location)
+    if _holds_star(tables, location, names):
+        return tables
+    store = open_store(spark, None)
+    with store.update() as draft:
+        load_tables(draft, tables, names)
+    return store
+
+
 def with_natural_keys(line_fact: DataFrame, star: Tables) -> DataFrame:
-    """Fact lines followed by the ``shop_id`` and ``prd_id`` that their surrogate keys lead to."""
-    rows = line_fact
-    for dimension in (model.SHOP, model.PRODUCT):
-        keys = star[dimension.table].select(dimension.surrogate_key, dimension.natural_key)
-        rows = rows.join(keys, dimension.surrogate_key)
-    return rows.select(*line_fact.columns, "shop_id", "prd_id")
+    """Freshly loaded fact lines, followed by their product's ``shop_id`` and ``prd_id``."""
+    ids = star[model.PRODUCT.table].select("prd_key", "shop_id", "prd_id")
+    return line_fact.join(ids, "prd_key").select(*line_fact.columns, "shop_id", "prd_id")

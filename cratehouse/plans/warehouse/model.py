@@ -143,10 +143,11 @@ def product_keys(product: DataFrame, dim_product: DataFrame, dim_shop: DataFrame
 def line_facts(lines: DataFrame, orders: DataFrame, keys: DataFrame) -> DataFrame:
     """A fact for every line whose order exists and whose product is in ``keys``.
 
-    Shop and product keys come as one table, so the lines are shuffled once for both.
+    Shop and product keys come as one table, so the lines are shuffled once for both. The headers
+    come first, so that a filter on the order date thins out the lines before that skewed join.
     """
     headers = orders.select("ord_id", "order_date", "usr_id")
-    sold = lines.join(keys, "prd_id").join(headers, "ord_id")
+    sold = lines.join(headers, "ord_id").join(keys, "prd_id")
     return clean_order_lines(sold).select(
         "ord_id",
         "seq",

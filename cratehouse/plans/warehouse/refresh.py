@@ -15,6 +15,7 @@ from cratehouse.plans.warehouse.catalog import store_edits
 from cratehouse.plans.warehouse.loading import LINE_FACT, ORDER_FACT
 from cratehouse.plans.warehouse.model import SHOP
 from cratehouse.plans.warehouse.staging import staging_steps
+from cratehouse.plans.warehouse.views import register_views
 from cratehouse.session import Background, in_parallel
 from cratehouse.sources.schemas import STAGED_AS, STAR_TABLES
 from cratehouse.sources.store import Snapshot, TableStore, open_store, open_tables, working_copy
@@ -43,12 +44,13 @@ def _first_load(warehouse: TableStore, source: Snapshot) -> None:
 
 
 def warehouse_full_refresh(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession, source: str, warehouse: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Rebuild all 17 warehouse tables from the source tables.
 
-    Running it again on the same source changes no row and no key. Returns each table's stored
-    number of rows and, for the two facts, the sum of their amounts to reconcile against.
+    Running it again on the same source changes no row and no key. With ``database``, the star
+    tables and both reporting views are offered there, in the session's catalog. Returns each
+    table's stored number of rows and, for the two facts, the sum of their amounts to reconcile.
     """
 
     def account(name: str) -> DataFrame:
@@ -58,6 +60,8 @@ def warehouse_full_refresh(
 
     store = open_store(spark, warehouse)
     refresh(store, open_tables(spark, source))
+    if database:
+        register_views(store, database)
     names = (*STAGED_AS.values(), *STAR_TABLES)
     return stack_labelled("table_name", {name: account(name) for name in names})
 
@@ -104,8 +108,7 @@ def append_orders_and_refresh(
 
     def take_orders() -> None:
         with extended.update() as draft:
-            inbox = open_tables(spark, source)["order_inbox"]
-            ingest_orders(draft, inbox, set_aside_orphans=True)
+            ingest_orders(draft, open_tables(spark, source)["order_inbox"])
 
     in_parallel(spark, [lambda: _first_load(store, open_tables(spark, source)), take_orders])
     refresh(store, extended)

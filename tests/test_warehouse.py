@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cratehouse.plans import quality, reports, warehouse
+from cratehouse import streaming
+from cratehouse.plans import intake, quality, reports, warehouse
 from cratehouse.plans.warehouse.loading import RepeatedKeyError
 from cratehouse.plans.warehouse.model import facts_dated
 from cratehouse.sources.schemas import STAGED_AS, STAR_TABLES
@@ -101,8 +102,10 @@ def test_the_integrity_check_finds_planted_damage(spark, loaded, tmp_path):
         draft.replace_all(**{name: star[name] for name in STAR_TABLES})
         draft.append("dw_dim_shop", star["dw_dim_shop"].withColumn("shop_id", F.lit(9)))
         draft.replace("dw_dim_product", star["dw_dim_product"].where("prd_id = 2"))
+        draft.replace("dw_dim_date", star["dw_dim_date"].replace("Y", "y"))
     assert tuples(quality.check_star_integrity(spark, str(tmp_path)).where("failed_rows > 0")) == [
         ("dw_bridge_campaign_product", "resolves", "prd_id", 3, 1),
+        ("dw_dim_date", "yes_or_no", "is_weekend", 15, 4),
         ("dw_dim_shop", "unique", "shop_key", 2, 2),
         ("dw_fact_order_line", "resolves", "prd_key", 4, 2),
     ]
@@ -147,7 +150,7 @@ def test_a_date_range_reads_only_its_months(spark, loaded, capsys):
 
 def test_a_repeated_merge_changes_no_row_and_no_key(spark, messy, tmp_path):
     first, second = (warehouse.merge_dim_product(spark, messy, str(tmp_path)) for _ in range(2))
-    assert tuples(second.drop("first_key")) == tuples(first.drop("first_key"))
+    assert tuples(second) == tuples(first)
 
 
 def test_a_stopped_second_refresh_leaves_the_first(spark, export, tmp_path, monkeypatch):
@@ -218,3 +221,46 @@ def test_catching_up_twice_equals_a_full_load_and_rewrites_nothing(spark, export
     warehouse.warehouse_full_refresh(spark, source, rebuilt)
     assert contents(spark, caught_up) == contents(spark, rebuilt)
     assert old_files < set(open_tables(spark, caught_up)["dw_fact_order_line"].inputFiles())
+
+
+def test_catching_up_adds_old_lines_whose_product_or_shop_comes_later(spark, export, tmp_path):
+    market = tidy_market()
+    market["ord_dtl"] += [line(1, 3, 3), line(2, 3, 4)]
+    market["product"].append(product(3, shop_id=2))
+    caught_up, rebuilt = str(tmp_path / "caught_up"), str(tmp_path / "rebuilt")
+    warehouse.fact_order_line(spark, export(**market), caught_up)
+
+    market["product"].append(product(4))
+    market["shop"].append({"shop_id": 2, "shop_name": "Late Farm", "usr_id": 1})
+    source = export(**market)
+    counted = warehouse.fact_order_line_catch_up(spark, source, caught_up, date(2026, 6, 24))
+    assert tuples(counted, "lines_before line_count") == [(4, 6)]
+    warehouse.fact_order_line(spark, source, rebuilt)
+    assert contents(spark, caught_up) == contents(spark, rebuilt)
+
+
+@pytest.mark.parametrize("ingest", [intake.order_ingest, streaming.order_ingest_stream])
+def test_an_order_posted_over_orphan_lines_has_only_its_own(spark, export, tmp_path, ingest):
+    market = tidy_market(order_inbox=inbox(posted_order(123)))
+    market["ord_dtl"] += [line(123, 1), line(123, 2), line(124, 1)]
+    orders, star = str(tmp_path / "orders"), str(tmp_path / "star")
+    assert tuples(ingest(spark, export(**market), orders), "status") == [("accepted",)]
+    warehouse.warehouse_full_refresh(spark, orders, star)
+    facts = open_tables(spark, star)["dw_fact_order_line"].where("ord_id > 2")
+    assert tuples(facts, "ord_id seq line_amount") == [(123, 1, Decimal("199.80"))]
+    stored = open_tables(spark, orders)["ord_dtl"].where("ord_id > 2")
+    assert tuples(stored, "ord_id seq") == [(123, 1), (124, 1)]
+
+
+@pytest.mark.parametrize("view", [reports.order_line_flat, reports.campaign_product])
+def test_a_view_reads_warehouse_tables_even_when_given_source_tables(spark, export, view):
+    files = view(spark, export(**tidy_market())).inputFiles()
+    assert files and all("/dw_" in name for name in files)
+
+
+def test_a_refresh_keeps_permanent_views_current(spark, messy, export, tmp_path):
+    warehouse.warehouse_full_refresh(spark, export(), str(tmp_path), database="reporting")
+    assert spark.table("reporting.order_line_flat").collect() == []
+    warehouse.warehouse_full_refresh(spark, messy, str(tmp_path), database="reporting")
+    for view in ("order_line_flat", "campaign_product"):
+        assert_matches_sql(spark.newSession().table(f"reporting.{view}"), view, messy)
