@@ -71,14 +71,16 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
     _session, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         parse = _PARSERS.get(parameter.annotation, str)
+        flag = f"--{parameter.name.replace('_', '-')}"
         if parameter.annotation is Pacing:
             command.add_argument("--files-per-batch", type=int, action=_SetPacing)
             command.add_argument("--poll-seconds", type=float, action=_SetPacing)
-        elif parameter.default is parameter.empty:
-            command.add_argument(parameter.name, type=parse)
-        else:
-            flag = f"--{parameter.name.replace('_', '-')}"
+        elif parameter.default is not parameter.empty:
             command.add_argument(flag, type=parse, help=f"default: {parameter.default}")
+        elif parameter.kind is parameter.KEYWORD_ONLY:
+            command.add_argument(flag, type=parse, required=True)
+        else:
+            command.add_argument(parameter.name, type=parse)
     command.add_argument("--save", help="new folder for the result as Parquet; else it is shown")
 
 

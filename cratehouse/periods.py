@@ -1,10 +1,11 @@
-"""The reporting period that jobs assume unless they are given other dates."""
+"""The dates that jobs assume unless they are given others."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
-CLOSING_DAY = date(2026, 6, 30)
-LAST_WEEK_START = date(2026, 6, 24)
-LAST_FOUR_WEEKS_START = date(2026, 6, 3)
-LAST_MONTH_START = date(2026, 6, 1)
-LAST_QUARTER_START = date(2026, 4, 1)
-LAST_TWELVE_MONTHS_START = date(2025, 7, 1)
+WEEK = timedelta(days=7)
+QUARTER = timedelta(days=91)
+
+
+def today() -> date:
+    """The current day in UTC, the zone of all stored times."""
+    return datetime.now(UTC).date()

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.operators.itemsets import Baskets
+from cratehouse.session import job
 from cratehouse.sources.store import open_tables
 
 
+@job
 def bought_together(
     spark: SparkSession, source: str, count: int = 5, min_baskets: int = 3
 ) -> DataFrame:
@@ -36,6 +38,7 @@ def bought_together(
     )
 
 
+@job
 def frequent_bundles(
     spark: SparkSession, source: str, max_size: int = 4, min_baskets: int = 5
 ) -> DataFrame:

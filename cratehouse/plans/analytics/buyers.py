@@ -11,7 +11,7 @@ from cratehouse.functions.dates import order_month_start
 from cratehouse.functions.money import money_sum, order_net, ratio
 from cratehouse.operators.components import group_by_shared_tags
 from cratehouse.operators.ranking import Scan
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.store import open_tables
 
 SCORE_STEPS = 5
@@ -32,15 +32,19 @@ def buyer_activity(orders: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+@job
 def buyer_rfm_scores(
-    spark: SparkSession, source: str, as_of: date = periods.CLOSING_DAY
+    spark: SparkSession, source: str, as_of: date | None = None
 ) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and money spent.
 
     A score is 1 plus the number of whole fifths of all buyers that do strictly worse, so ties score
     alike. Buyers are not ranked one by one: the exact values at which each fifth is complete are
     read off the distributions, and every buyer is compared with those twelve numbers.
+
+    ``as_of`` defaults to today.
     """
+    as_of = as_of or periods.today()
     activity = buyer_activity(open_tables(spark, source)["ord_hdr"], as_of)
     buyers = materialize(activity.drop("gross_amount"))
     merits = {
@@ -64,6 +68,7 @@ def buyer_rfm_scores(
     )
 
 
+@job
 def buyer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Show how many buyers of each first-order month order again in each later month."""
     orders = open_tables(spark, source)["ord_hdr"].where(F.isnotnull("order_date"))
@@ -87,6 +92,7 @@ def buyer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Group accounts that share an email or phone, directly or through others, as one person.
 

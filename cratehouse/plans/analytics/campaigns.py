@@ -15,7 +15,7 @@ from cratehouse.operators.joins import splittable
 from cratehouse.operators.sets import stack
 from cratehouse.operators.spans import join_days, stretches
 from cratehouse.plans.sales import ordered_lines, sellable_products
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.store import Tables, open_tables
 
 PRODUCT_DAY = ["prd_id", "order_day"]
@@ -82,6 +82,7 @@ def _orders_per_campaign(lines: DataFrame, offered: DataFrame, listings: DataFra
     return stack(part.select("cmp_id", "order_count") for part in (through_anchor, through_others))
 
 
+@job
 def campaign_sales(spark: SparkSession, source: str) -> DataFrame:
     """Sum, for every campaign, the sales of its products on the days it ran.
 
@@ -111,6 +112,7 @@ def campaign_sales(spark: SparkSession, source: str) -> DataFrame:
     return every_campaign.select("cmp_id", *(or_zero(c).alias(c) for c in (*counts, "amount")))
 
 
+@job
 def line_best_campaign(spark: SparkSession, source: str) -> DataFrame:
     """Name, for each line sold during a campaign, the one with the best discount that day.
 
@@ -130,6 +132,7 @@ def line_best_campaign(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def campaign_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """List the pairs of campaigns that promote the same product on the same day.
 
@@ -158,6 +161,7 @@ def campaign_overlaps(spark: SparkSession, source: str) -> DataFrame:
     return per_pair.select("cmp_id_a", "cmp_id_b", "shared_products", "first_day", "last_day")
 
 
+@job
 def campaign_clash_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group campaigns that overlap on a product, directly or through others, to replan together.
 

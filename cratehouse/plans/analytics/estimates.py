@@ -9,7 +9,7 @@ from cratehouse.functions.money import MONEY, order_net
 from cratehouse.operators.sets import stack
 from cratehouse.operators.spans import days_spanned
 from cratehouse.plans.sales import sale_lines
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.store import open_tables
 
 # HyperLogLog with 2^14 registers: a standard error of 0.8% in at most 16 kB.
@@ -19,6 +19,7 @@ QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+@job
 def approx_buyers_per_shop(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each shop's distinct buyers per year and, with a null year, over all years.
 
@@ -35,6 +36,7 @@ def approx_buyers_per_shop(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def approx_active_buyers(spark: SparkSession, source: str, days: int = 90) -> DataFrame:
     """Estimate, for every day, the distinct buyers of that day and the ``days`` before it.
 
@@ -71,6 +73,7 @@ def approx_active_buyers(spark: SparkSession, source: str, days: int = 90) -> Da
     return windows.join(days_spanned(daily, "order_day"), "order_day", "left_semi")
 
 
+@job
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of each month's net order values.
 
@@ -89,6 +92,7 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return monthly.select("month_start", "order_count", *values)
 
 
+@job
 def approx_heavy_products(spark: SparkSession, source: str, share: float = 0.001) -> DataFrame:
     """Find the products that are on at least ``share`` of all order lines.
 

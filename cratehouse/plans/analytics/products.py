@@ -11,6 +11,7 @@ from cratehouse.functions.dates import order_day, order_month_start
 from cratehouse.functions.money import MONEY, MONEY_TOTAL, QUANTITY_TOTAL, money_sum, ratio
 from cratehouse.operators.ranking import Scan, top_per_group
 from cratehouse.plans.sales import ordered_lines, sellable_products
+from cratehouse.session import job
 from cratehouse.sources.store import open_tables
 
 # A product is in the first class whose share, in percent, the products before it have not reached.
@@ -18,6 +19,7 @@ ABC_SHARES = {"A": 80, "B": 95}
 LOW_RATING = 2
 
 
+@job
 def top_products_per_category(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
     """Rank the ``count`` best-selling products of each category and month, lower id on ties."""
     tables = open_tables(spark, source)
@@ -33,6 +35,7 @@ def top_products_per_category(spark: SparkSession, source: str, count: int = 10)
     return ranked.select(*chart, "sales_rank", "prd_id", "line_count", "amount")
 
 
+@job
 def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """Rank all products with positive sales, and class them by their cumulative share.
 
@@ -62,14 +65,18 @@ def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def stock_cover(
-    spark: SparkSession, source: str, as_of: date = periods.CLOSING_DAY, days: int = 91
+    spark: SparkSession, source: str, as_of: date | None = None, days: int = 91
 ) -> DataFrame:
     """Tell for every product how many days its stock lasts, and when it last sold.
 
     The rate of sale is that of the ``days`` days ending with ``as_of``. A product that did not sell
     then has no cover figure.
+
+    ``as_of`` defaults to today.
     """
+    as_of = as_of or periods.today()
     tables = open_tables(spark, source)
     day = F.col("order_day")
     recent_qty = F.when(day > as_of - timedelta(days), non_negative("qty"))
@@ -91,6 +98,7 @@ def stock_cover(
     )
 
 
+@job
 def price_against_catalog(spark: SparkSession, source: str) -> DataFrame:
     """Compare the unit prices that each product sold at with its catalogue price.
 
@@ -115,6 +123,7 @@ def price_against_catalog(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def product_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Summarize each product's ratings from 1 to 5, and show the latest comment among them.
 

@@ -7,10 +7,11 @@ from cratehouse.functions.cleaning import or_zero, review_rating
 from cratehouse.functions.dates import order_month_start
 from cratehouse.functions.money import money_sum, ratio
 from cratehouse.plans.sales import sale_lines
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.store import open_tables
 
 
+@job
 def shop_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Show every shop's range, sales, buyers and review mean beside the rating stored for it.
 
@@ -41,6 +42,7 @@ def shop_scorecard(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def shop_monthly_growth(spark: SparkSession, source: str) -> DataFrame:
     """Show each shop's monthly sales, its growth on the month before and its share of the market.
 

@@ -8,7 +8,7 @@ from cratehouse.functions.dates import order_day, order_month_start
 from cratehouse.functions.money import MONEY_TOTAL, QUANTITY_TOTAL, money_sum, order_net
 from cratehouse.operators.spans import days_spanned
 from cratehouse.plans.sales import sale_lines
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.codes import code_names
 from cratehouse.sources.store import open_tables
 
@@ -17,6 +17,7 @@ DAYS_PER_WEEK = 7
 PRIOR_YEAR_DAYS = 364
 
 
+@job
 def category_sales_by_period(spark: SparkSession, source: str) -> DataFrame:
     """Sum each category's dated sales by month, quarter, year and overall, for drilling down.
 
@@ -62,6 +63,7 @@ def category_sales_by_period(spark: SparkSession, source: str) -> DataFrame:
     return named.select(grain.alias("grain"), *period, "cat_id", "cat_name", *sums)
 
 
+@job
 def sales_daily_trend(spark: SparkSession, source: str) -> DataFrame:
     """Show net sales for every day, with the trailing week, month to date and prior year.
 
@@ -100,6 +102,7 @@ def sales_daily_trend(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def payment_shipping_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Sum sales by payment and shipping status, to show what is paid but unsent, and the reverse.
 

@@ -7,7 +7,7 @@ from cratehouse.operators.joins import touched_by
 from cratehouse.operators.ranking import first_per_group
 from cratehouse.operators.sequences import continue_sequence
 from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered, with_unknown_id
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.store import Draft, open_tables, working_copy
 
 OUTCOMES = "cmp_prd_entry_outcome"
@@ -37,6 +37,7 @@ def add_campaign_products(draft: Draft, feed: DataFrame) -> None:
     )
 
 
+@job
 def campaign_product_load(
     spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cratehouse.operators.joins import flag_known, splittable, touched_by
 from cratehouse.operators.sets import stack, stack_labelled
 from cratehouse.plans.intake.deliveries import unanswered, with_unknown_id
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources import rules
 from cratehouse.sources.schemas import AUDIT_TIMES, SOURCE_TABLES
 from cratehouse.sources.store import Draft, Tables, open_tables, working_copy
@@ -111,6 +111,7 @@ def _apply(draft: Draft, entity: str, edits: DataFrame) -> None:
     draft.replace(entity, stack([untouched, table.conform(written)]))
 
 
+@job
 def apply_catalog_edits(
     spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from cratehouse.operators.joins import flag_known
 from cratehouse.operators.ranking import Scan
 from cratehouse.operators.sequences import fill_sequence
 from cratehouse.plans.intake.deliveries import once_each
+from cratehouse.session import job
 from cratehouse.sources.rules import TEXT_LIMITS
 from cratehouse.sources.schemas import PRICE, SOURCE_TABLES
 from cratehouse.sources.store import open_tables
@@ -195,6 +196,7 @@ def _posted_order_id() -> Column:
     return as_number(F.col("doc.ord_id"), _HEADER_TYPES["ord_id"]).alias("ord_id")
 
 
+@job
 def order_doc_validation(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every request whether it is ``malformed``, ``bad_header``, ``bad_line`` or ``ok``.
 
@@ -206,6 +208,7 @@ def order_doc_validation(spark: SparkSession, source: str) -> DataFrame:
     return checked.select("doc_id", "verdict", "bad_line_index", line_count.alias("line_count"))
 
 
+@job
 def order_doc_headers(spark: SparkSession, source: str) -> DataFrame:
     """Show the header row that each request with lines stands for, valid or not.
 
@@ -216,6 +219,7 @@ def order_doc_headers(spark: SparkSession, source: str) -> DataFrame:
     return headers.select("doc_id", *HEADER_FIELDS)
 
 
+@job
 def order_doc_lines(spark: SparkSession, source: str) -> DataFrame:
     """Show the line rows that each request stands for, valid or not.
 
@@ -226,6 +230,7 @@ def order_doc_lines(spark: SparkSession, source: str) -> DataFrame:
     return lines.select("doc_id", "line_index", "ord_id", *LINE_FIELDS)
 
 
+@job
 def order_id_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """List the order ids that were posted more than once, or posted although already stored.
 

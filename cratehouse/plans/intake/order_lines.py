@@ -10,7 +10,7 @@ from cratehouse.operators.sequences import continue_sequence
 from cratehouse.operators.sets import stack_labelled
 from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered, with_unknown_id
 from cratehouse.plans.intake.documents import LINE_FIELDS
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.rules import is_out_of_range, is_too_long
 from cratehouse.sources.store import Draft, Tables, open_tables, working_copy
 
@@ -61,6 +61,7 @@ def _grant_numbers(entries: DataFrame, taken: DataFrame) -> DataFrame:
     return first_claims.join(taken, key, "left_anti").selectExpr("entry_id", "seq AS granted_seq")
 
 
+@job
 def order_line_append(
     spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
@@ -76,6 +77,7 @@ def order_line_append(
     return store[OUTCOMES]
 
 
+@job
 def price_lines(spark: SparkSession, source: str) -> DataFrame:
     """Stamp every offered line with its product's catalogue price in place of its own.
 
@@ -88,6 +90,7 @@ def price_lines(spark: SparkSession, source: str) -> DataFrame:
     return entries.join(prices, "prd_id", "left").select(*entries.columns, "unit_price", status)
 
 
+@job
 def union_line_batches(spark: SparkSession, source: str) -> DataFrame:
     """Show stored and offered lines as one table, with ``origin`` telling them apart.
 

@@ -22,7 +22,7 @@ from cratehouse.operators.joins import flag_known, sized_like, splittable, touch
 from cratehouse.plans.intake import documents
 from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered, with_unknown_id
 from cratehouse.plans.intake.documents import HEADER_FIELDS
-from cratehouse.session import in_parallel, materialize, scratch_location
+from cratehouse.session import in_parallel, job, materialize, scratch_location
 from cratehouse.sources.store import Draft, Tables, open_tables, working_copy
 
 OUTCOMES = "order_inbox_outcome"
@@ -139,6 +139,7 @@ def _set_aside_orphans(draft: Draft, new_orders: DataFrame) -> None:
         draft.replace("ord_dtl", stored.join(new_orders, "ord_id", "left_anti"))
 
 
+@job
 def order_ingest(
     spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
@@ -154,6 +155,7 @@ def order_ingest(
     return store[OUTCOMES]
 
 
+@job
 def order_refusal_reasons(spark: SparkSession, source: str) -> DataFrame:
     """Count the refused requests by status and reason, and how many of them were put right.
 

@@ -17,7 +17,7 @@ from cratehouse.functions.cleaning import non_negative, or_zero
 from cratehouse.functions.dates import midnight, moment, month_key
 from cratehouse.functions.money import ratio
 from cratehouse.operators.joins import splittable
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.codes import CANCELLED_PAY_STAT_ID
 from cratehouse.sources.store import open_tables
 
@@ -65,14 +65,18 @@ def _features() -> Column:
     return array_to_vector(F.expr(f"concat(array({measures}), {hours})"))
 
 
+@job
 def order_cancellation_risk(
-    spark: SparkSession, source: str, since: date = periods.LAST_QUARTER_START
+    spark: SparkSession, source: str, since: date | None = None
 ) -> DataFrame:
     """Give each order dated from ``since`` on its probability of cancellation, beside its outcome.
 
     The model learns from earlier orders only. If those were all cancelled, or none was, every
     order gets the same smoothed rate.
+
+    ``since`` defaults to 91 days ago.
     """
+    since = since or periods.today() - periods.QUARTER
     is_scored = F.col("order_date") >= moment(since)
     orders = open_tables(spark, source)["ord_hdr"].where(F.isnotnull("order_date")).withColumns(
         {

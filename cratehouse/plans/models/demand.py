@@ -15,7 +15,7 @@ from cratehouse.functions.cleaning import non_negative, or_zero
 from cratehouse.functions.dates import order_day
 from cratehouse.operators.spans import every_day
 from cratehouse.plans.sales import sale_lines
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.store import open_tables
 
 WEEKDAYS = range(7)
@@ -74,10 +74,11 @@ def fit_demand(history: DataFrame, start: date, half_life_weeks: float) -> DataF
     )
 
 
+@job
 def category_demand_forecast(
     spark: SparkSession,
     source: str,
-    start: date = periods.LAST_FOUR_WEEKS_START,
+    start: date | None = None,
     days: int = 28,
     half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
@@ -85,7 +86,10 @@ def category_demand_forecast(
 
     All lines dated before ``start`` inform the forecast, and no others. A line's weight halves with
     every ``half_life_weeks`` of its age.
+
+    ``start`` defaults to today.
     """
+    start = start or periods.today()
     sales = sale_lines(open_tables(spark, source))
     daily = materialize(sales.groupBy("cat_id", order_day()).agg(F.count("*").alias("lines")))
     fitted = fit_demand(daily.where(F.col("order_day") < start), start, half_life_weeks)

@@ -18,7 +18,7 @@ from cratehouse import periods
 from cratehouse.functions.dates import moment
 from cratehouse.operators.ranking import top_per_group
 from cratehouse.plans.sales import ordered_lines
-from cratehouse.session import in_parallel, materialize, materialize_all
+from cratehouse.session import in_parallel, job, materialize, materialize_all
 from cratehouse.sources.store import open_tables
 
 # Limits on the learned prior: from "history is all" to "popularity is all".
@@ -38,14 +38,18 @@ def fit_prior(repeat_rate: float | None, chance_rate: float) -> float:
     return min(max(weight, WEAKEST_PRIOR), STRONGEST_PRIOR)
 
 
+@job
 def product_recommendations(
-    spark: SparkSession, source: str, before: date = periods.LAST_MONTH_START, count: int = 10
+    spark: SparkSession, source: str, before: date | None = None, count: int = 10
 ) -> DataFrame:
     """Rank ``count`` products for every buyer, learning from the orders dated before ``before``.
 
     Products that a buyer never bought rank by popularity alone, so their own products and the
     ``count`` most popular ones are the only candidates, and the ranking is still exact.
+
+    ``before`` defaults to today.
     """
+    before = before or periods.today()
     lines = ordered_lines(open_tables(spark, source)).where(F.col("order_date") < moment(before))
     purchases = lines.select("ord_id", "usr_id", "prd_id").distinct()
     bought = F.count("*").cast("double").alias("bought")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cratehouse import periods
 from cratehouse.plans.analytics.buyers import buyer_activity
-from cratehouse.session import in_parallel, materialize
+from cratehouse.session import in_parallel, job, materialize
 from cratehouse.sources.store import open_tables
 
 MEASURES = ("recency_days", "order_count", "gross_amount")
@@ -28,10 +28,11 @@ def _standardized(buyers: DataFrame) -> list[Column]:
     ]
 
 
+@job
 def buyer_segments(
     spark: SparkSession,
     source: str,
-    as_of: date = periods.CLOSING_DAY,
+    as_of: date | None = None,
     segments: int = 5,
     seed: int = 42,
 ) -> DataFrame:
@@ -40,7 +41,10 @@ def buyer_segments(
     Segments are numbered from the lowest spending to the highest. The centres are fitted on a grid
     of a tenth of a standard deviation, each cell weighted by its buyers, so the iterations cost the
     same however many buyers there are. Every buyer is then assigned by their exact position.
+
+    ``as_of`` defaults to today.
     """
+    as_of = as_of or periods.today()
     activity = buyer_activity(open_tables(spark, source)["ord_hdr"], as_of)
     buyers = materialize(activity.select("usr_id", *MEASURES))
     position = _standardized(buyers)

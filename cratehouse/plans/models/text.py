@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cratehouse import periods
 from cratehouse.functions.cleaning import review_rating, tidy
 from cratehouse.functions.dates import moment
+from cratehouse.session import job
 from cratehouse.sources.codes import codes
 from cratehouse.sources.store import open_tables
 
@@ -43,6 +44,7 @@ def classify(examples: DataFrame, unlabelled: DataFrame, classes: list[int]) ->
     return scored.select(*unlabelled.columns, vector_to_array("probability").alias("chances"))
 
 
+@job
 def suggest_product_category(spark: SparkSession, source: str) -> DataFrame:
     """Suggest a category for every edit that lists a new product, beside the one submitted.
 
@@ -73,14 +75,18 @@ def suggest_product_category(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def rating_from_comment(
-    spark: SparkSession, source: str, since: date = periods.LAST_QUARTER_START
+    spark: SparkSession, source: str, since: date | None = None
 ) -> DataFrame:
     """Estimate a rating from 1 to 5 for every comment stored from ``since`` on, rated or not.
 
     The model learns whole stars from earlier rated comments. The estimate is the mean of the stars
     weighted by their chances, so an ambiguous comment lands in between.
+
+    ``since`` defaults to 91 days ago.
     """
+    since = since or periods.today() - periods.QUARTER
     lines = open_tables(spark, source)["ord_dtl"].where(tidy("comment_text").isNotNull())
     commented = lines.withColumn("words", words("comment_text"))
     is_recent = F.col("created_at") >= moment(since)

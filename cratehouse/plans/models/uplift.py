@@ -20,7 +20,7 @@ from cratehouse.operators.sets import stack
 from cratehouse.operators.spans import join_days, stretches
 from cratehouse.plans.analytics.campaigns import PRODUCT_DAY, offers
 from cratehouse.plans.sales import ordered_lines, sellable_products
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.store import open_tables
 
 # A day's level starts from this many lines at the typical level, so that a few stray sales cannot
@@ -114,6 +114,7 @@ def _usual_sales(running: DataFrame, daily: DataFrame, market: _Market) -> DataF
     return per_product.select("prd_id", "usual_lines", "usual_amount", "usual_exposure")
 
 
+@job
 def campaign_uplift(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how much each campaign raised its products' sales above their usual level.
 

@@ -20,10 +20,12 @@ from cratehouse.operators.joins import flag_known
 from cratehouse.operators.sets import aggregate_into_rows, stack_labelled
 from cratehouse.plans.sales import sale_lines
 from cratehouse.plans.warehouse.model import CLEANING_RULES
+from cratehouse.session import job
 from cratehouse.sources.codes import codes
 from cratehouse.sources.store import open_tables
 
 
+@job
 def cleaning_impact(spark: SparkSession, source: str) -> DataFrame:
     """Count, for every column that the refresh cleans, the values that it silently changes.
 
@@ -49,6 +51,7 @@ def cleaning_impact(spark: SparkSession, source: str) -> DataFrame:
     return stack_labelled("table_name", counted)
 
 
+@job
 def dropped_lines_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the lines that never reach the line fact, with the amount lost and the reason.
 
@@ -68,6 +71,7 @@ def dropped_lines_audit(spark: SparkSession, source: str) -> DataFrame:
     return dropped.select("ord_id", "seq", "prd_id", reason.alias("reason"), amount)
 
 
+@job
 def header_line_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Find the orders that make the daily report and the line reports disagree.
 
@@ -95,6 +99,7 @@ def header_line_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def category_type_mismatch(spark: SparkSession, source: str) -> DataFrame:
     """Find products filed under another category than their type's, and the sales at stake.
 
@@ -119,6 +124,7 @@ def category_type_mismatch(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def late_orders_by_day(spark: SparkSession, source: str) -> DataFrame:
     """Show how much of each day's sales was stored on a later day, and so changed sent reports."""
     orders = open_tables(spark, source)["ord_hdr"].where(F.isnotnull("order_date"))

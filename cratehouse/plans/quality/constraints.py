@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cratehouse.functions.logic import any_of
 from cratehouse.operators.sets import aggregate_into_rows, repeated_keys, stack, stack_labelled
 from cratehouse.plans.intake import campaign_products, order_lines
+from cratehouse.session import job
 from cratehouse.sources import rules
 from cratehouse.sources.codes import codes
 from cratehouse.sources.schemas import INPUT_TABLES, SOURCE_TABLES, TABLES
@@ -53,6 +54,7 @@ def _edit_requirements() -> Iterable[RowRule]:
             yield column, "required", is_write & rules.lacks("catalog_edit", column)
 
 
+@job
 def check_required_values(spark: SparkSession, source: str) -> DataFrame:
     """Report each required value that is null or empty. Text of only spaces is a value."""
     row_rules = {
@@ -63,6 +65,7 @@ def check_required_values(spark: SparkSession, source: str) -> DataFrame:
     return _breaches(open_tables(spark, source), row_rules).drop("rule_name")
 
 
+@job
 def check_value_limits(spark: SparkSession, source: str) -> DataFrame:
     """Report feed values that their columns cannot hold.
 
@@ -83,6 +86,7 @@ def check_value_limits(spark: SparkSession, source: str) -> DataFrame:
     return _breaches(open_tables(spark, source), row_rules)
 
 
+@job
 def check_stored_text_lengths(spark: SparkSession, source: str) -> DataFrame:
     """Measure every text column of the source tables against its limit in UTF-8 bytes.
 
@@ -108,6 +112,7 @@ def check_stored_text_lengths(spark: SparkSession, source: str) -> DataFrame:
     return stack_labelled("table_name", measured)
 
 
+@job
 def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     """Report keys that come more than once in a source table or feed.
 
@@ -122,6 +127,7 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     return stack_labelled("table_name", repeats)
 
 
+@job
 def check_unique_values(spark: SparkSession, source: str) -> DataFrame:
     """Report values that must be unique but have several holders, pending feed rows included.
 
@@ -144,6 +150,7 @@ def check_unique_values(spark: SparkSession, source: str) -> DataFrame:
     return stack_labelled("rule_name", repeats).withColumnRenamed("copies", "holders")
 
 
+@job
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Report ids that point at no row, on all fourteen foreign keys, with how many rows hold each.
 

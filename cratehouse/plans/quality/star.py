@@ -8,7 +8,7 @@ from cratehouse.operators.joins import flag_known
 from cratehouse.operators.sets import stack
 from cratehouse.plans.warehouse.loading import CALENDAR, LINE_FACT, UnstoredStar, open_star
 from cratehouse.plans.warehouse.model import DIMENSIONS
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.schemas import STAR_TABLES
 
 # Star table -> column -> the table and column that reports join it to.
@@ -49,6 +49,7 @@ def _verdict(table: str, rule: str, key: list[str], per_key: DataFrame, broken:
     )
 
 
+@job
 def check_star_integrity(spark: SparkSession, source: str) -> DataFrame:
     """Check that every key of the star is ``unique`` and that every join of a report ``resolves``.
 

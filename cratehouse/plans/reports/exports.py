@@ -18,7 +18,7 @@ from cratehouse.operators.ranking import number_rows
 from cratehouse.plans.warehouse import loading
 from cratehouse.plans.warehouse.loading import LINE_FACT, LOOKUP_KINDS, ORDER_FACT, open_star
 from cratehouse.plans.warehouse.model import PRODUCT, SHOP, facts_dated
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.codes import CODE_COLUMNS
 from cratehouse.sources.json_export import export_json
 from cratehouse.sources.store import Tables
@@ -67,18 +67,22 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     )
 
 
+@job
 def sales_daily(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = periods.CLOSING_DAY,
+    as_of: date | None = None,
     days: float | str = SALES_DAYS,
 ) -> DataFrame:
     """Export gross, discount, net and number of orders per day, from ``days`` before ``as_of`` on.
 
     Orders count whatever their payment status; days without orders have no row. Writes JSON Lines
     to the new folder ``output``, oldest day first, and returns what was written.
+
+    ``as_of`` defaults to today.
     """
+    as_of = as_of or periods.today()
     orders = open_star(spark, source, [ORDER_FACT])[ORDER_FACT]
     recent = facts_dated(orders, period_start(as_of, number_or(days, SALES_DAYS)))
     return export_json(daily_sales(recent).orderBy("order_day"), output)
@@ -114,11 +118,12 @@ def _day_that_fills(lines: DataFrame, limit: int) -> date | None:
     return None
 
 
+@job
 def order_line_extract(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: date = periods.CLOSING_DAY,
+    as_of: date | None = None,
     days: float | str = EXTRACT_DAYS,
     limit: float | str = EXTRACT_LIMIT,
 ) -> DataFrame:
@@ -130,7 +135,10 @@ def order_line_extract(
     A count per day first finds how few days are enough to fill the limit. Only those are ranked,
     by a distributed sort because even one day can be huge, and only the lines that make the cut are
     joined to the dimensions.
+
+    ``as_of`` defaults to today.
     """
+    as_of = as_of or periods.today()
     star = open_star(spark, source, (*loading.LINE_FACT_WITH_KEYS, ORDER_FACT, *LOOKUP_KINDS))
     start = period_start(as_of, number_or(days, EXTRACT_DAYS))
     row_limit = max(math.floor(number_or(limit, EXTRACT_LIMIT)), 0)

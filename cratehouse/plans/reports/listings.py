@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratehouse.session import job
 from cratehouse.sources.codes import code_names
 from cratehouse.sources.store import open_tables
 
 
+@job
 def receipts(spark: SparkSession, source: str) -> DataFrame:
     """List every order's lines with customer, shop and product, in receipt order.
 
@@ -35,6 +37,7 @@ def receipts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def campaign_periods(spark: SparkSession, source: str) -> DataFrame:
     """List the campaigns by id with the name of their period; those with none are left out."""
     tables = open_tables(spark, source)

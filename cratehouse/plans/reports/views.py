@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse.plans.warehouse.loading import stored_star
 from cratehouse.plans.warehouse.views import CAMPAIGN_PRODUCT, ORDER_LINE_FLAT
+from cratehouse.session import job
 
 
+@job
 def order_line_flat(spark: SparkSession, source: str) -> DataFrame:
     """Offer every order line with all its attributes as the view ``order_line_flat``.
 
@@ -20,6 +22,7 @@ def order_line_flat(spark: SparkSession, source: str) -> DataFrame:
     return ORDER_LINE_FLAT.offer(stored_star(spark, source, ORDER_LINE_FLAT.tables))
 
 
+@job
 def campaign_product(spark: SparkSession, source: str) -> DataFrame:
     """Offer each campaign with each of its products as the view ``campaign_product``.
 

@@ -10,13 +10,14 @@ from cratehouse.functions.cleaning import or_zero
 from cratehouse.functions.draws import draw_below, draw_distinct_below
 from cratehouse.operators.joins import splittable
 from cratehouse.operators.ranking import Scan, number_rows
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.codes import codes
 from cratehouse.sources.store import open_tables
 
 SEED = 42
 
 
+@job
 def pick_type_per_product(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
     """Draw one product type for every product, evenly among the types of its category.
 
@@ -30,6 +31,7 @@ def pick_type_per_product(spark: SparkSession, source: str, seed: int = SEED) ->
     return products.select("prd_id", "cat_id", F.get("choices", drawn).alias("picked_type_id"))
 
 
+@job
 def draw_campaign_products(
     spark: SparkSession, source: str, seed: int = SEED, fewest: int = 5, most: int = 15
 ) -> DataFrame:

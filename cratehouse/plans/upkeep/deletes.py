@@ -8,24 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse import periods
 from cratehouse.functions.cleaning import or_zero
 from cratehouse.functions.dates import moment
 from cratehouse.operators.sets import stack
 from cratehouse.plans.upkeep.ids import IdRange
+from cratehouse.session import job
 from cratehouse.sources.rules import FOREIGN_KEYS, Parent, pointing_rows
 from cratehouse.sources.schemas import SOURCE_TABLES
 from cratehouse.sources.store import TableStore, working_copy
 
-# Takes a trial installation back to the few rows it was set up with.
-TRIAL_RESET = {
-    "usr_type": IdRange(4),
-    "app_user": IdRange(4),
-    "product": IdRange(3),
-    "ord_hdr": IdRange(3),
-    "campaign": IdRange(3),
-}
-
 
 @dataclass(frozen=True)
 class DeleteOutcome:
@@ -84,11 +75,9 @@ def delete_where(store: TableStore, target: str, condition: Column) -> DeleteOut
     return DeleteOutcome(target, matched, blocked, "done", total - matched)
 
 
+@job
 def guarded_deletes(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    deletes: Mapping[str, IdRange] = TRIAL_RESET,
+    spark: SparkSession, source: str, output: str | None = None, *, deletes: Mapping[str, IdRange]
 ) -> DataFrame:
     """Delete ranges of ids from a copy of the source tables at ``output``, one after another.
 
@@ -122,11 +111,9 @@ def purge(store: TableStore, cutoff: date | None) -> None:
         draft.replace("ord_hdr", headers)
 
 
+@job
 def purge_orders(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    cutoff: date | None = periods.LAST_TWELVE_MONTHS_START,
+    spark: SparkSession, source: str, output: str | None = None, *, cutoff: date | None
 ) -> DataFrame:
     """Purge old orders from a copy of the order tables at ``output``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.cleaning import or_zero
 from cratehouse.operators.sets import stack_labelled
+from cratehouse.session import job
 from cratehouse.sources.schemas import SOURCE_TABLES
 from cratehouse.sources.store import open_tables
 
@@ -36,6 +37,7 @@ def next_id(column: str) -> Column:
     return (or_zero(F.max(column)) + 1).alias("next_id")
 
 
+@job
 def next_ids(spark: SparkSession, source: str) -> DataFrame:
     """Give the next free id of each table, and the next line number of each order and campaign.
 
@@ -52,6 +54,7 @@ def next_ids(spark: SparkSession, source: str) -> DataFrame:
     return stack_labelled("table_name", free).select("table_name", "parent_id", "next_id")
 
 
+@job
 def orders_by_key(
     spark: SparkSession, source: str, selections: Mapping[str, IdRange] = SPOT_CHECKS
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cratehouse.functions.dates import moment
 from cratehouse.operators.ranking import first_rows
 from cratehouse.plans.upkeep.ids import next_id
+from cratehouse.session import job
 from cratehouse.sources.codes import SELLER_TYPE_ID
 from cratehouse.sources.schemas import with_audit_times
 from cratehouse.sources.store import Tables, open_tables, working_copy
@@ -25,17 +26,20 @@ def _shopless_sellers(tables: Tables) -> DataFrame:
     return _sellers(tables).join(owners, "usr_id", "left_anti")
 
 
+@job
 def sellers_without_shop(spark: SparkSession, source: str) -> DataFrame:
     """List the sellers who cannot sell yet, because no shop names them as its owner."""
     return _shopless_sellers(open_tables(spark, source)).select("usr_id", "username", "name")
 
 
+@job
 def first_sellers(spark: SparkSession, source: str, count: int = 20) -> DataFrame:
     """Number the ``count`` sellers with the lowest ids, whether or not they have a shop."""
     sellers = _sellers(open_tables(spark, source)).select("usr_id", "username")
     return first_rows(sellers, "seller_no", "usr_id", count)
 
 
+@job
 def provision_shops(
     spark: SparkSession,
     source: str,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.operators.ranking import first_per_group
 from cratehouse.plans.warehouse.model import CAMPAIGN, DIMENSIONS, PRODUCT, SHOP, Dimension
+from cratehouse.session import job
 from cratehouse.sources.schemas import SOURCE_TABLES
 from cratehouse.sources.store import Tables, TableStore, open_store, open_tables
 
@@ -58,6 +59,7 @@ def _merge_before_and_after_edits(
     return final.join(first_keys, dimension.natural_key, "left").select(key, "first_key", *others)
 
 
+@job
 def merge_dim_shop(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the edited shops into their dimension, which starts from the stored shops if new.
 
@@ -67,6 +69,7 @@ def merge_dim_shop(spark: SparkSession, source: str, warehouse: str | None = Non
     return _merge_before_and_after_edits(spark, source, warehouse, SHOP)
 
 
+@job
 def merge_dim_product(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the edited products into their dimension, which starts from the stored ones if new.
 
@@ -76,6 +79,7 @@ def merge_dim_product(spark: SparkSession, source: str, warehouse: str | None =
     return _merge_before_and_after_edits(spark, source, warehouse, PRODUCT)
 
 
+@job
 def merge_dim_campaign(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the edited campaigns into their dimension, which starts from the stored ones if new.
 
@@ -85,6 +89,7 @@ def merge_dim_campaign(spark: SparkSession, source: str, warehouse: str | None =
     return _merge_before_and_after_edits(spark, source, warehouse, CAMPAIGN)
 
 
+@job
 def product_dimension_changes(spark: SparkSession, source: str) -> DataFrame:
     """Preview what the pending edits would do to the product dimension, without writing.
 

@@ -14,7 +14,7 @@ from cratehouse.operators.joins import touched_by
 from cratehouse.operators.sets import stack
 from cratehouse.plans.warehouse import loading, model
 from cratehouse.plans.warehouse.loading import CALENDAR, LINE_FACT, ORDER_FACT
-from cratehouse.session import in_parallel, materialize
+from cratehouse.session import in_parallel, job, materialize
 from cratehouse.sources.schemas import MONTH_PARTITION, STAR_TABLES
 from cratehouse.sources.store import Draft, Tables, TableStore, open_store, open_tables
 
@@ -79,18 +79,22 @@ def _append_missing(draft: Draft, fact: str, candidates: DataFrame) -> None:
     draft.append(fact, candidates.join(loaded, key, "left_anti"))
 
 
+@job
 def fact_order_line_catch_up(
     spark: SparkSession,
     source: str,
     warehouse: str | None = None,
-    since: date = periods.LAST_WEEK_START,
+    since: date | None = None,
 ) -> DataFrame:
     """Bring the line fact up to date by appending what was stored from ``since`` on.
 
     A warehouse without a line fact is first loaded with everything stored before then. No stored
     file is rewritten, and a second run adds nothing. Returns, per order day, the number of lines
     before the catch-up and the number and amount after it.
+
+    ``since`` defaults to a week ago.
     """
+    since = since or periods.today() - periods.WEEK
     tables, store = open_tables(spark, source), open_store(spark, warehouse)
     if LINE_FACT not in store:
         is_old = F.col("created_at") < moment(since)

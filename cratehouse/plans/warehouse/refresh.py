@@ -16,7 +16,7 @@ from cratehouse.plans.warehouse.loading import LINE_FACT, ORDER_FACT
 from cratehouse.plans.warehouse.model import SHOP
 from cratehouse.plans.warehouse.staging import staging_steps
 from cratehouse.plans.warehouse.views import register_views
-from cratehouse.session import Background, in_parallel
+from cratehouse.session import Background, in_parallel, job
 from cratehouse.sources.schemas import STAGED_AS, STAR_TABLES
 from cratehouse.sources.store import Snapshot, TableStore, open_store, open_tables, working_copy
 
@@ -43,6 +43,7 @@ def _first_load(warehouse: TableStore, source: Snapshot) -> None:
         refresh(warehouse, source)
 
 
+@job
 def warehouse_full_refresh(
     spark: SparkSession, source: str, warehouse: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -66,6 +67,7 @@ def warehouse_full_refresh(
     return stack_labelled("table_name", {name: account(name) for name in names})
 
 
+@job
 def warehouse_refresh_after_edits(
     spark: SparkSession, source: str, warehouse: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -95,6 +97,7 @@ def warehouse_refresh_after_edits(
     return compared.select("shop_id", *(or_zero(name).alias(name) for name in figures))
 
 
+@job
 def append_orders_and_refresh(
     spark: SparkSession, source: str, warehouse: str | None = None, output: str | None = None
 ) -> DataFrame:

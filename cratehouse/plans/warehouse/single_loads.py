@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse.operators.sets import stack_labelled
 from cratehouse.plans.warehouse import loading
+from cratehouse.session import job
 from cratehouse.sources.codes import CODE_COLUMNS
 from cratehouse.sources.schemas import AUDIT, MONTH_PARTITION
 from cratehouse.sources.store import TableStore, open_store, open_tables
@@ -20,6 +21,7 @@ def _reload(
     return store
 
 
+@job
 def lookup_dims(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Reload the category, product type, payment status and shipping status dimensions.
 
@@ -35,6 +37,7 @@ def lookup_dims(spark: SparkSession, source: str, warehouse: str | None = None)
     return stacked.select("table_name", "code_id", "name", "cat_id", *AUDIT)
 
 
+@job
 def dim_date(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Reload the calendar, from the first order or campaign start to the last order or end.
 
@@ -43,6 +46,7 @@ def dim_date(spark: SparkSession, source: str, warehouse: str | None = None) ->
     return _reload(spark, source, warehouse, [loading.CALENDAR])[loading.CALENDAR]
 
 
+@job
 def bridge_campaign_product(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -50,6 +54,7 @@ def bridge_campaign_product(
     return _reload(spark, source, warehouse, [loading.BRIDGE])[loading.BRIDGE]
 
 
+@job
 def fact_order(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Reload the order fact: every order with a date key and totals that are never negative.
 
@@ -59,6 +64,7 @@ def fact_order(spark: SparkSession, source: str, warehouse: str | None = None) -
     return store[loading.ORDER_FACT].drop(MONTH_PARTITION)
 
 
+@job
 def fact_order_line(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Merge the shop and product dimensions, then reload the line fact with their keys.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.operators.sets import aggregate_into_rows, stack_labelled
-from cratehouse.session import in_parallel
+from cratehouse.session import in_parallel, job
 from cratehouse.sources.schemas import STAGED_AS
 from cratehouse.sources.store import Draft, Snapshot, open_store, open_tables
 
@@ -32,6 +32,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
     return aggregate_into_rows(rows, map(F.expr, profiles))
 
 
+@job
 def stage_snapshot(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Replace the six staging tables and account for what they now hold.
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, wraps
 from typing import Generic, TypeVar
 from urllib.parse import urlparse
 
@@ -47,6 +47,17 @@ def prefer_skew_splitting(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_EVERY_SKEWED_JOIN, "true")
 
 
+def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an entry point. Only those touch the session's settings; operators and readers don't."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        prefer_skew_splitting(spark)
+        return function(spark, *arguments, **options)
+
+    return run
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the duration of a block."""

@@ -10,7 +10,7 @@ from cratehouse.plans.intake.campaign_products import PAIR
 from cratehouse.plans.warehouse.catalog import latest_edits
 from cratehouse.plans.warehouse.loading import BRIDGE
 from cratehouse.plans.warehouse.model import PRODUCT, clean_product
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.schemas import AUDIT_TIMES
 from cratehouse.sources.store import Draft, Tables, open_store, open_tables
 from cratehouse.streaming.runner import UNTIL_CAUGHT_UP, Pacing, arrivals, run_stream
@@ -42,6 +42,7 @@ def _apply_edits(draft: Draft, batch: DataFrame) -> None:
         draft.replace_all(**{DIMENSION: current_products(draft), RECENT: recent.limit(0)})
 
 
+@job
 def dim_product_stream(
     spark: SparkSession,
     source: str,
@@ -68,6 +69,7 @@ def dim_product_stream(
     return current_products(store).drop(*AUDIT_TIMES)
 
 
+@job
 def campaign_bridge_stream(
     spark: SparkSession,
     source: str,

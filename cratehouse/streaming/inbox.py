@@ -9,12 +9,14 @@ from cratehouse.operators.sets import stack
 from cratehouse.plans.intake.deliveries import unanswered
 from cratehouse.plans.intake.documents import parse_requests
 from cratehouse.plans.intake.orders import OUTCOMES, ingest_orders
+from cratehouse.session import job
 from cratehouse.sources.store import Draft, open_store, working_copy
 from cratehouse.streaming.runner import UNTIL_CAUGHT_UP, Pacing, arrivals, run_stream
 
 HOURLY_COUNTS = ("deliveries", "requests", "malformed", "lines_posted")
 
 
+@job
 def order_ingest_stream(
     spark: SparkSession,
     source: str,
@@ -50,6 +52,7 @@ def _count_requests(draft: Draft, batch: DataFrame) -> None:
     draft.append("live_seen_request", fresh)
 
 
+@job
 def inbox_hourly_stream(
     spark: SparkSession,
     source: str,

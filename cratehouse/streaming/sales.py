@@ -9,7 +9,7 @@ from cratehouse.operators.joins import touched_by
 from cratehouse.operators.sets import stack, stack_labelled
 from cratehouse.plans.reports.exports import daily_sales
 from cratehouse.plans.sales import sellable_products
-from cratehouse.session import materialize
+from cratehouse.session import job, materialize
 from cratehouse.sources.schemas import MONTH_PARTITION, TABLES
 from cratehouse.sources.store import Draft, Tables, open_store, open_tables
 from cratehouse.streaming.runner import UNTIL_CAUGHT_UP, Pacing, arrivals, run_stream
@@ -24,6 +24,7 @@ RELEASED = "live_released_line"
 FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
 
 
+@job
 def sales_daily_stream(
     spark: SparkSession,
     source: str,
@@ -77,6 +78,7 @@ def waiting_lines(tables: Tables) -> DataFrame:
     return tables[WAITING].join(tables[RELEASED], ["ord_id", "seq"], "left_anti")
 
 
+@job
 def fact_order_line_stream(
     spark: SparkSession,
     source: str,

@@ -11,9 +11,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 import cratehouse
+from cratehouse.cli import JOBS
+from cratehouse.plans import half_year_close
 from cratehouse.sources.schemas import INPUT_TABLES, TABLES
 
 SQL_FILES = {path.stem: path for path in sorted(Path(cratehouse.__file__).parent.rglob("*.sql"))}
+# Every job as a function of session and source alone, with the dates that its SQL assumes.
+CLOSING_JOBS = {name: getattr(half_year_close, name, job) for name, job in JOBS.items()}
 
 # Keeps even tiny tables in many partitions and unbroadcast, as large ones would be.
 SCATTERED = {

@@ -4,9 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from cratehouse.cli import JOBS
 from cratehouse.session import changed_settings
-from tests.support import SCATTERED, SQL_FILES, assert_matches_sql, write_export
+from tests.support import CLOSING_JOBS, SCATTERED, SQL_FILES, assert_matches_sql, write_export
 
 # Results must not depend on the session: this zone skips an hour in spring.
 UNUSUAL_SESSION = {
@@ -29,7 +28,7 @@ def comparisons(request, spark, sample_data, messy, tmp_path_factory):
     }
 
     def compare(job: str) -> None:
-        assert_matches_sql(JOBS[job](spark, export), job, export)
+        assert_matches_sql(CLOSING_JOBS[job](spark, export), job, export)
 
     settings = UNUSUAL_SESSION if request.param == "messy" else {}
     with changed_settings(spark, settings), ThreadPoolExecutor(max_workers=4) as pool:

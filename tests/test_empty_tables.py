@@ -2,12 +2,11 @@
 
 import pytest
 
-from cratehouse.cli import JOBS
-from tests.support import SQL_FILES
+from tests.support import CLOSING_JOBS, SQL_FILES
 
 ROW_PER_TABLE = {"extract_tables", "check_star_integrity"}
 
 
-@pytest.mark.parametrize("job", sorted(JOBS.keys() - SQL_FILES.keys() - ROW_PER_TABLE))
+@pytest.mark.parametrize("job", sorted(CLOSING_JOBS.keys() - SQL_FILES.keys() - ROW_PER_TABLE))
 def test_no_rows_in_no_rows_out(spark, export, job):
-    assert JOBS[job](spark, export()).collect() == []
+    assert CLOSING_JOBS[job](spark, export()).collect() == []

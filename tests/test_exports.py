@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from cratehouse import periods
 from cratehouse.plans import reports, warehouse
+from cratehouse.plans.half_year_close import CLOSING_DAY
 from cratehouse.plans.reports.exports import number_or
 from tests.markets import header, tidy_market
 from tests.support import SQL_FILES, duck, tuples
@@ -27,7 +29,7 @@ def test_what_is_no_number_means_the_default(value, number):
 def test_daily_sales_start_at_midnight_and_have_no_end(spark, export, tmp_path):
     dates = ["2030-01-01", "2026-06-27T23:59:59", "2026-06-28T00:00:00", None]
     orders = [header(n, day, total_amount=5, total_discount=7) for n, day in enumerate(dates)]
-    reports.sales_daily(spark, export(ord_hdr=orders), str(tmp_path / "out"), days="2")
+    reports.sales_daily(spark, export(ord_hdr=orders), str(tmp_path / "out"), CLOSING_DAY, "2")
     figures = {"GROSS_AMOUNT": 5, "TOTAL_DISCOUNT": 7, "NET_AMOUNT": -2, "ORDER_COUNT": 1}
     wanted = [{"ORDER_DAY": day, **figures} for day in ("2026-06-28", "2030-01-01")]
     assert exported(tmp_path / "out") == wanted
@@ -35,7 +37,8 @@ def test_daily_sales_start_at_midnight_and_have_no_end(spark, export, tmp_path):
 
 @pytest.mark.parametrize("limit", [37, "-1", "1e12"])
 def test_the_extract_is_written_newest_first(spark, messy, scattered, tmp_path, limit):
-    result = reports.order_line_extract(spark, messy, str(tmp_path / "out"), limit=limit)
+    output = str(tmp_path / "out")
+    result = reports.order_line_extract(spark, messy, output, CLOSING_DAY, limit=limit)
     newest = duck(messy).sql(SQL_FILES["order_line_extract"].read_text()).fetchall()
     wanted = [(*row[:3], row[3].isoformat()) for row in newest[: max(int(float(limit)), 0)]]
 
@@ -51,7 +54,15 @@ def test_a_trailing_period_does_not_open_earlier_months(spark, export, tmp_path)
     (old_file,) = tmp_path.glob("dw_fact_order/*/order_month=202502/*.parquet")
     # Deliberately corrupted for the test: reading this file would fail the job.
     old_file.write_bytes(b"not parquet")
-    assert tuples(reports.sales_daily(spark, str(tmp_path)), "order_day") == [(date(2026, 6, 1),)]
+    recent = reports.sales_daily(spark, str(tmp_path), as_of=CLOSING_DAY)
+    assert tuples(recent, "order_day") == [(date(2026, 6, 1),)]
+
+
+def test_a_scheduled_export_moves_with_the_calendar(spark, export, monkeypatch):
+    source = export(ord_hdr=[header(1, "2031-03-01"), header(2, "2031-03-02")])
+    for today, days_exported in ((date(2031, 3, 8), 2), (date(2031, 3, 9), 1)):
+        monkeypatch.setattr(periods, "today", lambda today=today: today)
+        assert reports.sales_daily(spark, source, days=7).count() == days_exported
 
 
 def test_an_export_never_replaces_an_existing_folder(spark, export, tmp_path):

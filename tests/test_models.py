@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
+from cratehouse.plans import half_year_close as close
 from cratehouse.plans import models
 from cratehouse.plans.models.demand import fit_demand
 from tests.markets import header, line, messy_market, product, tidy_market
@@ -18,7 +19,7 @@ def sample(sample_data) -> str:
 
 
 def test_recommendations_beat_the_best_sellers(spark, sample):
-    db = duck(sample, offer=models.product_recommendations(spark, sample))
+    db = duck(sample, offer=close.product_recommendations(spark, sample))
     db.sql(
         """
         CREATE VIEW bought AS
@@ -43,7 +44,7 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
 
 
 def test_the_forecast_beats_the_recent_mean(spark, sample):
-    db = duck(sample, forecast=models.category_demand_forecast(spark, sample))
+    db = duck(sample, forecast=close.category_demand_forecast(spark, sample))
     error, plain_error, miscounted = db.sql(
         """
         WITH daily AS (
@@ -64,7 +65,7 @@ def test_the_forecast_beats_the_recent_mean(spark, sample):
 
 
 def test_cancellation_risk_ranks_well_and_is_calibrated(spark, sample):
-    scored = models.order_cancellation_risk(spark, sample).toPandas()
+    scored = close.order_cancellation_risk(spark, sample).toPandas()
     lost, kept = scored.cancelled.sum(), (~scored.cancelled).sum()
     rank_sum = scored.risk.rank()[scored.cancelled].sum()
     assert (rank_sum - lost * (lost + 1) / 2) / (lost * kept) >= 0.62
@@ -73,7 +74,7 @@ def test_cancellation_risk_ranks_well_and_is_calibrated(spark, sample):
 
 
 def test_five_segments_explain_most_of_the_spread(spark, sample):
-    buyers = models.buyer_segments(spark, sample).toPandas()
+    buyers = close.buyer_segments(spark, sample).toPandas()
     logs = np.log1p(buyers[["recency_days", "order_count", "gross_amount"]].astype(float))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     within = ((points - points.groupby(buyers.segment).transform("mean")) ** 2).to_numpy().sum()
@@ -94,7 +95,7 @@ def test_suggested_categories_mostly_agree_with_the_sellers(spark, sample):
 
 
 def test_ratings_from_comments_beat_the_mean_rating(spark, sample):
-    db = duck(sample, estimate=models.rating_from_comment(spark, sample))
+    db = duck(sample, estimate=close.rating_from_comment(spark, sample))
     error, plain_error = db.sql(
         """
         SELECT sqrt(avg((rating - predicted_rating) ** 2)), stddev_pop(rating)
@@ -123,10 +124,10 @@ def altered_from(day: datetime) -> dict[str, list[dict]]:
 @pytest.mark.parametrize(
     ("job", "held_out_from", "columns", "valid"),
     [
-        (models.product_recommendations, (6, 1), "usr_id offer_rank prd_id score", (0, 1)),
-        (models.category_demand_forecast, (6, 3), "cat_id order_day forecast_lines", (0, 1e3)),
-        (models.order_cancellation_risk, (4, 1), "ord_id risk", (0, 1)),
-        (models.rating_from_comment, (4, 1), "ord_id seq predicted_rating", (1, 5)),
+        (close.product_recommendations, (6, 1), "usr_id offer_rank prd_id score", (0, 1)),
+        (close.category_demand_forecast, (6, 3), "cat_id order_day forecast_lines", (0, 1e3)),
+        (close.order_cancellation_risk, (4, 1), "ord_id risk", (0, 1)),
+        (close.rating_from_comment, (4, 1), "ord_id seq predicted_rating", (1, 5)),
         (models.suggest_product_category, (4, 1), "edit_id suggested_cat_id", (1, 2)),
     ],
 )
@@ -150,12 +151,12 @@ def test_models_cope_with_next_to_no_training_data(spark, export):
             ],
         )
     )
-    assert tuples(models.product_recommendations(spark, source)) == [(2, 1, 1, 1.0)]
-    assert tuples(models.order_cancellation_risk(spark, source)) == [(2, False, 1 / 3)]
-    assert tuples(models.buyer_segments(spark, source), "usr_id segment") == [(2, 1)]
-    assert tuples(models.rating_from_comment(spark, source)) == [(2, 1, None, 3.5)]
+    assert tuples(close.product_recommendations(spark, source)) == [(2, 1, 1, 1.0)]
+    assert tuples(close.order_cancellation_risk(spark, source)) == [(2, False, 1 / 3)]
+    assert tuples(close.buyer_segments(spark, source), "usr_id segment") == [(2, 1)]
+    assert tuples(close.rating_from_comment(spark, source)) == [(2, 1, None, 3.5)]
     assert tuples(models.suggest_product_category(spark, source)) == [(1, 9, None, 1)]
-    assert models.category_demand_forecast(spark, source).count() == 28
+    assert close.category_demand_forecast(spark, source).count() == 28
 
 
 def test_uplift_finds_a_planted_effect_and_none_in_a_busy_season(spark, export):

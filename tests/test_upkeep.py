@@ -1,6 +1,6 @@
 import math
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -11,6 +11,8 @@ from cratehouse.sources.store import Draft, open_tables
 from tests.markets import CODES, header, line, product, tidy_market, user
 from tests.support import SCATTERED, tuples
 
+CUTOFF = date(2025, 7, 1)
+
 
 def test_each_run_opens_shops_for_the_next_sellers(spark, export, tmp_path):
     source = export(**tidy_market(app_user=[user(each, 3) for each in (9, 3, 5, 7)]))
@@ -32,7 +34,7 @@ def test_a_delete_sees_what_earlier_ones_left(spark, export, tmp_path):
         "shp_stat": IdRange(high=1),
         "campaign": IdRange(50),
     }
-    assert tuples(upkeep.guarded_deletes(spark, source, str(tmp_path), deletes)) == [
+    assert tuples(upkeep.guarded_deletes(spark, source, str(tmp_path), deletes=deletes)) == [
         ("app_user", 1, 0, "done", 2),
         ("campaign", 0, 0, "done", 2),
         ("product", 2, 0, "done", 0),
@@ -63,13 +65,13 @@ def test_a_stopped_purge_leaves_no_orphan_and_is_completed(spark, export, tmp_pa
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Draft, "replace", stop_before_headers)
-        upkeep.purge_orders(spark, source, str(tmp_path))
+        upkeep.purge_orders(spark, source, str(tmp_path), cutoff=CUTOFF)
     halfway = open_tables(spark, str(tmp_path))
     assert tuples(halfway["ord_hdr"], "ord_id") == [(1,), (2,), (3,)]
     assert tuples(halfway["ord_dtl"], "ord_id") == [(2,), (3,), (404,)]
 
     left = [(2, True, 1), (3, True, 1), (404, False, 1)]
-    assert tuples(upkeep.purge_orders(spark, source, str(tmp_path))) == left
+    assert tuples(upkeep.purge_orders(spark, source, str(tmp_path), cutoff=CUTOFF)) == left
     assert upkeep.purge_orders(spark, source, str(tmp_path), cutoff=None).isEmpty()
 
 

@@ -60,7 +60,8 @@ def test_reports_read_a_stored_warehouse(spark, loaded):
     extract = reports.order_line_extract(spark, loaded, as_of=date(2026, 1, 15)).collect()
     newest_first = [(2, 1, 40), (2, 2, 85), (1, 1, 40), (1, 2, 85)]
     assert [(row.ord_id, row.seq, row.list_price) for row in extract] == newest_first
-    assert tuples(reports.sales_daily(spark, loaded)) == [(date(2026, 1, 15), 1065, 60, 1005, 2)]
+    daily = reports.sales_daily(spark, loaded, as_of=date(2026, 1, 15))
+    assert tuples(daily) == [(date(2026, 1, 15), 1065, 60, 1005, 2)]
     reports.campaign_product(spark, loaded)
     assert spark.table("campaign_product").count() == 3
 
@@ -213,10 +214,10 @@ def test_catching_up_twice_equals_a_full_load_and_rewrites_nothing(spark, export
     market["ord_dtl"] += [line(1, 3, **late), line(4, 1, 3, **late), line(404, 1, **late)]
     market["product"].append(product(3, **late))
     source = export(**market)
-    first = warehouse.fact_order_line_catch_up(spark, source, caught_up)
+    first = warehouse.fact_order_line_catch_up(spark, source, caught_up, date(2026, 6, 24))
     counts = "order_date_key lines_before line_count"
     assert tuples(first, counts) == [(None, 0, 1), (20251102, 0, 1), (20260115, 4, 5)]
-    warehouse.fact_order_line_catch_up(spark, source, caught_up)
+    warehouse.fact_order_line_catch_up(spark, source, caught_up, date(2026, 6, 24))
 
     warehouse.warehouse_full_refresh(spark, source, rebuilt)
     assert contents(spark, caught_up) == contents(spark, rebuilt)
