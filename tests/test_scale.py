@@ -1,14 +1,21 @@
 """Properties of the plans that small results cannot show."""
 
+import re
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratehouse import streaming
 from cratehouse.operators.joins import sized_like, splittable
-from cratehouse.plans import analytics, reports, upkeep
+from cratehouse.plans import analytics, intake, reports, upkeep, warehouse
 from cratehouse.plans.analytics import campaigns
 from cratehouse.session import changed_settings
-from tests.support import assert_matches_sql
+from cratehouse.sources.store import Draft
+from tests.markets import header, inbox, line, posted_order, tidy_market
+from tests.support import arrow_table, assert_matches_sql
 
 # Adaptive execution's limits for a skewed partition, scaled down to a test's data.
 TINY_SKEW_LIMITS = {
@@ -16,6 +23,9 @@ TINY_SKEW_LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16kb",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16kb",
 }
+# Between the size of a batch and that of MANY_ORDERS.
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8kb"}
+MANY_ORDERS = [header(ord_id) for ord_id in range(40_000)]
 
 
 @pytest.fixture
@@ -85,3 +95,96 @@ def test_salting_a_busy_start_day_changes_no_overlap(spark, export, monkeypatch)
         cmp_prd=[{"cmp_id": n, "seq": p, "prd_id": p} for n in range(60) for p in {0, n % 5}],
     )
     assert_matches_sql(analytics.campaign_overlaps(spark, source), "campaign_overlaps", source)
+
+
+@pytest.fixture
+def steps(spark, monkeypatch) -> list[str]:
+    """The plans of everything that a job materializes or stores along the way."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, Draft._write
+
+    def noted(rows: DataFrame) -> DataFrame:
+        execution = rows._jdf.queryExecution()
+        plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        return rows
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(Draft, "_write", lambda draft, name, rows: write(draft, name, noted(rows)))
+    return plans
+
+
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    nodes = (node for plan in plans for node in plan.split("\n\n"))
+    return [node for node in nodes if re.search(f"Location: .*/{table}[./]", node)]
+
+
+def test_an_ingest_reads_only_the_headers_near_its_ids(spark, export, steps):
+    requests = inbox(*map(posted_order, range(39_990, 40_090)))
+    source = export(**tidy_market(ord_hdr=MANY_ORDERS, order_inbox=requests))
+    with changed_settings(spark, SMALL_BROADCASTS):
+        assert intake.order_ingest(spark, source).where("status = 'conflict'").count() == 10
+    (scan,) = scans_of("ord_hdr", steps)
+    assert "GreaterThanOrEqual(ord_id,39990), LessThanOrEqual(ord_id,40089)" in scan
+
+
+def test_a_catch_up_joins_only_the_headers_of_its_lines(spark, export, tmp_path, steps):
+    market = tidy_market(ord_hdr=MANY_ORDERS)
+    warehouse.fact_order_line(spark, export(**market), str(tmp_path))
+    market["ord_dtl"].append(line(777, 1, created_at="2026-06-25"))
+    steps.clear()
+    with changed_settings(spark, SMALL_BROADCASTS):
+        warehouse.fact_order_line_catch_up(spark, export(**market), str(tmp_path), date(2026, 6, 24))
+    (scan,) = [scan for scan in scans_of("ord_hdr", steps) if "created_at" not in scan]
+    assert "GreaterThanOrEqual(ord_id,777), LessThanOrEqual(ord_id,777)" in scan
+
+
+def test_a_line_batch_leaves_old_headers_and_orphans_alone(spark, export, tmp_path, steps):
+    source, arrivals, output = export(**tidy_market()), tmp_path / "inbox", tmp_path / "output"
+
+    def deliver(batch: int, **feeds: list[dict]) -> int:
+        for name, rows in feeds.items():
+            (arrivals / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(name, rows), arrivals / f"{name}.parquet/{batch}.parquet")
+        steps.clear()
+        with changed_settings(spark, SMALL_BROADCASTS):
+            return streaming.fact_order_line_stream(spark, source, str(output), str(arrivals)).count()
+
+    assert deliver(0, ord_hdr=MANY_ORDERS, ord_dtl=[line(-n, 1) for n in range(1, 10)]) == 0
+    assert deliver(1, ord_hdr=[header(-1)], ord_dtl=[line(39_999, 1)]) == 2
+    (scan,) = scans_of("live_seen_order", steps)
+    assert "GreaterThanOrEqual(ord_id,39999)" in scan
+    assert pq.read_table(output / "live_waiting_line").num_rows == 9
+
+
+def test_the_extract_scans_the_lines_once(spark, messy, steps):
+    extract = reports.order_line_extract(spark, messy, as_of=date(2026, 6, 30), limit=20)
+    assert len(scans_of("ord_dtl", steps)) == 1
+    assert extract.count() == 20 and not any("ord_dtl" in name for name in extract.inputFiles())
+
+
+def joined_rows(node) -> int:
+    """The rows that all joins of an executed plan have made."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return joined_rows(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return joined_rows(node.plan())
+    own = node.metrics().apply("numOutputRows").value() if "Join" in name else 0
+    return own + sum(joined_rows(node.children().apply(at)) for at in range(node.children().size()))
+
+
+def test_twice_the_orders_and_campaigns_make_twice_the_joined_rows(spark, export):
+    def work(size: int) -> int:
+        pairs = [(number, prd_id) for number in range(size) for prd_id in (1, 2)]
+        days = {"start_date": "2026-01-01", "end_date": "2026-02-01"}
+        market = tidy_market(
+            ord_hdr=MANY_ORDERS[:size],
+            ord_dtl=[line(ord_id, prd_id, prd_id) for ord_id, prd_id in pairs],
+            campaign=[{"cmp_id": cmp_id, **days} for cmp_id in range(size)],
+            cmp_prd=[{"cmp_id": cmp_id, "seq": item, "prd_id": item} for cmp_id, item in pairs],
+        )
+        sales = analytics.campaign_sales(spark, export(**market))
+        assert {row.order_count for row in sales.collect()} == {size}
+        return joined_rows(sales._jdf.queryExecution().executedPlan())
+
+    assert work(200) <= 2.1 * work(100)
