@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.functions.draws import draw_below
+from cratehouse.functions.draws import draw_below, draw_fraction
 from cratehouse.llm.arrays import binary_array, lowest_linked, run_bounds, spread, struct_array
 from cratehouse.llm.chosen_path import PathSearch, candidate_groups
 from cratehouse.llm.runtime import (
@@ -26,11 +26,13 @@ from cratehouse.llm.texts import TextBlock
 from cratehouse.operators.components import connected_components
 from cratehouse.operators.joins import splittable
 from cratehouse.operators.ranking import first_per_group
+from cratehouse.operators.sets import stack
 
 SHINGLE_WORDS = 5
 # A tile compares two blocks, each of about this many nodes or shingles at most.
 BLOCK_NODES = 512
 BLOCK_SHINGLES = 400_000
+SCOUTS = 32
 
 _CELLS_AT_ONCE = 1 << 22
 
@@ -52,7 +54,7 @@ def jaccard_join(
     with the same words, and a text without words to its exact copies; null equals empty.
     """
     rows, nodes = _describe(docs, search, shingle_words)
-    classes = _classes(docs, nodes, search, shingle_words, block_nodes)
+    classes = _classes(nodes, _Tiles(docs, nodes, search, shingle_words, block_nodes).all_links())
     return rows.select("doc_id", "set_key").join(classes, "set_key").select(
         "doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links"
     )
@@ -64,10 +66,13 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each class of ``jaccard_join``: one with the lowest id."""
+    """Exactly one row, unchanged, of each class of ``jaccard_join``: one with the lowest id.
+
+    As no links are counted, a dense group of near copies costs about as much as it has members.
+    """
     _, nodes = _describe(docs, search, shingle_words)
-    classes = _classes(docs, nodes, search, shingle_words, block_nodes)
-    kept = classes.where(F.col("keeper.text_key") == F.col("first.text_key")).select("first.text_key")
+    links = _Tiles(docs, nodes, search, shingle_words, block_nodes).connecting_links()
+    kept = _classes(nodes, links).where("keeper.text_key = first.text_key").select("first.text_key")
     keyed = docs.select(F.struct("*").alias("doc"), _text_key())
     firsts = first_per_group(keyed, ["text_key"], [F.asc_nulls_last("doc.doc_id")])
     return firsts.join(kept, "text_key", "left_semi").select("doc.*")
@@ -98,16 +103,13 @@ def _describe(docs: DataFrame, search: PathSearch, words: int) -> tuple[DataFram
     return rows, scratch_table(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def _classes(
-    docs: DataFrame, nodes: DataFrame, search: PathSearch, words: int, block_nodes: int
-) -> DataFrame:
-    """Per node: ``set_key``, ``n_links``, its ``first`` row and its class's first as ``keeper``."""
-    groups = scratch_table(candidate_groups(nodes, search), "candidates")
-    texts = docs.select(_text_key(), text_bytes().alias("text")).dropDuplicates(["text_key"])
-    members = _plan_tiles(groups, nodes, block_nodes).join(texts, "text_key")
-    links = scratch_table(_compare_tiles(members, search.threshold, words), "links")
+def _stars(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node > parent").select("node", "parent"))
+
 
-    stars = connected_components(links.where("node > parent").select("node", "parent"))
+def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Per node: ``set_key``, ``n_links``, its ``first`` row and its class's first as ``keeper``."""
+    stars = _stars(links)
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(stars, "node", "left")
     rooted = nodes.drop("signature").join(linked, "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("parent", "node"))
@@ -118,24 +120,69 @@ def _classes(
     )
 
 
-def _plan_tiles(groups: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Each candidate's ``block``, and the ``partners``: the blocks that its groups reach into.
-
-    A node is in one block only, so a pair meets in one tile only, however many groups hold it.
-    Nodes with the same lowest neighbour share blocks, which keeps most nodes to a single tile.
-    """
-    lowest = groups.groupBy("group").agg(F.min("node").alias("anchor"))
-    anchors = groups.join(splittable(lowest), "group").groupBy("node").agg(F.min("anchor").alias("anchor"))
-    anchored = anchors.join(nodes.select("node", "size", "copies", "first.text_key"), "node")
-    anchored = scratch_table(anchored, "anchors")
-    load = F.greatest(F.count("*") / block_nodes, F.sum("size") / BLOCK_SHINGLES)
-    widths = anchored.groupBy("anchor").agg(F.ceil(load).alias("blocks"))
-    block = F.xxhash64("anchor", draw_below(F.col("blocks"), 0, "node")).alias("block")
-    placed = anchored.join(splittable(widths), "anchor").select("node", "copies", "text_key", block)
-
-    reached = groups.join(placed, "node").groupBy("group").agg(F.collect_set("block").alias("blocks"))
-    partners = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners")
-    return groups.join(splittable(reached), "group").groupBy("node").agg(partners).join(placed, "node")
+class _Tiles:
+    """The exact comparison of the candidates that the search proposes."""
+
+    def __init__(
+        self, docs: DataFrame, nodes: DataFrame, search: PathSearch, words: int, block_nodes: int
+    ):
+        self._threshold, self._words, self._block_nodes = search.threshold, words, block_nodes
+        self._groups = scratch_table(candidate_groups(nodes, search), "candidate-groups")
+        wanted = nodes.select("node", "size", "copies", "first.text_key")
+        texts = docs.select(_text_key(), text_bytes().alias("text")).dropDuplicates(["text_key"])
+        members = wanted.join(self._groups, "node", "left_semi").join(texts, "text_key")
+        self._members = scratch_table(members.drop("text_key"), "candidates")
+
+    def all_links(self) -> DataFrame:
+        return self._compare(self._groups.withColumn("leads", F.lit(True)))
+
+    def connecting_links(self) -> DataFrame:
+        """Links that connect all that ``all_links`` would within groups; their counts mean nothing.
+
+        In a group of several blocks, only a few scouts are compared with everyone. After that, only
+        the members outside the group's largest component can still add a connection.
+        """
+        sizes = self._groups.groupBy("group").agg(F.count("*").alias("members"))
+        sized = self._groups.join(splittable(sizes), "group")
+        is_small = F.col("members") <= self._block_nodes
+        is_scout = draw_fraction(0, F.lit("scout"), "node") * F.col("members") < SCOUTS
+        links = self._compare(sized.withColumn("leads", is_small | is_scout))
+        if sizes.where(~is_small).isEmpty():
+            return links
+
+        rooted = sized.where(~is_small).join(_stars(links), "node", "left")
+        rooted = rooted.select("group", "node", F.coalesce("parent", "node").alias("root"))
+        parts = rooted.groupBy("group", "root").count()
+        largest = parts.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+        rest = rooted.join(splittable(largest), "group").withColumn("leads", F.expr("root != main"))
+        return stack([links, self._compare(scratch_table(rest, "candidate-groups"))])
+
+    def _compare(self, groups: DataFrame) -> DataFrame:
+        """Compare each member that ``leads`` a group with all others in that group.
+
+        A member is sent to one tile per block that it has to meet. It is in one block only, so a
+        pair meets in one tile only, however many groups hold it.
+        """
+        blocks, leads = self._blocks(groups), F.col("leads")
+        reached = groups.join(blocks, "node").groupBy("group").agg(
+            F.collect_set("block").alias("every"),
+            F.collect_set(F.when(leads, F.col("block"))).alias("leading"),
+        )
+        to_meet = F.when(leads, F.col("every")).otherwise(F.col("leading"))
+        partners = F.array_distinct(F.flatten(F.collect_set(to_meet))).alias("partners")
+        planned = groups.join(splittable(reached), "group").groupBy("node").agg(partners)
+        members = planned.join(blocks, "node").join(self._members, "node")
+        return scratch_table(_compare_tiles(members, self._threshold, self._words), "links")
+
+    def _blocks(self, groups: DataFrame) -> DataFrame:
+        """Each node's ``block``. Those with the same lowest neighbour share theirs."""
+        anchor = F.xxhash64(F.min("group"), F.max("leads")).alias("anchor")
+        sized = groups.groupBy("node").agg(anchor).join(self._members, "node")
+        load = F.greatest(F.count("*") / self._block_nodes, F.sum("size") / BLOCK_SHINGLES)
+        widths = sized.groupBy("anchor").agg(F.ceil(load).alias("blocks"))
+        block = F.xxhash64("anchor", draw_below(F.col("blocks"), 0, "node")).alias("block")
+        placed = sized.join(splittable(widths), "anchor").select("node", block)
+        return scratch_table(placed, "candidate-blocks")
 
 
 def _compare_tiles(members: DataFrame, threshold: float, words: int) -> DataFrame:
@@ -160,7 +207,8 @@ def _compare_tiles(members: DataFrame, threshold: float, words: int) -> DataFram
     tiles = sent.withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )
-    return tiles.groupBy("low", "high").applyInArrow(compare, "node bigint, parent bigint, links bigint")
+    schema = "node bigint, parent bigint, links bigint"
+    return tiles.groupBy("low", "high").applyInArrow(compare, schema)
 
 
 def _intersections(
