@@ -71,18 +71,23 @@ class LineIndex:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "LineIndex":
         settings = spark.read.parquet(f"{location}/settings").first().asDict()
-        tables = (spark.read.schema(ddl).parquet(f"{location}/{name}") for name, ddl in _TABLES.items())
+        tables = (
+            spark.read.schema(ddl).parquet(f"{location}/{name}") for name, ddl in _TABLES.items()
+        )
         return cls(*tables, **settings)
 
     def save(self, location: str) -> None:
-        """Write the index to a new folder. One that was cut short has no settings and won't load."""
+        """Write the index to a new folder, with all changes so far folded in.
+
+        The settings come last, so a folder that was cut short cannot be loaded.
+        """
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{location}/{name}")
         settings = (F.lit(getattr(self, name)).alias(name) for name in ("shards", "min_length"))
         self.counts.sparkSession.range(1).select(*settings).write.parquet(f"{location}/settings")
 
     def insert(self, docs: DataFrame) -> "LineIndex":
-        """Add documents. An id that is already indexed gets its new text, so a rerun is harmless."""
+        """Add documents. An id that is known gets its new text, so a rerun is harmless."""
         return self._replace(docs, scratch_table(self._references_of(docs), "line-references"))
 
     def delete(self, docs: DataFrame) -> "LineIndex":
@@ -143,29 +148,30 @@ class LineIndex:
         return map_batches(texts, list_keys, _TABLES["references"])
 
     def _replace(self, docs: DataFrame, added: DataFrame) -> "LineIndex":
-        """Swap the references of the given documents for ``added``, and recount the keys involved."""
+        """Swap the given documents' references for ``added``, and recount the keys involved.
+
+        Only the changes are written. A small batch's keys are broadcast, so the index is scanned
+        but not shuffled.
+        """
         ids = docs.select("doc_id").distinct()
-        others = self.references.join(ids, "doc_id", "left_anti")
-        touched = stack([added, self.references.join(ids, "doc_id", "left_semi")]).select("key")
-        touched = splittable(touched.distinct())
-        holders = stack([added, others.join(touched, "key", "left_semi")]).distinct()
+        removed = scratch_table(self.references.join(ids, "doc_id", "left_semi"), "line-references")
+        others = self.references.join(removed.select("doc_id").distinct(), "doc_id", "left_anti")
+        touched = stack([added, removed]).select("key").distinct()
+        holders = stack([added, others.join(splittable(touched), "key", "left_semi")]).distinct()
         recounted = holders.groupBy("key").agg(
             F.count("*").alias("n_docs"), F.min("doc_id").alias("owner")
         )
         repeated = scratch_table(recounted.where("n_docs > 1"), "line-counts")
 
-        before = self.counts.join(touched, "key", "left_semi")
-        steps = stack([repeated.select("key", F.lit(1).alias("step")), before.select("key", F.lit(-1).alias("step"))])
-        changes = steps.groupBy("key").agg(F.sum("step").alias("step")).where("step <> 0")
-        untouched = scratch_table(self.counts.join(touched, "key", "left_anti"), "line-counts")
-        counts = stack([repeated, untouched])
-        references = stack([added, scratch_table(others, "line-references")])
-        return replace(
-            self, references=references, counts=counts, filters=self._update_filters(changes, counts)
-        )
+        outdated = scratch_table(self.counts.join(touched, "key", "left_semi"), "line-counts")
+        counts = stack([repeated, self.counts.join(outdated, "key", "left_anti")])
+        entering = repeated.join(outdated, "key", "left_anti").withColumn("step", F.lit(1))
+        leaving = outdated.join(repeated, "key", "left_anti").withColumn("step", F.lit(-1))
+        filters = self._update_filters(stack([entering, leaving]), counts)
+        return replace(self, references=stack([added, others]), counts=counts, filters=filters)
 
     def _update_filters(self, changes: DataFrame, counts: DataFrame) -> DataFrame:
-        """Delete and insert the changed keys. A new or full filter is built from the exact counts."""
+        """Delete and insert the changed keys. A new or full filter is built from the counts."""
 
         def update(key: tuple, stored: pa.Table, own: pa.Table) -> pa.Table:
             hashes, steps = own["hash"].to_numpy(), own["step"].to_numpy()
@@ -184,8 +190,8 @@ class LineIndex:
 
         ship_library(counts.sparkSession)
         by_shard = changes.select(*self._placement(), "step").groupBy("shard")
-        updated = self.filters.groupBy("shard").cogroup(by_shard).applyInArrow(update, _TABLES["filters"])
-        updated = scratch_table(updated, "line-filters")
+        paired = self.filters.groupBy("shard").cogroup(by_shard)
+        updated = scratch_table(paired.applyInArrow(update, _TABLES["filters"]), "line-filters")
         lacking = updated.where(F.isnull("filter")).select("shard")
         keys = counts.select(*self._placement()).join(F.broadcast(lacking), "shard")
         built = keys.groupBy("shard").applyInArrow(build, _TABLES["filters"])
@@ -225,7 +231,8 @@ def restore_lines(deduplicated: DataFrame) -> DataFrame:
         restored = []
         for text, own, count in zip(texts.to_pylist(), dropped.to_pylist(), counts.to_pylist()):
             kept, gone = iter(text.split(b"\n")), {item["number"]: item["line"] for item in own}
-            restored.append(b"\n".join(gone[at] if at in gone else next(kept) for at in range(count)))
+            lines = (gone[at] if at in gone else next(kept) for at in range(count))
+            restored.append(b"\n".join(lines))
         return pa.array(restored, pa.binary())
 
     dropped = F.col("dropped").cast("array<struct<number: int, line: binary>>")
@@ -242,7 +249,8 @@ def _keyed_lines(text: bytes, min_length: int) -> Iterator[tuple[int, bytes]]:
 
 
 def _filter_row(key: tuple, content: bytes | None) -> pa.Table:
-    return pa.table({"shard": pa.array(key, pa.int32()), "filter": pa.array([content], pa.binary())})
+    shard, stored = pa.array(key, pa.int32()), pa.array([content], pa.binary())
+    return pa.table({"shard": shard, "filter": stored})
 
 
 @corpus_job
