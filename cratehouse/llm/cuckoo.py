@@ -45,7 +45,7 @@ class CuckooFilter:
         return (both == tags[:, None]).any(axis=1)
 
     def insert(self, hashes: np.ndarray) -> None:
-        """Add hashes. In each round every bucket takes one tag, and a full one passes another on."""
+        """Add hashes. Each round, every bucket takes one tag; a full one passes another on."""
         tags, buckets = self._locate(hashes)
         if len(self) + len(tags) > self._tags.size:
             raise FilterFullError

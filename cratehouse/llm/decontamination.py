@@ -63,7 +63,8 @@ def find_benchmark_text(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The documents, unchanged, in which ``find_benchmark_text`` hits no word."""
-    found = find_benchmark_text(docs.select(F.struct("*").alias("doc"), "text"), benchmark, **options)
+    wrapped = docs.select(F.struct("*").alias("doc"), "text")
+    found = find_benchmark_text(wrapped, benchmark, **options)
     return found.where(F.size("hit_words") == 0).select("doc.*")
 
 

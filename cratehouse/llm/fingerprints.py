@@ -66,7 +66,8 @@ def fingerprint_difference(old: Column | str, new: Column | str) -> Column:
         decoded = _Decoded(len(sizes))
         for cells in np.unique(sizes[sizes > 0]):
             rows = np.flatnonzero(sizes == cells)
-            decoded.attempt(rows, *(np.stack([side[row] for row in rows]) for side in (before, after)))
+            tables = (np.stack([side[row] for row in rows]) for side in (before, after))
+            decoded.attempt(rows, *tables)
         return decoded.result()
 
     return arrow_function(subtract, _DIFFERENCE)(old, new)
@@ -148,7 +149,9 @@ def _build(digests: Sequence[list[int]], cells: int) -> np.ndarray:
     return tables
 
 
-def _add(tables: np.ndarray, rows: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> np.ndarray:
+def _add(
+    tables: np.ndarray, rows: np.ndarray, digests: np.ndarray, signs: np.ndarray
+) -> np.ndarray:
     """Add digests to one cell in each third of their tables, and return the cells touched."""
     cells, part = tables.reshape(-1), tables.shape[1] // _CELLS_PER_DIGEST
     terms = digests * signs.astype(np.uint64), _checks(digests) * signs.astype(np.uint32), signs

@@ -93,8 +93,9 @@ def draw_mixture(
     fitted = _calibrate(materialize(cells), list(labels), mixture).select(F.struct("*").alias(cell))
     joined = docs.join(fitted, [label == F.col(cell)[name] for name, label in labels.items()])
     probability = F.col(cell)["probability"]
-    draw = draw_fraction(mixture.seed, F.lit("mixture"), _identity() if identity is None else identity)
-    return joined.withColumns({"probability": probability, "sampled": draw < probability}).drop(cell)
+    identity = _identity() if identity is None else identity
+    sampled = draw_fraction(mixture.seed, F.lit("mixture"), identity) < probability
+    return joined.withColumns({"probability": probability, "sampled": sampled}).drop(cell)
 
 
 def keep_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -144,10 +145,8 @@ def _goals(
 def _rake_in_memory(cells: DataFrame, groups: list[str], mixture: Mixture) -> DataFrame:
     table = cells.toArrow().sort_by([(group, "ascending") for group in groups])
     tokens = table["tokens"].to_numpy()
-    margins = [
-        (np.unique(table[group].to_numpy(), return_inverse=True)[1], table[f"{group}_goal"].to_numpy())
-        for group in groups
-    ]
+    memberships = [np.unique(table[group].to_numpy(), return_inverse=True)[1] for group in groups]
+    margins = list(zip(memberships, (table[f"{group}_goal"].to_numpy() for group in groups)))
     weights = np.full(len(tokens), float(mixture.token_share))
     for _ in range(mixture.max_sweeps):
         before = np.minimum(weights, 1)

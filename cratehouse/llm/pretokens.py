@@ -111,4 +111,4 @@ def _require_plain_byte_level(definition: dict) -> None:
         or model.get("dropout")
         or unusual_specials
     ):
-        raise ValueError("only byte-level BPE tokenizers that leave the text as it is are supported")
+        raise ValueError("the tokenizer must be a byte-level BPE that leaves the text as it is")

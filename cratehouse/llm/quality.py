@@ -130,7 +130,8 @@ def _epoch(examples: DataFrame, state: np.ndarray, training: Training) -> np.nda
             reached = shared.value.copy()
             for _, label, features, values in own:
                 _update(reached, label, features, values, training)
-            yield pa.record_batch({"learner": [learner], "state": [reached.astype("<f4").tobytes()]})
+            packed = reached.astype("<f4").tobytes()
+            yield pa.record_batch({"learner": [learner], "state": [packed]})
 
     learned = sorted(map_batches(examples, learn, "learner bigint, state binary").collect())
     shared.unpersist()

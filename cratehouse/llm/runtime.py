@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.llm.texts import TextBlock, blocks_of
-from cratehouse.session import prefer_skew_splitting, scratch_location
+from cratehouse.session import job, scratch_location
 from cratehouse.sources.filesystem import FileSystem
 
 Batches = Iterator[pa.RecordBatch]
@@ -24,15 +24,15 @@ ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def corpus_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def corpus_job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Mark an entry point: it fills in the settings that the session's owner has left open."""
 
-    @wraps(job)
+    @job
+    @wraps(function)
     def run(spark: SparkSession, *arguments, **options) -> DataFrame:
-        prefer_skew_splitting(spark)
         if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
             spark.conf.set(ARROW_BATCH_BYTES, "4m")
-        return job(spark, *arguments, **options)
+        return function(spark, *arguments, **options)
 
     return run
 

@@ -32,7 +32,8 @@ def shingle_sets(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray]
 
 def set_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A 128-bit digest of each set, as two numbers."""
-    return np.column_stack([np.add.reduceat(part, bounds[:-1]) for part in (shingles, mix(shingles))])
+    sums = [np.add.reduceat(hashes, bounds[:-1]) for hashes in (shingles, mix(shingles))]
+    return np.column_stack(sums)
 
 
 def signatures(shingles: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarray:

@@ -45,7 +45,7 @@ def eight_bytes_at(data: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Pieces:
-    """Non-empty slices of a block, such as its words. ``bounds`` says which belong to which text."""
+    """Non-empty slices of a block, such as its words. ``bounds`` cuts them up by text."""
 
     data: bytes
     starts: np.ndarray

@@ -156,8 +156,8 @@ def _frequent_lengths(
 
     texts = docs.select(text_bytes(_valid_text()).alias("text"))
     warm_up = texts.sample(min(1.0, warm_up_docs / max(docs.count(), 1)), seed=0)
-    summaries = map_batches(warm_up.repartition(_WARM_UP_TASKS), summarize, "tally binary").collect()
-    tallies = [np.frombuffer(row.tally, np.int64).reshape(3, -1) for row in summaries]
+    summaries = map_batches(warm_up.repartition(_WARM_UP_TASKS), summarize, "tally binary")
+    tallies = [np.frombuffer(row.tally, np.int64).reshape(3, -1) for row in summaries.collect()]
     hashes, lengths, _ = _most_frequent(tallies, entries)
     table = LengthTable(2 * entries + 1)
     table.put(hashes.astype(np.uint64), lengths)

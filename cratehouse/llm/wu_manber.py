@@ -6,7 +6,7 @@ bucket lists the patterns that end in it, ordered by a hash of their first block
 remain are compared with the text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -72,7 +72,8 @@ class _Patterns:
         low, high = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
         tests, offsets = spread(high - low)
         firsts, patterns = stops[tests], self._by_key[low[tests] + offsets]
-        compared = zip(self._spelled(words, firsts), self._spelled(self._words, self._firsts[patterns]))
+        wanted = self._spelled(self._words, self._firsts[patterns])
+        compared = zip(self._spelled(words, firsts), wanted)
         is_equal = np.fromiter((text == pattern for text, pattern in compared), bool, len(firsts))
         return firsts[is_equal], patterns[is_equal]
 
@@ -102,7 +103,7 @@ class _Patterns:
     def _bucket_keys(self, blocks: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         return self._slots(blocks[firsts + self._last_block]) << 32 | blocks[firsts] >> 32
 
-    def _spelled(self, words: Pieces, firsts: np.ndarray):
+    def _spelled(self, words: Pieces, firsts: np.ndarray) -> Iterator[bytes]:
         """The windows that start at the given words, with one space between their words."""
         lasts = firsts + self.length - 1
         ends = words.starts[lasts] + words.lengths[lasts]

@@ -19,7 +19,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_data):
         kept.append(tuples(docs, "doc_id text"))
     _, good, distinct, clean, mixed, sharded = kept
 
-    agrees = [(row["doc_id"] in dict(good)) == row["quality"] for row in read_rows(source, "labels")]
+    labels = read_rows(source, "labels")
+    agrees = [(row["doc_id"] in dict(good)) == row["quality"] for row in labels]
     assert sum(agrees) >= 0.95 * len(agrees)
     assert set(dict(distinct)) == {row[1] for row in test_jaccard_join.brute_force(good)}
     items = [(row["item_id"], row["text"]) for row in read_rows(source, "benchmark")]

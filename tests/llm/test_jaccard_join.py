@@ -70,7 +70,7 @@ def test_pairs_right_at_the_threshold_reach_the_recall(spark, threshold, shared)
         cut = shared + 4 - (number >= 500)
         pairs += [(number, " ".join(words)), (number + 1000, " ".join(words[:cut]))]
     joined = jaccard_join(documents(spark, pairs), PathSearch(threshold))
-    linked = [doc_id for (doc_id,) in tuples(joined.where("n_links = 1 AND doc_id < 1000"), "doc_id")]
+    linked = [doc_id for doc_id, _, links in tuples(joined) if links == 1 and doc_id < 1000]
     assert len(linked) >= 495 and max(linked) < 500
 
 

@@ -45,7 +45,8 @@ def rows():
         "\n".join(rng.choice(styles)(line) for line in rng.choices(pool, k=rng.randint(1, 12)))
         for _ in range(200)
     )
-    return [*enumerate(texts), (-1, "twice in its owner\n" * 2), (300, "twice in its owner"), *odd_rows()]
+    twice = [(-1, "twice in its owner\n" * 2), (300, "twice in its owner")]
+    return [*enumerate(texts), *twice, *odd_rows()]
 
 
 def test_dropped_lines_match_brute_force_and_can_be_restored(spark, scattered, rows):

@@ -22,7 +22,8 @@ def labelled(count: int, seed: int) -> list[tuple[int, str, int]]:
     rng, rows = random.Random(seed), []
     for doc_id in range(count):
         words = made_up_words(rng, 30)
-        junk = rng.choice([" ".join(words[:1] * 30), "!! ".join(words).upper(), " buy now ".join(words)])
+        stutter, shouting = " ".join(words[:1] * 30), "!! ".join(words).upper()
+        junk = rng.choice([stutter, shouting, " buy now ".join(words)])
         good = rng.choice([prose(rng, 60), " now buy ".join(words)])
         rows.append((doc_id, good, 1) if doc_id % 2 else (doc_id, junk, 0))
     return rows
