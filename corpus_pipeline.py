@@ -42,7 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 @corpus_job
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+def shard(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write shuffled shards, and return the documents with their ``shard`` and ``slot``."""
     stored = write_shards(docs, output or scratch_location(spark, "shards"))
     return with_slots(stored).drop("bucket", "place")
