@@ -106,7 +106,7 @@ class Baskets:
         return held if self._giants >= self._min_baskets else held.limit(0)
 
     def _grow_in_giants(self, sets: DataFrame, last: str, items: DataFrame) -> DataFrame:
-        """Call each set's ``item`` ``last``, and add each item that shares enough giants with it."""
+        """Rename ``item`` to ``last``, and add each item that shares enough giants with a set."""
         if self._giants < self._min_baskets:
             return sets.withColumn(last, F.col("item"))
 
@@ -120,15 +120,18 @@ class Baskets:
         of_sets = by_giant(sets, "set_mask").withColumn("share", own_share)
         of_items = by_giant(items, "item_mask").withColumn("share", every_share)
         met = of_sets.repartition(self._giants * _TASKS_PER_GIANT, "bit", "share")
-        met = met.join(of_items, ["bit", "share"]).withColumn("mask", F.expr("set_mask & item_mask"))
+        met = met.join(of_items, ["bit", "share"]).selectExpr("*", "set_mask & item_mask AS mask")
         # Two masks meet once per giant that they share, and count at the lowest.
         fitting = met.where(f"bit = mask & -mask AND bit_count(mask) >= {self._min_baskets}")
         fitting = materialize(fitting.select("set_mask", "item_mask", "mask"))
-        grown = sets.withColumnsRenamed({"item": last, "mask": "set_mask"}).join(fitting, "set_mask")
-        grown = grown.join(items.withColumnRenamed("mask", "item_mask"), "item_mask")
+        stems = sets.withColumnsRenamed({"item": last, "mask": "set_mask"})
+        added = items.withColumnRenamed("mask", "item_mask")
+        grown = stems.join(fitting, "set_mask").join(added, "item_mask")
         return grown.drop("set_mask", "item_mask")
 
-    def _frequent(self, occurrences: DataFrame, in_giants: DataFrame, members: list[str]) -> DataFrame:
+    def _frequent(
+        self, occurrences: DataFrame, in_giants: DataFrame, members: list[str]
+    ) -> DataFrame:
         """Count the sets in the ``members`` columns, giants included, and keep the frequent."""
         candidates = stack([occurrences, in_giants.select(*members, F.lit(0).alias("copies"))])
         counted = candidates.groupBy(members).agg(F.sum("copies").alias("baskets"))

@@ -1,9 +1,9 @@
 """What campaigns added to the sales of their products.
 
-A difference-in-differences estimate. While it is not on offer, a product is taken to sell at its own
-usual rate times the market's level that day. Each day's level comes from the products that were not
-on offer then, relative to their usual rates, and the two are fitted in turns. A product's usual rate
-times the levels during a campaign is what it would have sold anyway, which allows for growth,
+A difference-in-differences estimate. While it is not on offer, a product is taken to sell at its
+own usual rate times the market's level that day. Each day's level comes from the products that were
+not on offer then, relative to their usual rates, and the two are fitted in turns. A product's usual
+rate times the levels during a campaign is what it would have sold anyway, which allows for growth,
 seasons and weekdays alike.
 """
 
@@ -107,8 +107,8 @@ def _usual_sales(running: DataFrame, daily: DataFrame, market: _Market) -> DataF
     promoted_sales = materialize(join_days(promoted_days, daily, *PRODUCT_DAY))
     taken_off = promoted_sales.selectExpr("prd_id", "-lines AS lines", "-amount AS amount")
     usual = _sums(stack([daily, taken_off, promoted_days]), "prd_id")
-    promoted_days = promoted_days.join(usual.toDF("prd_id", "usual_lines", "usual_amount"), "prd_id")
-    promoted_days = materialize(promoted_days)
+    usual = usual.toDF("prd_id", "usual_lines", "usual_amount")
+    promoted_days = materialize(promoted_days.join(usual, "prd_id"))
     market.fit(promoted_sales, promoted_days)
     per_product = market.with_usual_exposure(promoted_days).dropDuplicates(["prd_id"])
     return per_product.select("prd_id", "usual_lines", "usual_amount", "usual_exposure")

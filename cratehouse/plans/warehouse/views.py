@@ -87,7 +87,7 @@ def _quoted(name: str) -> str:
 
 
 def _stored_rows(warehouse: Snapshot, name: str) -> str:
-    """A query for a table's folders. One that got no rows may hold no file to take a schema from."""
+    """A query for a table's folders. An empty one may have no file to take a schema from."""
     table = STAR_TABLES[name]
     pattern = "*/*.parquet" if table.is_monthly else "*.parquet"
     typed, nulls = (", ".join(table.casts(present)) for present in (table.columns, ()))

@@ -1,4 +1,4 @@
-"""The analyses on a few rows with ties, nulls and boundaries, against results worked out by hand."""
+"""The analyses on rows with ties, nulls and boundaries, against results worked out by hand."""
 
 from datetime import date, datetime
 
@@ -10,7 +10,7 @@ AS_OF = date(2026, 6, 30)
 
 
 def baskets(*contents: list[int]) -> list[dict]:
-    return [line(n, seq, item) for n, items in enumerate(contents) for seq, item in enumerate(items)]
+    return [line(n, *item) for n, items in enumerate(contents) for item in enumerate(items)]
 
 
 def test_a_product_right_at_the_share_is_heavy(spark, export):
@@ -61,7 +61,11 @@ def test_tied_buyers_score_alike(spark, export):
         (5, 3, "2026-07-01", 500),
     )
     scores = analytics.buyer_rfm_scores(spark, export(ord_hdr=orders), AS_OF)
-    assert tuples(scores) == [(1, 0, 1, 10, 4, 1, 2), (2, 10, 1, 10, 1, 1, 2), (3, 10, 2, 8, 1, 4, 1)]
+    assert tuples(scores) == [
+        (1, 0, 1, 10, 4, 1, 2),
+        (2, 10, 1, 10, 1, 1, 2),
+        (3, 10, 2, 8, 1, 4, 1),
+    ]
 
 
 def test_campaigns_clash_on_a_shared_day_and_through_chains(spark, export):

@@ -87,7 +87,8 @@ def test_limits_count_bytes_and_apply_after_rounding(spark, export):
 def test_stored_texts_at_and_over_their_limit(spark, export):
     names = ["é" * 50, "x" * 100, "é" * 51, "x" * 99]
     source = export(product=[product(number, name=name) for number, name in enumerate(names)])
-    assert tuples(quality.check_stored_text_lengths(spark, source).where("table_name = 'product'")) == [
+    lengths = quality.check_stored_text_lengths(spark, source)
+    assert tuples(lengths.where("table_name = 'product'")) == [
         ("product", "description", 255, None, 0, 0),
         ("product", "name", 100, 102, 2, 1),
     ]

@@ -44,7 +44,9 @@ def test_a_result_can_be_saved(spark, export, tmp_path):
     assert tuples(spark.read.parquet(saved)) == [(1, 3, "user3")]
 
 
-@pytest.mark.parametrize(("job", "flag"), [("purge_orders", "cutoff"), ("guarded_deletes", "deletes")])
+@pytest.mark.parametrize(
+    ("job", "flag"), [("purge_orders", "cutoff"), ("guarded_deletes", "deletes")]
+)
 def test_a_deleting_job_must_be_told_what_to_delete(capsys, job, flag):
     with pytest.raises(SystemExit):
         build_parser().parse_args([job, "tables"])

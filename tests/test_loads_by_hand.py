@@ -73,7 +73,9 @@ def test_lookups_are_copied_verbatim_for_four_kinds(spark, export):
 
 
 def test_campaigns_are_listed_in_order_and_only_with_a_period(spark, export):
-    campaigns = records("cmp_id name discount period_id", (9, " b", -1, 1), (3, None, 2, 1), (4, "c", 0, 2))
+    campaigns = records(
+        "cmp_id name discount period_id", (9, " b", -1, 1), (3, None, 2, 1), (4, "c", 0, 2)
+    )
     listed = reports.campaign_periods(spark, export(**tidy_market(campaign=campaigns))).collect()
     assert listed == [(3, None, 2, None, None, "Winter"), (9, " b", -1, None, None, "Winter")]
 
@@ -108,7 +110,8 @@ def test_lines_take_the_stored_price_even_if_it_is_null(spark, export):
 
 
 def test_a_union_keeps_repeats_and_fine_values(spark, export):
-    source = export(ord_dtl=[line(1, 1)], ord_dtl_entry=[{"entry_id": 4, "unit_price": "0.0001"}] * 2)
-    new, stored = ("new", 4, Decimal("0.0001"), None), ("stored", None, 10)
-    found = tuples(intake.union_line_batches(spark, source), "origin entry_id unit_price created_at")
-    assert found == [new, new, (*stored, datetime(2026, 1, 15, 10, 30))]
+    entry = {"entry_id": 4, "unit_price": "0.0001"}
+    both = intake.union_line_batches(spark, export(ord_dtl=[line(1, 1)], ord_dtl_entry=[entry] * 2))
+    new = ("new", 4, Decimal("0.0001"), None)
+    stored = ("stored", None, 10, datetime(2026, 1, 15, 10, 30))
+    assert tuples(both, "origin entry_id unit_price created_at") == [new, new, stored]

@@ -197,18 +197,18 @@ def test_uplift_finds_a_planted_effect_and_none_in_a_busy_season(spark, export):
 
 
 def steady_market(campaigns: dict[int, tuple[int, int, int]], *stray_lines: dict) -> dict:
-    """Two products that sell one line a day in January; the first sells two from the 6th to 15th."""
+    """Two products sell a line a day in January; the first sells two from the 6th to the 15th."""
     days = range(1, 31)
     sales = [(day, prd_id) for day in days for prd_id in (1, 2, *[1] * (6 <= day <= 15))]
     return tidy_market(
         product=[product(prd_id) for prd_id in (1, 2, 3)],
         ord_hdr=[header(day, date(2026, 1, day)) for day in days],
-        ord_dtl=[*(line(day, seq, prd_id) for seq, (day, prd_id) in enumerate(sales)), *stray_lines],
+        ord_dtl=[*(line(day, n, prd_id) for n, (day, prd_id) in enumerate(sales)), *stray_lines],
         campaign=[
             {"cmp_id": cmp_id, "start_date": date(2026, 1, first), "end_date": date(2026, 1, last)}
             for cmp_id, (_, first, last) in campaigns.items()
         ],
-        cmp_prd=[{"cmp_id": cmp_id, "seq": 1, "prd_id": own[0]} for cmp_id, own in campaigns.items()],
+        cmp_prd=[{"cmp_id": cmp_id, "prd_id": own[0]} for cmp_id, own in campaigns.items()],
     )
 
 

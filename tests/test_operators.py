@@ -159,7 +159,7 @@ def test_a_span_meets_only_its_own_days_however_long_it_is(spark):
     first, days = date(2026, 1, 1), [date(2026, 1, 1) + timedelta(n) for n in range(0, 90, 4)]
     spans = [(first, first), (date(2026, 1, 6), date(2026, 2, 2)), (date(1, 1, 3), date.max)]
     joined = join_days(
-        spark.createDataFrame([(1, *span) for span in spans], "k int, first_day date, last_day date"),
+        spark.createDataFrame(spans, "first_day date, last_day date").withColumn("k", F.lit(1)),
         spark.createDataFrame([(key, day) for key in (1, 2) for day in days], "k int, day date"),
         "k",
         "day",

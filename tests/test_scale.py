@@ -131,9 +131,10 @@ def test_a_catch_up_joins_only_the_headers_of_its_lines(spark, export, tmp_path,
     market = tidy_market(ord_hdr=MANY_ORDERS)
     warehouse.fact_order_line(spark, export(**market), str(tmp_path))
     market["ord_dtl"].append(line(777, 1, created_at="2026-06-25"))
+    source = export(**market)
     steps.clear()
     with changed_settings(spark, SMALL_BROADCASTS):
-        warehouse.fact_order_line_catch_up(spark, export(**market), str(tmp_path), date(2026, 6, 24))
+        warehouse.fact_order_line_catch_up(spark, source, str(tmp_path), date(2026, 6, 24))
     (scan,) = [scan for scan in scans_of("ord_hdr", steps) if "created_at" not in scan]
     assert "GreaterThanOrEqual(ord_id,777), LessThanOrEqual(ord_id,777)" in scan
 
@@ -147,7 +148,8 @@ def test_a_line_batch_leaves_old_headers_and_orphans_alone(spark, export, tmp_pa
             pq.write_table(arrow_table(name, rows), arrivals / f"{name}.parquet/{batch}.parquet")
         steps.clear()
         with changed_settings(spark, SMALL_BROADCASTS):
-            return streaming.fact_order_line_stream(spark, source, str(output), str(arrivals)).count()
+            fact = streaming.fact_order_line_stream(spark, source, str(output), str(arrivals))
+        return fact.count()
 
     assert deliver(0, ord_hdr=MANY_ORDERS, ord_dtl=[line(-n, 1) for n in range(1, 10)]) == 0
     assert deliver(1, ord_hdr=[header(-1)], ord_dtl=[line(39_999, 1)]) == 2
