@@ -20,8 +20,10 @@ from cratehouse.session import build_session
 from cratehouse.sources.database import OrderDatabase, extract_tables
 from cratehouse.streaming.runner import Pacing
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 AREAS = (intake, warehouse, reports, upkeep, quality, analytics, models, streaming)
-JOBS: dict[str, Callable[..., DataFrame]] = {
+JOBS: Jobs = {
     "extract_tables": extract_tables,
     **{name: getattr(area, name) for area in AREAS for name in area.__all__},
 }
@@ -84,10 +86,10 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
     command.add_argument("--save", help="new folder for the result as Parquet; else it is shown")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cratehouse", description="Run a marketplace data job.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cratehouse", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -100,9 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job, save = JOBS[options.pop("job")], options.pop("save", None)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, save = jobs[options.pop("job")], options.pop("save", None)
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if save:
         result.write.parquet(save)
