@@ -7,7 +7,7 @@ lowest id, their owner. Keys are stored as 128-bit digests.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from cratehouse.llm.arrays import run_bounds, struct_array
+from cratehouse.llm.arrays import run_bounds, spread, struct_array
 from cratehouse.llm.cuckoo import CuckooFilter, FilterFullError
 from cratehouse.llm.runtime import (
     Batches,
@@ -100,11 +100,14 @@ class LineIndex:
         Adds ``n_lines``, the count before, and ``dropped``, from which ``restore_lines`` gives the
         text back. Lines end at line feeds; a null text is an empty one, which has one empty line.
         """
-        held = self._references_of(docs)
-        suspects = self._probe(held)
-        lost = suspects.join(splittable(self.counts), "key").where("doc_id <> owner")
-        keys = spare_name(docs, "lost_keys")
-        per_doc = lost.groupBy("doc_id").agg(F.collect_set("key").alias(keys))
+        # Rows that share an id are told apart by their text, so no list outgrows one text.
+        variant = F.xxhash64("text")
+        suspects = self._probe(self._references_of(docs, variant.alias("variant")))
+        lost = suspects.join(self.counts, "key").where("doc_id <> owner")
+        per_row = lost.groupBy("doc_id", "variant").agg(F.collect_set("key").alias("keys"))
+        loss = spare_name(docs, "loss")
+        is_own = [F.col("doc_id") == F.col(loss)["doc_id"], variant == F.col(loss)["variant"]]
+        joined = docs.join(per_row.select(F.struct("*").alias(loss)), is_own, "left")
         min_length = self.min_length
 
         def drop_lines(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:
@@ -123,29 +126,30 @@ class LineIndex:
             )
 
         returns = "text binary, n_lines bigint, dropped array<struct<number: int, line: binary>>"
-        edited = arrow_function(drop_lines, returns)(text_bytes(), keys)
+        edited = arrow_function(drop_lines, returns)(text_bytes(), F.col(loss)["keys"])
         results = {
             "text": edited["text"].cast("string"),
             "n_lines": edited["n_lines"],
             "dropped": edited["dropped"].cast("array<struct<number: int, line: string>>"),
         }
-        return docs.join(splittable(per_doc), "doc_id", "left").withColumns(results).drop(keys)
+        return joined.withColumns(results).drop(loss)
 
-    def _references_of(self, docs: DataFrame) -> DataFrame:
+    def _references_of(self, docs: DataFrame, *carried: Column) -> DataFrame:
+        """The distinct keys of every row that has an id, with that id and the carried columns."""
         min_length = self.min_length
 
         def list_keys(batches: Batches) -> Batches:
             for batch in batches:
-                pairs = dict.fromkeys(
-                    (key, doc_id)
-                    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-                    for _, key in _keyed_lines(text, min_length)
-                )
-                if pairs:
-                    yield pa.record_batch(list(map(list, zip(*pairs))), names=["key", "doc_id"])
-
-        texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
-        return map_batches(texts, list_keys, _TABLES["references"])
+                keys = [
+                    dict.fromkeys(key for _, key in _keyed_lines(text, min_length))
+                    for text in batch["text"].to_pylist()
+                ]
+                rows = batch.drop_columns("text").take(spread(list(map(len, keys)))[0])
+                yield rows.add_column(0, "key", pa.array(chain.from_iterable(keys), pa.binary()))
+
+        texts = docs.select(F.col("doc_id").cast("long"), *carried, text_bytes().alias("text"))
+        schema = texts.select(F.col("text").alias("key"), "*").drop("text").schema
+        return map_batches(texts.where(F.isnotnull("doc_id")), list_keys, schema.toDDL())
 
     def _replace(self, docs: DataFrame, added: DataFrame) -> "LineIndex":
         """Swap the given documents' references for ``added``, and recount the keys involved.

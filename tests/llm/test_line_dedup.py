@@ -50,10 +50,10 @@ def rows():
 
 
 def test_dropped_lines_match_brute_force_and_can_be_restored(spark, scattered, rows):
-    docs = documents(spark, rows, "key", "lost_keys", "n_lines")
+    docs = documents(spark, rows, "key", "loss", "n_lines")
     deduplicated = LineIndex.empty(spark, shards=7).insert(docs).deduplicate(docs)
     assert summary(deduplicated) == brute_force(rows)
-    originals = in_order((doc_id, text or "", "key", "lost_keys") for doc_id, text in rows)
+    originals = in_order((doc_id, text or "", "key", "loss") for doc_id, text in rows)
     assert tuples(restore_lines(deduplicated)) == originals
 
 
