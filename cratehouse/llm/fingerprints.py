@@ -5,8 +5,8 @@ paragraph digests. Paragraphs that two versions share cancel when one table is s
 other, however long the texts are, and peeling recovers the rest (Eppstein et al., 2011).
 
 A paragraph is a line that is not blank, without its outer ASCII white space. Each repeat within a
-text has a digest of its own. Order does not count, and a null text has no paragraphs. These are
-column functions: they shuffle nothing and leave all other columns alone.
+text has a digest of its own. Order does not count, and a null text has no paragraphs. The column
+functions shuffle nothing and leave all other columns alone.
 """
 
 import base64
@@ -16,11 +16,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cratehouse.llm.arrays import list_array, mix, struct_array
-from cratehouse.llm.runtime import arrow_function, text_bytes
+from cratehouse.llm.runtime import arrow_function, corpus_job, read_table, scratch_table, text_bytes
 
 FINGERPRINT_CELLS = 24
 
@@ -95,6 +96,33 @@ def version_difference(
     return arrow_function(reconcile, _DIFFERENCE)(text_bytes(old), text_bytes(new))
 
 
+def compare_snapshots(old: DataFrame, new: DataFrame, cells: int = FINGERPRINT_CELLS) -> DataFrame:
+    """Per ``doc_id`` in either of two corpora, the fields of its ``version_difference``.
+
+    Fingerprints are joined first; texts are needed only for the pairs that those cannot decode. A
+    document that one side lacks is empty there. Rows without an id are left out, and of several
+    texts under one id, a hash picks the same one on both sides.
+    """
+
+    def side_by_side(sides: Sequence[DataFrame], value: Column) -> DataFrame:
+        before, after = (
+            side.where(F.isnotnull("doc_id"))
+            .groupBy("doc_id")
+            .agg(F.max_by(value, F.xxhash64("text")).alias(name))
+            for side, name in zip(sides, ("old", "new"))
+        )
+        return before.join(after, "doc_id", "full")
+
+    nothing = base64.b64encode(bytes(cells * _CELL.itemsize)).decode()
+    printed = side_by_side([old, new], fingerprint("text", cells)).fillna(nothing, ["old", "new"])
+    tried = printed.select("doc_id", fingerprint_difference("old", "new").alias("found"))
+    tried = scratch_table(tried, "differences")
+    failed = tried.where(F.isnull("found")).select("doc_id")
+    texts = side_by_side([side.join(failed, "doc_id") for side in (old, new)], F.col("text"))
+    retried = texts.select("doc_id", version_difference("old", "new", 2 * cells).alias("found"))
+    return tried.where(F.isnotnull("found")).unionByName(retried).select("doc_id", "found.*")
+
+
 class _Decoded:
     """The differences of a batch of pairs, as far as they have been recovered."""
 
@@ -180,3 +208,9 @@ def _peel(tables: np.ndarray) -> np.ndarray:
         found.append(np.stack([rows[pure], digests[pure].view(np.int64), signs[pure]]))
         changed = _add(tables, rows[pure], digests[pure], -signs[pure])
     return np.concatenate(found, axis=1)
+
+
+@corpus_job
+def changed_paragraphs(spark: SparkSession, source: str, earlier: str) -> DataFrame:
+    """Per document, the paragraphs that it lost and gained since an earlier copy of the corpus."""
+    return compare_snapshots(*(read_table(spark, each, "documents") for each in (earlier, source)))

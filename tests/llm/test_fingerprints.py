@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from cratehouse.llm.fingerprints import (
     FINGERPRINT_CELLS,
+    compare_snapshots,
     fingerprint,
     fingerprint_difference,
     paragraph_digests,
     version_difference,
 )
 from tests.llm.corpora import documents, odd_rows, prose
+from tests.support import tuples
 
 
 def paragraphs(text: str | None) -> Counter:
@@ -70,6 +72,18 @@ def test_fingerprints_are_equal_just_when_the_paragraphs_are(spark):
     assert len(by_content) == len(dict(by_content)) == len({printed for _, printed in rows})
 
 
+def test_snapshots_are_compared_by_id_whatever_the_size_of_a_change(spark):
+    rng = random.Random(4)
+    old = {doc_id: prose(rng, 2400) for doc_id in range(5)}
+    new = {doc_id: edited(rng, old[doc_id], doc_id**4) for doc_id in range(4)} | {5: "fresh"}
+    sides = (documents(spark, [*side.items(), *odd_rows()], "old", "found") for side in (old, new))
+    expected = []
+    for doc_id in {*range(6), *dict(odd_rows())} - {None}:
+        before, after = digests(old.get(doc_id)), digests(new.get(doc_id))
+        expected.append((doc_id, sorted(before - after), sorted(after - before)))
+    assert tuples(compare_snapshots(*sides), "doc_id removed added") == sorted(expected)
+
+
 def test_an_empty_table_and_a_bad_size(spark):
     assert documents(spark, []).select(version_difference("text", "text")).collect() == []
     with pytest.raises(ValueError):
