@@ -1,4 +1,4 @@
-"""From raw documents to shuffled training shards.
+"""From raw documents to shuffled training shards: ``python corpus_pipeline.py run FOLDER``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 ``labels`` and ``benchmark`` tables. All but the last return those documents' own columns. Odd rows
@@ -7,6 +7,7 @@ fare as the operators describe, and no documents in give no documents out.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratehouse import cli
 from cratehouse.llm.decontamination import drop_contaminated
 from cratehouse.llm.jaccard_join import drop_near_duplicates
 from cratehouse.llm.mixing import keep_mixture
@@ -66,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in filters:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return write(spark, docs, sf_dir, output)
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
