@@ -104,8 +104,7 @@ def _scatter(docs: DataFrame, shards: int, seed: int, bucket_bytes: int) -> Data
     rows = rows.join(crowding, F.col("doc_id").eqNullSafe(F.col("crowding")), "left")
     salt = F.when(F.isnotnull("rows"), F.spark_partition_id())
     bucket = draw_below(F.lit(buckets), seed, F.lit("bucket"), "place", salt).cast("int")
-    scattered = rows.select("doc", shard, bucket.alias("bucket"), "place")
-    return scattered.repartition(shards * buckets, "shard", "bucket")
+    return rows.select("doc", shard, bucket.alias("bucket"), "place")
 
 
 def _lookup(rows: DataFrame, label: str) -> DataFrame:
