@@ -114,7 +114,7 @@ def ship_library(spark: SparkSession) -> None:
                     folders.append((f"{path}/{entry.name}", entry))
                 elif entry.name.endswith(".py"):
                     modules.writestr(f"{path}/{entry.name}", entry.read_bytes())
-    files = FileSystem(spark, scratch_location(spark, "library"))
-    files.create("cratehouse-workers.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(f"{files.root}/cratehouse-workers.zip")
+    folder, _, name = f"{scratch_location(spark, 'library')}.zip".rpartition("/")
+    FileSystem(spark, folder).create(name, archive.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{name}")
     _supplied.add(spark.sparkContext)
