@@ -62,7 +62,7 @@ class PathSearch:
 
     @cached_property
     def runs(self) -> int:
-        """The fewest runs that reach the recall. A pair's common buckets are a branching process."""
+        """The fewest runs that reach the recall. Shared buckets are a branching process."""
         agreeing = np.arange(SIGNATURE_TOKENS + 1)
         children, one_more = divmod(1 / self.threshold, 1)
         parted = np.zeros(len(agreeing))
@@ -85,7 +85,8 @@ def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
     """Rows of ``group`` and ``node``; the nodes within a group are candidates for each other.
 
     ``sets`` holds a unique ``node`` and its ``signature``. Pairs are never listed. A bucket that is
-    still large after the last level holds sets with much in common, and becomes a group whole.
+    still large after the last level holds sets with much in common, and becomes a group whole. A
+    group is named by its lowest node, which merges the many buckets in which the same nodes meet.
     """
     sets = sets.select("node", "signature")
     roots = F.transform(
@@ -94,14 +95,18 @@ def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
     walkers, small = sets.withColumn("paths", roots), []
     for _ in range(_ROUNDS):
         members = _walk(walkers, search)
-        sizes = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        shared = scratch_table(members.join(splittable(sizes), "path"), "path-buckets")
+        buckets = members.groupBy("path").agg(
+            F.count("*").alias("size"), F.min("node").alias("group")
+        )
+        shared = members.join(splittable(buckets.where("size > 1")), "path")
+        shared = scratch_table(shared, "path-buckets")
         small.append(shared.where(F.col("size") <= search.small_bucket))
         large = shared.where(F.col("size") > search.small_bucket)
         if large.isEmpty():
             break
-        walkers = sets.join(large.groupBy("node").agg(F.collect_list("path").alias("paths")), "node")
-    whole = large.select(F.col("path").alias("group"), "node")
+        open_paths = large.groupBy("node").agg(F.collect_list("path").alias("paths"))
+        walkers = sets.join(open_paths, "node")
+    whole = large.select("group", "node")
     return stack([_search_small_buckets(stack(small), sets, search), whole]).distinct()
 
 
@@ -136,7 +141,8 @@ def _search_small_buckets(members: DataFrame, sets: DataFrame, search: PathSearc
     def compare(batches: Batches) -> Batches:
         for batch in batches:
             sizes, flat = batch["members"].value_lengths().to_numpy(), batch["members"].flatten()
-            nodes, tokens = flat.field("node").to_numpy(), _signature_matrix(flat.field("signature"))
+            nodes = flat.field("node").to_numpy()
+            tokens = _signature_matrix(flat.field("signature"))
             buckets, places = spread(sizes)
             followers = sizes[buckets] - places - 1
             left, close = np.arange(len(nodes)), []
@@ -145,14 +151,14 @@ def _search_small_buckets(members: DataFrame, sets: DataFrame, search: PathSearc
                 agreement = (tokens[left] == tokens[left + gap]).sum(axis=1, dtype=np.uint8)
                 close.append(left[agreement >= least_agreement] + np.array([[0], [gap]]))
             lowest = lowest_linked(len(nodes), *np.concatenate(close, axis=1))
-            names = np.zeros(len(nodes), np.uint64)
-            np.add.at(names, lowest, mix(nodes))
-            groups = pa.record_batch({"group": names[lowest].view(np.int64), "node": nodes})
+            names = nodes.copy()
+            np.minimum.at(names, lowest, nodes)
+            groups = pa.record_batch({"group": names[lowest], "node": nodes})
             yield groups.filter(np.bincount(lowest)[lowest] > 1)
 
     # The same few nodes meet in many buckets, and need to be compared only once.
     lists = members.groupBy("path").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
     distinct = lists.groupBy("nodes").agg(F.min("path").alias("path"))
     signed = distinct.select("path", F.explode("nodes").alias("node")).join(sets, "node")
-    buckets = signed.groupBy("path").agg(F.collect_list(F.struct("node", "signature")).alias("members"))
-    return map_batches(buckets, compare, "group bigint, node bigint")
+    gathered = F.collect_list(F.struct("node", "signature")).alias("members")
+    return map_batches(signed.groupBy("path").agg(gathered), compare, "group bigint, node bigint")
