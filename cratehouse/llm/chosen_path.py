@@ -29,7 +29,6 @@ from cratehouse.operators.sets import stack
 # A set walks as many levels between two shuffles as multiply its paths by at most this.
 _GROWTH_PER_ROUND = 3.1
 _MOST_LEVELS_PER_ROUND = 16
-_ROUNDS = 3
 _PATHS_AT_ONCE = 1 << 17
 
 
@@ -39,16 +38,22 @@ class PathSearch:
 
     That bound is for a pair whose buckets stay large to the last level. Most pairs reach a bucket
     of at most ``small_bucket`` sets far sooner, and more similar pairs are missed far less often.
+
+    Each of the ``rounds`` of splitting keeps about one in 30 of the texts that are half one common
+    passage together. Add a round where billions share one; the runs are adjusted to match.
     """
 
     threshold: float = 0.8
     recall: float = 0.99
     small_bucket: int = 64
+    rounds: int = 3
     seed: int = 0
 
     def __post_init__(self):
         if not (0.2 <= self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must be from 0.2 to 1, and recall between 0 and 1")
+        if self.rounds < 1:
+            raise ValueError("a search needs at least one round")
 
     @cached_property
     def levels_per_round(self) -> int:
@@ -66,7 +71,7 @@ class PathSearch:
         agreeing = np.arange(SIGNATURE_TOKENS + 1)
         children, one_more = divmod(1 / self.threshold, 1)
         parted = np.zeros(len(agreeing))
-        for _ in range(_ROUNDS * self.levels_per_round):
+        for _ in range(self.rounds * self.levels_per_round):
             child_fails = 1 - agreeing / SIGNATURE_TOKENS * (1 - parted)
             parted = child_fails**children * (1 - one_more + one_more * child_fails)
         parted[agreeing < self.least_agreement] = 1
@@ -93,7 +98,7 @@ def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
         F.sequence(F.lit(1), F.lit(search.runs)), lambda run: F.xxhash64(F.lit(search.seed), run)
     )
     walkers, small = sets.withColumn("paths", roots), []
-    for _ in range(_ROUNDS):
+    for _ in range(search.rounds):
         members = _walk(walkers, search)
         buckets = members.groupBy("path").agg(
             F.count("*").alias("size"), F.min("node").alias("group")
