@@ -36,6 +36,24 @@ def records(kind: np.dtype, rows: np.ndarray, **fields: np.ndarray | int) -> np.
     return made
 
 
+def distinct(answers: np.ndarray) -> np.ndarray:
+    """Each record once, sorted by its fields."""
+    names = answers.dtype.names
+    ordered = answers.take(np.lexsort([answers[name] for name in reversed(names)]))
+    return ordered.take(run_bounds(*(ordered[name] for name in names))[:-1])
+
+
+def join_verdicts(verdicts: np.ndarray) -> np.ndarray:
+    """The distinct verdicts, with removals that follow each other in a text made one."""
+    ordered = distinct(verdicts)
+    windows_before = bounds_of(ordered["windows"])
+    # Removals that follow each other have the same number of other windows before them.
+    skipped = ordered["start"] - windows_before[:-1]
+    apart = np.where(ordered["like"] == REMOVED, REMOVED, np.arange(len(ordered)))
+    bounds = run_bounds(ordered["doc"], ordered["variant"], skipped, apart)
+    return records(VERDICT, ordered.take(bounds[:-1]), windows=np.diff(windows_before[bounds]))
+
+
 def shared_anchors(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sightings by key and document, the keys' bounds, and whether each is in two documents."""
     order = np.argsort(sightings["key"])
@@ -88,7 +106,8 @@ class Windows:
             chosen, valid = self._lowest_in_windows(hashes), is_window[first : first + count]
             bounds = run_bounds(chosen, valid)
             starts, anchors = bounds[:-1], mix(hashes[chosen[bounds[:-1]]]).view(np.int64)
-            found.append(np.stack([first + starts, np.diff(bounds), anchors]).compress(valid[starts], 1))
+            runs = np.stack([first + starts, np.diff(bounds), anchors])
+            found.append(runs.compress(valid[starts], axis=1))
         starts, windows, anchors = np.concatenate(found, axis=1)
         rows = np.repeat(np.arange(len(block)), np.diff(np.searchsorted(starts, block.bounds)))
         return rows, starts, windows, anchors.view(np.uint64)
@@ -105,18 +124,17 @@ class Windows:
         ones = np.ones(len(owners), np.int64)
         texts = self.texts_at(fragments["text"].tobytes(), owners * self._width + offsets, ones)
         split = fragments.take(owners)
-        start = split["start"] + offsets
-        return records(self.fragment, split, key=_row_hashes(texts), start=start, windows=1, text=texts)
+        keys, starts = _row_hashes(texts), split["start"] + offsets
+        return records(self.fragment, split, key=keys, start=starts, windows=1, text=texts)
 
     def condense(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first of each set of identical fragments, and verdicts for the others."""
         hashes = _row_hashes(fragments["text"]) + fragments["windows"].astype(np.uint64)
         order = np.lexsort((fragments["start"], fragments["variant"], fragments["doc"], hashes))
         ordered, hashes = fragments.take(order), hashes[order]
-        earliest, own = (
-            np.repeat(bounds[:-1], np.diff(bounds))
-            for bounds in (run_bounds(hashes), run_bounds(hashes, ordered["doc"], ordered["variant"]))
-        )
+        same_text = run_bounds(hashes)
+        same_row = run_bounds(hashes, ordered["doc"], ordered["variant"])
+        earliest, own = (np.repeat(run[:-1], np.diff(run)) for run in (same_text, same_row))
         is_later = ordered["doc"] > ordered["doc"][earliest]
         model_at = np.where(is_later, earliest, own)
         models = ordered.take(model_at)
@@ -139,7 +157,8 @@ class Windows:
             suffixes = sliding_window_view(part["text"], self.length, axis=1)[owners, offsets]
             is_repeat = longest_previous_factors(suffixes, ranks[first + owners]) == self.length
             bounds = run_bounds(owners, is_repeat)
-            starts, windows = (column[is_repeat[bounds[:-1]]] for column in (bounds[:-1], np.diff(bounds)))
+            goes = is_repeat[bounds[:-1]]
+            starts, windows = bounds[:-1][goes], np.diff(bounds)[goes]
             hit = part.take(owners[starts])
             start = hit["start"] + offsets[starts]
             verdicts.append(records(VERDICT, hit, start=start, windows=windows, like=REMOVED))

@@ -1,11 +1,11 @@
 """Shuffling very many small records as compressed parcels instead of one Spark row each.
 
-Tasks send questions to the bucket of their ``key``. Each bucket turns its questions into answers
-for the rows that asked, named by ``doc`` and ``variant``. Questions are condensed before they are
-sent and whenever a bucket fills up, so a hot key takes little room.
+Tasks send questions to the bucket of their ``key``. Each bucket turns its questions into answers,
+and those travel on to the bucket of the row that asked, which ``doc`` and ``variant`` name. Records
+are condensed before they are sent and whenever a bucket fills up, so a hot key takes little room.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,89 +13,124 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.recfunctions import repack_fields
+from pyspark.sql import DataFrame
 
 from cratehouse.llm.arrays import binary_array, mix, run_bounds
-
-PARCELS = "bucket int, is_answer boolean, content binary"
-ANSWERS = "doc_id bigint, variant bigint, answers binary"
+from cratehouse.llm.runtime import Batches, map_batches
 
 HELD_BYTES = 32 << 20
 
+_PARCELS = "bucket int, kind int, content binary"
+_QUESTIONS, _ANSWERS, _REMARKS = range(3)
+_REMARK = np.dtype([("number", "<i8")])
+_DELIVERED = pa.schema(
+    {"doc_id": pa.int64(), "variant": pa.int64(), "answers": pa.binary(), "remark": pa.int64()}
+)
+
 
 @dataclass(frozen=True)
 class Exchange:
-    """``condense`` returns fewer questions that mean the same, and answers for those it took out."""
+    """One round of questions and answers.
+
+    ``condense`` returns fewer questions that mean the same, and answers for those that it took out.
+    ``tidy`` returns fewer answers that mean the same, ordered by row.
+    """
 
     question: np.dtype
     answer: np.dtype
     condense: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    tidy: Callable[[np.ndarray], np.ndarray]
     buckets: int
     # The high half of a key chooses the bucket; only this many low bits travel.
     key_bits: int
 
-    def send(self, questions: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def run(
+        self,
+        rows: DataFrame,
+        ask: Callable[[Batches], Batches],
+        settle: Callable[[np.ndarray], Batches],
+    ) -> DataFrame:
+        """Have ``ask`` ``send`` each task's questions, and ``settle`` ``reply`` to a bucket's.
+
+        Each row that got ``answers`` has them in one result row, as the raw bytes of their fields
+        after the second. Each ``remark`` has a row of its own.
+        """
+        asked = map_batches(rows, ask, _PARCELS).repartitionById(self.buckets, "bucket")
+        answered = map_batches(asked, lambda parcels: self.receive(parcels, settle), _PARCELS)
+        returned = answered.repartitionById(self.buckets, "bucket")
+        schema = "doc_id bigint, variant bigint, answers binary, remark bigint"
+        return map_batches(returned, self.deliver, schema)
+
+    def send(self, questions: np.ndarray) -> Batches:
         questions, answers = self.condense(questions)
+        # Keeping each document's records together lets their common fields compress.
+        questions = questions.take(np.argsort(questions["doc"]))
         routes = questions["key"] >> 32
         questions["key"] &= (1 << self.key_bits) - 1
-        yield self._parcels(questions, routes, is_answer=False)
-        yield self.forward(answers)
+        yield self._parcels(_QUESTIONS, questions, routes)
+        yield self.reply(answers)
 
-    def forward(self, answers: np.ndarray) -> pa.RecordBatch:
-        """Parcels of answers that are known already, spread evenly over the buckets."""
-        return self._parcels(answers, mix(answers["doc"] ^ answers["variant"]), is_answer=True)
+    def reply(self, answers: np.ndarray) -> pa.RecordBatch:
+        answers = self.tidy(answers)
+        return self._parcels(_ANSWERS, answers, mix(answers["doc"] ^ answers["variant"]))
 
-    def receive(
-        self,
-        parcels: Iterator[pa.RecordBatch],
-        settle: Callable[[np.ndarray], Iterator[pa.RecordBatch]],
-    ) -> Iterator[pa.RecordBatch]:
-        """Pass on the answers in one bucket's parcels, then ``settle`` its questions."""
+    def remark(self, numbers: np.ndarray) -> pa.RecordBatch:
+        """Pass numbers that concern no row in particular on to the result."""
+        return self._parcels(_REMARKS, numbers.astype(np.int64).view(_REMARK), mix(numbers))
+
+    def receive(self, parcels: Batches, settle: Callable[[np.ndarray], Batches]) -> Batches:
+        """Gather and ``settle`` one bucket's questions. Other parcels pass through."""
         held, room = bytearray(), HELD_BYTES
         for batch in parcels:
-            known = bytearray()
-            for is_answer, content in zip(batch["is_answer"].to_pylist(), batch["content"].to_pylist()):
-                if is_answer:
-                    known += _unpack(content, self.answer)
-                else:
-                    held += _unpack(content, self.question)
+            is_asked = batch["kind"].to_numpy() == _QUESTIONS
+            yield batch.filter(~is_asked)
+            for content in batch["content"].filter(is_asked).to_pylist():
+                held += _unpack(content, self.question)
                 if len(held) > room:
                     questions, answers = self.condense(np.frombuffer(held, self.question))
                     held, room = bytearray(questions.tobytes()), max(room, 2 * questions.nbytes)
-                    yield answer_rows(answers)
-                if len(known) > HELD_BYTES:
-                    yield answer_rows(np.frombuffer(known, self.answer))
-                    known = bytearray()
-            yield answer_rows(np.frombuffer(known, self.answer))
+                    yield self.reply(answers)
         yield from settle(np.frombuffer(held, self.question))
 
-    def _parcels(self, records: np.ndarray, routes: np.ndarray, is_answer: bool) -> pa.RecordBatch:
+    def deliver(self, parcels: Batches) -> Batches:
+        """Turn one bucket's answers and remarks into rows."""
+        held, room = bytearray(), HELD_BYTES
+        for batch in parcels:
+            for kind, content in zip(batch["kind"].to_pylist(), batch["content"].to_pylist()):
+                if kind == _REMARKS:
+                    yield _delivered(remark=np.frombuffer(_unpack(content, _REMARK), np.int64))
+                    continue
+                held += _unpack(content, self.answer)
+                if len(held) > room:
+                    held = bytearray(self.tidy(np.frombuffer(held, self.answer)).tobytes())
+                    room = max(room, 2 * len(held))
+        answers = self.tidy(np.frombuffer(held, self.answer))
+        bounds = run_bounds(answers["doc"], answers["variant"])
+        yield _delivered(
+            doc_id=answers["doc"][bounds[:-1]],
+            variant=answers["variant"][bounds[:-1]],
+            answers=binary_array(repack_fields(answers[list(self.answer.names[2:])]), bounds),
+        )
+
+    def _parcels(self, kind: int, records: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
         buckets = (routes % self.buckets).astype(np.min_scalar_type(self.buckets))
-        # Keeping each document's records together lets their common fields compress.
-        order = np.argsort(records["doc"])
-        order = order[np.argsort(buckets[order], kind="stable")]
+        order = np.argsort(buckets, kind="stable")
         ordered, bounds = records.take(order), run_bounds(buckets[order])
         compressor = zstandard.ZstdCompressor(level=1)
         contents = [_pack(ordered[start:end], compressor) for start, end in pairwise(bounds)]
         return pa.record_batch(
             {
                 "bucket": buckets[order[bounds[:-1]]].astype(np.int32),
-                "is_answer": np.full(len(contents), is_answer),
+                "kind": np.full(len(contents), kind, np.int32),
                 "content": pa.array(contents, pa.binary()),
             }
         )
 
 
-def answer_rows(answers: np.ndarray) -> pa.RecordBatch:
-    """One row per asking row, with the raw bytes of its answers' remaining fields."""
-    ordered = answers.take(np.argsort(answers["doc"] ^ answers["variant"]))
-    bounds = run_bounds(ordered["doc"], ordered["variant"])
-    return pa.record_batch(
-        {
-            "doc_id": ordered["doc"][bounds[:-1]],
-            "variant": ordered["variant"][bounds[:-1]],
-            "answers": binary_array(repack_fields(ordered[list(ordered.dtype.names[2:])]), bounds),
-        }
-    )
+def _delivered(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    (rows,) = set(map(len, columns.values()))
+    filled = [columns.get(field.name, pa.nulls(rows, field.type)) for field in _DELIVERED]
+    return pa.record_batch(filled, schema=_DELIVERED)
 
 
 def _number_bytes(kind: np.dtype) -> int:
@@ -107,7 +142,8 @@ def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Numbers are laid out byte plane by byte plane, which makes long runs of their high bytes."""
     raw, cut = records.view(np.uint8).reshape(len(records), -1), _number_bytes(records.dtype)
     stream = compressor.compressobj(raw.size)
-    numbers = stream.compress(raw[:, :cut].T.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    numbers = stream.compress(raw[:, :cut].T.tobytes())
+    numbers += stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return numbers + stream.compress(raw[:, cut:].tobytes()) + stream.flush()
 
 

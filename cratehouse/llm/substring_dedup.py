@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,21 +26,21 @@ from cratehouse.llm.fragments import (
     VERDICT,
     Windows,
     condense_sightings,
+    distinct,
+    join_verdicts,
     records,
     shared_anchors,
 )
-from cratehouse.llm.packed_shuffle import ANSWERS, PARCELS, Exchange, answer_rows
+from cratehouse.llm.packed_shuffle import Exchange
 from cratehouse.llm.runtime import (
     Batches,
     arrow_function,
     corpus_job,
-    map_batches,
     read_table,
     scratch_table,
     text_bytes,
 )
 from cratehouse.llm.texts import TextBlock, blocks_of
-from cratehouse.operators.joins import splittable
 
 MIN_LENGTH = 50
 TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -79,10 +78,11 @@ def remove_repeated_passages(
 
     def cut(contents: pa.Array, answers: pa.Array) -> pa.Array:
         kept, spans = [], []
-        for text, own in zip(contents.to_pylist(), _end_to_end(answers)):
+        for text, own in zip(contents.to_pylist(), answers.to_pylist()):
             starts = ends = np.zeros(0, np.int64)
             if own:
-                starts, ends = windows.removed_spans(len(text), np.frombuffer(own, "<i4").reshape(-1, 3))
+                fields = np.frombuffer(own, "<i4").reshape(-1, 3)
+                starts, ends = windows.removed_spans(len(text), fields)
             pieces = zip([0, *ends.tolist()], [*starts.tolist(), len(text)])
             kept.append(b"".join(text[start:end] for start, end in pieces))
             spans.append((starts, ends))
@@ -112,13 +112,8 @@ def _keyed_texts(docs: DataFrame, bytes_per_bucket: int) -> tuple[DataFrame, int
 
 
 def _with_answers(texts: DataFrame, answers: DataFrame) -> DataFrame:
-    """Every text with the list of its answers, or null. Both uses share one shuffle of texts."""
-    per_row = answers.groupBy(_ROW_KEY).agg(F.collect_list("answers").alias("answers"))
-    return texts.join(splittable(per_row), _ROW_KEY, "left")
-
-
-def _end_to_end(answers: pa.Array) -> list[bytes | None]:
-    return pc.binary_join(answers.cast(pa.list_(pa.binary())), b"").to_pylist()
+    """Every text with its answers, or null. Both uses share one shuffle of the texts."""
+    return texts.join(answers.drop("remark"), _ROW_KEY, "left")
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[TextBlock, np.ndarray, pa.RecordBatch]]:
@@ -134,8 +129,8 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[TextBlock, np.ndarray, pa.R
 def _find_shared_anchors(
     texts: DataFrame, windows: Windows, buckets: int, crowded_from: int
 ) -> DataFrame:
-    """The tags of each row's shared anchors. A row without an id has a crowded slot as variant."""
-    exchange = Exchange(SIGHTING, NOTICE, condense_sightings, buckets, key_bits=32)
+    """The tags of each row's shared anchors, and the slots of the crowded ones as remarks."""
+    exchange = Exchange(SIGHTING, NOTICE, condense_sightings, distinct, buckets, key_bits=32)
 
     def sight(batches: Batches) -> Batches:
         for batch in batches:
@@ -148,23 +143,21 @@ def _find_shared_anchors(
     def settle(sightings: np.ndarray) -> Batches:
         ordered, bounds, is_shared = shared_anchors(sightings)
         told = ordered.compress(np.repeat(is_shared, np.diff(bounds)))
-        yield answer_rows(records(NOTICE, told, tag=told["key"]))
+        yield exchange.reply(records(NOTICE, told, tag=told["key"]))
         is_crowded = is_shared & (np.diff(bounds_of(ordered["count"])[bounds]) >= crowded_from)
-        slots = (ordered["key"][bounds[:-1][is_crowded]] % _CROWD_SLOTS).astype(np.int64)
-        no_ids, no_answers = pa.nulls(len(slots), pa.int64()), pa.nulls(len(slots), pa.binary())
-        yield pa.record_batch({"doc_id": no_ids, "variant": slots, "answers": no_answers})
+        yield exchange.remark(ordered["key"][bounds[:-1][is_crowded]] % _CROWD_SLOTS)
 
-    parcels = map_batches(texts.where(F.isnotnull("doc_id")), sight, PARCELS)
-    parcels = parcels.repartitionById(buckets, "bucket")
-    return map_batches(parcels, lambda own: exchange.receive(own, settle), ANSWERS)
+    return exchange.run(texts.where(F.isnotnull("doc_id")), sight, settle)
 
 
 def _judge_fragments(
     texts: DataFrame, notices: DataFrame, windows: Windows, buckets: int
 ) -> DataFrame:
     """Each row's verdicts on the windows around its shared anchors."""
-    exchange = Exchange(windows.fragment, VERDICT, windows.condense, buckets, key_bits=16)
-    slots = notices.where(F.isnull("doc_id")).select("variant").distinct().toArrow()["variant"]
+    exchange = Exchange(
+        windows.fragment, VERDICT, windows.condense, join_verdicts, buckets, key_bits=16
+    )
+    slots = notices.select("remark").dropna().distinct().toArrow()["remark"]
     is_crowded = np.zeros(_CROWD_SLOTS, bool)
     is_crowded[slots.to_numpy()] = True
     crowd = texts.sparkSession.sparkContext.broadcast(is_crowded)
@@ -173,7 +166,7 @@ def _judge_fragments(
         in_crowd = crowd.value[fragments["key"] % _CROWD_SLOTS]
         yield from exchange.send(fragments.compress(~in_crowd))
         crowded, verdicts = windows.condense(fragments.compress(in_crowd))
-        yield exchange.forward(verdicts)
+        yield exchange.reply(verdicts)
         for part in np.array_split(crowded, 1 + crowded["windows"].sum() // _FRAGMENTS_AT_ONCE):
             yield from exchange.send(windows.single_windows(part))
 
@@ -188,17 +181,15 @@ def _judge_fragments(
         yield from send(np.concatenate(held))
 
     def settle(fragments: np.ndarray) -> Batches:
-        yield answer_rows(windows.judge(fragments))
+        yield exchange.reply(windows.judge(fragments))
 
-    parcels = map_batches(_with_answers(texts, notices), gather, PARCELS)
-    parcels = parcels.repartitionById(buckets, "bucket")
-    return map_batches(parcels, lambda own: exchange.receive(own, settle), ANSWERS)
+    return exchange.run(_with_answers(texts, notices), gather, settle)
 
 
 def _shared_fragments(batch: pa.RecordBatch, windows: Windows) -> Iterator[np.ndarray]:
     """The fragments of the texts whose anchors have their tag among the row's ``answers``."""
     for block, rows, own in _blocks(batch):
-        tags = [np.frombuffer(content, "<u4") for content in _end_to_end(own["answers"])]
+        tags = [np.frombuffer(content, "<u4") for content in own["answers"].to_pylist()]
         tagged_rows = np.repeat(np.arange(len(block)), list(map(len, tags)))
         shared = np.sort(tagged_rows << 32 | np.concatenate(tags))
         owners, starts, counts, anchors = windows.runs(block)
@@ -216,7 +207,9 @@ def _shared_fragments(batch: pa.RecordBatch, windows: Windows) -> Iterator[np.nd
 
 
 @corpus_job
-def deduplicated_passages(spark: SparkSession, source: str, min_length: int = MIN_LENGTH) -> DataFrame:
+def deduplicated_passages(
+    spark: SparkSession, source: str, min_length: int = MIN_LENGTH
+) -> DataFrame:
     """Per document, how much of it an earlier document holds, and a digest of the rest."""
     return remove_repeated_passages(read_table(spark, source, "documents"), min_length).select(
         "doc_id",

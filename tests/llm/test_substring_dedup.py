@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cratehouse.llm import packed_shuffle
-from cratehouse.llm.fragments import NOTICE, SIGHTING, condense_sightings
+from cratehouse.llm.fragments import NOTICE, SIGHTING, condense_sightings, distinct
 from cratehouse.llm.previous_factors import longest_previous_factors
 from cratehouse.llm.substring_dedup import deduplicated_passages, remove_repeated_passages
 from tests.llm.corpora import documents, odd_rows, prose
@@ -68,19 +68,16 @@ def test_longest_previous_factors_match_their_definition(depth):
     suffixes = (rng.random((400, depth)) < 0.12).astype(np.uint8) * 200
     positions = rng.integers(0, 150, len(suffixes))
     spelled = [row.tolist() for row in suffixes]
-    expected = [
-        max(
-            (len(os.path.commonprefix([own, spelled[at]])) for at in np.flatnonzero(positions < place)),
-            default=0,
-        )
-        for own, place in zip(spelled, positions)
-    ]
+    expected = []
+    for own, place in zip(spelled, positions):
+        earlier = (spelled[at] for at in np.flatnonzero(positions < place))
+        expected.append(max((len(os.path.commonprefix([own, row])) for row in earlier), default=0))
     assert longest_previous_factors(suffixes, positions).tolist() == expected
 
 
 def test_a_bucket_holds_little_of_a_hot_key(monkeypatch):
     monkeypatch.setattr(packed_shuffle, "HELD_BYTES", 50 * SIGHTING.itemsize)
-    exchange = packed_shuffle.Exchange(SIGHTING, NOTICE, condense_sightings, 1, key_bits=32)
+    exchange = packed_shuffle.Exchange(SIGHTING, NOTICE, condense_sightings, distinct, 1, 32)
     sightings = (np.array([(doc, 0, 7, 1)], SIGHTING) for doc in range(500))
     parcels, settled = (batch for own in sightings for batch in exchange.send(own)), []
 
@@ -88,7 +85,8 @@ def test_a_bucket_holds_little_of_a_hot_key(monkeypatch):
         settled.extend(questions)
         return []
 
-    told = [doc for batch in exchange.receive(parcels, settle) for doc in batch["doc_id"].to_pylist()]
+    (delivered,) = exchange.deliver(exchange.receive(parcels, settle))
+    told = delivered["doc_id"].to_pylist()
     assert len(settled) <= 51 and sum(question["count"] for question in settled) == 500
     assert sorted(told + [question["doc"] for question in settled]) == list(range(500))
 
