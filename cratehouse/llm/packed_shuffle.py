@@ -3,26 +3,32 @@
 Tasks send questions to the bucket of their ``key``. Each bucket turns its questions into answers,
 and those travel on to the bucket of the row that asked, which ``doc`` and ``variant`` name. Records
 are condensed before they are sent and whenever a bucket fills up, so a hot key takes little room.
+
+A task that addressed millions of buckets would make parcels of one record. Beyond ``fan_out``
+buckets, parcels therefore go to ranges of buckets first, where relays merge them and split them up.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.recfunctions import repack_fields
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cratehouse.llm.arrays import binary_array, mix, run_bounds
 from cratehouse.llm.runtime import Batches, map_batches
 
 HELD_BYTES = 32 << 20
+FAN_OUT = 8192
 
 _PARCELS = "bucket int, kind int, content binary"
 _QUESTIONS, _ANSWERS, _REMARKS = range(3)
-_REMARK = np.dtype([("number", "<i8")])
 _DELIVERED = pa.schema(
     {"doc_id": pa.int64(), "variant": pa.int64(), "answers": pa.binary(), "remark": pa.int64()}
 )
@@ -43,6 +49,7 @@ class Exchange:
     buckets: int
     # The high half of a key chooses the bucket; only this many low bits travel.
     key_bits: int
+    fan_out: int = FAN_OUT
 
     def run(
         self,
@@ -55,76 +62,132 @@ class Exchange:
         Each row that got ``answers`` has them in one result row, as the raw bytes of their fields
         after the second. Each ``remark`` has a row of its own.
         """
-        asked = map_batches(rows, ask, _PARCELS).repartitionById(self.buckets, "bucket")
-        answered = map_batches(asked, lambda parcels: self.receive(parcels, settle), _PARCELS)
-        returned = answered.repartitionById(self.buckets, "bucket")
+        asked = self._carry(map_batches(rows, ask, _PARCELS), _QUESTIONS)
+        answered = map_batches(asked, partial(self.receive, settle=settle), _PARCELS)
         schema = "doc_id bigint, variant bigint, answers binary, remark bigint"
-        return map_batches(returned, self.deliver, schema)
+        return map_batches(self._carry(answered, _ANSWERS), self.deliver, schema)
 
     def send(self, questions: np.ndarray) -> Batches:
         questions, answers = self.condense(questions)
         # Keeping each document's records together lets their common fields compress.
-        questions = questions.take(np.argsort(questions["doc"]))
-        routes = questions["key"] >> 32
-        questions["key"] &= (1 << self.key_bits) - 1
-        yield self._parcels(_QUESTIONS, questions, routes)
+        yield self._parcels(_QUESTIONS, questions.take(np.argsort(questions["doc"])))
         yield self.reply(answers)
 
     def reply(self, answers: np.ndarray) -> pa.RecordBatch:
-        answers = self.tidy(answers)
-        return self._parcels(_ANSWERS, answers, mix(answers["doc"] ^ answers["variant"]))
+        return self._parcels(_ANSWERS, self.tidy(answers))
 
     def remark(self, numbers: np.ndarray) -> pa.RecordBatch:
         """Pass numbers that concern no row in particular on to the result."""
-        return self._parcels(_REMARKS, numbers.astype(np.int64).view(_REMARK), mix(numbers))
+        return _parcel_batch(_REMARKS, np.zeros(1), [numbers.astype("<i8").tobytes()])
 
     def receive(self, parcels: Batches, settle: Callable[[np.ndarray], Batches]) -> Batches:
-        """Gather and ``settle`` one bucket's questions. Other parcels pass through."""
-        held, room = bytearray(), HELD_BYTES
-        for batch in parcels:
-            is_asked = batch["kind"].to_numpy() == _QUESTIONS
-            yield batch.filter(~is_asked)
-            for content in batch["content"].filter(is_asked).to_pylist():
+        """Gather and ``settle`` the questions of one bucket after another."""
+        for is_bucket, batches in _by_address(parcels, _QUESTIONS):
+            if not is_bucket:
+                yield from batches
+                continue
+            held, room = bytearray(), HELD_BYTES
+            for content in _contents(batches):
                 held += _unpack(content, self.question)
                 if len(held) > room:
                     questions, answers = self.condense(np.frombuffer(held, self.question))
                     held, room = bytearray(questions.tobytes()), max(room, 2 * questions.nbytes)
                     yield self.reply(answers)
-        yield from settle(np.frombuffer(held, self.question))
+            yield from settle(np.frombuffer(held, self.question))
 
     def deliver(self, parcels: Batches) -> Batches:
-        """Turn one bucket's answers and remarks into rows."""
-        held, room = bytearray(), HELD_BYTES
-        for batch in parcels:
-            for kind, content in zip(batch["kind"].to_pylist(), batch["content"].to_pylist()):
-                if kind == _REMARKS:
-                    yield _delivered(remark=np.frombuffer(_unpack(content, _REMARK), np.int64))
-                    continue
+        """Turn the answers of one bucket after another, and the remarks, into rows."""
+        for is_bucket, batches in _by_address(parcels, _ANSWERS):
+            if not is_bucket:
+                yield _delivered(remark=np.frombuffer(b"".join(_contents(batches)), "<i8"))
+                continue
+            held, room = bytearray(), HELD_BYTES
+            for content in _contents(batches):
                 held += _unpack(content, self.answer)
                 if len(held) > room:
                     held = bytearray(self.tidy(np.frombuffer(held, self.answer)).tobytes())
                     room = max(room, 2 * len(held))
-        answers = self.tidy(np.frombuffer(held, self.answer))
-        bounds = run_bounds(answers["doc"], answers["variant"])
-        yield _delivered(
-            doc_id=answers["doc"][bounds[:-1]],
-            variant=answers["variant"][bounds[:-1]],
-            answers=binary_array(repack_fields(answers[list(self.answer.names[2:])]), bounds),
-        )
-
-    def _parcels(self, kind: int, records: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
-        buckets = (routes % self.buckets).astype(np.min_scalar_type(self.buckets))
-        order = np.argsort(buckets, kind="stable")
-        ordered, bounds = records.take(order), run_bounds(buckets[order])
+            answers = self.tidy(np.frombuffer(held, self.answer))
+            bounds = run_bounds(answers["doc"], answers["variant"])
+            yield _delivered(
+                doc_id=answers["doc"][bounds[:-1]],
+                variant=answers["variant"][bounds[:-1]],
+                answers=binary_array(repack_fields(answers[list(self.answer.names[2:])]), bounds),
+            )
+
+    @property
+    def _spans(self) -> list[int]:
+        """How many buckets one address stands for, on each leg of the way."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.buckets:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _carry(self, parcels: DataFrame, kind: int) -> DataFrame:
+        """Bring each bucket's parcels of one kind together. The others go along to any task."""
+        tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        anywhere = F.hash("content").cast("long")
+        for span in self._spans:
+            within_range = F.col("bucket") * span + F.pmod(anywhere, F.lit(span))
+            task = F.when(F.col("kind") == kind, within_range).otherwise(anywhere)
+            parcels = parcels.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int"))
+            parcels = parcels.sortWithinPartitions("kind", "bucket")
+            if span > 1:
+                relay = partial(self._relay, kind=kind, span=span // self.fan_out)
+                parcels = map_batches(parcels, relay, _PARCELS)
+        return parcels
+
+    def _relay(self, parcels: Batches, kind: int, span: int) -> Batches:
+        layout = self.question if kind == _QUESTIONS else self.answer
+        for is_range, batches in _by_address(parcels, kind):
+            if not is_range:
+                yield from batches
+                continue
+            held = bytearray()
+            for content in _contents(batches):
+                held += _unpack(content, layout)
+                if len(held) > HELD_BYTES:
+                    yield self._parcels(kind, np.frombuffer(held, layout), span)
+                    held = bytearray()
+            yield self._parcels(kind, np.frombuffer(held, layout), span)
+
+    def _parcels(self, kind: int, records: np.ndarray, span: int | None = None) -> pa.RecordBatch:
+        """One parcel per range of ``span`` buckets; by default, those of the first leg."""
+        span, is_asked = span or self._spans[0], kind == _QUESTIONS
+        routes = records["key"] >> 32 if is_asked else mix(records["doc"] ^ records["variant"])
+        addresses = (routes % self.buckets // span).astype(np.min_scalar_type(self.buckets))
+        order = np.argsort(addresses, kind="stable")
+        ordered, bounds = records.take(order), run_bounds(addresses[order])
+        if is_asked and span == 1:
+            ordered["key"] &= (1 << self.key_bits) - 1
         compressor = zstandard.ZstdCompressor(level=1)
         contents = [_pack(ordered[start:end], compressor) for start, end in pairwise(bounds)]
-        return pa.record_batch(
-            {
-                "bucket": buckets[order[bounds[:-1]]].astype(np.int32),
-                "kind": np.full(len(contents), kind, np.int32),
-                "content": pa.array(contents, pa.binary()),
-            }
-        )
+        return _parcel_batch(kind, addresses[order[bounds[:-1]]], contents)
+
+
+def _parcel_batch(kind: int, addresses: np.ndarray, contents: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "bucket": addresses.astype(np.int32),
+            "kind": np.full(len(contents), kind, np.int32),
+            "content": pa.array(contents, pa.binary()),
+        }
+    )
+
+
+def _by_address(parcels: Batches, kind: int) -> Iterator[tuple[bool, Batches]]:
+    """Runs of parcels: each bucket's of the given kind, marked true, and those of other kinds."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        buckets = np.where(batch["kind"].to_numpy() == kind, batch["bucket"].to_numpy(), -1)
+        return ((buckets[start], batch[start:end]) for start, end in pairwise(run_bounds(buckets)))
+
+    for bucket, own in groupby(chain.from_iterable(map(runs, parcels)), itemgetter(0)):
+        yield bucket >= 0, map(itemgetter(1), own)
+
+
+def _contents(parcels: Batches) -> Iterator[bytes]:
+    return (content for batch in parcels for content in batch["content"].to_pylist())
 
 
 def _delivered(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:

@@ -13,6 +13,7 @@ An anchor so frequent that it would crowd a bucket has its windows dealt out one
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from cratehouse.llm.fragments import (
     records,
     shared_anchors,
 )
-from cratehouse.llm.packed_shuffle import Exchange
+from cratehouse.llm.packed_shuffle import FAN_OUT, Exchange
 from cratehouse.llm.runtime import (
     Batches,
     arrow_function,
@@ -43,21 +44,35 @@ from cratehouse.llm.runtime import (
 from cratehouse.llm.texts import TextBlock, blocks_of
 
 MIN_LENGTH = 50
-TEXT_BYTES_PER_BUCKET = 8 << 20
-CROWDED_FROM = 10_000
 
 # Crowded anchors are remembered by this many slots, which bounds the broadcast. An anchor that
 # merely shares a slot with one is dealt out too, with the same result.
 _CROWD_SLOTS = 1 << 22
 _FRAGMENTS_AT_ONCE = 1 << 17
+# Within a bucket, so many bits of its key tell an anchor from others, or pick its suffix array.
+_TAG_BITS, _SORT_BITS = 32, 16
 _ROW_KEY = ["doc_id", "variant"]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How the work is spread, which changes no result.
+
+    There is a bucket per ``bytes_per_bucket`` of text, and a task addresses up to ``fan_out`` at
+    once. An anchor is crowded from ``crowded_from`` occurrences on.
+    """
+
+    bytes_per_bucket: int = 8 << 20
+    fan_out: int = FAN_OUT
+    crowded_from: int = 10_000
+
+    def __post_init__(self):
+        if self.bytes_per_bucket < 1 or self.fan_out < 2:
+            raise ValueError("buckets need room, and a task must address two or more")
+
+
 def remove_repeated_passages(
-    docs: DataFrame,
-    min_length: int = MIN_LENGTH,
-    bytes_per_bucket: int = TEXT_BYTES_PER_BUCKET,
-    crowded_from: int = CROWDED_FROM,
+    docs: DataFrame, min_length: int = MIN_LENGTH, layout: Layout = Layout()
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes.
 
@@ -67,14 +82,14 @@ def remove_repeated_passages(
     a character in two, which is why ``kept`` is binary.
 
     Rows with the same id do not affect each other, and a row without an id neither loses nor
-    causes anything. The last two arguments change only how the work is spread.
+    causes anything.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    texts, buckets = _keyed_texts(docs, bytes_per_bucket)
+    texts, buckets = _keyed_texts(docs, layout.bytes_per_bucket)
     windows = Windows(min_length)
-    notices = scratch_table(_find_shared_anchors(texts, windows, buckets, crowded_from), "anchors")
-    verdicts = _judge_fragments(texts, notices, windows, buckets)
+    notices = scratch_table(_find_shared_anchors(texts, windows, buckets, layout), "anchors")
+    verdicts = _judge_fragments(texts, notices, windows, buckets, layout)
 
     def cut(contents: pa.Array, answers: pa.Array) -> pa.Array:
         kept, spans = [], []
@@ -107,7 +122,7 @@ def _keyed_texts(docs: DataFrame, bytes_per_bucket: int) -> tuple[DataFrame, int
     # Where ids are unique, a constant says as much as a hash and takes no room in the shuffles.
     variant = F.xxhash64("text") if repeats else F.lit(0).cast("long")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, math.ceil((total or 0) / bytes_per_bucket))
+    buckets = partitions * math.ceil((total or 1) / (partitions * bytes_per_bucket))
     return texts.withColumn("variant", variant), buckets
 
 
@@ -127,10 +142,12 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[TextBlock, np.ndarray, pa.R
 
 
 def _find_shared_anchors(
-    texts: DataFrame, windows: Windows, buckets: int, crowded_from: int
+    texts: DataFrame, windows: Windows, buckets: int, layout: Layout
 ) -> DataFrame:
     """The tags of each row's shared anchors, and the slots of the crowded ones as remarks."""
-    exchange = Exchange(SIGHTING, NOTICE, condense_sightings, distinct, buckets, key_bits=32)
+    exchange = Exchange(
+        SIGHTING, NOTICE, condense_sightings, distinct, buckets, _TAG_BITS, layout.fan_out
+    )
 
     def sight(batches: Batches) -> Batches:
         for batch in batches:
@@ -144,18 +161,24 @@ def _find_shared_anchors(
         ordered, bounds, is_shared = shared_anchors(sightings)
         told = ordered.compress(np.repeat(is_shared, np.diff(bounds)))
         yield exchange.reply(records(NOTICE, told, tag=told["key"]))
-        is_crowded = is_shared & (np.diff(bounds_of(ordered["count"])[bounds]) >= crowded_from)
+        is_crowded = is_shared & (np.diff(bounds_of(ordered["count"])[bounds]) >= layout.crowded_from)
         yield exchange.remark(ordered["key"][bounds[:-1][is_crowded]] % _CROWD_SLOTS)
 
     return exchange.run(texts.where(F.isnotnull("doc_id")), sight, settle)
 
 
 def _judge_fragments(
-    texts: DataFrame, notices: DataFrame, windows: Windows, buckets: int
+    texts: DataFrame, notices: DataFrame, windows: Windows, buckets: int, layout: Layout
 ) -> DataFrame:
     """Each row's verdicts on the windows around its shared anchors."""
     exchange = Exchange(
-        windows.fragment, VERDICT, windows.condense, join_verdicts, buckets, key_bits=16
+        windows.fragment,
+        VERDICT,
+        windows.condense,
+        join_verdicts,
+        buckets,
+        _SORT_BITS,
+        layout.fan_out,
     )
     slots = notices.select("remark").dropna().distinct().toArrow()["remark"]
     is_crowded = np.zeros(_CROWD_SLOTS, bool)

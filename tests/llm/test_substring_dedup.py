@@ -9,7 +9,7 @@ import pytest
 from cratehouse.llm import packed_shuffle
 from cratehouse.llm.fragments import NOTICE, SIGHTING, condense_sightings, distinct
 from cratehouse.llm.previous_factors import longest_previous_factors
-from cratehouse.llm.substring_dedup import deduplicated_passages, remove_repeated_passages
+from cratehouse.llm.substring_dedup import Layout, deduplicated_passages, remove_repeated_passages
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import in_order, read_rows, tuples
 
@@ -48,17 +48,21 @@ def rows():
     return [*enumerate(texts), *odd_rows()]
 
 
-@pytest.mark.parametrize("crowded_from", [10_000, 3])
-def test_removal_matches_brute_force(spark, scattered, rows, crowded_from):
+@pytest.mark.parametrize(
+    "layout",
+    [Layout(), Layout(crowded_from=3), Layout(bytes_per_bucket=30_000, fan_out=4)],
+    ids=["plain", "crowded", "relayed"],
+)
+def test_removal_matches_brute_force(spark, scattered, rows, layout):
     docs = documents(spark, rows, "variant", "answers", "kept")
-    assert tuples(remove_repeated_passages(docs, crowded_from=crowded_from)) == brute_force(rows)
+    assert tuples(remove_repeated_passages(docs, layout=layout)) == brute_force(rows)
 
 
 @pytest.mark.parametrize("length", [1, 7, 17])
 def test_other_lengths_over_two_letters(spark, length):
     rng = random.Random(length)
     rows = [(at, "".join(rng.choices("ab", k=rng.randint(0, 400)))) for at in range(80, 0, -1)]
-    removed = remove_repeated_passages(documents(spark, rows), length, crowded_from=150)
+    removed = remove_repeated_passages(documents(spark, rows), length, Layout(crowded_from=150))
     assert tuples(removed) == brute_force(rows, length)
 
 
