@@ -22,7 +22,7 @@ SIGHTING = np.dtype([*_ROW, ("key", "<u8"), ("count", "<i8")])
 # Another document holds the anchor whose low half is ``tag``, too.
 NOTICE = np.dtype([*_ROW, ("tag", "<u4")])
 # The windows from ``start`` on share the fate of those from ``like`` on, or go if that is REMOVED.
-VERDICT = np.dtype([*_ROW, ("start", "<i4"), ("windows", "<i4"), ("like", "<i4")])
+MARK = np.dtype([*_ROW, ("start", "<i4"), ("windows", "<i4"), ("like", "<i4")])
 REMOVED = -1
 
 _WINDOWS_AT_ONCE = 1 << 15
@@ -43,15 +43,15 @@ def distinct(answers: np.ndarray) -> np.ndarray:
     return ordered.take(run_bounds(*(ordered[name] for name in names))[:-1])
 
 
-def join_verdicts(verdicts: np.ndarray) -> np.ndarray:
-    """The distinct verdicts, with removals that follow each other in a text made one."""
-    ordered = distinct(verdicts)
+def join_marks(marks: np.ndarray) -> np.ndarray:
+    """The distinct marks, with removals that follow each other in a text made one."""
+    ordered = distinct(marks)
     windows_before = bounds_of(ordered["windows"])
     # Removals that follow each other have the same number of other windows before them.
     skipped = ordered["start"] - windows_before[:-1]
     apart = np.where(ordered["like"] == REMOVED, REMOVED, np.arange(len(ordered)))
     bounds = run_bounds(ordered["doc"], ordered["variant"], skipped, apart)
-    return records(VERDICT, ordered.take(bounds[:-1]), windows=np.diff(windows_before[bounds]))
+    return records(MARK, ordered.take(bounds[:-1]), windows=np.diff(windows_before[bounds]))
 
 
 def shared_anchors(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,7 +128,7 @@ class Windows:
         return records(self.fragment, split, key=keys, start=starts, windows=1, text=texts)
 
     def condense(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first of each set of identical fragments, and verdicts for the others."""
+        """The first of each set of identical fragments, and marks for the others."""
         hashes = _row_hashes(fragments["text"]) + fragments["windows"].astype(np.uint64)
         order = np.lexsort((fragments["start"], fragments["variant"], fragments["doc"], hashes))
         ordered, hashes = fragments.take(order), hashes[order]
@@ -140,17 +140,17 @@ class Windows:
         models = ordered.take(model_at)
         is_copy = (ordered["text"] == models["text"]).all(axis=1)
         is_copy &= (ordered["windows"] == models["windows"]) & (model_at != np.arange(len(ordered)))
-        verdicts = records(VERDICT, ordered, like=np.where(is_later, REMOVED, models["start"]))
-        is_news = verdicts["like"] != verdicts["start"]
-        return ordered.compress(~is_copy), verdicts.compress(is_copy & is_news)
+        marks = records(MARK, ordered, like=np.where(is_later, REMOVED, models["start"]))
+        is_news = marks["like"] != marks["start"]
+        return ordered.compress(~is_copy), marks.compress(is_copy & is_news)
 
-    def judge(self, fragments: np.ndarray) -> np.ndarray:
-        """Verdicts for the windows whose longest previous factor is a whole window."""
+    def repeats(self, fragments: np.ndarray) -> np.ndarray:
+        """Marks for the windows whose longest previous factor is a whole window."""
         ordered = fragments.take(np.argsort(fragments["key"]))
         ranks = np.unique(ordered["doc"], return_inverse=True)[1].astype(np.int32)
         keys = run_bounds(ordered["key"])
         loads = bounds_of(ordered["windows"])[keys[:-1]] // _WINDOWS_AT_ONCE
-        verdicts = [np.empty(0, VERDICT)]
+        marks = [np.empty(0, MARK)]
         for first, end in pairwise(keys[run_bounds(loads)].tolist()):
             part = ordered[first:end]
             owners, offsets = spread(part["windows"])
@@ -161,13 +161,13 @@ class Windows:
             starts, windows = bounds[:-1][goes], np.diff(bounds)[goes]
             hit = part.take(owners[starts])
             start = hit["start"] + offsets[starts]
-            verdicts.append(records(VERDICT, hit, start=start, windows=windows, like=REMOVED))
-        return np.concatenate(verdicts)
+            marks.append(records(MARK, hit, start=start, windows=windows, like=REMOVED))
+        return np.concatenate(marks)
 
-    def removed_spans(self, size: int, verdicts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def removed_spans(self, size: int, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The maximal runs of removed bytes in a text, from rows of start, windows and like."""
-        owners, offsets = spread(verdicts[:, 1])
-        windows, likes = verdicts[owners, 0] + offsets, verdicts[owners, 2]
+        owners, offsets = spread(marks[:, 1])
+        windows, likes = marks[owners, 0] + offsets, marks[owners, 2]
         is_removed, is_echo = np.zeros(size, bool), likes != REMOVED
         is_removed[windows[~is_echo]] = True
         if is_echo.any():

@@ -24,11 +24,11 @@ from cratehouse.llm.arrays import bounds_of, struct_array
 from cratehouse.llm.fragments import (
     NOTICE,
     SIGHTING,
-    VERDICT,
+    MARK,
     Windows,
     condense_sightings,
     distinct,
-    join_verdicts,
+    join_marks,
     records,
     shared_anchors,
 )
@@ -77,7 +77,7 @@ def remove_repeated_passages(
     """One row per document: ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes.
 
     A byte is removed if it lies in ``min_length`` bytes of UTF-8 that also occur in a document with
-    a lower id. That is judged on the input, so the first copy always stays, and so do repeats
+    a lower id. That is decided on the input, so the first copy always stays, and so do repeats
     within one document. Spans are maximal, with a ``start`` and an exclusive ``end``. They may cut
     a character in two, which is why ``kept`` is binary.
 
@@ -89,7 +89,7 @@ def remove_repeated_passages(
     texts, buckets = _keyed_texts(docs, layout.bytes_per_bucket)
     windows = Windows(min_length)
     notices = scratch_table(_find_shared_anchors(texts, windows, buckets, layout), "anchors")
-    verdicts = _judge_fragments(texts, notices, windows, buckets, layout)
+    marks = _find_repeats(texts, notices, windows, buckets, layout)
 
     def cut(contents: pa.Array, answers: pa.Array) -> pa.Array:
         kept, spans = [], []
@@ -109,7 +109,7 @@ def remove_repeated_passages(
     returns = "removed array<struct<start: bigint, end: bigint>>, kept binary"
     result = arrow_function(cut, returns)("text", "answers").alias("result")
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-    answered = _with_answers(texts, verdicts).select("doc_id", n_bytes, result)
+    answered = _with_answers(texts, marks).select("doc_id", n_bytes, result)
     return answered.select("doc_id", "n_bytes", "result.*")
 
 
@@ -161,24 +161,19 @@ def _find_shared_anchors(
         ordered, bounds, is_shared = shared_anchors(sightings)
         told = ordered.compress(np.repeat(is_shared, np.diff(bounds)))
         yield exchange.reply(records(NOTICE, told, tag=told["key"]))
-        is_crowded = is_shared & (np.diff(bounds_of(ordered["count"])[bounds]) >= layout.crowded_from)
+        occurrences = np.diff(bounds_of(ordered["count"])[bounds])
+        is_crowded = is_shared & (occurrences >= layout.crowded_from)
         yield exchange.remark(ordered["key"][bounds[:-1][is_crowded]] % _CROWD_SLOTS)
 
     return exchange.run(texts.where(F.isnotnull("doc_id")), sight, settle)
 
 
-def _judge_fragments(
+def _find_repeats(
     texts: DataFrame, notices: DataFrame, windows: Windows, buckets: int, layout: Layout
 ) -> DataFrame:
-    """Each row's verdicts on the windows around its shared anchors."""
+    """Each row's marks on the windows around its shared anchors."""
     exchange = Exchange(
-        windows.fragment,
-        VERDICT,
-        windows.condense,
-        join_verdicts,
-        buckets,
-        _SORT_BITS,
-        layout.fan_out,
+        windows.fragment, MARK, windows.condense, join_marks, buckets, _SORT_BITS, layout.fan_out
     )
     slots = notices.select("remark").dropna().distinct().toArrow()["remark"]
     is_crowded = np.zeros(_CROWD_SLOTS, bool)
@@ -188,8 +183,8 @@ def _judge_fragments(
     def send(fragments: np.ndarray) -> Batches:
         in_crowd = crowd.value[fragments["key"] % _CROWD_SLOTS]
         yield from exchange.send(fragments.compress(~in_crowd))
-        crowded, verdicts = windows.condense(fragments.compress(in_crowd))
-        yield exchange.reply(verdicts)
+        crowded, marks = windows.condense(fragments.compress(in_crowd))
+        yield exchange.reply(marks)
         for part in np.array_split(crowded, 1 + crowded["windows"].sum() // _FRAGMENTS_AT_ONCE):
             yield from exchange.send(windows.single_windows(part))
 
@@ -204,7 +199,7 @@ def _judge_fragments(
         yield from send(np.concatenate(held))
 
     def settle(fragments: np.ndarray) -> Batches:
-        yield exchange.reply(windows.judge(fragments))
+        yield exchange.reply(windows.repeats(fragments))
 
     return exchange.run(_with_answers(texts, notices), gather, settle)
 
