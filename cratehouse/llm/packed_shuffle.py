@@ -62,7 +62,10 @@ class Exchange:
         Each row that got ``answers`` has them in one result row, as the raw bytes of their fields
         after the second. Each ``remark`` has a row of its own.
         """
-        asked = self._carry(map_batches(rows, ask, _PARCELS), _QUESTIONS)
+        # What gets condensed depends on the order of arrival. Every task sorts its input, so that
+        # one that is run again after a lost executor makes the very same parcels.
+        in_order = rows.sortWithinPartitions("doc_id", "variant")
+        asked = self._carry(map_batches(in_order, ask, _PARCELS), _QUESTIONS)
         answered = map_batches(asked, partial(self.receive, settle=settle), _PARCELS)
         schema = "doc_id bigint, variant bigint, answers binary, remark bigint"
         return map_batches(self._carry(answered, _ANSWERS), self.deliver, schema)
@@ -131,7 +134,7 @@ class Exchange:
             within_range = F.col("bucket") * span + F.pmod(anywhere, F.lit(span))
             task = F.when(F.col("kind") == kind, within_range).otherwise(anywhere)
             parcels = parcels.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int"))
-            parcels = parcels.sortWithinPartitions("kind", "bucket")
+            parcels = parcels.sortWithinPartitions("kind", "bucket", "content")
             if span > 1:
                 relay = partial(self._relay, kind=kind, span=span // self.fan_out)
                 parcels = map_batches(parcels, relay, _PARCELS)
