@@ -102,8 +102,9 @@ class LineIndex:
         """
         # Rows that share an id are told apart by their text, so no list outgrows one text.
         variant = F.xxhash64("text")
-        suspects = self._probe(self._references_of(docs, variant.alias("variant")))
-        lost = suspects.join(self.counts, "key").where("doc_id <> owner")
+        held = scratch_table(self._references_of(docs, variant.alias("variant")), "line-probes")
+        owners = self._probe(held).join(self.counts, "key")
+        lost = held.join(splittable(owners), "key").where("doc_id <> owner")
         per_row = lost.groupBy("doc_id", "variant").agg(F.collect_set("key").alias("keys"))
         loss = spare_name(docs, "loss")
         is_own = [F.col("doc_id") == F.col(loss)["doc_id"], variant == F.col(loss)["variant"]]
@@ -202,7 +203,7 @@ class LineIndex:
         return stack([updated.where(F.isnotnull("filter")), scratch_table(built, "line-filters")])
 
     def _probe(self, references: DataFrame) -> DataFrame:
-        """The references whose keys the filters may hold."""
+        """The distinct keys of the references that the filters may hold."""
 
         def probe(batches: Batches) -> Batches:
             loaded, current = None, None
@@ -216,12 +217,11 @@ class LineIndex:
                         passes[start:end] = current.may_hold(hashes[start:end])
                 yield batch.select(["key"]).filter(passes)
 
-        references = scratch_table(references, "line-probes")
         # Each key is probed once, however many documents hold it, behind its shard's filter.
         keys = references.select("key").distinct().select("key", *self._placement())
         queued = stack([keys, self.filters]).repartition("shard")
         queued = queued.sortWithinPartitions("shard", F.isnull("filter"))
-        return references.join(map_batches(queued, probe, "key binary"), "key", "left_semi")
+        return map_batches(queued, probe, "key binary")
 
     def _placement(self) -> tuple[Column, Column]:
         digest = F.xxhash64("key")
