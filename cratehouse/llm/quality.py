@@ -5,7 +5,9 @@ Prediction: a View from the Trenches" (2013). Several tasks each learn from a sh
 examples, and their states are averaged after every epoch.
 """
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,9 +27,11 @@ from cratehouse.llm.runtime import (
 )
 from cratehouse.llm.texts import Pieces, TextBlock, blocks_of, ngram_hashes
 from cratehouse.session import materialize
+from cratehouse.sources.filesystem import FileSystem
 
 ACCEPTED_FROM = 0.5
 
+_MODEL_FILE = "quality_model.json"
 _SPACE, _LETTER, _DIGIT, _SYMBOL = range(4)
 _KINDS = np.full(256, _SYMBOL, np.uint8)
 _KINDS[list(b" \t\n\v\f\r")] = _SPACE
@@ -63,6 +67,17 @@ class QualityModel:
     weights: np.ndarray
     training: Training
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "QualityModel":
+        files = FileSystem(spark, location)
+        stored = json.loads(files.read_text(f"{files.root}/{_MODEL_FILE}"))
+        return cls(np.array(stored["weights"]), Training(**stored["training"]))
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the model in a folder that holds none yet, to score later corpora with it."""
+        stored = {"training": asdict(self.training), "weights": self.weights.tolist()}
+        FileSystem(spark, location).create(_MODEL_FILE, json.dumps(stored).encode())
+
     def score(self, text: Column | str = "text") -> Column:
         """The probability of label 1. A null or empty text is scored by the bias alone."""
         shared, training = SparkSession.active().sparkContext.broadcast(self.weights), self.training
@@ -139,7 +154,9 @@ def _epoch(examples: DataFrame, state: np.ndarray, training: Training) -> np.nda
     return np.mean(states or [state], axis=0, dtype=np.float64)
 
 
-def _sparse_examples(batches: Batches, training: Training):
+def _sparse_examples(
+    batches: Batches, training: Training
+) -> Iterator[tuple[int, float, np.ndarray, np.ndarray]]:
     """Each example's learner, label, features and values; the bias is a feature of value 1."""
     bias = 1 << training.feature_bits
     for batch in batches:

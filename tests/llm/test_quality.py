@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratehouse.llm.quality import (
+    QualityModel,
     Training,
     drop_low_quality,
     is_held_out,
@@ -53,6 +54,12 @@ def test_the_model_does_not_depend_on_partitioning_or_repeats(spark, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_saved_model_is_the_same_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded = QualityModel.load(spark, str(tmp_path))
+    assert loaded.training == model.training and np.array_equal(loaded.weights, model.weights)
+
+
 def test_odd_rows_and_labels(spark):
     rows = [(*row, [1, 0, None, 7][at % 4]) for at, row in enumerate(odd_rows())]
     docs, labels = tables(spark, rows)
