@@ -7,6 +7,7 @@ miss is encoded. No pre-token is shuffled, so a frequent word cannot crowd a tas
 
 import os
 from functools import lru_cache
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -128,7 +129,7 @@ def _valid_text() -> Column:
 
 def _read_definition(spark: SparkSession, tokenizer: str | None) -> str:
     path = str(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    uri = path if "://" in path else f"file://{os.path.abspath(path)}"
+    uri = path if urlparse(path).scheme else f"file://{os.path.abspath(path)}"
     definition = FileSystem(spark, uri).read_text(uri)
     # Refuses a tokenizer of another kind before any task has started.
     ByteLevelSplitter(definition)
