@@ -16,6 +16,7 @@ from cratehouse.sources.store import Draft, SchemaMismatchError, open_store, ope
 from tests import one_at_a_time
 from tests.markets import header, inbox, line, messy_market, posted_order, product, tidy_market
 from tests.support import (
+    CLOSING_JOBS,
     SQL_FILES,
     as_tuples,
     assert_matches_sql,
@@ -69,7 +70,7 @@ def test_reports_read_a_stored_warehouse(spark, loaded):
 def test_reports_on_a_stored_warehouse_match_their_sql(spark, messy, tmp_path):
     warehouse.warehouse_full_refresh(spark, messy, str(tmp_path))
     for job in ("order_line_flat", "order_line_extract", "campaign_product", "sales_daily"):
-        assert_matches_sql(getattr(reports, job)(spark, str(tmp_path)), job, messy)
+        assert_matches_sql(CLOSING_JOBS[job](spark, str(tmp_path)), job, messy)
 
 
 def test_refreshing_again_changes_no_row_and_no_key(spark, loaded, export):
