@@ -112,7 +112,18 @@ def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
         open_paths = large.groupBy("node").agg(F.collect_list("path").alias("paths"))
         walkers = sets.join(open_paths, "node")
     whole = large.select("group", "node")
-    return stack([_search_small_buckets(stack(small), sets, search), whole]).distinct()
+    found = stack([_search_small_buckets(stack(small), sets, search), whole]).distinct()
+    return _merge_overlapping(scratch_table(found, "path-groups"))
+
+
+def _merge_overlapping(groups: DataFrame) -> DataFrame:
+    """Move each group into the lowest one that holds its lowest node.
+
+    Each bucket catches only part of a dense cloud of sets; this makes the parts one or a few.
+    """
+    homes = groups.groupBy("node").agg(F.min("group")).toDF("group", "home")
+    moved = groups.join(splittable(homes), "group")
+    return moved.select(F.col("home").alias("group"), "node").distinct()
 
 
 def _signature_matrix(signatures: pa.Array) -> np.ndarray:

@@ -143,11 +143,11 @@ class _Tiles:
         the members outside the group's largest component can still add a connection.
         """
         sizes = self._groups.groupBy("group").agg(F.count("*").alias("members"))
-        sized = self._groups.join(splittable(sizes), "group")
+        sized = scratch_table(self._groups.join(splittable(sizes), "group"), "candidate-groups")
         is_small = F.col("members") <= self._block_nodes
         is_scout = draw_fraction(0, F.lit("scout"), "node") * F.col("members") < SCOUTS
         links = self._compare(sized.withColumn("leads", is_small | is_scout))
-        if sizes.where(~is_small).isEmpty():
+        if sized.where(~is_small).isEmpty():
             return links
 
         rooted = sized.where(~is_small).join(_stars(links), "node", "left")
