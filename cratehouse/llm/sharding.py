@@ -72,7 +72,7 @@ def write_shards(
 
     ship_library(docs.sparkSession)
     scattered = _scatter(docs, shards, seed, bucket_bytes)
-    shuffled = scattered.groupBy("shard", "bucket").applyInArrow(shuffle, scattered.schema)
+    shuffled = scattered.groupBy("number").applyInArrow(shuffle, scattered.schema)
     stored = shuffled.select("doc.*", "bucket", "place", "shard")
     in_order = stored.sortWithinPartitions("shard", "bucket", "place")
     in_order.write.partitionBy("shard").parquet(location, compression="zstd")
@@ -104,7 +104,11 @@ def _scatter(docs: DataFrame, shards: int, seed: int, bucket_bytes: int) -> Data
     rows = rows.join(crowding, F.col("doc_id").eqNullSafe(F.col("crowding")), "left")
     salt = F.when(F.isnotnull("rows"), F.spark_partition_id())
     bucket = draw_below(F.lit(buckets), seed, F.lit("bucket"), "place", salt).cast("int")
-    return rows.select("doc", shard, bucket.alias("bucket"), "place")
+    scattered = rows.select("doc", shard, bucket.alias("bucket"), "place")
+    # Buckets are dealt to the tasks in turn; hashing would give some tasks several and others none.
+    number = (F.col("shard") * buckets + F.col("bucket")).alias("number")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return scattered.select(number, "*").repartitionById(tasks, "number")
 
 
 def _lookup(rows: DataFrame, label: str) -> DataFrame:
