@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratehouse.operators.joins import flag_known, sized_like, splittable, touched_by
+from cratehouse.operators.sets import stack
 from cratehouse.plans.intake import documents
 from cratehouse.plans.intake.deliveries import stamped_on_receipt, unanswered, with_unknown_id
 from cratehouse.plans.intake.documents import HEADER_FIELDS
@@ -47,19 +48,24 @@ def ingest_orders(draft: Draft, inbox: DataFrame) -> None:
     outcomes = answers.withColumns({name: F.when(is_accepted, F.col(name)) for name in confirmed})
     refused = sized_like(answers.where(~is_accepted), inbox)
     bodies = inbox.select("doc_id", "body").join(refused, "doc_id").dropDuplicates(["doc_id"])
+    old_lines = draft["ord_dtl"]
+    new_lines = stamped_on_receipt(lines.join(new_ids, "doc_id", "left_semi"))
 
-    def store_lines() -> None:
-        _set_aside_orphans(draft, new_ids)
-        draft.append("ord_dtl", stamped_on_receipt(lines.join(new_ids, "doc_id", "left_semi")))
-
-    def store_the_rest() -> None:
+    def store() -> None:
         draft.append_all(
             ord_hdr=stamped_on_receipt(accepted),
+            ord_dtl=new_lines,
             order_inbox_outcome=outcomes,
             order_inbox_quarantine=bodies,
         )
 
-    in_parallel(draft.spark, [store_lines, store_the_rest])
+    def count_orphans() -> int:
+        return touched_by(old_lines, new_ids, "ord_id").join(new_ids, "ord_id", "left_semi").count()
+
+    _, orphans = in_parallel(draft.spark, [store, count_orphans])
+    if orphans:
+        draft.append("ord_dtl_quarantine", old_lines.join(new_ids, "ord_id", "left_semi"))
+        draft.replace("ord_dtl", stack([old_lines.join(new_ids, "ord_id", "left_anti"), new_lines]))
 
 
 def _first_fault(*checks: tuple[Column, Column | str]) -> Column:
@@ -131,14 +137,6 @@ def _with_status(checked: DataFrame, tables: Tables) -> DataFrame:
     ).drop("verdict", "is_stored", "winner")
 
 
-def _set_aside_orphans(draft: Draft, new_orders: DataFrame) -> None:
-    stored = draft["ord_dtl"]
-    nearby = touched_by(stored, new_orders, "ord_id")
-    if nearby.join(new_orders, "ord_id", "left_semi").count():
-        draft.append("ord_dtl_quarantine", stored.join(new_orders, "ord_id", "left_semi"))
-        draft.replace("ord_dtl", stored.join(new_orders, "ord_id", "left_anti"))
-
-
 @job
 def order_ingest(
     spark: SparkSession, source: str, output: str | None = None, inbox: str | None = None
