@@ -3,8 +3,8 @@
 See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A run starts
 with all sets in one bucket. Each bucket samples about ``1 / threshold`` signature positions and is
 split by the token at each, so a similar pair stays together in one child on average, while
-dissimilar pairs soon part. Small buckets are searched by brute force, and there are as many
-independent runs as the wanted recall needs.
+dissimilar pairs soon part. Small buckets are searched by brute force, as are those whose sets are
+so alike that splitting would not part them. There are as many runs as the wanted recall needs.
 
 A bucket is known by the hash of its path, which each set can work out alone. So a set walks several
 levels of all runs at once, and only the bucket sizes in between take a shuffle.
@@ -29,6 +29,7 @@ from cratehouse.operators.sets import stack
 # A set walks as many levels between two shuffles as multiply its paths by at most this.
 _GROWTH_PER_ROUND = 3.1
 _MOST_LEVELS_PER_ROUND = 16
+_DENSITY_TOKENS = 64
 _PATHS_AT_ONCE = 1 << 17
 
 
@@ -89,16 +90,16 @@ class PathSearch:
 def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
     """Rows of ``group`` and ``node``; the nodes within a group are candidates for each other.
 
-    ``sets`` holds a unique ``node`` and its ``signature``. Pairs are never listed. A bucket that is
-    still large after the last level holds sets with much in common, and becomes a group whole. A
-    group is named by its lowest node, which merges the many buckets in which the same nodes meet.
+    ``sets`` holds a unique ``node`` and its ``signature``. Pairs are never listed. A large bucket
+    becomes a group whole if it is dense or at the last level. A group is named by its lowest node,
+    which merges the many buckets in which the same nodes meet.
     """
     sets = sets.select("node", "signature")
     roots = F.transform(
         F.sequence(F.lit(1), F.lit(search.runs)), lambda run: F.xxhash64(F.lit(search.seed), run)
     )
-    walkers, small = sets.withColumn("paths", roots), []
-    for _ in range(search.rounds):
+    walkers, small, whole = sets.withColumn("paths", roots), [], []
+    for rounds_left in reversed(range(search.rounds)):
         members = _walk(walkers, search)
         buckets = members.groupBy("path").agg(
             F.count("*").alias("size"), F.min("node").alias("group")
@@ -107,13 +108,30 @@ def candidate_groups(sets: DataFrame, search: PathSearch) -> DataFrame:
         shared = scratch_table(shared, "path-buckets")
         small.append(shared.where(F.col("size") <= search.small_bucket))
         large = shared.where(F.col("size") > search.small_bucket)
-        if large.isEmpty():
+        if not rounds_left or large.isEmpty():
+            whole.append(large)
             break
-        open_paths = large.groupBy("node").agg(F.collect_list("path").alias("paths"))
+        dense = scratch_table(_dense_paths(large, sets, search), "dense-paths")
+        whole.append(large.join(dense, "path", "left_semi"))
+        loose = large.join(dense, "path", "left_anti")
+        open_paths = loose.groupBy("node").agg(F.collect_list("path").alias("paths"))
         walkers = sets.join(open_paths, "node")
-    whole = large.select("group", "node")
-    found = stack([_search_small_buckets(stack(small), sets, search), whole]).distinct()
-    return _merge_overlapping(scratch_table(found, "path-groups"))
+    found = stack([_search_small_buckets(stack(small), sets, search), *whole])
+    return _merge_overlapping(scratch_table(found.select("group", "node").distinct(), "groups"))
+
+
+def _dense_paths(members: DataFrame, sets: DataFrame, search: PathSearch) -> DataFrame:
+    """The buckets in which the average pair of signatures is close enough to be compared.
+
+    Give every token a random sign: the square of a position's mean sign then estimates the share of
+    pairs that agree there.
+    """
+    positions = range(1, 2 * _DENSITY_TOKENS, 2)
+    signs = (f"sign(hash(path, {at}, substring(signature, {at}, 2)))" for at in positions)
+    squares = F.expr(" + ".join(f"pow(sum({sign}), 2)" for sign in signs))
+    agreeing = squares / F.count("*") ** 2 / _DENSITY_TOKENS
+    shares = members.join(sets, "node").groupBy("path").agg(agreeing.alias("share"))
+    return shares.where(F.col("share") >= search.least_agreement / SIGNATURE_TOKENS).select("path")
 
 
 def _merge_overlapping(groups: DataFrame) -> DataFrame:
