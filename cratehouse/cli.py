@@ -17,6 +17,7 @@ from cratehouse import streaming
 from cratehouse.plans import analytics, intake, models, quality, reports, upkeep, warehouse
 from cratehouse.plans.upkeep.ids import IdRange
 from cratehouse.session import build_session
+from cratehouse.sources.codes import extract_codes
 from cratehouse.sources.database import OrderDatabase, extract_tables
 from cratehouse.streaming.runner import Pacing
 
@@ -25,6 +26,7 @@ Jobs = Mapping[str, Callable[..., DataFrame]]
 AREAS = (intake, warehouse, reports, upkeep, quality, analytics, models, streaming)
 JOBS: Jobs = {
     "extract_tables": extract_tables,
+    "extract_codes": extract_codes,
     **{name: getattr(area, name) for area in AREAS for name in area.__all__},
 }
 

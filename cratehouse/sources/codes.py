@@ -1,17 +1,17 @@
 """The six code lists that share the ``lookup_code`` table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratehouse.operators.sets import stack_labelled
+from cratehouse.session import job
+from cratehouse.sources.schemas import CODE_TABLES, SOURCE_TABLES
+from cratehouse.sources.store import Snapshot, working_copy
+
 # Each kind of code, and the column by which other tables point at it.
-CODE_COLUMNS = {
-    "usr_type": "usr_type_id",
-    "category": "cat_id",
-    "prd_type": "prd_type_id",
-    "pay_stat": "pay_stat_id",
-    "shp_stat": "shp_stat_id",
-    "period": "period_id",
-}
+CODE_COLUMNS = {kind: table.key[0] for kind, table in CODE_TABLES.items()}
 
 SELLER_TYPE_ID = 3
 CANCELLED_PAY_STAT_ID = 3
@@ -26,3 +26,26 @@ def codes(lookup_code: DataFrame, kind: str) -> DataFrame:
 def code_names(lookup_code: DataFrame, kind: str, label: str) -> DataFrame:
     """The ids of one code list and their names, the latter in a column called ``label``."""
     return codes(lookup_code, kind).select(CODE_COLUMNS[kind], F.col("name").alias(label))
+
+
+def merge_code_tables(read: Callable[[str], DataFrame]) -> DataFrame:
+    """``lookup_code``, made of the six tables that ``read`` gives by name."""
+    lists = {
+        kind: read(kind).withColumnRenamed(key, "code_id") for kind, key in CODE_COLUMNS.items()
+    }
+    return SOURCE_TABLES["lookup_code"].conform(stack_labelled("kind", lists))
+
+
+@job
+def extract_codes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Read an export's six separate code tables into the ``lookup_code`` that other jobs read.
+
+    No value changes. A missing table or column fails the job before anything is written. The codes
+    replace those stored at ``output``; a new ``output`` also offers the other tables of ``source``,
+    so it is ready for a refresh. Returns the codes as stored.
+    """
+    separate = Snapshot(spark, {kind: [f"{source}/{kind}.parquet"] for kind in CODE_TABLES})
+    store = working_copy(spark, source, output)
+    with store.update() as draft:
+        draft.replace("lookup_code", merge_code_tables(separate.verified))
+    return store["lookup_code"]

@@ -104,6 +104,16 @@ SOURCE_TABLES = {
     ),
 }
 
+# The same code lists as the order database keeps them, in a table each.
+CODE_TABLES = {
+    "usr_type": _table("usr_type_id", usr_type_id=ID, name=TEXT, **AUDIT),
+    "category": _table("cat_id", cat_id=ID, name=TEXT, **AUDIT),
+    "prd_type": _table("prd_type_id", prd_type_id=ID, name=TEXT, cat_id=ID, **AUDIT),
+    "pay_stat": _table("pay_stat_id", pay_stat_id=ID, name=TEXT, **AUDIT),
+    "shp_stat": _table("shp_stat_id", shp_stat_id=ID, name=TEXT, **AUDIT),
+    "period": _table("period_id", period_id=ID, name=TEXT, start_date=TIME, end_date=TIME, **AUDIT),
+}
+
 # Unchecked input, delivered at least once. The key is a receipt number that gives the order of
 # handling; rows with the same number are copies.
 FEEDS = {
@@ -160,11 +170,14 @@ INTAKE_LOGS = {
     ),
     "catalog_edit_quarantine": _table(
         "edit_id",
-        **FEEDS["catalog_edit"].columns, reason=TEXT,
+        **FEEDS["catalog_edit"].columns, status=TEXT, reason=TEXT,
     ),
     "ord_dtl_quarantine": SOURCE_TABLES["ord_dtl"],
 }
 
+# Each source table, and the quarantine for its rows that the initial load refuses.
+REFUSED_AS = {name: f"{name}_refused" for name in SOURCE_TABLES}
+
 # Each source table that changes from day to day, and the name of its staged copy.
 STAGED_AS = {
     "shop": "stg_shop",
@@ -247,7 +260,12 @@ LIVE_TABLES = {
 
 TABLES = {
     **INPUT_TABLES,
+    **CODE_TABLES,
     **INTAKE_LOGS,
+    **{
+        REFUSED_AS[name]: _table(*table.key, **table.columns, reason=TEXT)
+        for name, table in SOURCE_TABLES.items()
+    },
     **{staged: SOURCE_TABLES[name] for name, staged in STAGED_AS.items()},
     **STAR_TABLES,
     **LIVE_TABLES,

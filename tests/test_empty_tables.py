@@ -4,9 +4,11 @@ import pytest
 
 from tests.support import CLOSING_JOBS, SQL_FILES
 
-ROW_PER_TABLE = {"extract_tables", "check_star_integrity"}
+ROW_PER_TABLE = {"extract_tables", "check_star_integrity", "reporting_run"}
+READ_OTHER_TABLES = {"extract_codes"}
+JOBS = sorted(CLOSING_JOBS.keys() - SQL_FILES.keys() - ROW_PER_TABLE - READ_OTHER_TABLES)
 
 
-@pytest.mark.parametrize("job", sorted(CLOSING_JOBS.keys() - SQL_FILES.keys() - ROW_PER_TABLE))
+@pytest.mark.parametrize("job", JOBS)
 def test_no_rows_in_no_rows_out(spark, export, job):
     assert CLOSING_JOBS[job](spark, export()).collect() == []
