@@ -5,8 +5,9 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if at least one of the conditions is."""
-    return reduce(operator.or_, conditions)
+    return reduce(operator.or_, conditions, F.lit(False))

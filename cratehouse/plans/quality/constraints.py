@@ -17,9 +17,7 @@ from cratehouse.sources.store import Tables, open_tables
 
 # Required columns that can arrive without a value; the database treats empty text as none.
 REQUIRED = {
-    "app_user": ("username", "password"),
-    "shop": ("shop_name",),
-    "product": ("name",),
+    **rules.REQUIRED_TEXTS,
     "ord_dtl_entry": order_lines.REQUIRED,
     "cmp_prd_entry": campaign_products.PAIR,
 }

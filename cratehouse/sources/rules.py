@@ -40,6 +40,16 @@ TEXT_LIMITS = {
     "campaign": {"name": 100},
 }
 
+# The kinds of code whose names have a lower limit than the others.
+CODE_NAME_LIMITS = {"pay_stat": 50, "shp_stat": 50}
+
+# The texts that a stored row must have.
+REQUIRED_TEXTS = {
+    "app_user": ("username", "password"),
+    "shop": ("shop_name",),
+    "product": ("name",),
+}
+
 # What a catalogue edit needs besides its own id, unless it is a deletion.
 REQUIRED_IN_EDITS = {
     "shop": ("name", "usr_id"),
