@@ -25,6 +25,9 @@ from cratehouse.sources.store import Draft, Tables, open_tables, working_copy
 OUTCOMES = "catalog_edit_outcome"
 # Shops come first, so that a product may move into a shop that the same run opens.
 ENTITIES = ("shop", "product", "campaign")
+# The answers of edits that changed a table. The edit-by-edit load, which shares the log, says
+# "deleted".
+APPLIED = ("added", "replaced", "removed", "deleted")
 
 
 def take_edits(draft: Draft, feed: DataFrame) -> DataFrame:
@@ -39,13 +42,22 @@ def take_edits(draft: Draft, feed: DataFrame) -> DataFrame:
         if entity == "shop":
             checked = materialize(_with_one_shop_per_owner(checked, draft["shop"]))
         answers.append(materialize(_with_status(checked, entity, draft)))
-        _apply(draft, entity, answers[-1].where("status IN ('added', 'replaced', 'removed')"))
+        write_edits(draft, entity, answers[-1].where(F.col("status").isin(*APPLIED)))
     answered = stack(answers)
     refused = answered.where("status = 'refused'")
     draft.append_all(catalog_edit_outcome=answered, catalog_edit_quarantine=refused)
     return answered
 
 
+def overlong_texts(entity: str) -> dict[str, Column]:
+    """Per text column of a table, whether an edit's value is too long for it."""
+    # The feed calls a shop's name just "name".
+    return {
+        column: F.octet_length(column.removeprefix("shop_")) > limit
+        for column, limit in rules.TEXT_LIMITS[entity].items()
+    }
+
+
 def _with_reason(edits: DataFrame, entity: str, tables: Tables) -> DataFrame:
     """Add the ``reason`` why an edit cannot be applied to the tables as they stand, if any."""
     (key,) = SOURCE_TABLES[entity].key
@@ -53,14 +65,10 @@ def _with_reason(edits: DataFrame, entity: str, tables: Tables) -> DataFrame:
     children = [child for child, keys in rules.FOREIGN_KEYS.items() if keys.get(key) == entity]
     in_use = stack(touched_by(tables[child], deletions, key) for child in children).distinct()
     checked = flag_known(with_unknown_id(edits, entity, tables), splittable(in_use), key, "in_use")
-
-    def is_too_long(column: str) -> Column:
-        return F.octet_length(column.removeprefix("shop_")) > rules.TEXT_LIMITS[entity][column]
-
     required = rules.REQUIRED_IN_EDITS[entity]
     bad_write = F.coalesce(
         *(F.when(rules.lacks("catalog_edit", name), f"{name} is missing") for name in required),
-        *(F.when(is_too_long(name), f"{name} is too long") for name in rules.TEXT_LIMITS[entity]),
+        *(F.when(test, f"{name} is too long") for name, test in overlong_texts(entity).items()),
         F.concat(F.lit("unknown "), "unknown_id"),
     )
     reason = (
@@ -85,7 +93,8 @@ def _with_one_shop_per_owner(edits: DataFrame, shops: DataFrame) -> DataFrame:
 
 def _with_status(edits: DataFrame, entity: str, tables: Tables) -> DataFrame:
     (key,) = SOURCE_TABLES[entity].key
-    earlier = tables[OUTCOMES].where((F.col("entity") == entity) & (F.col("status") != "refused"))
+    counted = F.col("status").isin(*APPLIED, "absent")
+    earlier = tables[OUTCOMES].where((F.col("entity") == entity) & counted)
     valid = edits.where(F.isnull("reason")).select("own_id", "edit_id")
     history = stack([valid, touched_by(earlier, valid, "own_id", "edit_id")])
     latest = history.groupBy("own_id").agg(F.max("edit_id").alias("latest"))
@@ -101,7 +110,8 @@ def _with_status(edits: DataFrame, entity: str, tables: Tables) -> DataFrame:
     return settled.select(*edits.columns, status.alias("status"))
 
 
-def _apply(draft: Draft, entity: str, edits: DataFrame) -> None:
+def write_edits(draft: Draft, entity: str, edits: DataFrame) -> None:
+    """Add, replace or remove rows of a draft's table by accepted edits, at most one per id."""
     if edits.isEmpty():
         return
     table = SOURCE_TABLES[entity]

@@ -196,3 +196,59 @@ def append_lines(export: str | Path) -> tuple[list[tuple], list[dict]]:
             new_lines.append(row | {"seq": seq} | audit)
         answers.append((entry["entry_id"], status, entry["ord_id"], seq))
     return answers, new_lines
+
+
+def edit_catalog(export: str | Path) -> tuple[list[tuple], dict[str, list[dict]]]:
+    """The answer to each catalogue edit, and the three tables afterwards."""
+    keys = {"shop": "shop_id", "product": "prd_id", "campaign": "cmp_id"}
+    tables = {name: {row[keys[name]]: row for row in read_rows(export, name)} for name in keys}
+    ids = defaultdict(set, app_user={row["usr_id"] for row in read_rows(export, "app_user")})
+    for code in read_rows(export, "lookup_code"):
+        ids[code["kind"]].add(code["code_id"])
+    parents = {
+        "shop": {"usr_id": ids["app_user"]},
+        "product": {
+            "cat_id": ids["category"], "prd_type_id": ids["prd_type"], "shop_id": tables["shop"],
+        },
+        "campaign": {"period_id": ids["period"]},
+    }
+    listings = read_rows(export, "cmp_prd")
+    children = {
+        "shop": tables["product"].values(),
+        "product": read_rows(export, "ord_dtl") + listings,
+        "campaign": listings,
+    }
+
+    def handle(edit: dict, entity: str, own_id: int | None) -> str:
+        if own_id is None:
+            return "missing_value"
+        table = tables[entity]
+        if edit["is_deleted"]:
+            if own_id not in table:
+                return "not_found"
+            if any(child[keys[entity]] == own_id for child in children[entity]):
+                return "in_use"
+            del table[own_id]
+            return "deleted"
+        name, description = ((edit[text] or "").encode() for text in ("name", "description"))
+        if any(edit[column] is None for column in parents[entity]):
+            return "missing_value"
+        if entity != "campaign" and not name:
+            return "missing_value"
+        if len(name) > 100 or entity == "product" and len(description) > 255:
+            return "too_large"
+        if any(edit[column] not in known for column, known in parents[entity].items()):
+            return "unknown_parent"
+        others = (row for row_id, row in table.items() if row_id != own_id)
+        if entity == "shop" and any(other["usr_id"] == edit["usr_id"] for other in others):
+            return "owner_taken"
+        status = "replaced" if own_id in table else "added"
+        times = {time: edit[time] or edit["received_at"] for time in ("created_at", "updated_at")}
+        table[own_id] = {**edit, **times, "shop_name": edit["name"]}
+        return status
+
+    answers = []
+    for edit in in_receipt_order(export, "catalog_edit", "edit_id"):
+        row = edit["entity"], edit.get(keys.get(edit["entity"]))
+        answers.append((edit["edit_id"], *row, handle(edit, *row)))
+    return answers, {name: list(table.values()) for name, table in tables.items()}
