@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse.sources.filesystem import FileSystem
 from cratehouse.sources.schemas import STAR_TABLES
-from cratehouse.sources.store import Snapshot
+from cratehouse.sources.store import SchemaMismatchError, Snapshot, open_store
+
+DATABASE = "reporting"
 
 
 @dataclass(frozen=True)
@@ -71,17 +73,31 @@ CAMPAIGN_PRODUCT = View(
 def register_views(warehouse: Snapshot, database: str) -> None:
     """Point permanent views in a database of the session's catalog at this version of a warehouse.
 
-    Each star table gets one, and the two reporting views read those.
+    Each star table gets one. The two reporting views name the files themselves, so that they never
+    join tables of two versions while the others are being moved.
     """
     spark, schema = warehouse.spark, _quoted(database)
     queries = {name: _stored_rows(warehouse, name) for name in STAR_TABLES}
     for view in (ORDER_LINE_FLAT, CAMPAIGN_PRODUCT):
-        queries[view.name] = view.query.format(**{name: f"{schema}.{name}" for name in view.tables})
+        parts = {name: f"({queries[name]})" for name in view.tables}
+        queries[view.name] = view.query.format(**parts)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
     for name, query in queries.items():
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
 
 
+def open_warehouse(spark: SparkSession, warehouse: str, database: str = DATABASE) -> None:
+    """Offer the views of a warehouse's latest refresh to a session that has no metastore."""
+    store = open_store(spark, warehouse)
+    if not all(name in store for name in STAR_TABLES):
+        raise SchemaMismatchError(f"{warehouse} holds no finished refresh")
+    register_views(store, database)
+
+
+def find_view(spark: SparkSession, database: str, name: str) -> DataFrame:
+    return spark.table(f"{_quoted(database)}.{name}")
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

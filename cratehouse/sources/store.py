@@ -109,9 +109,11 @@ class Draft(Snapshot):
     def append_all(self, **tables: DataFrame) -> None:
         in_parallel(self.spark, (partial(self.append, *table) for table in tables.items()))
 
+    def new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/load={self.version:010d}-{uuid.uuid4().hex[:8]}"
+
     def _write(self, name: str, rows: DataFrame) -> str:
-        table = TABLES[name]
-        folder = f"{self.root}/{name}/load={self.version:010d}-{uuid.uuid4().hex[:8]}"
+        table, folder = TABLES[name], self.new_folder(name)
         rows = table.conform(rows)
         if table.is_monthly:
             # Unlike a repartition, rebalancing splits a large month over as many tasks as it needs
