@@ -100,13 +100,22 @@ class LineIndex:
         Adds ``n_lines``, the count before, and ``dropped``, from which ``restore_lines`` gives the
         text back. Lines end at line feeds; a null text is an empty one, which has one empty line.
         """
-        # Rows that share an id are told apart by their text, so no list outgrows one text.
-        variant = F.xxhash64("text")
-        held = scratch_table(self._references_of(docs, variant.alias("variant")), "line-probes")
+        return self._without_lost_lines(docs, self._held_by(docs))
+
+    def admit(self, docs: DataFrame) -> tuple["LineIndex", DataFrame]:
+        """``insert`` documents and ``deduplicate`` them, listing their keys once for both."""
+        held = self._held_by(docs)
+        index = self._replace(docs, held.drop("variant"))
+        return index, index._without_lost_lines(docs, held)
+
+    def _held_by(self, docs: DataFrame) -> DataFrame:
+        return scratch_table(self._references_of(docs, _variant().alias("variant")), "line-probes")
+
+    def _without_lost_lines(self, docs: DataFrame, held: DataFrame) -> DataFrame:
         owners = self._probe(held).join(self.counts, "key")
         lost = held.join(splittable(owners), "key").where("doc_id <> owner")
         per_row = lost.groupBy("doc_id", "variant").agg(F.collect_set("key").alias("keys"))
-        loss = spare_name(docs, "loss")
+        loss, variant = spare_name(docs, "loss"), _variant()
         is_own = [F.col("doc_id") == F.col(loss)["doc_id"], variant == F.col(loss)["variant"]]
         joined = docs.join(per_row.select(F.struct("*").alias(loss)), is_own, "left")
         min_length = self.min_length
@@ -244,6 +253,11 @@ def restore_lines(deduplicated: DataFrame) -> DataFrame:
     return deduplicated.withColumn("text", text).drop("n_lines", "dropped")
 
 
+def _variant() -> Column:
+    """Tells rows that share an id apart by their text, so that no list outgrows one text."""
+    return F.xxhash64("text")
+
+
 def _keyed_lines(text: bytes, min_length: int) -> Iterator[tuple[int, bytes]]:
     """The number and the key's digest of each line that is long enough."""
     for number, key in enumerate(map(bytes.strip, text.lower().split(b"\n"))):
@@ -260,8 +274,8 @@ def _filter_row(key: tuple, content: bytes | None) -> pa.Table:
 @corpus_job
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Per document, how many of its lines an earlier document owns, and a digest of the rest."""
-    docs = read_table(spark, source, "documents")
-    return LineIndex.empty(spark).insert(docs).deduplicate(docs).select(
+    _, deduplicated = LineIndex.empty(spark).admit(read_table(spark, source, "documents"))
+    return deduplicated.select(
         "doc_id",
         "n_lines",
         F.size("dropped").cast("long").alias("n_dropped"),

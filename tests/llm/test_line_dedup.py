@@ -76,6 +76,14 @@ def test_insertions_and_deletions_equal_a_fresh_index(spark, rows, tmp_path):
     check(small, first)
 
 
+def test_batches_admitted_in_turn_lose_what_they_would_together(spark, rows):
+    early = [row for row in rows if row[0] is not None and row[0] < 100]
+    late = [row for row in rows if row not in early]
+    index, first = LineIndex.empty(spark, shards=3).admit(documents(spark, early, "variant"))
+    _, second = index.admit(documents(spark, late, "variant"))
+    assert summary(first.unionByName(second)) == brute_force(rows)
+
+
 def test_a_cuckoo_filter_forgets_only_what_is_deleted():
     held, others = np.arange(20_000), np.arange(20_000, 220_000)
     cuckoo = CuckooFilter(bytes(CuckooFilter.holding(held)))
