@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 fare as the operators describe, and no documents in give no documents out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse import cli
@@ -12,7 +14,7 @@ from cratehouse.llm.decontamination import drop_contaminated
 from cratehouse.llm.jaccard_join import drop_near_duplicates
 from cratehouse.llm.mixing import keep_mixture
 from cratehouse.llm.quality import drop_low_quality, is_held_out, train_classifier
-from cratehouse.llm.runtime import corpus_job, read_table, scratch_table
+from cratehouse.llm.runtime import corpus_job, read_table, resumable_table
 from cratehouse.llm.sharding import with_slots, write_shards
 from cratehouse.session import scratch_location
 
@@ -60,12 +62,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. The shards go to ``output``, or to the shared folder."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None
+) -> DataFrame:
+    """Apply all stages to ``documents``. The shards go to ``output``, or to the shared folder.
+
+    What each stage keeps is stored under ``work``. A run that was cut short continues after its
+    last finished stage if it gets the same ``work`` and a new ``output``. Take a new ``work``
+    whenever the input has changed.
+    """
+    work = work or scratch_location(spark, "stages")
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, write) = STAGES
     for name, stage in filters:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+        docs = resumable_table(spark, f"{work}/{name}", partial(stage, spark, docs, sf_dir))
     return write(spark, docs, sf_dir, output)
 
 

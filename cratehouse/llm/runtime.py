@@ -1,6 +1,7 @@
 """What the corpus operators need from Spark: settings, input, scratch tables and Python workers."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import wraps
@@ -21,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 # Documents differ in length by orders of magnitude, so only a limit in bytes bounds a worker.
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_FINISHED = "finished.txt"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -51,6 +53,20 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def resumable_table(spark: SparkSession, location: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished under ``location``, or else the one ``make`` gives.
+
+    Every attempt writes a folder of its own, so what a failed one left is never read.
+    """
+    files = FileSystem(spark, location)
+    if not files.last_match(_FINISHED):
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        make().write.parquet(f"{files.root}/{attempt}", compression="zstd")
+        files.create(_FINISHED, attempt.encode())
+    finished = files.read_text(f"{files.root}/{_FINISHED}")
+    return spark.read.parquet(f"{files.root}/{finished}")
+
+
 def spare_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

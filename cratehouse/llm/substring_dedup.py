@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from cratehouse.llm.arrays import bounds_of, struct_array
 from cratehouse.llm.fragments import (
+    MARK,
     NOTICE,
     SIGHTING,
-    MARK,
     Windows,
     condense_sightings,
     distinct,

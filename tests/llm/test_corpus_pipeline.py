@@ -44,3 +44,23 @@ def test_a_whole_run_ends_in_shard_files(spark, tmp_path, rows):
     written = Counter(tuples(result, " ".join(["doc_id text", *extras])))
     assert written <= Counter({(*row, *extras) for row in rows})
     assert bool(written) == bool(rows) == any((tmp_path / "shards").glob("shard=*"))
+
+
+def test_a_run_that_was_cut_short_continues_after_its_last_stage(
+    spark, sample_data, tmp_path, monkeypatch
+):
+    source, work, stages = str(sample_data / "sf0.001"), str(tmp_path), corpus_pipeline.STAGES
+
+    def break_stages(*broken: str) -> None:
+        def fail(spark, docs, source):
+            return docs.where("raise_error('the machine is gone') IS NULL")
+
+        replaced = [(name, fail if name in broken else stage) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", replaced)
+
+    uninterrupted = tuples(corpus_pipeline.run(spark, source))
+    break_stages("decontamination")
+    with pytest.raises(Exception, match="the machine is gone"):
+        corpus_pipeline.run(spark, source, work=work)
+    break_stages("quality_classifier", "near_duplicates")
+    assert tuples(corpus_pipeline.run(spark, source, work=work)) == uninterrupted
