@@ -1,6 +1,6 @@
-"""Jobs that keep tables current as files arrive.
+"""Jobs that keep tables current as files arrive, and a report on those tables.
 
-Every job takes the same options:
+Every stream takes the same options:
 
 ``output``
     The store to keep current. It also holds the stream's checkpoint, so running the job again with
@@ -16,6 +16,7 @@ time is therefore kept in stored tables, not in executor state that could only g
 
 from cratehouse.streaming.catalog import campaign_bridge_stream, dim_product_stream
 from cratehouse.streaming.inbox import inbox_hourly_stream, order_ingest_stream
+from cratehouse.streaming.reports import live_product_sales
 from cratehouse.streaming.sales import fact_order_line_stream, sales_daily_stream
 
 __all__ = [
@@ -23,6 +24,7 @@ __all__ = [
     "dim_product_stream",
     "fact_order_line_stream",
     "inbox_hourly_stream",
+    "live_product_sales",
     "order_ingest_stream",
     "sales_daily_stream",
 ]

@@ -18,6 +18,7 @@ from cratehouse.streaming import catalog, runner
 from cratehouse.streaming.runner import Pacing
 from cratehouse.streaming.sales import waiting_lines
 from tests import one_at_a_time
+from tests.markets import product, tidy_market
 from tests.one_at_a_time import numerals_by_value
 from tests.support import (
     SQL_FILES,
@@ -198,3 +199,15 @@ def test_a_file_with_an_old_modification_time_is_still_read(spark, messy, tmp_pa
             os.utime(tmp_path / "ord_hdr.parquet" / f"{batch}.parquet", (86_400, 86_400))
         result = streaming.sales_daily_stream(spark, str(tmp_path), output)
     assert_matches_sql(result, "sales_daily_stream", messy)
+
+
+def test_the_live_report_reads_what_two_streams_have_published(spark, export, tmp_path):
+    edit = {"edit_id": 1, "entity": "product", "is_deleted": False, **product(1, price=45, stock=2)}
+    source = export(**tidy_market(catalog_edit=[edit]))
+    facts, products = str(tmp_path / "facts"), str(tmp_path / "products")
+    streaming.fact_order_line_stream(spark, source, facts)
+    streaming.dim_product_stream(spark, source, products)
+    assert tuples(streaming.live_product_sales(spark, facts, products)) == [
+        (1, 2, 117, 20260115, "KALE", 45, 2),
+        (2, 2, 170, 20260115, "PLUM", 85, 100),
+    ]
