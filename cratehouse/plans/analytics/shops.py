@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cratehouse.functions.cleaning import or_zero, review_rating
 from cratehouse.functions.dates import order_month_start
 from cratehouse.functions.money import money_sum, ratio
+from cratehouse.operators.sizing import small_tasks
 from cratehouse.plans.sales import sale_lines
 from cratehouse.session import job, materialize
 from cratehouse.sources.store import open_tables
@@ -31,6 +32,8 @@ def shop_scorecard(spark: SparkSession, source: str) -> DataFrame:
     sales = per_buyer.groupBy("shop_id").agg(
         *sums, F.sum("orders").alias("order_count"), F.count("*").alias("buyer_count")
     )
+    with small_tasks(tables["ord_dtl"]):
+        sales = materialize(sales)
     ranges = tables["product"].groupBy("shop_id").agg(F.count("*").alias("product_count"))
 
     figures = ("product_count", "line_count", "order_count", "buyer_count", "amount")
