@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # What Spark reckons for a row of one bigint.
 _KEY_ROW_BYTES = 16
+# The most of a stored table that one task is asked to hold as a hash table, which cannot spill.
+_HASHED_BYTES = 32 << 20
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -26,6 +28,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
+def fits_hashing(per_key: DataFrame) -> bool:
+    """Whether a task can hold its shuffle partition of a table with one row per key in memory."""
+    partitions = int(per_key.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return estimated_bytes(per_key) <= partitions * _HASHED_BYTES
+
+
+def hashed(per_key: DataFrame) -> DataFrame:
+    """Prepare a table with one row per key for a join that deals the other side out by that key.
+
+    The other side streams past unsorted, unless this table's partitions are too large to hold.
+    """
+    return per_key.hint("shuffle_hash" if fits_hashing(per_key) else "merge")
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare a table that was just grouped or joined by a key for a skewed join on that key.
 

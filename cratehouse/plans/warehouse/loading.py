@@ -46,7 +46,7 @@ class UnstoredStar:
         self._tables[name] = STAR_TABLES[name].conform(rows)
 
 
-def build_table(name: str, source: Tables, star: Tables) -> DataFrame:
+def build_table(name: str, source: Tables, star: Tables, to_store: bool = False) -> DataFrame:
     """The next content of one star table, given the source tables and the star as it stands."""
     if name in LOOKUP_KINDS:
         return codes(source["lookup_code"], LOOKUP_KINDS[name])
@@ -59,7 +59,8 @@ def build_table(name: str, source: Tables, star: Tables) -> DataFrame:
     if name == ORDER_FACT:
         return model.order_facts(source["ord_hdr"])
     if name == LINE_FACT:
-        return model.line_facts(source["ord_dtl"], source["ord_hdr"], current_keys(source, star))
+        keys = current_keys(source, star)
+        return model.line_facts(source["ord_dtl"], source["ord_hdr"], keys, by_order=to_store)
     raise KeyError(f"{name} is not a table of the star schema")
 
 
@@ -80,7 +81,8 @@ def load_tables(
     """Load star tables side by side. The line fact must come with the dimensions it waits for."""
 
     def load(name: str) -> DataFrame:
-        star.replace(name, build_table(name, source, loaded if name == LINE_FACT else star))
+        so_far = loaded if name == LINE_FACT else star
+        star.replace(name, build_table(name, source, so_far, to_store=isinstance(star, Draft)))
         return star[name]
 
     def check(name: str) -> None:

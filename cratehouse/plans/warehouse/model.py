@@ -16,7 +16,7 @@ from cratehouse.functions.dates import (
     whole_seconds,
 )
 from cratehouse.functions.money import line_amount, money_or_fail
-from cratehouse.operators.joins import sized_like
+from cratehouse.operators.joins import hashed, sized_like
 from cratehouse.operators.merge import merge_dimension
 from cratehouse.operators.sets import stack
 from cratehouse.operators.spans import every_day
@@ -140,14 +140,21 @@ def product_keys(product: DataFrame, dim_product: DataFrame, dim_shop: DataFrame
     return sized_like(keyed.select("prd_id", "prd_key", "shop_key"), listed)
 
 
-def line_facts(lines: DataFrame, orders: DataFrame, keys: DataFrame) -> DataFrame:
+def line_facts(
+    lines: DataFrame, orders: DataFrame, keys: DataFrame, by_order: bool = False
+) -> DataFrame:
     """A fact for every line whose order exists and whose product is in ``keys``.
 
     Shop and product keys come as one table, so the lines are shuffled once for both. The headers
     come first, so that a filter on the order date thins out the lines before that skewed join.
+    With ``by_order`` they come last instead, which leaves the facts evenly dealt out by order, to
+    be written without a further shuffle.
     """
     headers = orders.select("ord_id", "order_date", "usr_id")
-    sold = lines.join(headers, "ord_id").join(keys, "prd_id")
+    if by_order:
+        sold = lines.join(keys, "prd_id").join(hashed(headers), "ord_id")
+    else:
+        sold = lines.join(headers, "ord_id").join(keys, "prd_id")
     return clean_order_lines(sold).select(
         "ord_id",
         "seq",

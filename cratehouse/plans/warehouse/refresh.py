@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.cleaning import or_zero
 from cratehouse.functions.money import MONEY_TOTAL, money_sum
-from cratehouse.operators.joins import sized_like
+from cratehouse.operators.joins import sized_like, touched_by
 from cratehouse.operators.sets import stack_labelled
 from cratehouse.plans.intake.orders import OUTCOMES, ingest_orders
 from cratehouse.plans.warehouse import loading
@@ -117,9 +117,11 @@ def append_orders_and_refresh(
     refresh(store, extended)
 
     accepted = extended[OUTCOMES].where("status = 'accepted'")
-    totals = store[ORDER_FACT].select("ord_id", "total_amount", "total_discount")
+    totals = touched_by(store[ORDER_FACT], accepted, "ord_id", "total_amount", "total_discount")
     new_orders = sized_like(totals.join(accepted, "ord_id", "left_semi"), accepted)
-    new_lines = store[LINE_FACT].join(new_orders, "ord_id")
+    lines = store[LINE_FACT]
+    nearby = touched_by(lines, accepted, "ord_id", *lines.drop("ord_id").columns)
+    new_lines = nearby.join(new_orders, "ord_id")
     return loading.with_natural_keys(new_lines, store).select(
         "ord_id", "seq", "order_date", "order_date_key", "usr_id", "shop_id", "prd_id",
         "qty", "unit_price", "discount", "line_amount", "total_amount", "total_discount",

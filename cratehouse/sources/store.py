@@ -88,12 +88,15 @@ class Draft(Snapshot):
         self.progress = dict(store.progress)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. They may be derived from the table itself."""
+        """Make ``rows`` the table's whole content. They may be derived from the table itself.
+
+        They are not shuffled: for a monthly table, each task writes a file for each of its months.
+        """
         self.folders[name] = [self._write(name, rows)]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without touching the table's other files, and return them as stored."""
-        folder = self._write(name, rows)
+        folder = self._write(name, _gathered_by_month(name, rows))
         self.folders[name] = [*self.folders.get(name, []), folder]
         return self._scan(name, [folder])
 
@@ -101,7 +104,8 @@ class Draft(Snapshot):
         """Rewrite a table's ``newest`` appends, or all of it, as one folder of larger files."""
         cut = -newest if newest else 0
         kept, scattered = self.folders[name][:cut], self.folders[name][cut:]
-        self.folders[name] = [*kept, self._write(name, self._scan(name, scattered))]
+        rows = _gathered_by_month(name, self._scan(name, scattered))
+        self.folders[name] = [*kept, self._write(name, rows)]
 
     def replace_all(self, **tables: DataFrame) -> None:
         in_parallel(self.spark, (partial(self.replace, *table) for table in tables.items()))
@@ -116,16 +120,21 @@ class Draft(Snapshot):
         table, folder = TABLES[name], self.new_folder(name)
         rows = table.conform(rows)
         if table.is_monthly:
-            # Unlike a repartition, rebalancing splits a large month over as many tasks as it needs
-            # for evenly sized files. The sort lets a reader skip pages by day.
-            balanced = rows.hint("rebalance", MONTH_PARTITION)
-            by_day = balanced.sortWithinPartitions(MONTH_PARTITION, "order_date_key")
-            by_day.write.partitionBy(MONTH_PARTITION).parquet(folder)
+            # The sort lets a reader skip pages by day, and keeps an order's lines together.
+            by_day = rows.sortWithinPartitions(MONTH_PARTITION, "order_date_key", "ord_id")
+            writer = by_day.write.partitionBy(MONTH_PARTITION)
         else:
-            rows.write.parquet(folder)
+            writer = rows.write
+        writer.parquet(folder, compression="zstd")
         return folder
 
 
+def _gathered_by_month(name: str, rows: DataFrame) -> DataFrame:
+    """Deal a monthly table's rows out for few, evenly sized files. A large month gets several."""
+    table = TABLES[name]
+    return table.conform(rows).hint("rebalance", MONTH_PARTITION) if table.is_monthly else rows
+
+
 class TableStore(Snapshot):
     """The latest version of the tables at a location, for one writer at a time.
 
