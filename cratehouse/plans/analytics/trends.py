@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cratehouse.functions.cleaning import non_negative, or_zero
 from cratehouse.functions.dates import order_day, order_month_start
 from cratehouse.functions.money import MONEY_TOTAL, QUANTITY_TOTAL, money_sum, order_net
+from cratehouse.operators.sizing import small_tasks
 from cratehouse.operators.spans import days_spanned
 from cratehouse.plans.sales import sale_lines
 from cratehouse.session import job, materialize
@@ -49,6 +50,8 @@ def category_sales_by_period(spark: SparkSession, source: str) -> DataFrame:
         F.quarter("month_start").alias("quarter_num"),
         F.month("month_start").alias("month_num"),
     ).agg(*added_up)
+    with small_tasks(tables["ord_dtl"]):
+        monthly = materialize(monthly)
 
     period = ("year_num", "quarter_num", "month_num")
     rolled_up = monthly.rollup("cat_id", *period).agg(*added_up).where(F.isnotnull("cat_id"))
@@ -122,6 +125,8 @@ def payment_shipping_matrix(spark: SparkSession, source: str) -> DataFrame:
             F.min("order_date").alias("oldest_order_date"),
         )
     )
+    with small_tasks(tables["ord_dtl"]):
+        matrix = materialize(matrix)
     for kind in ("pay_stat", "shp_stat"):
         names = code_names(tables["lookup_code"], kind, f"{kind}_name")
         matrix = matrix.join(names, f"{kind}_id", "left")
