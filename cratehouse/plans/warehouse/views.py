@@ -5,6 +5,7 @@ from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratehouse.plans.warehouse.loading import CALENDAR, LOOKUP_KINDS
 from cratehouse.sources.filesystem import FileSystem
 from cratehouse.sources.schemas import STAR_TABLES
 from cratehouse.sources.store import SchemaMismatchError, Snapshot, open_store
@@ -78,8 +79,9 @@ def register_views(warehouse: Snapshot, database: str) -> None:
     """
     spark, schema = warehouse.spark, _quoted(database)
     queries = {name: _stored_rows(warehouse, name) for name in STAR_TABLES}
+    keyed = {name: _once_per_key(name, queries[name]) for name in (CALENDAR, *LOOKUP_KINDS)}
     for view in (ORDER_LINE_FLAT, CAMPAIGN_PRODUCT):
-        parts = {name: f"({queries[name]})" for name in view.tables}
+        parts = {name: f"({keyed.get(name, queries[name])})" for name in view.tables}
         queries[view.name] = view.query.format(**parts)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
     for name, query in queries.items():
@@ -102,6 +104,17 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _once_per_key(name: str, query: str) -> str:
+    """A small table's rows, in a form from which Spark can tell that their key is unique.
+
+    It then drops an outer join to the table if no column of it is read, so that the rows on the
+    other side need not carry its key through their shuffles.
+    """
+    table = STAR_TABLES[name]
+    values = (each if each in table.key else f"max({each}) AS {each}" for each in table.columns)
+    return f"SELECT {', '.join(values)} FROM ({query}) GROUP BY {', '.join(table.key)}"
+
+
 def _stored_rows(warehouse: Snapshot, name: str) -> str:
     """A query for a table's folders. An empty one may have no file to take a schema from."""
     table = STAR_TABLES[name]

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from cratehouse.plans import warehouse
+from cratehouse.plans import reports, warehouse
 from cratehouse.plans.warehouse.loading import LINE_FACT, ORDER_FACT
 from cratehouse.sources.store import open_tables
 from tests.markets import inbox, posted_order, tidy_market
@@ -38,3 +38,12 @@ def test_a_refresh_shuffles_the_lines_once_and_packs_its_files(spark, export, tm
     assert "Exchange" not in written[ORDER_FACT]
     (path,) = open_tables(spark, str(tmp_path))["stg_product"].inputFiles()
     assert pq.read_metadata(urlparse(path).path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_permanent_view_joins_only_the_code_lists_that_are_read(spark, export, tmp_path):
+    places = {"warehouse": str(tmp_path / "warehouse"), "exports": str(tmp_path / "exports")}
+    reports.reporting_run(spark, export(**tidy_market()), database="narrow", **places)
+    sales = spark.table("narrow.order_line_flat").select("pay_stat_name", "line_amount")
+    plan = plan_of(sales)
+    assert "pay_stat_id" in plan and sales.count() == 4
+    assert not [key for key in ("date_key", "cat_id", "prd_type_id", "shp_stat_id") if key in plan]
