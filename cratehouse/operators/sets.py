@@ -32,3 +32,17 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that several rows share, as ``key_text`` (parts joined by ``|``) and ``copies``."""
     counted = rows.groupBy(*key).agg(F.count("*").alias("copies"))
     return counted.where("copies > 1").select(F.concat_ws("|", *key).alias("key_text"), "copies")
+
+
+def has_repeated_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether several rows share a key whose last part is a whole number.
+
+    Each run of 64 numbers is shuffled as one bit mask, so all lines of an order take one row. A key
+    is repeated exactly when its run has more rows than bits set.
+    """
+    *leading, last = key
+    mask = F.bit_or(F.expr(f"shiftleft(1L, int({last} & 63))"))
+    # Rows without a number form a run of their own, which holds one key.
+    surplus = F.count("*") - F.coalesce(F.bit_count(mask), F.lit(1))
+    runs = rows.groupBy(*leading, F.shiftright(last, 6)).agg(surplus.alias("surplus"))
+    return runs.where("surplus > 0").count() > 0

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratehouse.operators.sets import repeated_keys
+from cratehouse.operators.sets import has_repeated_key, repeated_keys
 from cratehouse.plans.warehouse import model
 from cratehouse.session import Background, in_parallel
 from cratehouse.sources.codes import codes
@@ -71,7 +71,9 @@ def current_keys(source: Tables, star: Tables) -> DataFrame:
 
 def require_unique_key(rows: DataFrame, name: str) -> None:
     """Raise ``RepeatedKeyError`` if the rows of a star table hold its key twice."""
-    if repeat := repeated_keys(rows, STAR_TABLES[name].key).orderBy("key_text").first():
+    key = STAR_TABLES[name].key
+    if has_repeated_key(rows, key):
+        repeat = repeated_keys(rows, key).orderBy("key_text").first()
         raise RepeatedKeyError(f"{name} would hold the key {repeat.key_text} {repeat.copies} times")
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cratehouse.plans import reports, warehouse
+from cratehouse.plans.warehouse import loading
 from cratehouse.plans.warehouse.loading import LINE_FACT, ORDER_FACT
 from cratehouse.sources.store import open_tables
 from tests.markets import inbox, posted_order, tidy_market
@@ -47,3 +48,19 @@ def test_a_permanent_view_joins_only_the_code_lists_that_are_read(spark, export,
     plan = plan_of(sales)
     assert "pay_stat_id" in plan and sales.count() == 4
     assert not [key for key in ("date_key", "cat_id", "prd_type_id", "shp_stat_id") if key in plan]
+
+
+DISTINCT_KEYS = [(n, seq) for n in (1, None) for seq in (None, -(2**63), -64, -1, 0, 1, 63, 64, 65)]
+
+
+def test_distinct_keys_pass_without_being_counted_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(loading, "repeated_keys", lambda *_: pytest.fail("every key is shuffled"))
+    lines = spark.createDataFrame(DISTINCT_KEYS, "ord_id long, seq long")
+    loading.require_unique_key(lines, LINE_FACT)
+
+
+@pytest.mark.parametrize("again", [(1, None), (1, -1), (1, 63), (1, 64), (None, 0)])
+def test_any_repeated_key_is_refused(spark, again):
+    lines = spark.createDataFrame([*DISTINCT_KEYS, again], "ord_id long, seq long")
+    with pytest.raises(loading.RepeatedKeyError, match="2 times"):
+        loading.require_unique_key(lines, LINE_FACT)
