@@ -1,13 +1,15 @@
 """The reporting views over the star schema, and their registration in a catalog."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratehouse.operators.joins import fits_broadcast, fits_hashing
 from cratehouse.plans.warehouse.loading import CALENDAR, LOOKUP_KINDS
 from cratehouse.sources.filesystem import FileSystem
-from cratehouse.sources.schemas import STAR_TABLES
+from cratehouse.sources.schemas import AUDIT_TIMES, STAR_TABLES
 from cratehouse.sources.store import SchemaMismatchError, Snapshot, open_store
 
 DATABASE = "reporting"
@@ -15,22 +17,47 @@ DATABASE = "reporting"
 
 @dataclass(frozen=True)
 class View:
-    """A named query. It names the star tables that it reads in braces."""
+    """A named query. It names the star tables that it reads in braces.
+
+    ``hashed`` picks, by their aliases, the tables of a warehouse to join through hash tables.
+    """
 
     name: str
     query: str
+    hashed: Callable[[Snapshot], list[str]] | None = None
 
     @property
     def tables(self) -> list[str]:
         return [field for _, field, _, _ in Formatter().parse(self.query) if field]
 
+    def query_for(self, star: Snapshot) -> str:
+        """The query with the join hints that suit the sizes of a warehouse's tables."""
+        if aliases := self.hashed and self.hashed(star):
+            hint = f"/*+ SHUFFLE_HASH({', '.join(aliases)}) */"
+            return self.query.replace("SELECT", f"SELECT {hint}", 1)
+        return self.query
+
     def offer(self, star: Snapshot) -> DataFrame:
         """Make this a temporary view over the given version of a warehouse."""
-        rows = star.spark.sql(self.query, **{name: star[name] for name in self.tables})
+        rows = star.spark.sql(self.query_for(star), **{name: star[name] for name in self.tables})
         rows.createOrReplaceTempView(self.name)
         return star.spark.table(self.name)
 
 
+def _hashed_for_lines(star: Snapshot) -> list[str]:
+    """The tables that order lines should stream past, instead of being sorted to meet them.
+
+    A dimension is left to be broadcast while the columns that the view shows are small enough.
+    """
+    dimensions = {
+        "shop": star["dw_dim_shop"].drop("usr_id", *AUDIT_TIMES),
+        "product": star["dw_dim_product"].drop("price", "stock", "shop_id", *AUDIT_TIMES),
+    }
+    shuffled = {alias: rows for alias, rows in dimensions.items() if not fits_broadcast(rows)}
+    shuffled["header"] = star["dw_fact_order"]
+    return [alias for alias, rows in shuffled.items() if fits_hashing(rows)]
+
+
 # Year and month come from the line fact's partition, so that a filter on them prunes it. The
 # product is joined last because its description is the widest column.
 ORDER_LINE_FLAT = View(
@@ -57,6 +84,7 @@ ORDER_LINE_FLAT = View(
     LEFT JOIN {dw_dim_pay_stat} payment ON payment.pay_stat_id = header.pay_stat_id
     LEFT JOIN {dw_dim_shp_stat} shipping ON shipping.shp_stat_id = line.shp_stat_id
     """,
+    hashed=_hashed_for_lines,
 )
 
 CAMPAIGN_PRODUCT = View(
@@ -82,7 +110,7 @@ def register_views(warehouse: Snapshot, database: str) -> None:
     keyed = {name: _once_per_key(name, queries[name]) for name in (CALENDAR, *LOOKUP_KINDS)}
     for view in (ORDER_LINE_FLAT, CAMPAIGN_PRODUCT):
         parts = {name: f"({keyed.get(name, queries[name])})" for name in view.tables}
-        queries[view.name] = view.query.format(**parts)
+        queries[view.name] = view.query_for(warehouse).format(**parts)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
     for name, query in queries.items():
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from cratehouse.operators import joins
 from cratehouse.plans import reports, warehouse
 from cratehouse.plans.warehouse import loading
 from cratehouse.plans.warehouse.loading import LINE_FACT, ORDER_FACT
@@ -64,3 +65,10 @@ def test_any_repeated_key_is_refused(spark, again):
     lines = spark.createDataFrame([*DISTINCT_KEYS, again], "ord_id long, seq long")
     with pytest.raises(loading.RepeatedKeyError, match="2 times"):
         loading.require_unique_key(lines, LINE_FACT)
+
+
+def test_the_flat_view_sorts_lines_only_for_huge_tables(spark, export, scattered, monkeypatch):
+    source, sorted_join = export(**tidy_market()), r"SortMergeJoin \[(?:ord_id|shop_key|prd_key)"
+    assert not re.findall(sorted_join, plan_of(reports.order_line_flat(spark, source)))
+    monkeypatch.setattr(joins, "_HASHED_BYTES", 0)
+    assert len(re.findall(sorted_join, plan_of(reports.order_line_flat(spark, source)))) == 3
