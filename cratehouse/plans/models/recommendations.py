@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from cratehouse import periods
 from cratehouse.functions.dates import moment
 from cratehouse.operators.ranking import top_per_group
+from cratehouse.operators.sizing import small_tasks
 from cratehouse.plans.sales import ordered_lines
 from cratehouse.session import in_parallel, job, materialize, materialize_all
-from cratehouse.sources.store import open_tables
+from cratehouse.sources.store import Tables, open_tables
 
 # Limits on the learned prior: from "history is all" to "popularity is all".
 WEAKEST_PRIOR, STRONGEST_PRIOR = 0.01, 1e6
@@ -50,7 +51,14 @@ def product_recommendations(
     ``before`` defaults to today.
     """
     before = before or periods.today()
-    lines = ordered_lines(open_tables(spark, source)).where(F.col("order_date") < moment(before))
+    tables = open_tables(spark, source)
+    with small_tasks(tables["ord_dtl"]):
+        return _best_offers(spark, tables, before, count)
+
+
+def _best_offers(spark: SparkSession, tables: Tables, before: date, count: int) -> DataFrame:
+    """Compute every buyer's shortlist now, and leave only its merging with the popular products."""
+    lines = ordered_lines(tables).where(F.col("order_date") < moment(before))
     purchases = lines.select("ord_id", "usr_id", "prd_id").distinct()
     bought = F.count("*").cast("double").alias("bought")
     history = materialize(purchases.groupBy("usr_id", "prd_id").agg(bought))
@@ -70,13 +78,12 @@ def product_recommendations(
     tried = history.join(untried, "prd_id", "left").withColumn("cost", F.expr("cost - bought"))
     as_list = F.collect_list(F.struct("cost", "prd_id"))
     popular = untried.orderBy("cost", "prd_id").limit(count).agg(as_list).scalar()
-    shortlists = (
+    shortlists = materialize(
         top_per_group(tried, "own_rank", ["usr_id"], ["cost", "prd_id"], count)
         .groupBy("usr_id")
         .agg(as_list.alias("own"))
         .join(buyers, "usr_id")
-        .withColumn("popular", popular)
-    )
+    ).withColumn("popular", popular)
     new = F.filter("popular", lambda offer: ~F.array_contains("own.prd_id", offer.prd_id))
     best = F.posexplode(F.slice(F.sort_array(F.concat("own", new)), 1, count))
     return shortlists.select("usr_id", "made", best.alias("place", "offer")).select(
